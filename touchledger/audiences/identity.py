@@ -1,6 +1,5 @@
 """Finding the person behind several accounts, and behind signed-out sessions."""
 
-from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -8,11 +7,11 @@ from pyspark.sql import functions as F
 
 from touchledger.functions.identifiers import normal_phone, valid_email
 from touchledger.operators import touches
+from touchledger.operators.attribution import all_ad_sessions, credit
 from touchledger.operators.components import connected_components, link_by_key
-from touchledger.operators.joins import join_summary
+from touchledger.operators.joins import splittable
 from touchledger.operators.payments import PLATFORM, real_payments
-from touchledger.operators.timeline import Timeline, asof_join
-from touchledger.functions.times import time_literal
+from touchledger.operators.timeline import Timeline, greatest_value, next_value, running
 from touchledger.sources.warehouse import Warehouse
 from touchledger.storage.folders import checkpointed
 
@@ -47,14 +46,11 @@ def identity_clusters(warehouse: Warehouse) -> DataFrame:
 
 def cross_account_credit(warehouse: Warehouse, platform: str = PLATFORM) -> DataFrame:
     """Credit each payment on the joint timeline of its user's cluster, and say how that changes its ad."""
-    clusters = checkpointed(identity_clusters(warehouse).select("user_id", "cluster_id"))
-    sessions = touches.ad_sessions(warehouse["session_starts"], warehouse["interaction_logs"])
-    sessions = checkpointed(join_summary(sessions, clusters, "user_id"))
+    clusters = splittable(checkpointed(identity_clusters(warehouse).select("user_id", "cluster_id")))
     paid = real_payments(warehouse["payments"], platform).select("payment_id", "user_id", "payment_date")
-    own = touches.join_touch_asof(paid, touches.touch_intervals(sessions.drop("cluster_id")))
-    own = own.select(*paid.columns, F.col("ad_attribution_id").alias("own_ad"))
-    shared = touches.touch_intervals(sessions.withColumnRenamed("user_id", "touch_user_id"), "cluster_id")
-    credited = touches.join_touch_asof(checkpointed(join_summary(own, clusters, "user_id")), shared, "cluster_id")
+    own = credit(warehouse, paid).select(*paid.columns, F.col("ad_attribution_id").alias("own_ad"))
+    shared = all_ad_sessions(warehouse).join(clusters, "user_id").withColumnRenamed("user_id", "touch_user_id")
+    credited = touches.join_touch_asof(own.join(clusters, "user_id"), shared, owner="cluster_id")
     effect = (
         F.when(F.col("ad_attribution_id").isNull(), "none")
         .when(F.col("own_ad").isNull(), "gained")
@@ -67,22 +63,23 @@ def cross_account_credit(warehouse: Warehouse, platform: str = PLATFORM) -> Data
 
 def stitch_guest_sessions(sessions: DataFrame) -> DataFrame:
     """Give each signed-out session the next user who signed in on its browser, or else the last one."""
-    guests = sessions.where("user_id is null").select("root_session_id", "guest_id", "ad_attribution_id", "created_at_pt")
-    sign_ins = sessions.where("user_id is not null and created_at_pt is not null and guest_id != ''").select(
-        "guest_id",
-        F.col("created_at_pt").alias("signed_in_at"),
-        F.col("root_session_id").alias("via_session_id"),
-        F.col("user_id").alias("stitched_user_id"),
+    columns = ["root_session_id", "guest_id", "ad_attribution_id"]
+    sessions = sessions.select(*columns, "user_id", "created_at_pt").distinct()
+    signed_out = F.col("user_id").isNull()
+    traceable = F.col("created_at_pt").isNotNull() & (F.col("guest_id") != "").eqNullSafe(True)
+    sign_in = F.struct(F.col("user_id").alias("stitched_user_id"), F.col("root_session_id").alias("via_session_id"))
+    # Inverting the id makes the lowest one the greatest among sign-ins of the same time.
+    ranked = F.struct("created_at_pt", F.bitwise_not("root_session_id"), sign_in.alias("sign_in"))
+    stitched = running(
+        sessions.where(traceable).withColumn("signed_in", ~signed_out),
+        Timeline(["guest_id"], "created_at_pt", ["signed_in", "root_session_id"]),
+        keep=signed_out,
+        next=next_value(F.when(~signed_out, sign_in)),
+        previous=greatest_value(F.when(~signed_out, ranked)),
     )
-    sign_ins = sign_ins.distinct()
-    # Each browser's last sign-in is repeated at the end of time, where sessions with no later one find it.
-    latest = F.max_by(F.struct("via_session_id", "stitched_user_id"), F.struct("signed_in_at", F.bitwise_not("via_session_id")))
-    fallbacks = (
-        sign_ins.groupBy("guest_id")
-        .agg(latest.alias("latest"))
-        .select("guest_id", time_literal(datetime.max).alias("signed_in_at"), "latest.*", F.lit("previous").alias("basis"))
+    basis = F.coalesce(*(F.when(F.col(name).isNotNull(), name) for name in ("next", "previous")), F.lit("none"))
+    return (
+        stitched.unionByName(sessions.where(signed_out & ~traceable), allowMissingColumns=True)
+        .withColumn("found", F.coalesce("next", "previous.sign_in"))
+        .select(*columns, "found.*", basis.alias("basis"))
     )
-    marks = sign_ins.withColumn("basis", F.lit("next")).unionByName(fallbacks)
-    timeline = Timeline(("guest_id",), "signed_in_at", "via_session_id")
-    stitched = asof_join(guests.distinct(), marks, timeline, "created_at_pt", forward=True).fillna("none", ["basis"])
-    return stitched.select("root_session_id", "guest_id", "ad_attribution_id", "stitched_user_id", "via_session_id", "basis")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from touchledger.functions.times import time_literal
 from touchledger.operators import payments, touches
+from touchledger.operators.attribution import hot_users
 from touchledger.operators.joins import having_key
 from touchledger.sources.warehouse import Warehouse
 from touchledger.storage.folders import checkpointed
@@ -38,7 +39,8 @@ class CreditTable(KeyedTable):
         recent = payments.filter_payment_lookback(warehouse["payments"].where(loaded), as_of, days)
         paid = checkpointed(payments.real_payments(recent, platform))
         sessions = having_key(warehouse["session_starts"].where(loaded), paid, "user_id")
-        intervals = touches.touch_intervals(touches.ad_sessions(sessions, warehouse["interaction_logs"]))
+        sessions = touches.ad_sessions(sessions, warehouse["interaction_logs"])
+        credited = touches.join_touch_asof(paid, sessions, hot_users(warehouse))
         stored = self.read(matching=paid.select("payment_id"))
         known = stored.select("payment_id", F.struct("root_session_id", "first_as_of", "revised").alias("known"))
         moved = ~F.col("known.root_session_id").eqNullSafe(F.col("root_session_id"))
@@ -47,4 +49,4 @@ class CreditTable(KeyedTable):
             "last_as_of": now,
             "revised": F.col("known").isNotNull() & (F.col("known.revised") | moved),
         }
-        self.upsert(touches.join_touch_asof(paid, intervals).join(known, "payment_id", "left").withColumns(history))
+        self.upsert(credited.join(known, "payment_id", "left").withColumns(history))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from touchledger.functions.times import whole_seconds_between
 from touchledger.operators import orders, payments, touches
 from touchledger.operators.campaigns import CAMPAIGN_TAGS, with_landing_tags
+from touchledger.operators.hot_keys import HotKeys
 from touchledger.operators.joins import having_key
 from touchledger.sources.warehouse import ATTRIBUTION_TABLES, Warehouse
 from touchledger.storage.folders import checkpointed
@@ -83,8 +84,8 @@ def landed_payments(warehouse: Warehouse, paid: DataFrame, options: AttributionO
     """
     logs = warehouse["interaction_logs"]
     sessions = having_key(warehouse["session_starts"], paid, "user_id")
-    intervals = touches.touch_intervals(touches.ad_sessions(sessions, logs, options.ad_source))
-    credited = touches.join_touch_asof(paid, intervals).where("root_session_id is not null")
+    sessions = touches.ad_sessions(sessions, logs, options.ad_source)
+    credited = touches.join_touch_asof(paid, sessions, hot_users(warehouse)).where("root_session_id is not null")
     return (
         with_landing_tags(credited, logs, CAMPAIGN_TAGS, columns=("ip_address", "server_name", "url"))
         .withColumnsRenamed({"touch_start": "first_interaction_at_pt", "url": "event_source_url"})
@@ -103,26 +104,35 @@ def sort_attributions(purchases: DataFrame) -> DataFrame:
     return purchases.orderBy(F.asc_nulls_last("payment_date"), F.asc_nulls_last("order_id"))
 
 
-def all_touches(warehouse: Warehouse, ad_source: str = "stored") -> DataFrame:
-    """Every user's touches over all history."""
-    sessions, logs = warehouse.require("session_starts", "interaction_logs")
-    return touches.touch_intervals(touches.ad_sessions(sessions, logs, ad_source))
+def all_ad_sessions(warehouse: Warehouse, ad_source: str = "stored") -> DataFrame:
+    """The sessions behind every user's touches, over all history."""
+    return touches.ad_sessions(warehouse["session_starts"], warehouse["interaction_logs"], ad_source)
+
+
+def hot_users(warehouse: Warehouse) -> HotKeys:
+    """The users with too many of the sessions or payments for one task."""
+    return HotKeys.find("user_id", warehouse["session_starts"].where("user_id is not null"), warehouse["payments"])
+
+
+def credit(warehouse: Warehouse, paid: DataFrame, tags: Sequence[str] = ()) -> DataFrame:
+    """Add the touch and its `tags` to any rows with a `user_id` and a `payment_date`."""
+    credited = touches.join_touch_asof(paid, all_ad_sessions(warehouse), hot_users(warehouse))
+    return with_landing_tags(credited, warehouse["interaction_logs"], tags) if tags else credited
 
 
 def credited_payments(warehouse: Warehouse, tags: Sequence[str] = (), platform: str = payments.PLATFORM) -> DataFrame:
     """Every real payment in history with its touch, that touch's `tags` and `lag_seconds`, or with nulls."""
-    credited = touches.join_touch_asof(payments.real_payments(warehouse["payments"], platform), all_touches(warehouse))
-    if tags:
-        credited = with_landing_tags(credited, warehouse["interaction_logs"], tags)
+    credited = credit(warehouse, payments.real_payments(warehouse["payments"], platform), tags)
     return credited.withColumn("lag_seconds", whole_seconds_between(F.col("touch_start"), F.col("payment_date")))
 
 
 def compare_ad_sources(warehouse: Warehouse, platform: str = payments.PLATFORM) -> DataFrame:
     """Each real payment's ad and first session by the stored ad id, and again by the one in the link."""
     credited = payments.real_payments(warehouse["payments"], platform).select("payment_id", "user_id", "payment_date")
+    hot = hot_users(warehouse)
     for source in touches.AD_SOURCES:
         names = {"ad_attribution_id": f"{source}_ad", "root_session_id": f"{source}_session_id"}
-        credited = touches.join_touch_asof(credited, all_touches(warehouse, source))
-        credited = checkpointed(credited.withColumnsRenamed(names).drop("touch_start"))
+        credited = touches.join_touch_asof(credited, all_ad_sessions(warehouse, source), hot)
+        credited = credited.withColumnsRenamed(names).drop("touch_start")
     same_ad = F.col("stored_ad").eqNullSafe(F.col("derived_ad")).alias("same_ad")
     return credited.select("payment_id", "stored_ad", "stored_session_id", "derived_ad", "derived_session_id", same_ad)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import TimestampType
+from pyspark.sql.types import StringType, TimestampType
 
 from touchledger.functions import identifiers, text, times
 from touchledger.operators.columns import computed_once, lower_case_names
@@ -50,7 +50,7 @@ def resolve_columns(purchases: DataFrame) -> DataFrame:
 
     def as_text(name: str) -> Column:
         column = F.unix_seconds(name) if isinstance(types[name], TimestampType) else F.col(name)
-        return column.cast("string")
+        return column if isinstance(types[name], StringType) else column.cast("string")
 
     def first_given(*names: str | None) -> Column:
         given = [as_text(name) for name in names if name in types]

@@ -1,33 +1,54 @@
 """Journeys: the touches that lead up to each conversion, and each user's touches since the last one."""
 
 from collections.abc import Sequence
+from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from touchledger.operators.campaigns import with_landing_tags
+from touchledger.operators.attribution import hot_users
 from touchledger.operators.payments import PLATFORM, conversions
-from touchledger.operators.timeline import Timeline, asof_join, with_steps
-from touchledger.operators.touches import ad_change_points, ad_sessions
+from touchledger.operators.timeline import Timeline, along, next_value, row_count, run_start, running, with_previous
+from touchledger.operators.touches import ad_sessions
 from touchledger.sources.warehouse import Warehouse
-from touchledger.storage.folders import checkpointed
 
 NO_TAG = "(none)"
-# A journey's touches in order. The open journey of a user has a null `payment_id`.
-JOURNEY = Timeline(("user_id", "payment_id"), "touch_start", "root_session_id")
+# What identifies a journey. A user's open journey has a null `payment_id`.
+JOURNEY = ("user_id", "payment_id")
 
 
 def journey_touches(warehouse: Warehouse, tags: Sequence[str] = (), platform: str = PLATFORM) -> DataFrame:
-    """Every touch with its `tags` and the conversion it leads to: the user's first at or after its start."""
+    """Every touch with the conversion that it leads to: the user's first at or after its start.
+
+    A touch also has its `step_no` of the journey's `n_steps`, its `tags`, and those of the step before as
+    `prev_<tag>`. Spark skips the work for whichever of these a query does not use.
+    """
     payments, sessions, logs = warehouse.require("payments", "session_starts", "interaction_logs")
-    starts = ad_change_points(ad_sessions(sessions, logs))
-    touches = starts.drop("prev_ad_id").withColumnRenamed("created_at_pt", "touch_start")
-    paid = conversions(payments, platform).drop("order_id")
-    led = asof_join(touches, paid, Timeline(("user_id",), "payment_date", "payment_id"), "touch_start", forward=True)
-    if tags:
-        led = with_landing_tags(led, logs, tags).fillna(NO_TAG, list(tags))
-    return led.select(*touches.columns, *tags, "payment_id", "payment_date", "amount")
-
-
-def number_steps(touches: DataFrame) -> DataFrame:
-    """Add `step_no` and `n_steps` to `journey_touches` rows."""
-    return with_steps(checkpointed(touches), JOURNEY)
+    clicks = ad_sessions(sessions, logs, tags=tags).fillna(NO_TAG, list(tags))
+    clicks = clicks.withColumnRenamed("created_at_pt", "touch_start")
+    paid = conversions(payments, platform).select(
+        "user_id",
+        F.col("payment_date").alias("touch_start"),
+        F.struct("payment_id", "payment_date", "amount").alias("paid"),
+    )
+    # At equal times sessions come first, since their `paid` is null.
+    timeline = Timeline(["user_id"], "touch_start", ["paid", "root_session_id"])
+    rows = clicks.unionByName(paid, allowMissingColumns=True)
+    return along(rows, timeline, hot_users(warehouse), partial(_form_journeys, tags=tags))
+
+
+def _form_journeys(rows: DataFrame, by_user: Timeline, tags: Sequence[str]) -> DataFrame:
+    led = running(
+        rows,
+        by_user,
+        keep=F.col("paid").isNull(),
+        run=run_start(F.col("ad_attribution_id"), F.col("root_session_id")),
+        conversion=next_value(F.col("paid")),
+    )
+    touches = led.where("run.value = root_session_id").select(*rows.drop("paid").columns, "conversion.*")
+    by_journey = replace(by_user, keys=JOURNEY, ties=["root_session_id"])
+    steps = running(touches, by_journey, step_no=row_count()).withColumnRenamed("step_no_overall", "n_steps")
+    for tag in tags:
+        steps = with_previous(steps, by_journey, tag, f"prev_{tag}")
+    return steps

@@ -1,20 +1,25 @@
-"""Ordered operations on per-key timelines that never hand a whole key to one task.
+"""Ordered operations on per-key timelines that never hand a hot key to one task.
 
 A window over a user sorts all of that user's rows in one task, and a single account may hold a third of
-the table. So each operation here works inside one-hour slices of a key first. Only one or two rows per
-slice then meet in a window over the whole key, whose size is bounded by the calendar, not by traffic.
+the table. So each operation here works inside one-hour slices of a key first. Then one or two delegates
+per slice meet in a window over the whole key, which the calendar bounds however heavy the traffic is,
+while all other rows stay with their slice. Where the hot keys are known, `along` spares all other keys
+the slicing, and they get the same result from a single shuffle.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from touchledger.functions.times import epoch_seconds
+from touchledger.operators.hot_keys import HotKeys
 
 SLICE_SECONDS = 3600
 _SLICE = "_slice"
+# A row's slice, or null for a delegate.
+_LANE = "_lane"
 
 
 def time_slice(time: Column, seconds: int = SLICE_SECONDS) -> Column:
@@ -24,53 +29,136 @@ def time_slice(time: Column, seconds: int = SLICE_SECONDS) -> Column:
 
 @dataclass(frozen=True)
 class Timeline:
-    """How rows line up: grouped by `keys`, and ordered by the non-null `time`, then by the unique `tie`."""
+    """How rows line up: grouped by `keys`, and ordered by the non-null `time`, then by `ties`.
 
-    keys: tuple[str, ...]
+    The order must tell all unequal rows apart, so that a task that runs again picks the same delegates.
+    """
+
+    keys: Sequence[str]
     time: str
-    tie: str
-    slice_seconds: int = SLICE_SECONDS
+    ties: Sequence[str]
+    slice_seconds: int | None = SLICE_SECONDS
+
+    @property
+    def order(self) -> list[str]:
+        return [self.time, *self.ties]
 
     def sliced(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(_SLICE, time_slice(F.col(self.time), self.slice_seconds))
 
-    @property
-    def within_slice(self) -> WindowSpec:
-        return Window.partitionBy(*self.keys, _SLICE).orderBy(self.time, self.tie)
+    def window(self, *parts: str, reverse: bool = False) -> WindowSpec:
+        return Window.partitionBy(*self.keys, *parts).orderBy(*(map(F.desc, self.order) if reverse else self.order))
 
-    @property
-    def across_slices(self) -> WindowSpec:
-        return Window.partitionBy(*self.keys).orderBy(self.time, self.tie)
 
+def along(
+    rows: DataFrame, timeline: Timeline, hot: HotKeys | None, operation: Callable[[DataFrame, Timeline], DataFrame]
+) -> DataFrame:
+    """Apply `operation` to the `hot` keys in slices and to all others whole. None means that any key may be hot."""
+    if hot is None:
+        return operation(rows, timeline)
+    unsliced = replace(timeline, slice_seconds=None)
+    if not hot.hashes:
+        return operation(rows, unsliced)
+    return operation(rows.where(~hot.is_hot()), unsliced).unionByName(operation(rows.where(hot.is_hot()), timeline))
 
-def with_previous(rows: DataFrame, timeline: Timeline, column: str, name: str) -> DataFrame:
-    """Add `name`, the value of `column` in the key's previous row."""
-    local = timeline.sliced(rows).withColumns(
-        {
-            name: F.lag(column).over(timeline.within_slice),
-            "_first": F.lag(timeline.time).over(timeline.within_slice).isNull(),
-            "_last": F.lead(timeline.time).over(timeline.within_slice).isNull(),
+
+@dataclass(frozen=True)
+class Fold:
+    """A running aggregate that can be computed in pieces.
+
+    `scan(column, order, frame)` aggregates a frame that begins where the ordered window begins, and accepts
+    its own results as input. `combine` joins the aggregates of two stretches; the earlier may be null.
+    """
+
+    value: Column
+    scan: Callable[[Column, WindowSpec, WindowSpec], Column]
+    combine: Callable[[Column, Column], Column]
+    reverse: bool = False
+
+
+def row_count() -> Fold:
+    return Fold(F.lit(1), _over(F.sum), lambda earlier, later: F.coalesce(earlier, F.lit(0)) + later)
+
+
+def greatest_value(value: Column) -> Fold:
+    return Fold(value, _over(F.max), F.greatest)
+
+
+def next_value(value: Column) -> Fold:
+    """The first non-null `value` from each row on."""
+    return Fold(value, _over(_last_given), lambda further, nearer: F.coalesce(nearer, further), reverse=True)
+
+
+def run_start(label: Column, value: Column) -> Fold:
+    """A struct of the latest non-null `label` and the `value` of the row at which its run began."""
+
+    def piece(label: Column, value: Column, is_only_run: Column) -> Column:
+        return F.struct(label.alias("label"), value.alias("value"), is_only_run.alias("is_only_run"))
+
+    def continues(later: Column, earlier_label: Column) -> Column:
+        return later.isNull() | (later["is_only_run"] & later["label"].eqNullSafe(earlier_label))
+
+    def scan(pieces: Column, order: WindowSpec, frame: WindowSpec) -> Column:
+        before = _last_given(pieces["label"]).over(_earlier(order))
+        start = piece(pieces["label"], pieces["value"], pieces["is_only_run"] & before.isNull())
+        return _last_given(F.when(~continues(pieces, before), start)).over(frame)
+
+    def combine(earlier: Column, later: Column) -> Column:
+        return F.when(continues(later, earlier["label"]), earlier).otherwise(later)
+
+    return Fold(F.when(label.isNotNull(), piece(label, value, F.lit(True))), scan, combine)
+
+
+def running(rows: DataFrame, timeline: Timeline, keep: Column | None = None, **folds: Fold) -> DataFrame:
+    """Add each fold as `<name>`, up to and including the row, and as `<name>_overall`, over the whole key.
+
+    Rows that fail `keep` count in the folds but are not returned, and are dropped as early as possible.
+    """
+
+    def scans(source: str, parts: Sequence[str], frames: dict[str, Callable]) -> dict[str, Column]:
+        orders = {name: timeline.window(*parts, reverse=fold.reverse) for name, fold in folds.items()}
+        return {
+            name + target: fold.scan(F.col(name + source), orders[name], frame(orders[name]))
+            for name, fold in folds.items()
+            for target, frame in frames.items()
         }
+
+    keep = F.lit(True) if keep is None else keep
+    values = rows.withColumns({name: fold.value for name, fold in folds.items()})
+    if timeline.slice_seconds is None:
+        return values.withColumns(scans("", [], {"": _so_far, "_overall": _whole})).where(keep)
+
+    slice_order, is_delegate = timeline.window(_SLICE), F.col(_LANE).isNull()
+    roles = {
+        _LANE: F.when(F.row_number().over(slice_order) > 1, F.col(_SLICE)),
+        "_wanted": keep | F.bool_or(keep).over(_whole(slice_order)),
+    }
+    within_slices = (
+        timeline.sliced(values)
+        .withColumns(scans("", [_SLICE], {"": _so_far, "_of_slice": _whole}) | roles)
+        .where(keep | is_delegate)
+        .withColumns({f"{name}_of_slice": F.when(is_delegate, F.col(f"{name}_of_slice")) for name in folds})
     )
-    edges = local.where("_first or _last").withColumn(name, F.lag(column).over(timeline.across_slices))
-    return local.where("not _first").unionByName(edges.where("_first")).drop(_SLICE, "_first", "_last")
-
-
-def with_steps(rows: DataFrame, timeline: Timeline) -> DataFrame:
-    """Add `step_no`, a row's place in its key from 1, and `n_steps`, the key's size. Keys may be null."""
-    by_slice = Window.partitionBy(*(F.col("_group")[key] for key in timeline.keys)).orderBy(f"_group.{_SLICE}")
-    sliced = timeline.sliced(rows).withColumn("_group", F.struct(*timeline.keys, _SLICE))
-    offsets = (
-        sliced.groupBy("_group")
-        .count()
-        .select(
-            "_group",
-            (F.sum("count").over(_so_far(by_slice)) - F.col("count")).alias("_before"),
-            F.sum("count").over(_whole(by_slice)).alias("n_steps"),
-        )
-    )
-    place = F.row_number().over(Window.partitionBy("_group").orderBy(timeline.time, timeline.tie))
-    return sliced.join(offsets, "_group").select(*rows.columns, (F.col("_before") + place).alias("step_no"), "n_steps")
+    across_slices = within_slices.withColumns(scans("_of_slice", [_LANE], {"_before": _earlier, "_overall": _whole}))
+
+    def from_delegate(column: str) -> Column:
+        return F.first(column, ignorenulls=True).over(Window.partitionBy(*timeline.keys, _SLICE))
+
+    results = [fold.combine(from_delegate(f"{name}_before"), F.col(name)).alias(name) for name, fold in folds.items()]
+    results += [from_delegate(f"{name}_overall").alias(f"{name}_overall") for name in folds]
+    return across_slices.where("_wanted").select(*rows.columns, *results).where(keep)
+
+
+def with_previous(rows: DataFrame, timeline: Timeline, column: str, name: str) -> DataFrame:
+    """Add `name`, the value of `column` in the key's previous row."""
+    if timeline.slice_seconds is None:
+        return rows.withColumn(name, F.lag(column).over(timeline.window()))
+    slice_order = timeline.window(_SLICE)
+    is_first, is_last = (step(timeline.time).over(slice_order).isNull() for step in (F.lag, F.lead))
+    lane = F.when(~is_first & ~is_last, F.col(_SLICE))
+    local = timeline.sliced(rows).withColumns({name: F.lag(column).over(slice_order), "_first": is_first, _LANE: lane})
+    previous = F.when(F.col("_first"), F.lag(column).over(timeline.window(_LANE))).otherwise(F.col(name))
+    return local.select(*rows.columns, previous.alias(name))
 
 
 def label_runs(rows: DataFrame, timeline: Timeline, label: str, sums: Sequence[str] = ()) -> DataFrame:
@@ -79,65 +167,21 @@ def label_runs(rows: DataFrame, timeline: Timeline, label: str, sums: Sequence[s
     A run is its first row, with the non-null integer columns in `sums` totalled, and with `run_length`,
     `last_at` (its last row's time), `prev_label` (the run before) and `next_at` (the next run's start).
     """
-    no_time = F.lit(None).cast(rows.schema[timeline.time].dataType)
-    pieces = timeline.sliced(rows).withColumns(
+    pieces = rows.withColumns(
         {
-            "run_length": F.lit(1).cast("long"),
+            "run_length": F.lit(1),
             "last_at": F.col(timeline.time),
             "prev_label": F.lit(None).cast(rows.schema[label].dataType),
-            "next_at": no_time,
+            "next_at": F.lit(None).cast(rows.schema[timeline.time].dataType),
         }
     )
     totals = ["run_length", *sums]
-    pieces = _merge_pieces(pieces, timeline.within_slice, timeline.time, label, totals)
-    at_edge = F.col("prev_label").isNull() | F.col("next_at").isNull()
-    merged = _merge_pieces(pieces.where(at_edge), timeline.across_slices, timeline.time, label, totals)
-    return pieces.where(~at_edge).unionByName(merged).drop(_SLICE)
-
-
-def asof_join(probes: DataFrame, marks: DataFrame, timeline: Timeline, at: str, forward: bool = False) -> DataFrame:
-    """Add to each probe the columns of its key's last mark at or before the probe's time `at`.
-
-    With `forward` it is the first mark at or after that time. `timeline` describes the marks, and the
-    two sides share no column but its keys. Probes without a mark, a key or a time stay, with nulls.
-
-    Nothing is paired up. Each slice that has probes is handed the one mark in effect when it opens, and
-    marks are then carried along the slice.
-    """
-    keys = timeline.keys
-    added = [name for name in marks.columns if name not in keys]
-    payload = [name for name in added if name not in (timeline.time, timeline.tie)]
-    mark = F.struct(timeline.time, timeline.tie, *payload)
-    onward, furthest = (F.desc_nulls_first, F.min) if forward else (F.asc_nulls_first, F.max)
-
-    def placed(rows: DataFrame, time: str) -> DataFrame:
-        return rows.withColumns({"_at": F.col(time), _SLICE: time_slice(F.col(time), timeline.slice_seconds)})
-
-    marks = placed(marks.dropna(subset=[*keys, timeline.time]), timeline.time)
-    marks = marks.select(*keys, _SLICE, "_at", mark.alias("_mark"))
-    probes = placed(probes, at)
-    rows = marks.unionByName(probes, allowMissingColumns=True)
-    is_probe = F.col("_mark").isNull()
-
-    earlier_slices = Window.partitionBy(*keys).orderBy(onward(_SLICE)).rowsBetween(Window.unboundedPreceding, -1)
-    openings = (
-        rows.groupBy(*keys, _SLICE)
-        .agg(furthest("_mark").alias("_closing"), F.bool_or(is_probe).alias("_probed"))
-        .withColumn("_mark", F.last("_closing", ignorenulls=True).over(earlier_slices))
-        .where("_probed and _mark is not null")
-        .select(*keys, _SLICE, "_mark")
-    )
-    # Undated probes have no slice and match nothing, so a hash of the row keeps them from piling up.
-    spread = F.when(F.col(_SLICE).isNull(), F.hash(*probes.columns))
-    along_slice = Window.partitionBy(*keys, _SLICE, spread).orderBy(
-        onward("_at"), is_probe, onward(F.col("_mark")[timeline.tie])
-    )
-    return (
-        rows.unionByName(openings, allowMissingColumns=True)
-        .withColumn("_found", F.last("_mark", ignorenulls=True).over(_so_far(along_slice)))
-        .where(is_probe)
-        .select(*probes.drop(_SLICE, "_at").columns, *(F.col("_found")[name].alias(name) for name in added))
-    )
+    if timeline.slice_seconds is None:
+        return _merge_pieces(pieces, timeline.window(), timeline.time, label, totals)
+    pieces = _merge_pieces(timeline.sliced(pieces), timeline.window(_SLICE), timeline.time, label, totals)
+    is_complete = F.col("prev_label").isNotNull() & F.col("next_at").isNotNull()
+    pieces = pieces.withColumn(_LANE, F.when(is_complete, F.col(_SLICE)))
+    return _merge_pieces(pieces, timeline.window(_LANE), timeline.time, label, totals).drop(_SLICE, _LANE)
 
 
 def _merge_pieces(pieces: DataFrame, order: WindowSpec, time: str, label: str, totals: Sequence[str]) -> DataFrame:
@@ -156,16 +200,29 @@ def _merge_pieces(pieces: DataFrame, order: WindowSpec, time: str, label: str, t
     firsts = pieces.withColumns({"prev_label": F.coalesce("prev_label", F.lag(label).over(order)), **helpers})
     firsts = firsts.where(~F.col("prev_label").eqNullSafe(F.col(label)))
 
-    def at_run_end(name: str) -> Column:
-        is_last_run = F.lead(time).over(order).isNull()
-        return F.when(is_last_run, F.col(f"_final_{name}")).otherwise(F.lead(f"_before_{name}").over(order))
-
-    merged = {name: at_run_end(name) - F.col(f"_before_{name}") for name in totals}
-    merged["last_at"] = at_run_end("last_at")
-    merged["next_at"] = F.coalesce(at_run_end("next_at"), F.lead(time).over(order))
+    next_start = F.lead(time).over(order)
+    is_last_run = next_start.isNull()
+    at_run_end = {
+        name: F.when(is_last_run, F.col(f"_final_{name}")).otherwise(F.lead(f"_before_{name}").over(order))
+        for name in final
+    }
+    merged = {name: at_run_end[name] - F.col(f"_before_{name}") for name in totals}
+    merged |= {"last_at": at_run_end["last_at"], "next_at": F.coalesce(at_run_end["next_at"], next_start)}
     return firsts.withColumns(merged).drop(*helpers)
 
 
+def _over(aggregate: Callable[[Column], Column]) -> Callable[[Column, WindowSpec, WindowSpec], Column]:
+    return lambda value, order, frame: aggregate(value).over(frame)
+
+
+def _last_given(value: Column) -> Column:
+    return F.last(value, ignorenulls=True)
+
+
+def _earlier(order: WindowSpec) -> WindowSpec:
+    return order.rowsBetween(Window.unboundedPreceding, -1)
+
+
 def _so_far(order: WindowSpec) -> WindowSpec:
     return order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 

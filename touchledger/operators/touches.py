@@ -1,18 +1,25 @@
-"""From sessions to touches: the stretches of a user's life in which one ad is in effect."""
+"""From sessions to touches: the stretches of a user's life in which one ad is in effect.
 
+`hot` names the users whose timelines need slicing. It changes only the cost; without it all are sliced.
+"""
+
+from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchledger.functions.times import time_literal
 from touchledger.operators.campaigns import AD_TAGS, derive_attribution_id, extract_campaign_params
-from touchledger.operators.timeline import Timeline, asof_join, label_runs, with_previous
+from touchledger.operators.hot_keys import HotKeys
+from touchledger.operators.timeline import Timeline, along, label_runs, run_start, running, with_previous
 
 # Where a user's last touch ends.
 END_OF_TIME = datetime(2100, 10, 24)
 AD_SOURCES = ("stored", "derived")
 SESSION_COLUMNS = ("root_session_id", "user_id", "ad_attribution_id", "created_at_pt")
+_BY_USER = Timeline(["user_id"], "created_at_pt", ["root_session_id"])
 
 
 def filter_attributed_sessions(sessions: DataFrame) -> DataFrame:
@@ -23,41 +30,45 @@ def filter_attributed_sessions(sessions: DataFrame) -> DataFrame:
 def join_session_logs(sessions: DataFrame, logs: DataFrame) -> DataFrame:
     """Each session once, with the columns of its first request. Sessions without one are dropped.
 
-    Repeated rows of a session are copies, and fall away before the shuffle.
+    Repeated rows of a session are copies. They fall away before the one shuffle that the join needs anyway.
     """
     landings = logs.withColumnRenamed("id", "root_session_id")
-    return sessions.distinct().join(landings, "root_session_id")
+    return sessions.dropDuplicates(["root_session_id"]).join(landings, "root_session_id")
+
 
+def ad_sessions(sessions: DataFrame, logs: DataFrame, ad_source: str = "stored", tags: Sequence[str] = ()) -> DataFrame:
+    """The sessions that make up touches, with any `tags` of their links.
 
-def ad_sessions(sessions: DataFrame, logs: DataFrame, ad_source: str = "stored") -> DataFrame:
-    """The sessions that make up touches, with the ad as the shop `stored` it or as `derived` from the link."""
+    The ad is the one that the shop `stored`, or the one `derived` from the link.
+    """
     if ad_source not in AD_SOURCES:
         raise ValueError(f"ad_source must be one of {AD_SOURCES}, not {ad_source!r}")
     sessions = sessions.select(*SESSION_COLUMNS)
-    if ad_source == "stored":
-        return join_session_logs(filter_attributed_sessions(sessions), logs.select("id"))
-    tagged = derive_attribution_id(extract_campaign_params(logs.select("id", "query_parameters"), AD_TAGS))
-    link_ads = tagged.select("id", F.col("derived_attribution_id").alias("ad_attribution_id"))
-    joined = join_session_logs(sessions.drop("ad_attribution_id"), link_ads)
-    return filter_attributed_sessions(joined).select(*SESSION_COLUMNS)
+    if ad_source == "derived":
+        landed = join_session_logs(sessions.where("user_id is not null"), logs.select("id", "query_parameters"))
+        tagged = derive_attribution_id(extract_campaign_params(landed, sorted({*AD_TAGS, *tags})))
+        landed = filter_attributed_sessions(tagged.withColumn("ad_attribution_id", F.col("derived_attribution_id")))
+    else:
+        landed = join_session_logs(filter_attributed_sessions(sessions), logs.select("id", "query_parameters"))
+        landed = extract_campaign_params(landed, tags) if tags else landed
+    return landed.select(*SESSION_COLUMNS, *tags)
 
 
-def previous_ad(sessions: DataFrame) -> DataFrame:
+def previous_ad(sessions: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """Add `prev_ad_id`, the ad of the user's previous session, to `ad_sessions` rows."""
-    return with_previous(sessions, _session_timeline("user_id"), "ad_attribution_id", "prev_ad_id")
+    return along(sessions, _BY_USER, hot, partial(with_previous, column="ad_attribution_id", name="prev_ad_id"))
 
 
-def ad_change_points(sessions: DataFrame) -> DataFrame:
+def ad_change_points(sessions: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """The `ad_sessions` rows at which the user's ad changes: A, A, B, A gives A, B, A."""
-    return previous_ad(sessions).where(~F.col("prev_ad_id").eqNullSafe(F.col("ad_attribution_id")))
+    return previous_ad(sessions, hot).where("not prev_ad_id <=> ad_attribution_id")
 
 
-def touch_intervals(sessions: DataFrame, owner: str = "user_id") -> DataFrame:
-    """One row per run of an owner's `ad_sessions` with the same ad, in effect in [touch_start, touch_end).
+def touch_intervals(sessions: DataFrame, hot: HotKeys | None = None) -> DataFrame:
+    """One row per run of a user's `ad_sessions` with the same ad, in effect in [touch_start, touch_end).
 
     The row is the run's first session, with the run's `sessions`, `last_seen_at` and `prev_ad_id`.
     """
-    runs = label_runs(sessions, _session_timeline(owner), "ad_attribution_id")
     names = {
         "created_at_pt": "touch_start",
         "next_at": "touch_end",
@@ -65,25 +76,30 @@ def touch_intervals(sessions: DataFrame, owner: str = "user_id") -> DataFrame:
         "last_at": "last_seen_at",
         "prev_label": "prev_ad_id",
     }
-    return runs.withColumnsRenamed(names).withColumn("touch_end", F.coalesce("touch_end", time_literal(END_OF_TIME)))
+    runs = along(sessions, _BY_USER, hot, partial(label_runs, label="ad_attribution_id")).withColumnsRenamed(names)
+    return runs.withColumn("touch_end", F.coalesce("touch_end", time_literal(END_OF_TIME)))
 
 
-def touched_spans(sessions: DataFrame) -> DataFrame:
-    """Per user, the range [touched_from, touched_until) that their touches cover together."""
-    return sessions.groupBy("user_id").agg(
-        F.min("created_at_pt").alias("touched_from"),
-        F.greatest(F.max("created_at_pt"), time_literal(END_OF_TIME)).alias("touched_until"),
-    )
-
+def join_touch_asof(
+    payments: DataFrame, sessions: DataFrame, hot: HotKeys | None = None, owner: str = "user_id"
+) -> DataFrame:
+    """Add the touch whose interval holds each `payment_date`, however old it is; nulls where there is none.
 
-def join_touch_asof(payments: DataFrame, touches: DataFrame, owner: str = "user_id") -> DataFrame:
-    """Add the touch in effect at each `payment_date`, however old it is; nulls where there is none."""
-    touches = touches.drop("sessions", "last_seen_at", "prev_ad_id")
-    matched = asof_join(payments, touches, Timeline((owner,), "touch_start", "root_session_id"), "payment_date")
-    in_effect = F.col("payment_date") < F.col("touch_end")
-    credited = {name: F.when(in_effect, F.col(name)) for name in touches.columns if name != owner}
-    return matched.withColumns(credited).drop("touch_end")
-
-
-def _session_timeline(owner: str) -> Timeline:
-    return Timeline((owner,), "created_at_pt", "root_session_id")
+    `sessions` are `ad_sessions`, and the touch is its first one, with the time as `touch_start`. No payment
+    is paired with intervals: both sides go on the owner's timeline, along which the touch is carried.
+    """
+    sessions = sessions.withColumnRenamed("created_at_pt", "touch_start")
+    carried = [name for name in sessions.columns if name not in (owner, "ad_attribution_id")]
+    rows = sessions.withColumn("_at", F.col("touch_start")).unionByName(
+        payments.withColumn("_at", F.col("payment_date")), allowMissingColumns=True
+    )
+    # At equal times sessions come first, since their payment_date is null.
+    ties = dict.fromkeys(["payment_date", "root_session_id", *payments.drop(owner).columns])
+    touch = run_start(F.col("ad_attribution_id"), F.struct(*carried))
+    carry = partial(running, keep=F.col("touch_start").isNull(), _touch=touch)
+    paid = along(rows, Timeline([owner], "_at", list(ties)), hot, carry)
+
+    in_effect = F.col("payment_date") < F.greatest("_touch_overall.value.touch_start", time_literal(END_OF_TIME))
+    found = {name: f"_touch.value.{name}" for name in carried} | {"ad_attribution_id": "_touch.label"}
+    credit = (F.when(in_effect, F.col(found[name])).alias(name) for name in sessions.columns if name != owner)
+    return paid.select(*payments.columns, *credit)

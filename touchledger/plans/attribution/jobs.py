@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchledger.operators import attribution, campaigns, journeys, payments
+from touchledger.operators import attribution, campaigns, journeys, payments, touches
 from touchledger.operators.attribution import AttributionOptions
 from touchledger.plans.defaults import AS_OF, table
 from touchledger.sources.warehouse import Warehouse
@@ -36,7 +36,8 @@ def campaign_params(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def touch_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's timeline of which ad was in effect when."""
-    return attribution.all_touches(Warehouse.in_folder(spark, data_dir)).select(
+    warehouse = Warehouse.in_folder(spark, data_dir)
+    return touches.touch_intervals(attribution.all_ad_sessions(warehouse), attribution.hot_users(warehouse)).select(
         "root_session_id", "user_id", "ad_attribution_id", "prev_ad_id", "touch_start", "touch_end", "sessions"
     )
 
@@ -60,5 +61,5 @@ def attribution_by_derived_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def purchase_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every touch as a numbered step of a journey that ends in a payment or is still open."""
-    touches = journeys.journey_touches(Warehouse.in_folder(spark, data_dir), ["ad_channel", "utm_campaign"])
-    return journeys.number_steps(touches)
+    touched = journeys.journey_touches(Warehouse.in_folder(spark, data_dir), ["ad_channel", "utm_campaign"])
+    return touched.drop("prev_ad_channel", "prev_utm_campaign")

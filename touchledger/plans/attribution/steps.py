@@ -92,7 +92,7 @@ def join_touch_asof(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF)
     """Repeat buyers' recent payments that have a touch, with that touch."""
     warehouse = Warehouse.in_folder(spark, data_dir)
     paid = attribution.recent_cohort_payments(warehouse, AttributionOptions(as_of))
-    return touches.join_touch_asof(paid, attribution.all_touches(warehouse)).where("root_session_id is not null")
+    return attribution.credit(warehouse, paid).where("root_session_id is not null")
 
 
 def distinct_attributions(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -137,4 +137,4 @@ def join_customer_contact(spark: SparkSession, data_dir: str, as_of: datetime =
 
 
 def _ad_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return touches.ad_sessions(*Warehouse.in_folder(spark, data_dir).require("session_starts", "interaction_logs"))
+    return attribution.all_ad_sessions(Warehouse.in_folder(spark, data_dir))

@@ -13,33 +13,32 @@ from touchledger.functions.money import total_money
 from touchledger.functions.times import SECONDS_PER_DAY, seconds_between
 from touchledger.operators.joins import join_summary
 from touchledger.operators.journeys import JOURNEY
-from touchledger.operators.timeline import time_slice, with_previous
 from touchledger.storage.folders import checkpointed
 
 CHANNELS = ("social", "search", "video", "display", "email", "affiliate")
 OTHER_CHANNELS = "other"
 PATH_SEPARATOR = " > "
+STEPS_PER_PIECE = 10_000
 MAX_CHAIN_STATES = 4096
 MAX_PLAYERS = 16
 
 
 def multi_touch_credit(touches: DataFrame, end_share: float = 0.4, half_life_days: float = 7) -> DataFrame:
     """Each ad's revenue under first-touch, last-touch, linear, position-based and time-decay credit."""
-    paid = checkpointed(touches.where("payment_id is not null").drop("user_id", "payment_date"))
-    step = F.struct(JOURNEY.time, JOURNEY.tie)
-    spans = paid.groupBy("payment_id").agg(F.count("*").alias("n"), F.min(step).alias("first"), F.max(step).alias("last"))
+    columns = ["payment_id", "amount", "ad_attribution_id", "touch_start", "step_no", "n_steps"]
+    paid = checkpointed(touches.where("payment_id is not null").select(*columns))
+    n, is_first, is_last = F.col("n_steps"), F.col("step_no") == 1, F.col("step_no") == F.col("n_steps")
     # Ages count from the last touch, not the payment: the shares are the same, and old journeys cannot underflow.
-    age = seconds_between(F.col("touch_start"), F.col("last.touch_start")).cast("double")
-    weighted = join_summary(paid, spans, "payment_id").withColumn(
-        "weight", F.pow(0.5, age / (half_life_days * SECONDS_PER_DAY))
-    )
+    ends = paid.where(is_last).select("payment_id", F.col("touch_start").alias("last_start"))
+    age_days = seconds_between(F.col("touch_start"), F.col("last_start")).cast("double") / SECONDS_PER_DAY
+    weighted = paid.join(ends, "payment_id").withColumn("weight", F.pow(0.5, age_days / half_life_days))
     weights = weighted.groupBy("payment_id").agg(F.sum("weight").alias("total_weight"))
-    n, is_first, is_last = F.col("n"), step == F.col("first"), step == F.col("last")
+    middle_share = (1 - 2 * end_share) / (n - 2)
     shares = {
         "first_credit": is_first.cast("double"),
         "last_credit": is_last.cast("double"),
         "linear_credit": 1 / n,
-        "position_credit": F.when(n <= 2, 1 / n).when(is_first | is_last, end_share).otherwise((1 - 2 * end_share) / (n - 2)),
+        "position_credit": F.when(n <= 2, 1 / n).when(is_first | is_last, end_share).otherwise(middle_share),
         "decay_credit": F.col("weight") / F.col("total_weight"),
     }
     credits = (F.sum(share * F.col("amount").cast("double")).alias(name) for name, share in shares.items())
@@ -50,19 +49,18 @@ def multi_touch_credit(touches: DataFrame, end_share: float = 0.4, half_life_day
 def conversion_paths(touches: DataFrame) -> DataFrame:
     """Each sequence of channels, with direct repeats kept once, and how often it ended in a payment.
 
-    Paths are spelt out per time slice first, so a long journey gathers a few texts instead of its touches.
+    Paths are spelt out in pieces first, so a long journey gathers a few texts instead of its touches.
     """
-    steps = checkpointed(touches.select(*JOURNEY.keys, JOURNEY.time, JOURNEY.tie, "ad_channel", "amount"))
-    changes = with_previous(steps, JOURNEY, "ad_channel", "before").where("not before <=> ad_channel")
+    changes = touches.where("not prev_ad_channel <=> ad_channel")
 
-    def path(order: Sequence[str], part: str) -> Column:
-        return F.array_join(F.sort_array(F.collect_list(F.struct(*order, part)))[part], PATH_SEPARATOR).alias("path")
+    def path(order: str, part: str) -> Column:
+        return F.array_join(F.sort_array(F.collect_list(F.struct(order, part)))[part], PATH_SEPARATOR).alias("path")
 
     return (
-        changes.groupBy(*JOURNEY.keys, "amount", time_slice(F.col(JOURNEY.time)).alias("slice"))
-        .agg(path([JOURNEY.time, JOURNEY.tie], "ad_channel"))
-        .groupBy(*JOURNEY.keys, "amount")
-        .agg(path(["slice"], "path"))
+        changes.groupBy(*JOURNEY, "amount", F.floor(F.col("step_no") / STEPS_PER_PIECE).alias("piece"))
+        .agg(path("step_no", "ad_channel"))
+        .groupBy(*JOURNEY, "amount")
+        .agg(path("piece", "path"))
         .groupBy("path")
         .agg(
             F.count("*").alias("journeys"),
@@ -78,26 +76,27 @@ def markov_credit(touches: DataFrame, tag: str = "utm_campaign") -> DataFrame:
 
     Spark counts the moves between states. Only that square of counts is solved locally, after a size check.
     """
-    steps = checkpointed(touches.select(*JOURNEY.keys, JOURNEY.time, JOURNEY.tie, tag, "amount"))
-    members = steps.select(tag, *JOURNEY.keys).distinct().groupBy(tag).agg(F.count("*").alias("journeys"))
-    endings = (
-        steps.groupBy(*JOURNEY.keys, "amount")
-        .agg(F.max_by(tag, F.struct(JOURNEY.time, JOURNEY.tie)).alias(tag))
-        .where("payment_id is not null")
+    before, pays = f"prev_{tag}", F.col("step_no") == F.col("n_steps")
+    steps = checkpointed(touches.select(*JOURNEY, tag, before, F.when(pays, F.col("amount")).alias("amount")))
+    states = (
+        steps.groupBy(tag, *JOURNEY)
+        .agg(F.max("amount").alias("amount"))
         .groupBy(tag)
-        .agg(F.count("*").alias("paid"), F.sum("amount").cast("double").alias("revenue"))
+        .agg(F.count("*").alias("journeys"), F.count("amount").alias("paid"), total_money("amount").alias("revenue"))
+        .orderBy(tag)
+        .limit(MAX_CHAIN_STATES + 1)
+        .toArrow()
     )
-    states = members.join(endings, tag, "left").fillna(0).orderBy(tag).limit(MAX_CHAIN_STATES + 1).toArrow()
     if len(states) > MAX_CHAIN_STATES:
         raise ValueError(f"{tag} has over {MAX_CHAIN_STATES} values; choose a coarser tag")
 
-    moves = with_previous(steps, JOURNEY, tag, "before").groupBy("before", tag).count().toArrow().to_pandas()
+    moves = steps.groupBy(before, tag).count().toArrow().to_pandas()
     index = pd.Index(states[tag].to_pylist())
     counts = np.zeros((len(index) + 1, len(index)))
     # A journey's first touch has no state before it, so its move is counted in the last row.
-    counts[index.get_indexer(moves["before"]), index.get_indexer(moves[tag])] = moves["count"]
+    counts[index.get_indexer(moves[before]), index.get_indexer(moves[tag])] = moves["count"]
     effects = removal_effects(counts[-1], counts[:-1], states["paid"].to_numpy())
-    revenue = effects * states["revenue"].to_numpy().sum() / (effects.sum() or 1)
+    revenue = effects * float(sum(states["revenue"].to_pylist())) / (effects.sum() or 1)
     columns = {tag: states[tag], "journeys": states["journeys"], "removal_effect": effects, "credited_revenue": revenue}
     return touches.sparkSession.createDataFrame(pa.table(columns))
 
@@ -130,7 +129,7 @@ def shapley_credit(touches: DataFrame, channels: Sequence[str] = CHANNELS) -> Da
         raise ValueError(f"name at most {MAX_PLAYERS - 1} channels; the rest play as {OTHER_CHANNELS!r}")
     bits = (F.when(F.col("ad_channel") == channel, 1 << place) for place, channel in enumerate(channels))
     mixes = (
-        touches.groupBy(*JOURNEY.keys)
+        touches.groupBy(*JOURNEY)
         .agg(F.bit_or(F.coalesce(*bits, F.lit(1 << len(channels)))).alias("mix"))
         .groupBy("mix")
         .agg(F.count("*"), F.count("payment_id"))

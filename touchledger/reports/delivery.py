@@ -38,7 +38,7 @@ def run_summaries(reply_log: DataFrame) -> DataFrame:
 def outages(reply_log: DataFrame, min_batches: int = 2) -> DataFrame:
     """The stretches in which a destination failed batch after batch, and when it next took one."""
     batches = replies.classify_responses(reply_log).select("namespace", "sent_at", "batch_id", "outcome", "n_events")
-    runs = label_runs(batches, Timeline(("namespace",), "sent_at", "batch_id"), "outcome", sums=["n_events"])
+    runs = label_runs(batches, Timeline(["namespace"], "sent_at", ["batch_id"]), "outcome", sums=["n_events"])
     return runs.where(~replies.was_sent() & (F.col("run_length") >= min_batches)).select(
         F.col("batch_id").alias("first_batch_id"),
         "namespace",

@@ -8,12 +8,10 @@ from pyspark.sql import functions as F
 from touchledger.functions.money import MONEY_TOTAL, total_money
 from touchledger.functions.times import SECONDS_PER_DAY, week_start
 from touchledger.operators import payments
-from touchledger.operators.attribution import all_touches
-from touchledger.operators.campaigns import with_landing_tags
+from touchledger.operators.attribution import all_ad_sessions, credit, hot_users
 from touchledger.operators.joins import distinct_keys, join_summary
-from touchledger.operators.touches import join_touch_asof
+from touchledger.operators.touches import ad_change_points, join_touch_asof
 from touchledger.sources.warehouse import Warehouse
-from touchledger.storage.folders import checkpointed
 
 HAS_TOUCH = "root_session_id is not null"
 
@@ -98,16 +96,24 @@ def conversion_lag(credited: DataFrame, percentiles: Sequence[int] = (50, 90, 99
 
 def ad_conversion_rates(warehouse: Warehouse, platform: str = payments.PLATFORM) -> DataFrame:
     """Per ad, how many of its touches and users were credited with a conversion, and how many buy repeatedly."""
-    touches = checkpointed(all_touches(warehouse).drop("sessions", "last_seen_at", "prev_ad_id"))
-    earned = (
-        join_touch_asof(payments.conversions(warehouse["payments"], platform), touches)
-        .groupBy("root_session_id")
+    sessions, hot = all_ad_sessions(warehouse), hot_users(warehouse)
+    touch = ["ad_attribution_id", "user_id", "root_session_id"]
+    converted = (
+        join_touch_asof(payments.conversions(warehouse["payments"], platform), sessions, hot)
+        .where(HAS_TOUCH)
+        .groupBy(*touch)
         .agg(F.sum("amount").alias("earned"))
     )
     viewers = (
-        touches.join(earned, "root_session_id", "left")
+        ad_change_points(sessions, hot)
+        .select(*touch)
+        .unionByName(converted, allowMissingColumns=True)
         .groupBy("ad_attribution_id", "user_id")
-        .agg(F.count("*").alias("touches"), F.count("earned").alias("converted"), F.sum("earned").alias("earned"))
+        .agg(
+            F.count_if(F.col("earned").isNull()).alias("touches"),
+            F.count("earned").alias("converted"),
+            F.sum("earned").alias("earned"),
+        )
     )
     cohort = distinct_keys(payments.repeat_buyer_cohort(warehouse["guest_payments"]), "user_id")
     bought = F.col("converted") > 0
@@ -179,4 +185,4 @@ def _credit_first_payments(warehouse: Warehouse, paid: DataFrame, key: str, tag:
     first = F.min(F.struct("payment_date", "payment_id", "user_id")).alias("first")
     columns = {"user_id": F.col("first.user_id"), "payment_date": F.col("first.payment_date")}
     firsts = paid.groupBy(key).agg(first).withColumns(columns).drop("first")
-    return with_landing_tags(join_touch_asof(firsts, all_touches(warehouse)), warehouse["interaction_logs"], [tag])
+    return credit(warehouse, firsts, [tag])

@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from touchledger.functions.times import EPOCH, seconds_between, time_literal
 from touchledger.operators.campaigns import CAMPAIGN_TAGS, parse_link_parameters
+from touchledger.operators.hot_keys import frequent_values
 from touchledger.operators.joins import join_summary
 from touchledger.operators.timeline import SLICE_SECONDS
 from touchledger.operators.touches import join_session_logs
 
 MICROS = 1_000_000
 HAS_ADDRESS = "ip_address != ''"
-_SKETCH_MERGERS = 256
 
 
 def parameter_profile(logs: DataFrame) -> DataFrame:
@@ -67,23 +67,8 @@ def click_bursts(sessions: DataFrame, logs: DataFrame, seconds: int = 600, min_c
 
 
 def heavy_addresses(logs: DataFrame, min_share: float = 0.005) -> DataFrame:
-    """The addresses with about `min_share` of all requests or more, in one pass that shuffles only sketches.
-
-    A frequent-items sketch never counts too low, and at this size by under a fifth of `min_share` too high.
-    Sketches are merged in two steps so that no task receives one from every input partition.
-    """
-    tracked = int(20 / min_share)
-    partial = (
-        logs.where(HAS_ADDRESS)
-        .withColumn("merger", F.spark_partition_id() % _SKETCH_MERGERS)
-        .groupBy("merger")
-        .agg(F.expr(f"approx_top_k_accumulate(ip_address, {tracked})").alias("sketch"), F.count("*").alias("hits"))
-    )
-    merged = partial.agg(
-        F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"), F.sum("hits").alias("total_hits")
-    )
-    estimates = F.inline(F.expr(f"approx_top_k_estimate(sketch, {tracked})")).alias("ip_address", "hits")
-    return merged.select(estimates, "total_hits").where(F.col("hits") / F.col("total_hits") >= min_share)
+    """The addresses with about `min_share` of all requests or more, with estimated `hits`."""
+    return frequent_values(logs.where(HAS_ADDRESS), "ip_address", min_share)
 
 
 def _trailing_counts(clicks: DataFrame, seconds: int) -> DataFrame:

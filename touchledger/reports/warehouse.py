@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from touchledger.functions.money import total_money
 from touchledger.functions.times import whole_seconds_between
 from touchledger.operators import payments, touches
-from touchledger.operators.attribution import AttributionOptions
-from touchledger.operators.joins import distinct_keys, join_summary
+from touchledger.operators.attribution import AttributionOptions, all_ad_sessions, hot_users
+from touchledger.operators.joins import distinct_keys
 from touchledger.sources.warehouse import ATTRIBUTION_TABLES, Warehouse
+from touchledger.storage.folders import checkpointed
 
 
 class Key(NamedTuple):
@@ -42,7 +43,6 @@ REFRESHES = {
     "payments": ("payment_id", "payment_created_at_pt", 15 * 60),
     "session_starts": ("root_session_id", "created_at_pt", 30 * 60),
 }
-STAGES = ("test", "status", "platform", "window", "cohort", "no_touch", "attributed")
 
 
 def integrity_audit(warehouse: Warehouse, platform: str = payments.PLATFORM) -> DataFrame:
@@ -112,31 +112,29 @@ def freshness(warehouse: Warehouse) -> DataFrame:
 
 
 def dropoff(warehouse: Warehouse, options: AttributionOptions) -> DataFrame:
-    """The payments, buyers and money that each rule of the attribution job removes, and what is left.
-
-    A user's touches leave no gaps, so the span of their ad sessions says whether a payment has one.
-    """
-    sessions = touches.ad_sessions(warehouse["session_starts"], warehouse["interaction_logs"], options.ad_source)
+    """The payments, buyers and money that each rule of the attribution job removes, and what is left."""
     cohort = distinct_keys(payments.repeat_buyer_cohort(warehouse["guest_payments"], options.min_orders), "user_id")
-    paid_at = F.col("payment_created_at_pt")
-    passes = (
-        payments.is_live(),
-        payments.is_revenue(),
-        payments.on_platform(options.platform),
-        payments.in_lookback(options.as_of, options.days),
-        F.col("in_cohort"),
-        (paid_at >= F.col("touched_from")) & (paid_at < F.col("touched_until")),
-        F.lit(False),
-    )
-    stage = F.coalesce(*(F.when(~test.eqNullSafe(True), name) for name, test in zip(STAGES, passes, strict=True)))
-    buyers = cohort.withColumn("in_cohort", F.lit(True)).join(touches.touched_spans(sessions), "user_id", "left")
-    staged = (
-        join_summary(warehouse["payments"], buyers, "user_id", "left")
-        .select("payment_id", "user_id", "amount", stage.alias("stage"))
+    rules = {
+        "test": payments.is_live(),
+        "status": payments.is_revenue(),
+        "platform": payments.on_platform(options.platform),
+        "window": payments.in_lookback(options.as_of, options.days),
+        "cohort": F.col("in_cohort"),
+    }
+    broken_rule = F.coalesce(*(F.when(~passes.eqNullSafe(True), name) for name, passes in rules.items()))
+    judged = checkpointed(
+        warehouse["payments"]
+        .join(cohort.withColumn("in_cohort", F.lit(True)), "user_id", "left")
+        .select("payment_id", "user_id", "amount", "payment_created_at_pt", broken_rule.alias("stage"))
+        .withColumnRenamed("payment_created_at_pt", "payment_date")
         .distinct()
     )
+    sessions = all_ad_sessions(warehouse, options.ad_source)
+    credited = touches.join_touch_asof(judged.where("stage is null"), sessions, hot_users(warehouse))
+    last_stage = F.when(F.col("touch_start").isNull(), "no_touch").otherwise("attributed")
+    staged = judged.where("stage is not null").union(credited.withColumn("stage", last_stage).select(*judged.columns))
     return (
-        _with_all_groups(staged, "stage", STAGES)
+        _with_all_groups(staged, "stage", [*rules, "no_touch", "attributed"])
         .groupBy("stage")
         .agg(
             F.count("payment_id").alias("n_payments"),
@@ -146,7 +144,7 @@ def dropoff(warehouse: Warehouse, options: AttributionOptions) -> DataFrame:
     )
 
 
-def _with_all_groups(rows: DataFrame, column: str, names) -> DataFrame:
+def _with_all_groups(rows: DataFrame, column: str, names: list[str]) -> DataFrame:
     """Add one otherwise null row per name, so that groups without rows are reported too."""
-    groups = rows.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(names))).alias(column))
+    groups = rows.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(names)).alias(column))
     return rows.unionByName(groups, allowMissingColumns=True)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from touchledger.functions.times import time_literal
 from touchledger.operators import payments, touches
+from touchledger.operators.hot_keys import HotKeys
 from touchledger.operators.joins import having_key, join_summary
 from touchledger.storage.folders import checkpointed
 from touchledger.storage.tables import AppendTable, KeyedTable
@@ -76,7 +77,7 @@ class CurrentTouch(_HistoryJob):
         touch = F.struct("touch_start", "root_session_id", "ad_attribution_id", "sessions", "last_seen_at")
         is_over = F.col("touch_end") != time_literal(touches.END_OF_TIME)
         return (
-            touches.touch_intervals(recent.drop("cut_at").distinct())
+            touches.touch_intervals(recent.drop("cut_at").distinct(), HotKeys.find("user_id", history))
             .groupBy("user_id")
             .agg(F.max(touch).alias("last"), F.max(F.when(is_over, F.col("last_seen_at"))).alias("cut_at"))
             .select("user_id", "last.*", "cut_at")
@@ -117,7 +118,7 @@ class PaymentAttribution(_HistoryJob):
         due = arrived.where("payment_id is not null").unionByName(unsettled.drop("changed_from"))
         due = checkpointed(due.select(*self.payment_columns).distinct())
         sessions = history.where("root_session_id is not null").select(*touches.SESSION_COLUMNS)
-        return touches.join_touch_asof(due, touches.touch_intervals(having_key(sessions, due, "user_id").distinct()))
+        return touches.join_touch_asof(due, having_key(sessions, due, "user_id").distinct(), HotKeys.find("user_id", history))
 
 
 class RepeatBuyers(_HistoryJob):
