@@ -1,8 +1,8 @@
 """The backfill's entry points: from CSV or SQL, from the attribution job, and from the reply log."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass
-from datetime import datetime
+from dataclasses import dataclass, field
+from datetime import UTC, datetime
 from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +14,7 @@ from touchledger.operators.attribution import AttributionOptions, attributed_pur
 from touchledger.operators.events import Destination, Refusal, conversion_events, first_copies
 from touchledger.operators.joins import join_summary
 from touchledger.operators.replies import order_outcomes
+from touchledger.operators.time_recovery import recover_event_times
 from touchledger.sources.csv_exports import scan_csv
 from touchledger.sources.sql import scan_sql
 from touchledger.sources.warehouse import Warehouse
@@ -22,11 +23,16 @@ from touchledger.storage.folders import checkpointed
 
 @dataclass(frozen=True)
 class Source:
-    """Where purchases come from: a `csv` file or folder, or else `sql` text, run remotely if `jdbc` is given."""
+    """Where purchases come from: a `csv` file or folder, or else `sql` text, run remotely if `jdbc` is given.
+
+    Times without an offset are in `zone`. With `free_form_times` they may also be in English or relative.
+    """
 
     csv: str | None = None
     sql: str | None = None
-    jdbc: Mapping[str, str] | None = None
+    jdbc: Mapping[str, str] | None = field(default=None, repr=False)
+    zone: str = "UTC"
+    free_form_times: bool = False
 
     def __post_init__(self):
         if not (self.csv or self.sql):
@@ -49,11 +55,13 @@ def backfill(
     delivery: Delivery,
     folder: str,
     as_of: datetime | None = None,
-    zone: str = "UTC",
 ) -> Run:
     """Send the recent purchases of either kind of source in either mode. Call it again to resume."""
     purchases, order_by = source.read(spark)
-    return replay(purchases, destination, delivery, folder, order_by, as_of, zone)
+    as_of = as_of or datetime.now(UTC)
+    if source.free_form_times:
+        purchases = recover_event_times(purchases, as_of, source.zone)
+    return replay(purchases, destination, delivery, folder, order_by, as_of, source.zone)
 
 
 def backfill_attributed(
