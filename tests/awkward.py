@@ -50,7 +50,7 @@ BLANKISH = [None, None, "", "0", " ", " 0\x00"]
 TAG_VALUES = {
     "fbclid": ["k1", "", "0", None],
     "utm_source": ["feed", "0", " ", True],
-    "utm_campaign": ["spring", "Spring", "été", "", "\U0001f600", "～", None],
+    "utm_campaign": ["spring", "Spring", "été", "", "\U0001f600", "\uff5e", None],
     "utm_content": ["banner", ["a", 1], {"x": None}],
     "ad_id": ["7", 7, 8, "", None],
     "ad_channel": ["social", "social", "search", "video", "Social", "social ", "", "a/b=c", "x" * 300, None],
@@ -165,7 +165,7 @@ def random_tables(seed: int) -> dict[str, list]:
         text = io.StringIO()
         writer = csv.writer(text, lineterminator=pick(["\n", "\r\n", "\n\r\n"]), quoting=pick([0, csv.QUOTE_ALL]))
         writer.writerows([[pick([name, name.upper()]) for name in names], *rows])
-        return pick(["", "﻿"]) + pick([text.getvalue(), text.getvalue().rstrip("\r\n")])
+        return pick(["", "\ufeff"]) + pick([text.getvalue(), text.getvalue().rstrip("\r\n")])
 
     def log(number: int) -> tuple:
         address = pick(["192.0.2.1"] * 4 + ["192.0.2.2", "192.0.2.1 ", "", None])
@@ -209,7 +209,7 @@ def random_tables(seed: int) -> dict[str, list]:
         "purchases": [(number**3, *map(cell, PURCHASE_COLUMNS), moment()) for number in rng.sample(range(-9, 1300), 1200)],
         "purchase_files": [
             (number, "same name.csv", content, moment())
-            for number, content in enumerate(["", "﻿\r\n\n", "ID,Amount", *(export() for _ in range(18))], start=-1)
+            for number, content in enumerate(["", "\ufeff\r\n\n", "ID,Amount", *(export() for _ in range(18))], start=-1)
         ],
         "batch_replies": [reply(number) for number in range(250)],
         "replay_configs": CONFIGS,

@@ -15,7 +15,7 @@ from touchledger.functions.text import digits
 from touchledger.operators.cleaning import resolve_columns
 from touchledger.operators.columns import computed_once
 from touchledger.operators.components import connected_components, link_by_key
-from touchledger.operators.joins import join_summary
+from touchledger.operators.joins import skew_join
 from touchledger.storage.folders import checkpointed
 
 # Shorter mailbox names are too often one letter away from a neighbour's.
@@ -35,7 +35,7 @@ def match_customers(purchases: DataFrame) -> DataFrame:
     components = connected_components(link_by_key(named.select("node", _keys(_email_keys()))))
     named = checkpointed(named.join(components, "node", "left").withColumn("buyer", F.coalesce("component", "node")))
     owners = named.select("profile", "buyer").unionByName(_follow_phones(profiles.where("email is null"), named))
-    owned = join_summary(rows, owners, "profile", "left")
+    owned = skew_join(rows, owners, "profile", "left")
     owned = checkpointed(owned.select("row_seq", "em", F.coalesce("buyer", "row_seq").alias("buyer")))
     usual = F.when(F.col("em").isNotNull(), F.struct("uses", -F.col("first")))
     buyers = (
@@ -44,7 +44,7 @@ def match_customers(purchases: DataFrame) -> DataFrame:
         .groupBy("buyer")
         .agg(F.min("first").alias("buyer_id"), F.sum("uses").alias("purchases"), F.max_by("em", usual).alias("em"))
     )
-    return join_summary(owned.drop("em"), buyers, "buyer").drop("buyer")
+    return skew_join(owned.drop("em"), buyers, "buyer").drop("buyer")
 
 
 def _with_profiles(purchases: DataFrame) -> DataFrame:
@@ -53,7 +53,7 @@ def _with_profiles(purchases: DataFrame) -> DataFrame:
     plain = computed_once(
         resolve_columns(purchases),
         em=identifier_hash(valid_email(email)),
-        email=F.lower(F.regexp_replace(email, r"[\s\x00 ]|\+[^@]*(?=@)", "")),
+        email=F.lower(F.regexp_replace(email, r"[\s\x00\xa0]|\+[^@]*(?=@)", "")),
         phone=F.regexp_replace(digits(F.regexp_replace(phone, r"(?i)(?:x|ext|#).*", "")), r"\A0*1?(?=\d{10})", ""),
         zip=F.lower(F.regexp_replace(postal, r"(?<=\d{5})-\d{4}|[^\p{L}\d]", "")),
     )
@@ -86,10 +86,10 @@ def _follow_phones(unnamed: DataFrame, named: DataFrame) -> DataFrame:
     """
     key = _keys([F.array("phone"), _near(F.col("phone"), F.col("zip"))])
     holders = named.select("buyer", key).groupBy("key").agg(F.min("buyer").alias("low"), F.max("buyer").alias("high"))
-    leads = join_summary(unnamed.select("phone", "node", key), holders, "key", "left")
+    leads = skew_join(unnamed.select("phone", "node", key), holders, "key", "left")
     only_holder = F.when(F.min("low") == F.max("high"), F.min("low"))
     phones = leads.groupBy("phone").agg(F.coalesce(only_holder, F.min("node")).alias("buyer"))
-    return join_summary(unnamed, phones, "phone").select("profile", "buyer")
+    return skew_join(unnamed, phones, "phone").select("profile", "buyer")
 
 
 def _near(text: Column, anchor: Column) -> Column:

@@ -9,7 +9,7 @@ from touchledger.functions.identifiers import normal_phone, valid_email
 from touchledger.operators import touches
 from touchledger.operators.attribution import all_ad_sessions, credit
 from touchledger.operators.components import connected_components, link_by_key
-from touchledger.operators.joins import splittable
+from touchledger.operators.joins import skew_join
 from touchledger.operators.payments import PLATFORM, real_payments
 from touchledger.operators.timeline import Timeline, greatest_value, next_value, running
 from touchledger.sources.warehouse import Warehouse
@@ -46,11 +46,11 @@ def identity_clusters(warehouse: Warehouse) -> DataFrame:
 
 def cross_account_credit(warehouse: Warehouse, platform: str = PLATFORM) -> DataFrame:
     """Credit each payment on the joint timeline of its user's cluster, and say how that changes its ad."""
-    clusters = splittable(checkpointed(identity_clusters(warehouse).select("user_id", "cluster_id")))
+    clusters = checkpointed(identity_clusters(warehouse).select("user_id", "cluster_id"))
     paid = real_payments(warehouse["payments"], platform).select("payment_id", "user_id", "payment_date")
     own = credit(warehouse, paid).select(*paid.columns, F.col("ad_attribution_id").alias("own_ad"))
-    shared = all_ad_sessions(warehouse).join(clusters, "user_id").withColumnRenamed("user_id", "touch_user_id")
-    credited = touches.join_touch_asof(own.join(clusters, "user_id"), shared, owner="cluster_id")
+    shared = skew_join(all_ad_sessions(warehouse), clusters, "user_id").withColumnRenamed("user_id", "touch_user_id")
+    credited = touches.join_touch_asof(skew_join(own, clusters, "user_id"), shared, owner="cluster_id")
     effect = (
         F.when(F.col("ad_attribution_id").isNull(), "none")
         .when(F.col("own_ad").isNull(), "gained")

@@ -3,6 +3,7 @@
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
+from itertools import count
 from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,12 +13,12 @@ from touchledger.delivery.run import Run, replay
 from touchledger.delivery.sender import Delivery
 from touchledger.operators.attribution import AttributionOptions, attributed_purchases
 from touchledger.operators.events import Destination, Refusal, conversion_events, first_copies
-from touchledger.operators.joins import join_summary
+from touchledger.operators.joins import skew_join
 from touchledger.operators.replies import order_outcomes
 from touchledger.operators.time_recovery import recover_event_times
 from touchledger.sources.csv_exports import scan_csv
 from touchledger.sources.sql import scan_sql
-from touchledger.sources.warehouse import Warehouse
+from touchledger.sources.warehouse import REQUIRED_COLUMNS, Warehouse
 from touchledger.storage.folders import checkpointed
 
 
@@ -87,14 +88,18 @@ def resend_failed(
 ) -> Run:
     """Send the first valid copy of each order that this destination only ever got in failed batches.
 
-    The run's ledger has the reply log's columns, so adding it to the log settles these orders for later runs.
+    Earlier resends in `folder` count as part of the log, so what they got through is not sent again.
+    One that was stopped midway is resumed instead.
     """
-    run = Run(purchases.sparkSession, folder, destination, delivery, name=f"resend-{destination.namespace}")
+    runs = (Run(purchases.sparkSession, folder, destination, delivery, f"resend-{number}") for number in count(1))
+    log = reply_log.select(*REQUIRED_COLUMNS["batch_replies"])
+    while (run := next(runs)).is_finished:
+        log = log.unionByName(run.ledger().select(*log.columns))
     if not run.is_staged:
-        outcomes = order_outcomes(reply_log.where(F.col("namespace") == destination.namespace))
+        outcomes = order_outcomes(log.where(F.col("namespace") == destination.namespace))
         owed = outcomes.where("accepted = 0").select("order_id", F.col("attempts").alias("failed_batches"))
         events = conversion_events(purchases, destination, as_of, ["row_seq"])
-        copies = join_summary(events.withColumn("order_id", destination.field("order_id")), owed, "order_id")
+        copies = skew_join(events.withColumn("order_id", destination.field("order_id")), owed, "order_id")
         run.stage(checkpointed(first_copies(copies, "row_seq")), ["row_seq"], as_of=as_of.isoformat())
     run.finish()
     return run

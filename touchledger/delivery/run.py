@@ -40,6 +40,10 @@ class Run:
     def is_staged(self) -> bool:
         return bool(self._events.loads(self.name))
 
+    @property
+    def is_finished(self) -> bool:
+        return f"{self.name}.json" in folders.list_names(self.spark, f"{self.folder}/summaries")
+
     def stage(self, events: DataFrame, order_by: Sequence[str], within: Sequence[str] = (), **notes: Any) -> None:
         """Freeze the events in sending order, together with the options and any `notes`.
 
@@ -111,12 +115,11 @@ class Run:
     def finish(self) -> dict[str, Any]:
         """Post what is left and write the JSON summary. A finished run just returns that summary."""
         self.deliver()
-        summaries, file = f"{self.folder}/summaries", f"{self.name}.json"
-        if file not in folders.list_names(self.spark, summaries):
+        path = f"{self.folder}/summaries/{self.name}.json"
+        if not self.is_finished:
             counts = self.summary().first().asDict()
-            duration = int(time.time() - self.notes["started_at"])
-            folders.publish_json(self.spark, f"{summaries}/{file}", counts | {"duration": duration})
-        return folders.read_json(self.spark, f"{summaries}/{file}")
+            folders.publish_json(self.spark, path, counts | {"duration": int(time.time() - self.notes["started_at"])})
+        return folders.read_json(self.spark, path)
 
     def _options(self) -> dict[str, Any]:
         return asdict(self.destination) | {"batch_size": self.delivery.batch_size}

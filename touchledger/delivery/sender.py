@@ -2,6 +2,7 @@
 
 import json
 import time
+import warnings
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -46,6 +47,8 @@ def deliver_batches(requests: DataFrame, delivery: Delivery, receipts: str, with
     executor or a restart, takes replies from there, so only a request in flight can be posted twice.
     The batches of a `shard` go out in order through one sender; all others are dealt out in turn.
     """
+    if requests.sparkSession.conf.get("spark.speculation", "false").lower() == "true":
+        warnings.warn("with spark.speculation on, two copies of a task may post the same batch", stacklevel=2)
     receipts = folders.qualified(requests.sparkSession, receipts)
     if "shard" in within:
         turn = F.col("shard")

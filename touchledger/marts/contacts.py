@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchledger.operators.joins import having_key, join_summary
+from touchledger.operators.joins import having_key, skew_join
 from touchledger.storage.tables import KeyedTable
 
 CONTACT_SCHEMA = "user_id bigint, phone string, customer_identifier string, zipcode string, loaded_at timestamp_ntz"
@@ -31,7 +31,7 @@ class ContactTable(KeyedTable):
         relocated = having_key(self.read(), locations, "customer_identifier")
         users = _newest([accounts, reloaded, relocated], "user_id", "phone", "customer_identifier")
         zipcodes = self._locations.read().select("customer_identifier", F.col("final_postal_code").alias("zipcode"))
-        self.upsert(join_summary(users, zipcodes, "customer_identifier", "left"))
+        self.upsert(skew_join(users, zipcodes, "customer_identifier", "left"))
 
 
 def _newest(versions: list[DataFrame], key: str, *values: str) -> DataFrame:

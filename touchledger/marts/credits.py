@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from touchledger.functions.times import time_literal
 from touchledger.operators import payments, touches
-from touchledger.operators.attribution import hot_users
 from touchledger.operators.joins import having_key
 from touchledger.sources.warehouse import Warehouse
 from touchledger.storage.folders import checkpointed
@@ -40,7 +39,7 @@ class CreditTable(KeyedTable):
         paid = checkpointed(payments.real_payments(recent, platform))
         sessions = having_key(warehouse["session_starts"].where(loaded), paid, "user_id")
         sessions = touches.ad_sessions(sessions, warehouse["interaction_logs"])
-        credited = touches.join_touch_asof(paid, sessions, hot_users(warehouse))
+        credited = touches.join_touch_asof(paid, sessions, warehouse.hot_users)
         stored = self.read(matching=paid.select("payment_id"))
         known = stored.select("payment_id", F.struct("root_session_id", "first_as_of", "revised").alias("known"))
         moved = ~F.col("known.root_session_id").eqNullSafe(F.col("root_session_id"))

@@ -85,7 +85,7 @@ def landed_payments(warehouse: Warehouse, paid: DataFrame, options: AttributionO
     logs = warehouse["interaction_logs"]
     sessions = having_key(warehouse["session_starts"], paid, "user_id")
     sessions = touches.ad_sessions(sessions, logs, options.ad_source)
-    credited = touches.join_touch_asof(paid, sessions, hot_users(warehouse)).where("root_session_id is not null")
+    credited = touches.join_touch_asof(paid, sessions, warehouse.hot_users).where("root_session_id is not null")
     return (
         with_landing_tags(credited, logs, CAMPAIGN_TAGS, columns=("ip_address", "server_name", "url"))
         .withColumnsRenamed({"touch_start": "first_interaction_at_pt", "url": "event_source_url"})
@@ -109,14 +109,9 @@ def all_ad_sessions(warehouse: Warehouse, ad_source: str = "stored") -> DataFram
     return touches.ad_sessions(warehouse["session_starts"], warehouse["interaction_logs"], ad_source)
 
 
-def hot_users(warehouse: Warehouse) -> HotKeys:
-    """The users with too many of the sessions or payments for one task."""
-    return HotKeys.find("user_id", warehouse["session_starts"].where("user_id is not null"), warehouse["payments"])
-
-
 def credit(warehouse: Warehouse, paid: DataFrame, tags: Sequence[str] = ()) -> DataFrame:
     """Add the touch and its `tags` to any rows with a `user_id` and a `payment_date`."""
-    credited = touches.join_touch_asof(paid, all_ad_sessions(warehouse), hot_users(warehouse))
+    credited = touches.join_touch_asof(paid, all_ad_sessions(warehouse), warehouse.hot_users)
     return with_landing_tags(credited, warehouse["interaction_logs"], tags) if tags else credited
 
 
@@ -129,7 +124,7 @@ def credited_payments(warehouse: Warehouse, tags: Sequence[str] = (), platform:
 def compare_ad_sources(warehouse: Warehouse, platform: str = payments.PLATFORM) -> DataFrame:
     """Each real payment's ad and first session by the stored ad id, and again by the one in the link."""
     credited = payments.real_payments(warehouse["payments"], platform).select("payment_id", "user_id", "payment_date")
-    hot = hot_users(warehouse)
+    hot = warehouse.hot_users
     for source in touches.AD_SOURCES:
         names = {"ad_attribution_id": f"{source}_ad", "root_session_id": f"{source}_session_id"}
         credited = touches.join_touch_asof(credited, all_ad_sessions(warehouse, source), hot)

@@ -12,28 +12,28 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchledger.operators.joins import join_summary
-from touchledger.storage.folders import checkpointed
+from touchledger.operators.joins import skew_join
+from touchledger.storage.folders import stored
 
 
 def link_by_key(members: DataFrame) -> DataFrame:
     """Edges (`a`, `b`) that connect all `node`s with the same `key`: one per member, not one per pair."""
     members = members.select("key", "node").dropna().distinct()
     hubs = members.groupBy("key").agg(F.min("node").alias("b"), F.count("*").alias("size")).where("size > 1")
-    return join_summary(members, hubs, "key").select(F.col("node").alias("a"), "b")
+    return skew_join(members, hubs, "key").select(F.col("node").alias("a"), "b")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Every `node` that has an edge to another, with its `component`'s lowest id and its `component_size`."""
     merges: list[DataFrame] = []
-    while not (stars := checkpointed(_local_stars(edges, seed=len(merges)))).isEmpty():
-        merges.append(checkpointed(_best_neighbours(stars, seed=len(merges))))
+    while not (stars := stored(_local_stars(edges, seed=len(merges)))).isEmpty():
+        merges.append(stored(_best_neighbours(stars, seed=len(merges))))
         edges = _relabelled(_relabelled(stars, "a", merges[-1]), "b", merges[-1])
     labels = merges.pop() if merges else stars.toDF("node", "label")
     for merge in reversed(merges):
-        labels = checkpointed(_relabelled(merge, "label", labels))
+        labels = stored(_relabelled(merge, "label", labels))
     components = labels.groupBy("label").agg(F.min("node").alias("component"), F.count("*").alias("component_size"))
-    return join_summary(labels, components, "label").drop("label")
+    return skew_join(labels, components, "label").drop("label")
 
 
 def _local_stars(edges: DataFrame, seed: int) -> DataFrame:
@@ -67,5 +67,5 @@ def _best_neighbours(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _relabelled(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
-    joined = join_summary(rows, labels.select("node", "label").toDF(column, "_label"), column, "left")
+    joined = skew_join(rows, labels.select("node", "label").toDF(column, "_label"), column, "left")
     return joined.withColumn(column, F.coalesce("_label", column)).select(*rows.columns)

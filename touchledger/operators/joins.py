@@ -2,29 +2,24 @@
 
 from pyspark.sql import DataFrame
 
-_MORE_PARTITIONS_THAN_ANY_JOB = 1 << 20
+_MORE_PARTITIONS_THAN_ANY_JOB = 1 << 24
 
 
-def splittable(summary: DataFrame) -> DataFrame:
-    """Make a table that was just grouped by a key safe to join to that key's many rows.
+def skew_join(rows: DataFrame, lookup: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
+    """Join `rows` to a table with few rows per key, so that a hot key is spread over many tasks.
 
-    Adaptive execution spreads a hot key over many tasks only if both sides of a join come straight from
-    a shuffle. A side that is already grouped by the key skips its shuffle, and the hot key then lands in
-    one task. This coalesce merges nothing, but makes Spark forget the grouping and shuffle the side again.
+    Adaptive execution splits a hot key only if both sides come straight from a shuffle and nothing after
+    the join relies on its partitioning. A side that was just grouped by the key, or a grouping that
+    follows, would silently put the key into one task. So Spark is made to forget all three partitionings.
     """
-    return summary.coalesce(_MORE_PARTITIONS_THAN_ANY_JOB)
-
-
-def join_summary(rows: DataFrame, summary: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
-    """Join `rows` to a table with one row per key, so that a hot key is split among tasks."""
-    return rows.join(splittable(summary), on, how)
-
-
-def distinct_keys(rows: DataFrame, *keys: str) -> DataFrame:
-    """The distinct values of `keys`, ready to be joined to a table in which one of them is hot."""
-    return splittable(rows.select(*keys).distinct())
+    return _unpartitioned(_unpartitioned(rows).join(_unpartitioned(lookup), on, how))
 
 
 def having_key(rows: DataFrame, others: DataFrame, *keys: str) -> DataFrame:
     """The `rows` whose `keys` also occur in `others`. The key may be hot on both sides."""
-    return rows.join(distinct_keys(others, *keys), list(keys), "left_semi").select(*rows.columns)
+    return skew_join(rows, others.select(*keys).distinct(), list(keys), "left_semi").select(*rows.columns)
+
+
+def _unpartitioned(rows: DataFrame) -> DataFrame:
+    """This coalesce merges and moves nothing, but its output has no known partitioning."""
+    return rows.coalesce(_MORE_PARTITIONS_THAN_ANY_JOB)

@@ -7,7 +7,6 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchledger.operators.attribution import hot_users
 from touchledger.operators.payments import PLATFORM, conversions
 from touchledger.operators.timeline import Timeline, along, next_value, row_count, run_start, running, with_previous
 from touchledger.operators.touches import ad_sessions
@@ -35,7 +34,7 @@ def journey_touches(warehouse: Warehouse, tags: Sequence[str] = (), platform: st
     # At equal times sessions come first, since their `paid` is null.
     timeline = Timeline(["user_id"], "touch_start", ["paid", "root_session_id"])
     rows = clicks.unionByName(paid, allowMissingColumns=True)
-    return along(rows, timeline, hot_users(warehouse), partial(_form_journeys, tags=tags))
+    return along(rows, timeline, warehouse.hot_users, partial(_form_journeys, tags=tags))
 
 
 def _form_journeys(rows: DataFrame, by_user: Timeline, tags: Sequence[str]) -> DataFrame:

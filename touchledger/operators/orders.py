@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchledger.operators.joins import having_key, join_summary
+from touchledger.operators.joins import having_key, skew_join
 
 # The fields of an item and the order line columns they come from. The price is that of the whole line.
 ITEM_FIELDS = {
@@ -36,7 +36,7 @@ def collect_order_items(lines: DataFrame) -> DataFrame:
 
 def join_order_items(payments: DataFrame, items: DataFrame) -> DataFrame:
     """Add each order's item array; null, not empty, for an order without lines."""
-    return join_summary(payments, items, "order_id", "left").select(*payments.columns, "order_items")
+    return skew_join(payments, items, "order_id", "left").select(*payments.columns, "order_items")
 
 
 def join_customer_contact(payments: DataFrame, accounts: DataFrame, locations: DataFrame) -> DataFrame:

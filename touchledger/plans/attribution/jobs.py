@@ -37,7 +37,7 @@ def campaign_params(spark: SparkSession, data_dir: str) -> DataFrame:
 def touch_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's timeline of which ad was in effect when."""
     warehouse = Warehouse.in_folder(spark, data_dir)
-    return touches.touch_intervals(attribution.all_ad_sessions(warehouse), attribution.hot_users(warehouse)).select(
+    return touches.touch_intervals(attribution.all_ad_sessions(warehouse), warehouse.hot_users).select(
         "root_session_id", "user_id", "ad_attribution_id", "prev_ad_id", "touch_start", "touch_end", "sessions"
     )
 

@@ -74,10 +74,9 @@ def replay_resume_after_stop(spark: SparkSession, data_dir: str, as_of: datetime
 def resend_failed_orders(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The orders posted again because earlier runs lost them in failed batches and they are not yet too old."""
     purchases, reply_log = Warehouse.in_folder(spark, data_dir).require("purchases", "batch_replies")
-    folder = new_folder(spark, "resend")
 
     def resend(destination: Destination) -> DataFrame:
-        run = resend_failed(purchases, reply_log, destination, dry_run(spark), folder, as_of)
+        run = resend_failed(purchases, reply_log, destination, dry_run(spark), new_folder(spark, "resend"), as_of)
         event = ["order_id", "row_seq", "event_id", "event_time", destination.field("value")]
         return run.batched_events.select(F.lit(destination.namespace).alias("namespace"), *event, "failed_batches", "batch_no")
 

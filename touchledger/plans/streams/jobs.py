@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from touchledger.delivery.transport import received
 from touchledger.plans.defaults import AS_OF, DATASET, PIXEL, dry_run, table
-from touchledger.sources.csv_exports import unpack_exports, with_file_ids
+from touchledger.sources.csv_exports import with_file_ids
 from touchledger.storage.folders import new_folder
-from touchledger.streaming import feeds
 from touchledger.streaming.attribution import CurrentTouch, PaymentAttribution, RepeatBuyers
 from touchledger.streaming.counters import CampaignTraffic, DeliveryHealth
+from touchledger.streaming.feeds import Backlog, catch_up
 from touchledger.streaming.job import StreamJob
 from touchledger.streaming.replay import CsvFolderReplay, PurchaseReplay
 from touchledger.streaming.visits import Visits
@@ -34,12 +34,9 @@ def stream_web_replay(spark: SparkSession, data_dir: str, as_of: datetime = AS_O
 
 def stream_csv_offline_replay(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The counts of each CSV export that appeared in a watched folder and was sent as offline events."""
-    exports = table(spark, data_dir, "purchase_files").select("file_id", "content")
-    job, watched = CsvFolderReplay(spark, new_folder(spark, "stream"), DATASET, dry_run(spark), as_of), new_folder(spark, "exports")
-    for number in range(feeds.INCREMENTS):
-        unpack_exports(feeds.increment(exports, number), watched)
-        job.start(job.watch(watched)).awaitTermination()
-    return with_file_ids(job.result()).drop("failed")
+    job = CsvFolderReplay(spark, new_folder(spark, "stream"), DATASET, dry_run(spark), as_of)
+    files = catch_up(job, Backlog.of_exports(table(spark, data_dir, "purchase_files")))
+    return with_file_ids(files).drop("failed")
 
 
 def stream_current_touch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,4 +72,4 @@ def stream_visit_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _catch_up(job: StreamJob, data_dir: str, *names: str) -> DataFrame:
-    return feeds.catch_up(job, {name: table(job.spark, data_dir, name) for name in names})
+    return catch_up(job, *(Backlog.of_table(name, table(job.spark, data_dir, name)) for name in names))

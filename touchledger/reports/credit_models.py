@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from touchledger.functions.money import total_money
 from touchledger.functions.times import SECONDS_PER_DAY, seconds_between
-from touchledger.operators.joins import join_summary
+from touchledger.operators.joins import skew_join
 from touchledger.operators.journeys import JOURNEY
 from touchledger.storage.folders import checkpointed
 
@@ -31,7 +31,7 @@ def multi_touch_credit(touches: DataFrame, end_share: float = 0.4, half_life_day
     # Ages count from the last touch, not the payment: the shares are the same, and old journeys cannot underflow.
     ends = paid.where(is_last).select("payment_id", F.col("touch_start").alias("last_start"))
     age_days = seconds_between(F.col("touch_start"), F.col("last_start")).cast("double") / SECONDS_PER_DAY
-    weighted = paid.join(ends, "payment_id").withColumn("weight", F.pow(0.5, age_days / half_life_days))
+    weighted = skew_join(paid, ends, "payment_id").withColumn("weight", F.pow(0.5, age_days / half_life_days))
     weights = weighted.groupBy("payment_id").agg(F.sum("weight").alias("total_weight"))
     middle_share = (1 - 2 * end_share) / (n - 2)
     shares = {
@@ -42,7 +42,7 @@ def multi_touch_credit(touches: DataFrame, end_share: float = 0.4, half_life_day
         "decay_credit": F.col("weight") / F.col("total_weight"),
     }
     credits = (F.sum(share * F.col("amount").cast("double")).alias(name) for name, share in shares.items())
-    steps = join_summary(weighted, weights, "payment_id")
+    steps = skew_join(weighted, weights, "payment_id")
     return steps.groupBy("ad_attribution_id").agg(F.count("*").alias("touches"), *credits)
 
 

@@ -13,7 +13,7 @@ from touchledger.functions.text import names_where, unless_blank
 from touchledger.operators import routing
 from touchledger.operators.cleaning import FALLBACKS, HASHED_FIELDS, clean_purchases, hash_identifiers
 from touchledger.operators.events import IDENTITY_FIELD, Destination, add_event_ids, conversion_events
-from touchledger.operators.joins import join_summary
+from touchledger.operators.joins import skew_join
 from touchledger.operators.payments import filter_valid_payments
 from touchledger.sources.csv_exports import PURCHASE_COLUMNS, purchase_columns
 
@@ -113,7 +113,7 @@ def recover_click_signals(purchases: DataFrame, credited: DataFrame, as_of: date
     orders = credited.groupBy(F.col("order_id").cast("string").alias("order_id")).agg(first)
     signals = (unless_blank(F.col("first")[name]).alias(name) for name in ("fbclid", "utm_source"))
     return (
-        join_summary(unsigned.select("row_seq", "order_id"), orders, "order_id", "left")
+        skew_join(unsigned.select("row_seq", "order_id"), orders, "order_id", "left")
         .select("row_seq", "order_id", "first.payment_id", *signals)
         .withColumn("recovered", F.coalesce("fbclid", "utm_source").isNotNull())
     )

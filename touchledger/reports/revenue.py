@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from touchledger.functions.money import MONEY_TOTAL, total_money
 from touchledger.functions.times import SECONDS_PER_DAY, week_start
 from touchledger.operators import payments
-from touchledger.operators.attribution import all_ad_sessions, credit, hot_users
-from touchledger.operators.joins import distinct_keys, join_summary
+from touchledger.operators.attribution import all_ad_sessions, credit
+from touchledger.operators.joins import skew_join
 from touchledger.operators.touches import ad_change_points, join_touch_asof
 from touchledger.sources.warehouse import Warehouse
 
@@ -96,7 +96,7 @@ def conversion_lag(credited: DataFrame, percentiles: Sequence[int] = (50, 90, 99
 
 def ad_conversion_rates(warehouse: Warehouse, platform: str = payments.PLATFORM) -> DataFrame:
     """Per ad, how many of its touches and users were credited with a conversion, and how many buy repeatedly."""
-    sessions, hot = all_ad_sessions(warehouse), hot_users(warehouse)
+    sessions, hot = all_ad_sessions(warehouse), warehouse.hot_users
     touch = ["ad_attribution_id", "user_id", "root_session_id"]
     converted = (
         join_touch_asof(payments.conversions(warehouse["payments"], platform), sessions, hot)
@@ -115,7 +115,7 @@ def ad_conversion_rates(warehouse: Warehouse, platform: str = payments.PLATFORM)
             F.sum("earned").alias("earned"),
         )
     )
-    cohort = distinct_keys(payments.repeat_buyer_cohort(warehouse["guest_payments"]), "user_id")
+    cohort = payments.repeat_buyer_cohort(warehouse["guest_payments"]).select("user_id").distinct()
     bought = F.col("converted") > 0
     return (
         viewers.join(cohort.withColumn("repeats", F.lit(True)), "user_id", "left")
@@ -143,7 +143,7 @@ def product_mix(warehouse: Warehouse, platform: str = payments.PLATFORM) -> Data
     )
     levels = ["utm_campaign", "order_item_sku"]
     totals = (
-        join_summary(products, won.select("order_id", "utm_campaign"), "order_id")
+        skew_join(products, won.select("order_id", "utm_campaign"), "order_id")
         .groupingSets([levels, levels[:1]], *levels)
         .agg(
             F.count_distinct("order_id").alias("orders"),

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from touchledger.functions.times import EPOCH, seconds_between, time_literal
 from touchledger.operators.campaigns import CAMPAIGN_TAGS, parse_link_parameters
 from touchledger.operators.hot_keys import frequent_values
-from touchledger.operators.joins import join_summary
+from touchledger.operators.joins import skew_join
 from touchledger.operators.timeline import SLICE_SECONDS
 from touchledger.operators.touches import join_session_logs
 
@@ -56,7 +56,7 @@ def click_bursts(sessions: DataFrame, logs: DataFrame, seconds: int = 600, min_c
         )
     )
     return (
-        join_summary(clicks, peaks, "ip_address")
+        skew_join(clicks, peaks, "ip_address")
         .groupBy(*peaks.columns)
         .agg(
             F.count("*").alias("n_clicks"),

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from touchledger.functions.money import total_money
 from touchledger.functions.times import whole_seconds_between
 from touchledger.operators import payments, touches
-from touchledger.operators.attribution import AttributionOptions, all_ad_sessions, hot_users
-from touchledger.operators.joins import distinct_keys
+from touchledger.operators.attribution import AttributionOptions, all_ad_sessions
+from touchledger.operators.joins import skew_join
 from touchledger.sources.warehouse import ATTRIBUTION_TABLES, Warehouse
 from touchledger.storage.folders import checkpointed
 
@@ -113,7 +113,7 @@ def freshness(warehouse: Warehouse) -> DataFrame:
 
 def dropoff(warehouse: Warehouse, options: AttributionOptions) -> DataFrame:
     """The payments, buyers and money that each rule of the attribution job removes, and what is left."""
-    cohort = distinct_keys(payments.repeat_buyer_cohort(warehouse["guest_payments"], options.min_orders), "user_id")
+    cohort = payments.repeat_buyer_cohort(warehouse["guest_payments"], options.min_orders).select("user_id").distinct()
     rules = {
         "test": payments.is_live(),
         "status": payments.is_revenue(),
@@ -123,14 +123,13 @@ def dropoff(warehouse: Warehouse, options: AttributionOptions) -> DataFrame:
     }
     broken_rule = F.coalesce(*(F.when(~passes.eqNullSafe(True), name) for name, passes in rules.items()))
     judged = checkpointed(
-        warehouse["payments"]
-        .join(cohort.withColumn("in_cohort", F.lit(True)), "user_id", "left")
+        skew_join(warehouse["payments"], cohort.withColumn("in_cohort", F.lit(True)), "user_id", "left")
         .select("payment_id", "user_id", "amount", "payment_created_at_pt", broken_rule.alias("stage"))
         .withColumnRenamed("payment_created_at_pt", "payment_date")
         .distinct()
     )
     sessions = all_ad_sessions(warehouse, options.ad_source)
-    credited = touches.join_touch_asof(judged.where("stage is null"), sessions, hot_users(warehouse))
+    credited = touches.join_touch_asof(judged.where("stage is null"), sessions, warehouse.hot_users)
     last_stage = F.when(F.col("touch_start").isNull(), "no_touch").otherwise("attributed")
     staged = judged.where("stage is not null").union(credited.withColumn("stage", last_stage).select(*judged.columns))
     return (

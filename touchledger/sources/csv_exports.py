@@ -7,13 +7,14 @@ task is read in blocks, and the records that span lines or blocks are put togeth
 """
 
 from collections.abc import Iterable, Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from touchledger.functions.text import ascii_lower
 from touchledger.operators.columns import computed_once
-from touchledger.operators.joins import join_summary
+from touchledger.operators.joins import skew_join
 from touchledger.storage import folders
 from touchledger.storage.task_files import TaskFolder
 
@@ -74,21 +75,23 @@ def scan_records(
 
 def purchase_columns(records: DataFrame) -> DataFrame:
     """Add the purchase columns to `scan_records` rows: '' for an empty cell, null for a missing one."""
-    values = {name: _unquoted(F.get("cells", F.col("places")[name])) for name in PURCHASE_COLUMNS}
-    return computed_once(records, **values)
+    picked = computed_once(records, _values=F.transform("places", lambda place: _unquoted(F.get("cells", place))))
+    columns = (f"_values[{index}] as {name}" for index, name in enumerate(PURCHASE_COLUMNS))
+    return picked.selectExpr(*records.columns, *columns)
 
 
-def unpack_exports(exports: DataFrame, folder: str) -> None:
-    """Write archived exports (`file_id`, `content`) into `folder` as `<file_id>.csv`, from the executors."""
+def unpack_exports(exports: DataFrame, folder: str, subfolder: Column | None = None) -> None:
+    """Write archived exports (`file_id`, `content`) from the executors, as `<file_id>.csv` in `folder`."""
     folders.make_folder(exports.sparkSession, folder)
-    uri = folders.qualified(exports.sparkSession, folder)
+    uri = F.lit(folders.qualified(exports.sparkSession, folder))
 
     def write(rows: Iterable[Row]) -> None:
-        target = TaskFolder(uri)
-        for file_id, content in rows:
-            target.write(f"{file_id}.csv", content)
+        open_folder = cache(TaskFolder)
+        for target, file_id, content in rows:
+            open_folder(target).write(f"{file_id}.csv", content)
 
-    exports.select("file_id", F.col("content").cast("binary")).foreachPartition(write)
+    target = uri if subfolder is None else F.concat_ws("/", uri, subfolder)
+    exports.select(target, "file_id", F.col("content").cast("binary")).foreachPartition(write)
 
 
 def with_file_ids(records: DataFrame) -> DataFrame:
@@ -115,7 +118,7 @@ def _records_of_split_files(text: DataFrame) -> DataFrame:
     reunited = lines.where("not alone").groupBy("file", "record_no").agg(F.array_join(in_order["line"], "\n"))
     records = lines.where("alone").select("file", "record_no", F.col("line").alias("record")).union(reunited)
     headers = _with_header(records.where("record_no = 0"), F.col("record")).select("file", "header", "places")
-    return join_summary(records, headers, "file")
+    return skew_join(records, headers, "file")
 
 
 def _number_lines_by_record(text: DataFrame) -> DataFrame:
@@ -161,11 +164,12 @@ def _with_header(files: DataFrame, first_record: Column) -> DataFrame:
     """Add the `header` names, and the `places` of the purchase columns in it. Of equal names the last wins."""
     names = F.transform(_cells(first_record), lambda cell: ascii_lower(_unquoted(cell)))
 
-    def place(name: str) -> Column:
-        from_end = F.nullif(F.array_position(F.reverse("header"), name), F.lit(0))
-        return (F.size("header") - from_end).cast("int").alias(name)
+    def place(name: Column) -> Column:
+        from_end = F.array_position(F.reverse("header"), name)
+        return F.when(from_end > 0, F.size("header") - from_end).cast("int")
 
-    return files.withColumn("header", names).withColumn("places", F.struct(*map(place, PURCHASE_COLUMNS)))
+    known = F.split(F.lit(",".join(PURCHASE_COLUMNS)), ",")
+    return files.withColumn("header", names).withColumn("places", F.transform(known, place))
 
 
 def _cells(record: Column) -> Column:

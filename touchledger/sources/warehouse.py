@@ -1,12 +1,14 @@
 """The shop's tables under their logical names, checked for the columns that the jobs need."""
 
 from collections.abc import Mapping
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
 from touchledger.operators.columns import lower_case_names
+from touchledger.operators.hot_keys import HotKeys
 
 REQUIRED_COLUMNS = {
     "payments": (
@@ -46,7 +48,7 @@ REQUIRED_COLUMNS = {
         "body",
         "transport_error",
     ),
-    "replay_configs": ("config_id", "mode", "pixel_id", "dataset_id", "csv_given", "sql_given"),
+    "replay_configs": ("config_id", "mode", "pixel_id", "dataset_id", "csv_given", "sql_given", "batch_size", "test_flag", "strict_attr"),
 }
 ATTRIBUTION_TABLES = (
     "payments",
@@ -94,3 +96,8 @@ class Warehouse:
     def require(self, *names: str) -> list[DataFrame]:
         """Open several tables at once, so that a missing column stops a job before any work is done."""
         return [self[name] for name in names]
+
+    @cached_property
+    def hot_users(self) -> HotKeys:
+        """The users with too many of the sessions or payments for one task."""
+        return HotKeys.find("user_id", self["session_starts"].where("user_id is not null"), self["payments"])

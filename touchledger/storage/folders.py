@@ -36,6 +36,15 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """Like `checkpointed`, as a Parquet table. Use it in loops: a checkpoint inherits Spark's size estimate,
+    which every join multiplies, while a table has its true size.
+    """
+    path = new_folder(rows.sparkSession, "stage")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """`path` with the scheme that Spark would assume for it."""
     file_system, location = _locate(spark, path)
@@ -55,6 +64,14 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     file_system.mkdirs(location)
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder. Nothing that exists is replaced."""
+    file_system, location = _locate(spark, target)
+    file_system.mkdirs(location.getParent())
+    if file_system.exists(location) or not file_system.rename(_locate(spark, source)[1], location):
+        raise FileExistsError(target)
+
+
 def read_json(spark: SparkSession, path: str) -> Any:
     file_system, location = _locate(spark, path)
     stream = file_system.open(location)
@@ -66,17 +83,16 @@ def read_json(spark: SparkSession, path: str) -> Any:
 
 def publish_json(spark: SparkSession, path: str, value: Any) -> None:
     """Create a new JSON file that readers see whole or not at all. An existing file is never replaced."""
-    file_system, location = _locate(spark, path)
-    _, draft = _locate(spark, f"{path.rpartition('/')[0]}/.{uuid.uuid4().hex}.draft")
-    stream = file_system.create(draft, False)
+    draft = f"{path.rpartition('/')[0]}/.{uuid.uuid4().hex}.draft"
+    file_system, location = _locate(spark, draft)
+    stream = file_system.create(location, False)
     try:
         stream.write(json.dumps(value, indent=2).encode())
     finally:
         stream.close()
-    if file_system.exists(location) or not file_system.rename(draft, location):
-        raise FileExistsError(path)
+    move(spark, draft, path)
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

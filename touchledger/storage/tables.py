@@ -9,6 +9,7 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from typing import Any
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,13 +19,14 @@ from touchledger.operators.joins import having_key
 from touchledger.storage import folders
 
 _VERSION = "_version"
+_COMPACTION = "_compaction"
 
 
 @dataclass(frozen=True)
 class Load:
     """One commit: where its rows are, and whatever the writer wanted saved together with them."""
 
-    name: str | None
+    version: int
     folder: str
     schema: dict
     notes: dict[str, Any]
@@ -36,21 +38,25 @@ class AppendTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self._loads: list[Load] = []
+        self._opened: dict[str, Load] = {}
+
+    def next_version(self) -> int:
+        return len(self._commits())
 
     def loads(self, name: str | None = None) -> list[Load]:
         """The committed loads, oldest first; only those called `name` if it is given."""
-        commits = [file for file in folders.list_names(self.spark, f"{self.path}/_commits") if file.endswith(".json")]
-        for file in commits[len(self._loads) :]:
-            self._loads.append(Load(**folders.read_json(self.spark, f"{self.path}/_commits/{file}")))
-        return [load for load in self._loads if name in (None, load.name)]
-
-    def append(self, rows: DataFrame, name: str | None = None, **notes: Any) -> Load:
-        version = len(self.loads())
-        load = Load(name, f"load-{version:06d}-{uuid.uuid4().hex[:12]}", rows.schema.jsonValue(), notes)
+        commits = [file for file in self._commits() if name is None or file.partition("-")[2] == _file_name(name)]
+        for file in set(commits) - set(self._opened):
+            self._opened[file] = Load(**folders.read_json(self.spark, f"{self.path}/_commits/{file}"))
+        return [self._opened[file] for file in commits]
+
+    def append(self, rows: DataFrame, name: str = "load", **notes: Any) -> None:
+        version = self.next_version()
+        load = Load(version, f"load-{version:06d}-{uuid.uuid4().hex[:12]}", rows.schema.jsonValue(), notes)
         rows.write.parquet(f"{self.path}/{load.folder}")
-        folders.publish_json(self.spark, f"{self.path}/_commits/{version:012d}.json", asdict(load))
-        return load
+        if self.next_version() != version:
+            raise RuntimeError(f"another writer changed {self.path}; this load was not committed")
+        folders.publish_json(self.spark, f"{self.path}/_commits/{version:012d}-{_file_name(name)}", asdict(load))
 
     def read(self, name: str | None = None) -> DataFrame:
         """The rows of all loads, or of those called `name`."""
@@ -62,11 +68,18 @@ class AppendTable:
         reader = self.spark.read.schema(StructType.fromJson(loads[-1].schema))
         return reader.parquet(*(f"{self.path}/{load.folder}" for load in loads))
 
+    def _commits(self) -> list[str]:
+        return [file for file in folders.list_names(self.spark, f"{self.path}/_commits") if file.endswith(".json")]
+
 
 class KeyedTable:
-    """A table with one row per key. An upsert writes only the changed rows; reading keeps each key's newest."""
+    """A table with one row per key. An upsert writes only the changed rows; reading keeps each key's newest.
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
+    Once a reader would have to merge more than `max_loads` loads, they are compacted into one.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], max_loads: int = 100):
+        self.max_loads = max_loads
         self.schema = StructType.fromDDL(schema)
         self.keys = list(keys)
         self._changes = AppendTable(spark, path)
@@ -74,20 +87,21 @@ class KeyedTable:
     def has_load(self, name: str) -> bool:
         return bool(self._changes.loads(name))
 
-    def upsert(self, rows: DataFrame, name: str | None = None) -> None:
+    def upsert(self, rows: DataFrame, name: str = "load") -> None:
         """Insert or overwrite `rows`, which hold each key at most once."""
         self._changes.append(self._versioned(rows), name)
+        if len(self._live_loads()) > self.max_loads:
+            self.compact()
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows; with `matching`, only those that agree with one of its rows in all its columns.
 
         The match is made before old versions are dropped, so use columns that never change for a key.
         """
-        loads = self._changes.loads()
-        if not loads:
+        live = self._live_loads()
+        if not live:
             nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
             return self._changes.spark.range(0).select(*nulls).limit(0)
-        live = loads[max((place for place, load in enumerate(loads) if load.notes.get("whole")), default=0) :]
         rows = self._changes.scan(live)
         if matching is not None:
             rows = having_key(rows, matching, *matching.columns)
@@ -98,8 +112,16 @@ class KeyedTable:
 
     def compact(self) -> None:
         """Store the current rows as a single load, so that readers can skip all earlier ones."""
-        self._changes.append(self._versioned(self.read()), whole=True)
+        self._changes.append(self._versioned(self.read()), _COMPACTION)
+
+    def _live_loads(self) -> list[Load]:
+        start = max((load.version for load in self._changes.loads(_COMPACTION)), default=0)
+        return self._changes.loads()[start:]
 
     def _versioned(self, rows: DataFrame) -> DataFrame:
         typed = (F.col(field.name).cast(field.dataType) for field in self.schema)
-        return rows.select(*typed, F.lit(len(self._changes.loads())).alias(_VERSION))
+        return rows.select(*typed, F.lit(self._changes.next_version()).alias(_VERSION))
+
+
+def _file_name(load_name: str) -> str:
+    return quote(load_name, safe="") + ".json"

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from touchledger.functions.times import time_literal
 from touchledger.operators import payments, touches
 from touchledger.operators.hot_keys import HotKeys
-from touchledger.operators.joins import having_key, join_summary
+from touchledger.operators.joins import having_key, skew_join
 from touchledger.storage.folders import checkpointed
 from touchledger.storage.tables import AppendTable, KeyedTable
 from touchledger.streaming.job import StreamJob
@@ -68,12 +68,12 @@ class CurrentTouch(_HistoryJob):
         return touches.filter_attributed_sessions(sessions).select(*touches.SESSION_COLUMNS)
 
     def condense(self, batch: DataFrame) -> DataFrame:
-        return touches.ad_sessions(batch, self.logs)
+        return _logged_sessions(batch, self.logs)
 
     def revise(self, arrived: DataFrame, history: DataFrame) -> DataFrame:
         users = arrived.select("user_id").distinct()
         cuts = users.join(self.output.read(matching=users).select("user_id", "cut_at"), "user_id", "left")
-        recent = join_summary(history, cuts, "user_id").where("cut_at is null or created_at_pt >= cut_at")
+        recent = skew_join(history, cuts, "user_id").where("cut_at is null or created_at_pt >= cut_at")
         touch = F.struct("touch_start", "root_session_id", "ad_attribution_id", "sessions", "last_seen_at")
         is_over = F.col("touch_end") != time_literal(touches.END_OF_TIME)
         return (
@@ -109,12 +109,12 @@ class PaymentAttribution(_HistoryJob):
 
     def condense(self, batch: DataFrame) -> DataFrame:
         paid = batch.where("payment_id is not null").select(*self.payment_columns).distinct()
-        return paid.unionByName(touches.ad_sessions(batch, self.logs), allowMissingColumns=True)
+        return paid.unionByName(_logged_sessions(batch, self.logs), allowMissingColumns=True)
 
     def revise(self, arrived: DataFrame, history: DataFrame) -> DataFrame:
         earliest = F.least(F.min("created_at_pt"), time_literal(touches.END_OF_TIME))
         changes = arrived.where("root_session_id is not null").groupBy("user_id").agg(earliest.alias("changed_from"))
-        unsettled = join_summary(history, changes, "user_id").where("payment_date >= changed_from")
+        unsettled = skew_join(history, changes, "user_id").where("payment_date >= changed_from")
         due = arrived.where("payment_id is not null").unionByName(unsettled.drop("changed_from"))
         due = checkpointed(due.select(*self.payment_columns).distinct())
         sessions = history.where("root_session_id is not null").select(*touches.SESSION_COLUMNS)
@@ -149,3 +149,9 @@ class RepeatBuyers(_HistoryJob):
                 F.min("qualified_at").alias("qualified_at"),
             )
         )
+
+
+def _logged_sessions(batch: DataFrame, logs: DataFrame) -> DataFrame:
+    """The batch's ad sessions. Their range of ids lets the scan skip the rest of the request log."""
+    lowest, highest = batch.agg(F.min("root_session_id"), F.max("root_session_id")).first()
+    return touches.ad_sessions(batch, logs.where(F.col("id").between(lowest, highest)))

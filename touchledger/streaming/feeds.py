@@ -1,14 +1,18 @@
 """Landing folders as streams, and catching a job up on a table's history in increments."""
 
-from collections.abc import Mapping
+from collections.abc import Callable
+from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from touchledger.sources.csv_exports import PURCHASE_COLUMNS, unpack_exports
+from touchledger.storage import folders
 from touchledger.streaming.job import StreamJob
-from touchledger.sources.csv_exports import PURCHASE_COLUMNS
 
+FILES_PER_BATCH = 10_000
 INCREMENTS = 3
 
 # The columns that the streaming jobs read from each table. The first one identifies a row.
@@ -28,25 +32,58 @@ SCHEMAS = {
 }
 
 
-def watch_table(spark: SparkSession, name: str, folder: str, files_per_batch: int | None = None) -> DataFrame:
+def watch_table(spark: SparkSession, name: str, folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The stream of a table's rows from the Parquet files that land in `folder`."""
-    return spark.readStream.schema(SCHEMAS[name]).load(folder, "parquet", **_limit(files_per_batch))
+    return spark.readStream.load(
+        folder, "parquet", SCHEMAS[name], recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch
+    )
 
 
-def increment(rows: DataFrame, number: int, increments: int = INCREMENTS) -> DataFrame:
-    """One of the disjoint parts that together make up `rows`. They cut across time, so many rows come late."""
-    return rows.where(F.pmod(F.hash(rows.columns[0]), increments) == number)
+def watch_files(spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """The stream of the files that land in `folder`. Move each into place only when it is complete."""
+    schema = "path string, modificationTime timestamp, length long, content binary"
+    return spark.readStream.load(
+        folder, "binaryFile", schema, recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch
+    )
 
 
-def catch_up(job: StreamJob, tables: Mapping[str, DataFrame], increments: int = INCREMENTS) -> DataFrame:
-    """Land all rows of `tables` in increments, restart the job from its checkpoint for each, and return its result."""
-    landing = {name: f"{job.folder}/landing/{name}" for name in tables}
-    for number in range(increments):
-        for name, rows in tables.items():
-            increment(rows.to(StructType.fromDDL(SCHEMAS[name])), number, increments).write.parquet(landing[name], "append")
-        job.start(*(watch_table(job.spark, name, landing[name]) for name in tables)).awaitTermination()
+@dataclass(frozen=True)
+class Backlog:
+    """A whole table, waiting in one subfolder of `waiting` per increment, and how to `watch` where it lands."""
+
+    waiting: str
+    watch: Callable[[str], DataFrame]
+
+    @classmethod
+    def of_table(cls, name: str, rows: DataFrame, increments: int = INCREMENTS) -> "Backlog":
+        waiting = folders.new_folder(rows.sparkSession, "backlog")
+        declared = rows.to(StructType.fromDDL(SCHEMAS[name]))
+        declared.withColumn("increment", _increment(declared.columns[0], increments)).write.parquet(waiting, partitionBy="increment")
+        return cls(waiting, partial(watch_table, rows.sparkSession, name))
+
+    @classmethod
+    def of_exports(cls, exports: DataFrame, increments: int = INCREMENTS) -> "Backlog":
+        waiting = folders.new_folder(exports.sparkSession, "backlog")
+        unpack_exports(exports, waiting, subfolder=_increment("file_id", increments))
+        return cls(waiting, partial(watch_files, exports.sparkSession))
+
+
+def catch_up(job: StreamJob, *backlogs: Backlog) -> DataFrame:
+    """Land the backlogs one increment at a time, restart the job from its checkpoint for each, and return its result."""
+    spark = job.spark
+    landings = [f"{job.folder}/landing-{number}" for number in range(len(backlogs))]
+    queues = [[name for name in folders.list_names(spark, backlog.waiting) if name[0] not in "_."] for backlog in backlogs]
+    for landing in landings:
+        folders.make_folder(spark, landing)
+    while any(queues):
+        for backlog, landing, queue in zip(backlogs, landings, queues, strict=True):
+            if queue:
+                name = queue.pop(0)
+                folders.move(spark, f"{backlog.waiting}/{name}", f"{landing}/{name}")
+        job.start(*(backlog.watch(landing) for backlog, landing in zip(backlogs, landings, strict=True))).awaitTermination()
     return job.result()
 
 
-def _limit(files_per_batch: int | None) -> dict[str, int]:
-    return {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+def _increment(key: str, increments: int) -> Column:
+    """Every row belongs to one increment. Increments cut across time, so many rows come late."""
+    return F.pmod(F.hash(key), increments).cast("string")

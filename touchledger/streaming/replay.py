@@ -67,16 +67,8 @@ class PurchaseReplay(_ReplayJob):
 class CsvFolderReplay(_ReplayJob):
     """Posts the purchases of each new CSV export in batches of its own, and keeps a row of counts per file."""
 
-    def watch(self, folder: str, files_per_batch: int = 1000) -> DataFrame:
-        """The stream of files that appear in `folder`. Move each into place only when it is complete."""
-        return (
-            self.spark.readStream.format("binaryFile")
-            .schema("path string, modificationTime timestamp, length long, content binary")
-            .option("maxFilesPerTrigger", files_per_batch)
-            .load(folder)
-        )
-
     def prepare(self, files: DataFrame) -> DataFrame:
+        """`files` is `feeds.watch_files`, which bounds how many a micro-batch can name."""
         return files.select("path")
 
     def absorb(self, batch: DataFrame, name: str) -> None:
