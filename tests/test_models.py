@@ -103,12 +103,13 @@ def test_segments_are_tight(spark, request, tables):
     assert distances[np.arange(len(buyers)), buyers.segment].sum() <= 0.3 * (points**2).to_numpy().sum()
 
 
-@pytest.mark.parametrize("amounts", [[], [5], [5, 5, 9], [5] * 60 + [6, 7, 8, 90_000]])
-def test_few_distinct_buyers_get_a_segment_each(spark, tmp_path, amounts):
+@pytest.mark.parametrize("amounts", [[], [5], [5, 5, 9], [5] * 60 + [6, 7, 8, 90_000], [5] * 60 + [6, 7, 8, 99, 10**9]])
+def test_few_distinct_buyers_leave_no_segment_empty(spark, tmp_path, amounts):
     payments = [(user, user, user, None, CUT_OFF, Decimal(paid), 0, 1, "Laravel", CUT_OFF) for user, paid in enumerate(amounts)]
     buyers = run(jobs.buyer_segments, spark, write_tables(tmp_path, payments=payments))
     assert len(buyers) == len(amounts)
-    assert buyers.segment.nunique() == len(buyers.drop_duplicates()) == len(set(amounts))
+    assert len(buyers.drop_duplicates()) == len(set(amounts))
+    assert buyers.segment.nunique() == min(len(set(amounts)), 5)
 
 
 @pytest.mark.parametrize("job", [jobs.session_conversion_model, jobs.repurchase_propensity, jobs.customer_value_forecast])

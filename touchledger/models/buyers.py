@@ -18,16 +18,16 @@ from touchledger.storage.folders import checkpointed
 
 HORIZON_DAYS = 28
 HALF_LIFE_DAYS = 56
-FEATURES = ["buying_days", "visiting_days", "spend_per_day"]
+FEATURES = ["buying_days", "active_days", "log_daily_spend"]
 
 
 def repurchase_propensity(
     warehouse: Warehouse, cut_off: date, model_path: str, days: int = HORIZON_DAYS, platform: str = PLATFORM
 ) -> DataFrame:
     """Per buyer before `cut_off`, the chance of a purchase in the next `days`, and whether there was one."""
-    bought_again = F.col("actual_spend") > 0
-    scored = _predict(_daily_activity(warehouse, platform), cut_off, days, bought_again, model_path, family="binomial")
-    return scored.select("user_id", "past_purchases", bought_again.alias("bought_again"), F.col("prediction").alias("score"))
+    bought_again = (F.col("actual_spend") > 0).alias("bought_again")
+    scored = _predict(_daily_activity(warehouse, platform), cut_off, days, model_path, "binomial", label=bought_again)
+    return scored.select("user_id", "past_purchases", bought_again, F.col("prediction").alias("score"))
 
 
 def value_forecast(
@@ -35,17 +35,21 @@ def value_forecast(
 ) -> DataFrame:
     """Per buyer before `cut_off`, the expected spend in the next `days`, and the actual one.
 
-    A Tweedie model suits an amount that is often zero and otherwise skewed.
+    A Poisson model predicts the spend as a multiple of what the buyer usually spends on a buying day.
     """
-    tweedie = {"family": "tweedie", "variancePower": 1.5, "linkPower": 0.0}
-    scored = _predict(_daily_activity(warehouse, platform), cut_off, days, F.col("actual_spend"), model_path, **tweedie)
-    return scored.select("user_id", "past_spend", "actual_spend", F.col("prediction").alias("predicted_spend"))
+    usual = F.col("daily_spend")
+    target = {"label": F.col("actual_spend") / usual, "weight": usual}
+    scored = _predict(_daily_activity(warehouse, platform), cut_off, days, model_path, "poisson", **target)
+    return scored.select("user_id", "past_spend", "actual_spend", (F.col("prediction") * usual).alias("predicted_spend"))
 
 
-def _predict(activity: DataFrame, cut_off: date, days: int, label: Column, model_path: str, **family) -> DataFrame:
-    examples = _buyers_at(activity, cut_off - timedelta(days=days), days).withColumn("label", label)
-    model = fit_and_save(examples, VectorAssembler(inputCols=FEATURES, outputCol="features"), model_path, **family)
-    return model.transform(_buyers_at(activity, cut_off, days))
+def _predict(activity: DataFrame, cut_off: date, days: int, model_path: str, family: str, **target: Column) -> DataFrame:
+    age = F.datediff(F.lit(cut_off), "day")
+    # A high percentile, since a few rows with placeholder dates do not make history longer.
+    (history_days,) = activity.where(age > 0).agg(F.coalesce(F.percentile(age, 0.99), F.lit(0))).first()
+    examples = _buyers_at(activity, cut_off - timedelta(days=days), days, history_days - days).withColumns(target)
+    model = fit_and_save(examples, VectorAssembler(inputCols=FEATURES, outputCol="features"), model_path, family)
+    return model.transform(_buyers_at(activity, cut_off, days, history_days))
 
 
 def _daily_activity(warehouse: Warehouse, platform: str) -> DataFrame:
@@ -55,19 +59,22 @@ def _daily_activity(warehouse: Warehouse, platform: str) -> DataFrame:
     return checkpointed(days.agg(F.count("amount").alias("purchases"), F.sum("amount").alias("spend")))
 
 
-def _buyers_at(activity: DataFrame, cut_off: date, days: int) -> DataFrame:
-    """The buyers before `cut_off` with their features, in which older days count less, and their next spend."""
+def _buyers_at(activity: DataFrame, cut_off: date, days: int, history_days: float) -> DataFrame:
+    """The buyers before `cut_off` with their features and their spend in the next `days`.
+
+    Older days count less, and counts are scaled by how much history there is. Otherwise buyers would look
+    keener at the cut-off than in training, only for having been watched longer.
+    """
     age = F.datediff(F.lit(cut_off), "day")
     is_past, is_next = age > 0, age.between(1 - days, 0)
     bought = is_past & (F.col("purchases") > 0)
-    weight = F.pow(0.5, age / HALF_LIFE_DAYS)
-    past_spend = total_money(F.when(is_past, F.col("spend")))
+    weight = F.pow(0.5, age / HALF_LIFE_DAYS) / (1 - 0.5 ** (max(history_days, 1) / HALF_LIFE_DAYS))
     buyers = activity.groupBy("user_id").agg(
         F.sum(F.when(is_past, F.col("purchases"))).alias("past_purchases"),
-        past_spend.alias("past_spend"),
+        total_money(F.when(is_past, F.col("spend"))).alias("past_spend"),
         total_money(F.when(is_next, F.col("spend"))).alias("actual_spend"),
+        F.avg(F.when(is_past, F.col("spend"))).cast("double").alias("daily_spend"),
         F.log1p(F.sum(F.when(bought, weight))).alias("buying_days"),
-        F.log1p(F.sum(F.when(is_past, weight))).alias("visiting_days"),
-        F.log1p(F.try_divide(past_spend.cast("double"), F.count_if(bought))).alias("spend_per_day"),
+        F.log1p(F.sum(F.when(is_past, weight))).alias("active_days"),
     )
-    return buyers.where("past_purchases > 0")
+    return buyers.where("past_purchases > 0").withColumn("log_daily_spend", F.log1p("daily_spend"))

@@ -11,7 +11,7 @@ from touchledger.storage.folders import checkpointed
 _PRIOR_WEIGHT = 0.01
 
 
-def fit_and_save(examples: DataFrame, encoder: FeatureHasher | VectorAssembler, path: str, **family) -> PipelineModel:
+def fit_and_save(examples: DataFrame, encoder: FeatureHasher | VectorAssembler, path: str, family: str) -> PipelineModel:
     """Fit `label` on the encoder's inputs, save the model in the new folder `path`, and return the saved copy.
 
     Reweighted least squares needs only a few passes over the examples. Two nearly weightless ones, a 0
@@ -20,8 +20,9 @@ def fit_and_save(examples: DataFrame, encoder: FeatureHasher | VectorAssembler,
     prior = examples.sparkSession.range(2, numPartitions=1).select(
         F.col("id").cast("double").alias("label"), F.lit(_PRIOR_WEIGHT).alias("weight")
     )
-    weighted = examples.select(*encoder.getInputCols(), F.col("label").cast("double"), F.lit(1.0).alias("weight"))
+    weight = F.col("weight") if "weight" in examples.columns else F.lit(1.0).alias("weight")
+    weighted = examples.select(*encoder.getInputCols(), F.col("label").cast("double"), weight)
     training = checkpointed(weighted.unionByName(prior, allowMissingColumns=True).fillna(0))
-    regression = GeneralizedLinearRegression(weightCol="weight", regParam=1e-3, tol=1e-3, **family)
+    regression = GeneralizedLinearRegression(family=family, weightCol="weight", regParam=1e-3, tol=1e-3)
     Pipeline(stages=[encoder, regression]).fit(training).save(path)
     return PipelineModel.load(path)

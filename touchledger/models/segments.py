@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from touchledger.functions.money import total_money
@@ -13,12 +13,12 @@ from touchledger.operators.payments import PLATFORM, conversions
 from touchledger.storage.folders import checkpointed
 
 MEASURES = ("recency_days", "n_purchases", "spend")
+# Seeding can find too few centres among very few distinct buyers; it is then tried again with more steps.
+MAX_ATTEMPTS = 5
 
 
-def segment_buyers(
-    payments: DataFrame, as_of: datetime, segments: int = 5, attempts: int = 3, platform: str = PLATFORM
-) -> DataFrame:
-    """Each buyer's three measures and `segment`: the tightest of several k-means runs on their standardised logs."""
+def segment_buyers(payments: DataFrame, as_of: datetime, segments: int = 5, platform: str = PLATFORM) -> DataFrame:
+    """Each buyer's three measures and `segment`, from k-means on the measures' standardised logarithms."""
     now = time_literal(as_of)
     buyers = checkpointed(
         conversions(payments, platform)
@@ -30,17 +30,27 @@ def segment_buyers(
             total_money("amount").alias("spend"),
         )
     )
+    kinds = sorted(buyers.select(*MEASURES).distinct().take(segments + 1))
+    if len(kinds) <= segments:
+        return buyers.withColumn("segment", _place_among(kinds))
     logs = [F.log1p(name) for name in MEASURES]
-    count, means, spreads = buyers.agg(F.count("*"), F.array(*map(F.avg, logs)), F.array(*map(F.stddev_pop, logs))).first()
-    if not count:
-        return buyers.withColumn("segment", F.lit(0))
+    means, spreads = buyers.agg(F.array(*map(F.avg, logs)), F.array(*map(F.stddev_pop, logs))).first()
     point = F.array(*((log - mean) / (spread or 1) for log, mean, spread in zip(logs, means, spreads, strict=True)))
     points = buyers.withColumn("features", array_to_vector(point))
-    runs = (KMeans(k=segments, seed=seed, initSteps=3, tol=0.01, predictionCol="segment").fit(points) for seed in range(attempts))
-    return min(runs, key=lambda model: model.summary.trainingCost).transform(points).drop("features")
+    for attempt in range(1, MAX_ATTEMPTS + 1):
+        model = KMeans(k=segments, seed=attempt, initSteps=2 * attempt, tol=0.01, predictionCol="segment").fit(points)
+        if sum(map(bool, model.summary.clusterSizes)) == segments:
+            break
+    return model.transform(points).drop("features")
 
 
 def segment_profiles(segmented: DataFrame) -> DataFrame:
     """Each segment's size and the means of its measures."""
     means = (F.avg(F.col(name).cast("double")).alias(f"mean_{name}") for name in MEASURES)
     return segmented.groupBy("segment").agg(F.count("*").alias("size"), *means)
+
+
+def _place_among(kinds: list[Row]) -> Column:
+    """With no more kinds of buyer than segments, each kind is a segment."""
+    matches = (F.when(F.array(*MEASURES) == F.array(*map(F.lit, kind)), place) for place, kind in enumerate(kinds))
+    return F.coalesce(*matches, F.lit(0))

@@ -25,9 +25,9 @@ def frequent_values(rows: DataFrame, column: str, min_share: float, by: Sequence
         rows.withColumn("_merger", F.spark_partition_id() % _SKETCH_MERGERS)
         .groupBy(*by, "_merger")
         .agg(F.expr(f"approx_top_k_accumulate(`{column}`, {tracked}) as sketch"), F.count("*").alias("hits"))
-        .groupBy(*by)
+        # The constant key makes no rows give no group; Spark cannot combine zero sketches.
+        .groupBy(*by, F.lit("all"))
         .agg(F.expr(f"approx_top_k_combine(sketch, {tracked}) as sketch"), F.sum("hits").alias("total_hits"))
-        .where("total_hits > 0")
         .select(*by, estimates, "total_hits")
         .where(F.col("hits") / F.col("total_hits") >= min_share)
     )

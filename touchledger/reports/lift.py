@@ -1,7 +1,7 @@
 """How many payments each campaign caused, estimated by comparing like with like.
 
 There is no holdout group, so this is an observational estimate. A visit day is a day on which a signed-in
-user started a session. Those that came through a campaign are compared with all other visit days of the
+user started a session. Those that came through a campaign are compared with the campaign-free ones of the
 same stratum: the same week, and a similar number of sessions that day and of earlier purchases. Whatever
 else sets a campaign's audience apart is not adjusted for.
 """
@@ -20,7 +20,10 @@ TOP_BAND = 3
 
 
 def incremental_lift(warehouse: Warehouse, horizon_days: int = 7, platform: str = PLATFORM) -> DataFrame:
-    """Per campaign: its `visit_days`, the `payments` that followed, those expected anyway, and the difference."""
+    """Per campaign: its `visit_days`, the `payments` that followed, those expected anyway, and the difference.
+
+    A visit day with several campaigns counts in equal parts for each, so that the campaigns add up.
+    """
     sessions = warehouse["session_starts"].select("root_session_id", "user_id", "created_at_pt").dropna().distinct()
     exposures = checkpointed(
         with_landing_tags(sessions, warehouse["interaction_logs"], ["utm_campaign"])
@@ -28,19 +31,22 @@ def incremental_lift(warehouse: Warehouse, horizon_days: int = 7, platform: str
         .agg(F.count("*").alias("sessions"))
     )
     visits = checkpointed(_visit_days(exposures, conversions(warehouse["payments"], platform), horizon_days))
+    is_control = F.col("campaigns") == 0
     strata = visits.groupBy("stratum").agg(
-        F.count("*").alias("all_days"), F.sum("paid").alias("all_paid"), F.var_samp("paid").alias("variance")
+        F.count_if(is_control).alias("controls"),
+        F.avg(F.when(is_control, F.col("paid"))).alias("usual"),
+        F.var_samp("paid").alias("variance"),
     )
     exposed = (
         exposures.where("utm_campaign is not null")
         .join(visits, ["user_id", "day"])
         .groupBy("utm_campaign", "stratum")
-        .agg(F.count("*").alias("days"), F.sum("paid").alias("paid"))
+        .agg(F.sum(1 / F.col("campaigns")).alias("days"), F.sum(F.col("paid") / F.col("campaigns")).alias("paid"))
     )
-    days, controls = F.col("days"), F.col("all_days") - F.col("days")
-    # A stratum without other visit days holds no evidence, so it adds nothing to the difference.
-    expected = F.coalesce(days * F.try_divide(F.col("all_paid") - F.col("paid"), controls), "paid")
-    variance = F.col("variance") * days * (1 + F.try_divide(days, controls))
+    days = F.col("days")
+    # A stratum without controls holds no evidence, so it adds nothing to the difference.
+    expected = F.coalesce(days * F.col("usual"), "paid")
+    variance = F.col("variance") * days * (1 + F.try_divide(days, "controls"))
     return (
         exposed.join(strata, "stratum")
         .groupBy("utm_campaign")
@@ -63,11 +69,11 @@ def _visit_days(exposures: DataFrame, paid: DataFrame, horizon_days: int) -> Dat
     return (
         exposures.unionByName(pay_days, allowMissingColumns=True)
         .groupBy("user_id", "day")
-        .agg(F.sum("sessions").alias("sessions"), F.count("paid").alias("paid"))
+        .agg(F.sum("sessions").alias("sessions"), F.count("utm_campaign").alias("campaigns"), F.count("paid").alias("paid"))
         .withColumn("visit_day", F.max(F.when(F.col("sessions") > 0, F.col("day"))).over(so_far))
         .withColumn("earlier", F.sum("paid").over(so_far) - F.col("paid"))
         .where(F.datediff("day", "visit_day") < horizon_days)
         .groupBy("user_id", "visit_day")
-        .agg(F.sum("paid").alias("paid"), F.struct(week_start(F.col("visit_day")), *bands).alias("stratum"))
+        .agg(F.sum("paid").alias("paid"), F.max("campaigns").alias("campaigns"), F.struct(week_start(F.col("visit_day")), *bands).alias("stratum"))
         .withColumnRenamed("visit_day", "day")
     )
