@@ -78,7 +78,8 @@ BROKEN_PARAMETERS = [
     ' { "ad_\\u0069d" : "9", "ref": {"utm_source": "inner"} }\n',
 ]
 PURCHASE_VALUES = {
-    "value": ["19.99", "5", "5.00", " 1e2 ", ".5", "5.", "+7"] * 4 + ["0", "-5", "$5", "1,50", "NaN", "1e999", "1d", ""],
+    "value": ["19.99", "5", "5.00", " 1e2 ", ".5", "5.", "+7"] * 4
+    + ["0", "-5", "$5", "1,50", "NaN", "1e999", "1d", ""],
     "event_time": ["1706176800.9", "2024-01-25T02:00:00.5-08:00", "1/25/2024 9:05", " 2024-01-22\n", "1706486400"] * 5
     + ["1706486401", "1705881599", "1701129600", "2023-12-25T10:00Z", "1706176800000", "1e15", "0.5", "1970-01-01"]
     + ["2024-02-30", "2024-01-25 24:00", "2024-01-25 10:00:60", "25/01/2024", "yesterday", "10:00:00", ""],
@@ -94,6 +95,7 @@ PURCHASE_VALUES = {
     "fbclid": ["k1", *BLANKISH],
     "utm_source": ["feed", *BLANKISH],
 }
+EXPORTS_WITHOUT_RECORDS = ["", "\ufeff\r\n\n", "ID,Amount"]
 STAND_INS = {"amount": "value", "created_at": "event_time", "zipcode": "zip", "ip_address": "ip"}
 BODIES = ["{}", "", None, "<html>error</html>", '{"error":null}', '{"Error":1}', '[{"error":1}]', '{"error":1} x'] + [
     '{"error":false}',
@@ -185,6 +187,9 @@ def random_tables(seed: int) -> dict[str, list]:
         item = pick(["a", "B", "", "é", None]), pick(["Tea", "Thé", None]), pick([1, 2, -1, None]), pick(AMOUNTS)
         return rng.randrange(70), user(), *item, pick(PLATFORMS)
 
+    def account() -> tuple:
+        return rng.randrange(50), rarely(PHONES), pick([*customers, None]), pick(PLATFORMS), moment()
+
     def reply(number: int) -> tuple:
         run = rng.randrange(4), pick(["web7d", "offline62d"]), pick(["123456", "789", "789 "])
         orders = [order_text() for _ in range(rng.randrange(8))]
@@ -202,14 +207,14 @@ def random_tables(seed: int) -> dict[str, list]:
         "payments": with_copies([payment(number) for number in range(300)]),
         "guest_payments": with_copies([(order(), user(), pick([1, 2, 999, None]), event_time()) for _ in range(200)]),
         "order_line": with_copies([line() for _ in range(250)]),
-        "dim_users": with_copies(
-            [(rng.randrange(50), rarely(PHONES), pick([*customers, None]), pick(PLATFORMS), moment()) for _ in range(90)]
-        ),
+        "dim_users": with_copies([account() for _ in range(90)]),
         "dim_user_geolocation": with_copies([(pick(customers), cell("zip"), moment()) for _ in range(45)]),
-        "purchases": [(number**3, *map(cell, PURCHASE_COLUMNS), moment()) for number in rng.sample(range(-9, 1300), 1200)],
+        "purchases": [
+            (number**3, *map(cell, PURCHASE_COLUMNS), moment()) for number in rng.sample(range(-9, 1300), 1200)
+        ],
         "purchase_files": [
             (number, "same name.csv", content, moment())
-            for number, content in enumerate(["", "\ufeff\r\n\n", "ID,Amount", *(export() for _ in range(18))], start=-1)
+            for number, content in enumerate([*EXPORTS_WITHOUT_RECORDS, *(export() for _ in range(18))], start=-1)
         ],
         "batch_replies": [reply(number) for number in range(250)],
         "replay_configs": CONFIGS,

@@ -26,7 +26,15 @@ SESSIONS = [
     (7, "20:00", "C", "y"),
     (8, "21:00", "D", "z"),
 ]
-PAYMENTS = [(10, "08:00"), (11, "10:30"), (None, "11:00"), (12, "11:00"), (13, "19:00"), (14, "23:00"), (15, "2024-01-29")]
+PAYMENTS = [
+    (10, "08:00"),
+    (11, "10:30"),
+    (None, "11:00"),
+    (12, "11:00"),
+    (13, "19:00"),
+    (14, "23:00"),
+    (15, "2024-01-29"),
+]
 
 
 @pytest.fixture(scope="module")

@@ -39,7 +39,8 @@ CASES = {
     ("zip", "zp"): {" SW1A 1AA ": digest("sw1a 1aa"), "02134-1234": digest("02134-1234"), "ÅX": digest("åx")}
     | rejected("0", " ", None),
     ("event_time", "event_time"): dict.fromkeys(
-        ["1706176800.9", "1.7061768e9", " 2024-01-25 10:00\n", "2024-01-25T02:00:00-08:00", "01/25/2024 10:00:00"], TEN_AM
+        ["1706176800.9", "1.7061768e9", " 2024-01-25 10:00\n", "2024-01-25T02:00:00-08:00", "01/25/2024 10:00:00"],
+        TEN_AM,
     )
     | {"2024-01-25T15:30:00.999999999999+05:30": TEN_AM, "2024-01-25T10:00Z": TEN_AM, "1/25/2024": TEN_AM - 36_000}
     | {"20240125": 20240125, "1706176800000": 1706176800000, "-1.9": -1, "1969-12-31 23:59:59.5": -1}
@@ -96,7 +97,9 @@ def test_the_zone_applies_only_to_times_without_an_offset(spark):
 
 def test_free_form_times(spark):
     purchases = frame(spark, "created_at string", zip([*FREE_FORM_CASES, *UNREADABLE]))
-    actual = {row["raw_time"]: (row["event_time"], row["time_form"]) for row in records(recover_event_times(purchases, AS_OF))}
+    actual = {
+        row["raw_time"]: (row["event_time"], row["time_form"]) for row in records(recover_event_times(purchases, AS_OF))
+    }
     expected = {text: (to_epoch(datetime.fromisoformat(time)), form) for text, (time, form) in FREE_FORM_CASES.items()}
     assert actual == expected | dict.fromkeys(UNREADABLE, (None, None))
 
@@ -117,7 +120,9 @@ def test_window_ends_and_click_signals(spark):
         ({"event_time": "1706486400", "fbc": " ", "fbclid": "0"}, None, "attribution"),
         ({"event_time": "soon", "value": "0"}, "value", "value"),
     ]
-    columns = ", ".join(f"{name} string" for name in ("id", "value", "event_time", "fbc", "fbp", "fbclid", "utm_source"))
+    columns = ", ".join(
+        f"{name} string" for name in ("id", "value", "event_time", "fbc", "fbp", "fbclid", "utm_source")
+    )
     rows = [{"row_seq": number, "id": "A", "value": "1"} | case[0] for number, case in enumerate(cases)]
     routed = route_rows(clean_purchases(frame(spark, f"row_seq long, {columns}", rows)), AS_OF)
     reasons = [reason for *_, reason in tuples(routed, "row_seq", "mode", "skip_reason")]

@@ -60,8 +60,12 @@ def test_markov_credit(spark, data_dir):
 
 @pytest.mark.parametrize(("amount", "credit"), [(Decimal(10), (1.0, 10.0)), (None, (0.0, 0.0))])
 def test_campaigns_that_never_lead_to_a_payment_get_exactly_nothing(spark, amount, credit):
-    schema = "user_id long, payment_id long, amount decimal(18,2), step_no long, n_steps long, prev_tag string, tag string"
-    steps = [(1, amount and 1, amount, 1, 1, None, "a"), (2, None, None, 1, 2, None, "a"), (2, None, None, 2, 2, "a", "b")]
+    schema = "user_id int, payment_id int, amount decimal(18,2), step_no int, n_steps int, prev_tag string, tag string"
+    steps = [
+        (1, amount and 1, amount, 1, 1, None, "a"),
+        (2, None, None, 1, 2, None, "a"),
+        (2, None, None, 2, 2, "a", "b"),
+    ]
     first, second = tuples(markov_credit(frame(spark, schema, steps), "tag"))
     assert first[2:] == pytest.approx(credit) and second == ("b", 1, 0.0, 0.0)
 
@@ -102,10 +106,16 @@ def test_lift_tells_a_real_effect_from_a_loyal_audience(spark, tmp_path):
         sessions.append((user, "g", user, campaign, visit, visit))
         logs.append({"id": user, "query_parameters": json.dumps({"utm_campaign": campaign})})
         paid += [(user, visit - timedelta(days=30))] * loyal
-        paid += [(user, visit + timedelta(days=1))] * (rng.random() < 0.1 + 0.5 * loyal + 0.2 * (campaign == "persuader"))
-    payments = [(number, user, number, None, time, Decimal(5), 0, 1, "Laravel", time) for number, (user, time) in enumerate(paid)]
+        chance = 0.1 + 0.5 * loyal + 0.2 * (campaign == "persuader")
+        paid += [(user, visit + timedelta(days=1))] * (rng.random() < chance)
+    payments = [
+        (number, user, number, None, time, Decimal(5), 0, 1, "Laravel", time)
+        for number, (user, time) in enumerate(paid)
+    ]
     odd_sessions = [(-1, None, None, None, visit, visit), (-2, None, 1, None, None, visit), *sessions[:50]]
-    folder = write_tables(tmp_path, session_starts=sessions + odd_sessions, interaction_logs=logs, payments=payments * 2)
+    folder = write_tables(
+        tmp_path, session_starts=sessions + odd_sessions, interaction_logs=logs, payments=payments * 2
+    )
     persuader, reminder = records(ad_incremental_lift(spark, folder).orderBy("utm_campaign"))
     assert reminder["payments"] / reminder["visit_days"] > persuader["payments"] / persuader["visit_days"]
     assert abs(reminder["incremental_payments"]) < 3 * reminder["standard_error"]

@@ -10,7 +10,7 @@ from urllib.response import addinfourl
 import pytest
 from pyspark import TaskContext
 
-from tests.awkward import SCHEMAS
+from tests.awkward import SCHEMAS, write_tables
 from tests.support import at, defined_rows, frame, records, tuples
 from touchledger.delivery.backfill import Source, resend_failed
 from touchledger.delivery.run import Run, replay, stage_purchases
@@ -29,7 +29,11 @@ TOKEN = "not-a-real-token"
 def purchases(spark):
     """A thousand purchases, of which 150 have no value."""
     return spark.range(1000).selectExpr(
-        "id as row_seq", "concat('A-', id) as order_id", "if(id < 150, 0, 5) as value", "1706176800 as event_time", "'p' as fbp"
+        "id as row_seq",
+        "concat('A-', id) as order_id",
+        "if(id < 150, 0, 5) as value",
+        "1706176800 as event_time",
+        "'p' as fbp",
     )
 
 
@@ -106,6 +110,13 @@ def test_a_live_web_run_has_no_test_code(spark, purchases, folder, recording):
     assert run.finish()["test"] is False
 
 
+def test_free_form_times_reach_the_events(spark, tmp_path):
+    times = ["2024-01-25 10:00", "Jan 25, 2024 10:00 AM", "yesterday", "tomorrow", "3 months ago", "pending", None]
+    rows = [{"row_seq": number, "id": "A", "value": "5", "created_at": time} for number, time in enumerate(times)]
+    sent = all_jobs()["replay_with_free_form_times"](spark, write_tables(tmp_path, purchases=rows))
+    assert tuples(sent, "row_seq", "event_time") == [(0, 1706176800), (1, 1706176800), (2, 1706400000)]
+
+
 def test_a_task_that_dies_posts_nothing_twice(spark, purchases, folder, recording):
     def dying(request):
         if request.batch_no == 5 and TaskContext.get().attemptNumber() == 0:
@@ -146,7 +157,9 @@ def test_shards_go_out_in_order_whatever_the_number_of_senders(purchases, folder
 
 def test_resending_stops_once_an_order_got_through(spark, purchases, folder):
     batches = [(["A-1", "A-200", "A-201", "A-202"], 500), (["A-201"], 200)]
-    rows = [(number, 1, "", "789", at("10:00"), 1, ids, status, "", None) for number, (ids, status) in enumerate(batches)]
+    rows = [
+        (number, 1, "", "789", at("10:00"), 1, ids, status, "", None) for number, (ids, status) in enumerate(batches)
+    ]
     reply_log = frame(spark, SCHEMAS["batch_replies"], rows)
 
     def resend(transport) -> list[tuple]:

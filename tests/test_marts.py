@@ -42,7 +42,9 @@ def test_a_repeated_reply_load_counts_once(spark, awkward_dir, tmp_path):
     for _ in range(2):
         DeliveryTable(spark, str(tmp_path)).merge(table(spark, awkward_dir, "batch_replies"), "everything")
     stored = DeliveryTable(spark, str(tmp_path)).read()
-    expected = [(row["namespace"], row["order_id"], row["attempts"]) for row in defined_rows(awkward_dir, "order_attempts")]
+    expected = [
+        (row["namespace"], row["order_id"], row["attempts"]) for row in defined_rows(awkward_dir, "order_attempts")
+    ]
     assert tuples(stored, "namespace", "order_id", "attempts") == sorted(expected)
 
 

@@ -48,20 +48,26 @@ def shop_dir(shop, tmp_path_factory) -> str:
 @pytest.fixture(scope="module")
 def past_dir(shop, tmp_path_factory) -> str:
     """Only the rows before the cut-off, each twice."""
-    past = {name: [row for row in shop[name] if row[4] and row[4] < CUT_OFF] * 2 for name in ("payments", "session_starts")}
+    past = {
+        name: [row for row in shop[name] if row[4] and row[4] < CUT_OFF] * 2 for name in ("payments", "session_starts")
+    }
     return write_tables(tmp_path_factory.mktemp("past"), **past)
 
 
 def test_session_scores(spark, shop, shop_dir, tmp_path):
     scored = run(jobs.session_conversion_model, spark, shop_dir)
     logged = {log["id"] if isinstance(log, dict) else log[0] for log in shop["interaction_logs"]}
-    recent = {row[0] for row in shop["session_starts"] if row[4] and LAST_WEEK <= row[4] < LAST_WEEK + timedelta(days=7)}
+    recent = {
+        row[0] for row in shop["session_starts"] if row[4] and LAST_WEEK <= row[4] < LAST_WEEK + timedelta(days=7)
+    }
     ordering = {session for order, _, session, _ in shop["guest_payments"] if order is not None}
     assert scored.converted.to_dict() == {session: session in ordering for session in recent & logged}
     assert scored.score.between(0, 1).all() and area_under_curve(scored.converted, scored.score) > 0.75
 
     earlier_checkouts = [row for row in shop["guest_payments"] if row[2] not in recent]
-    blind = run(jobs.session_conversion_model, spark, write_tables(tmp_path, **shop | {"guest_payments": earlier_checkouts}))
+    blind = run(
+        jobs.session_conversion_model, spark, write_tables(tmp_path, **shop | {"guest_payments": earlier_checkouts})
+    )
     np.testing.assert_allclose(blind.score, scored.score, rtol=1e-9)
 
 
@@ -105,14 +111,18 @@ def test_segments_are_tight(spark, request, tables):
 
 @pytest.mark.parametrize("amounts", [[], [5], [5, 5, 9], [5] * 60 + [6, 7, 8, 90_000], [5] * 60 + [6, 7, 8, 99, 10**9]])
 def test_few_distinct_buyers_leave_no_segment_empty(spark, tmp_path, amounts):
-    payments = [(user, user, user, None, CUT_OFF, Decimal(paid), 0, 1, "Laravel", CUT_OFF) for user, paid in enumerate(amounts)]
+    payments = [
+        (user, user, user, None, CUT_OFF, Decimal(paid), 0, 1, "Laravel", CUT_OFF) for user, paid in enumerate(amounts)
+    ]
     buyers = run(jobs.buyer_segments, spark, write_tables(tmp_path, payments=payments))
     assert len(buyers) == len(amounts)
     assert len(buyers.drop_duplicates()) == len(set(amounts))
     assert buyers.segment.nunique() == min(len(set(amounts)), 5)
 
 
-@pytest.mark.parametrize("job", [jobs.session_conversion_model, jobs.repurchase_propensity, jobs.customer_value_forecast])
+@pytest.mark.parametrize(
+    "job", [jobs.session_conversion_model, jobs.repurchase_propensity, jobs.customer_value_forecast]
+)
 def test_scores_exist_without_any_history_to_learn_from(spark, tmp_path, job):
     time = CUT_OFF - timedelta(days=1)
     folder = write_tables(

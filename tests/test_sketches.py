@@ -22,7 +22,7 @@ def logs(request, spark):
         "concat('g', pmod(hash(id), 50000 * (id % 3 + 1))) as guest_id",
         "timestamp_ntz'2024-01-05' + make_dt_interval(pmod(hash(id, 1), 4)) as created_at_pt",
         "to_json(named_struct('utm_campaign', id % 3)) as query_parameters",
-        "string(case when id % 200 = 1 then -1 when id % 260 = 2 then -2 when id % 3 = 0 then -3 else id end) as ip_address",
+        "string(if(id % 200 = 1, -1, if(id % 260 = 2, -2, if(id % 3 = 0, -3, id)))) as ip_address",
     )
 
 

@@ -30,7 +30,9 @@ def test_of_sql_columns_with_one_name_the_last_wins(spark):
 def test_typed_sql_columns_are_cleaned_like_text(spark):
     row = (17, Decimal("19.90"), datetime(2024, 1, 25, 10, 0, 0, 900_000, UTC))
     cleaned = clean_purchases(frame(spark, "ID long, AMOUNT decimal(9,2), CREATED_AT timestamp", [row]))
-    assert tuples(cleaned, "order_id", "value", "event_time", "currency", "email") == [("17", 19.9, 1706176800, "USD", None)]
+    assert tuples(cleaned, "order_id", "value", "event_time", "currency", "email") == [
+        ("17", 19.9, 1706176800, "USD", None),
+    ]
 
 
 def test_jdbc_queries_can_be_read_in_parallel():

@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import arrow_table, at, defined_rows, records, tuples
+from tests.support import arrow_table, at, defined_rows, tuples
 from touchledger.delivery.transport import received
 from touchledger.plans.defaults import AS_OF, DATASET, PIXEL, dry_run
 from touchledger.plans.streams.jobs import stream_web_replay
@@ -92,12 +92,17 @@ def test_each_order_is_posted_once_across_a_crash(spark, tmp_path):
     job = PurchaseReplay(spark, str(tmp_path), PIXEL, dry_run(spark, recorded=True), AS_OF)
 
     def purchases(*rows) -> list[dict]:
-        return [{"row_seq": seq, "id": order, "value": value, "event_time": "1/25/2024", "fbp": "p"} for seq, order, value in rows]
+        return [
+            {"row_seq": seq, "id": order, "value": value, "event_time": "1/25/2024", "fbp": "p"}
+            for seq, order, value in rows
+        ]
 
     feed(job, crash=True, purchases=purchases((1, "A", "5"), (2, "A", "5"), (3, "B", "unreadable")))
     feed(job, purchases=purchases((4, "A", "6"), (5, "B", "7")))
     bodies = [json.loads(body) for (body,) in tuples(received(spark, job.delivery.transport), "body")]
-    posted = [(event["custom_data"]["order_id"], event["custom_data"]["value"]) for body in bodies for event in body["data"]]
+    posted = [
+        (event["custom_data"]["order_id"], event["custom_data"]["value"]) for body in bodies for event in body["data"]
+    ]
     assert sorted(posted) == [("A", 5), ("B", 7)]
 
 
@@ -114,7 +119,14 @@ def test_each_file_is_posted_once_across_a_crash(spark, tmp_path):
 def test_the_transport_gets_one_whole_copy_of_every_web_order(spark, awkward_dir):
     events = defined_rows(awkward_dir, "web_events")
     copies = {
-        (event["event_id"], event["custom_data"]["order_id"], 1, event["row_seq"], event["event_time"], event["custom_data"]["value"])
+        (
+            event["event_id"],
+            event["custom_data"]["order_id"],
+            1,
+            event["row_seq"],
+            event["event_time"],
+            event["custom_data"]["value"],
+        )
         for event in events
     }
     posted = tuples(stream_web_replay(spark, awkward_dir))

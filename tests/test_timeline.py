@@ -51,7 +51,9 @@ def along(request, spark, many_partitions):
 
 def test_previous_value_may_be_null(along):
     result = along(partial(ops.with_previous, column="mark", name="before"))
-    expected = [(row["id"], line[place - 1]["mark"] if place else None) for line in LINES for place, row in enumerate(line)]
+    expected = [
+        (row["id"], line[place - 1]["mark"] if place else None) for line in LINES for place, row in enumerate(line)
+    ]
     assert tuples(result, "id", "before") == sorted(expected)
 
 

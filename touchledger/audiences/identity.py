@@ -1,6 +1,6 @@
 """Finding the person behind several accounts, and behind signed-out sessions."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,9 +9,10 @@ from touchledger.functions.identifiers import normal_phone, valid_email
 from touchledger.operators import touches
 from touchledger.operators.attribution import all_ad_sessions, credit
 from touchledger.operators.components import connected_components, link_by_key
+from touchledger.operators.hot_keys import HotKeys
 from touchledger.operators.joins import skew_join
 from touchledger.operators.payments import PLATFORM, real_payments
-from touchledger.operators.timeline import Timeline, greatest_value, next_value, running
+from touchledger.operators.timeline import Timeline, along, greatest_value, next_value, running
 from touchledger.sources.warehouse import Warehouse
 from touchledger.storage.folders import checkpointed
 
@@ -47,39 +48,59 @@ def identity_clusters(warehouse: Warehouse) -> DataFrame:
 def cross_account_credit(warehouse: Warehouse, platform: str = PLATFORM) -> DataFrame:
     """Credit each payment on the joint timeline of its user's cluster, and say how that changes its ad."""
     clusters = checkpointed(identity_clusters(warehouse).select("user_id", "cluster_id"))
-    paid = real_payments(warehouse["payments"], platform).select("payment_id", "user_id", "payment_date")
-    own = credit(warehouse, paid).select(*paid.columns, F.col("ad_attribution_id").alias("own_ad"))
+    paid = skew_join(_own_credit(warehouse, platform), clusters, "user_id")
     shared = skew_join(all_ad_sessions(warehouse), clusters, "user_id").withColumnRenamed("user_id", "touch_user_id")
-    credited = touches.join_touch_asof(skew_join(own, clusters, "user_id"), shared, owner="cluster_id")
-    effect = (
-        F.when(F.col("ad_attribution_id").isNull(), "none")
-        .when(F.col("own_ad").isNull(), "gained")
-        .when(F.col("own_ad") == F.col("ad_attribution_id"), "same")
-        .otherwise("moved")
-    )
     columns = ["payment_id", "user_id", "cluster_id", "root_session_id", "ad_attribution_id", "touch_user_id"]
-    return credited.select(*columns, effect.alias("effect"))
+    return touches.join_touch_asof(paid, shared, owner="cluster_id").select(*columns, _effect())
+
+
+def stitched_credit(warehouse: Warehouse, platform: str = PLATFORM) -> DataFrame:
+    """Credit each payment with the user's stitched guest sessions counted too, and say how that changes its ad."""
+    sessions = warehouse["session_starts"]
+    guests = stitch_guest_sessions(sessions).withColumnRenamed("stitched_user_id", "user_id")
+    widened = sessions.where("user_id is not null").unionByName(guests, allowMissingColumns=True)
+    clicks = touches.ad_sessions(widened, warehouse["interaction_logs"])
+    credited = touches.join_touch_asof(_own_credit(warehouse, platform), clicks)
+    return credited.select("payment_id", "user_id", "root_session_id", "ad_attribution_id", _effect())
 
 
 def stitch_guest_sessions(sessions: DataFrame) -> DataFrame:
     """Give each signed-out session the next user who signed in on its browser, or else the last one."""
-    columns = ["root_session_id", "guest_id", "ad_attribution_id"]
-    sessions = sessions.select(*columns, "user_id", "created_at_pt").distinct()
     signed_out = F.col("user_id").isNull()
     traceable = F.col("created_at_pt").isNotNull() & (F.col("guest_id") != "").eqNullSafe(True)
+    hot = HotKeys.find("guest_id", sessions.where(traceable))
+    columns = ["root_session_id", "guest_id", "ad_attribution_id", "created_at_pt"]
+    sessions = sessions.select(*columns, "user_id").distinct()
     sign_in = F.struct(F.col("user_id").alias("stitched_user_id"), F.col("root_session_id").alias("via_session_id"))
     # Inverting the id makes the lowest one the greatest among sign-ins of the same time.
     ranked = F.struct("created_at_pt", F.bitwise_not("root_session_id"), sign_in.alias("sign_in"))
-    stitched = running(
-        sessions.where(traceable).withColumn("signed_in", ~signed_out),
-        Timeline(["guest_id"], "created_at_pt", ["signed_in", "root_session_id"]),
+    look_around = partial(
+        running,
         keep=signed_out,
         next=next_value(F.when(~signed_out, sign_in)),
         previous=greatest_value(F.when(~signed_out, ranked)),
     )
+    timeline = Timeline(["guest_id"], "created_at_pt", ["signed_in", "root_session_id"])
+    stitched = along(sessions.where(traceable).withColumn("signed_in", ~signed_out), timeline, hot, look_around)
     basis = F.coalesce(*(F.when(F.col(name).isNotNull(), name) for name in ("next", "previous")), F.lit("none"))
     return (
         stitched.unionByName(sessions.where(signed_out & ~traceable), allowMissingColumns=True)
         .withColumn("found", F.coalesce("next", "previous.sign_in"))
         .select(*columns, "found.*", basis.alias("basis"))
     )
+
+
+def _own_credit(warehouse: Warehouse, platform: str) -> DataFrame:
+    paid = real_payments(warehouse["payments"], platform).select("payment_id", "user_id", "payment_date")
+    return credit(warehouse, paid).select(*paid.columns, F.col("ad_attribution_id").alias("own_ad"))
+
+
+def _effect() -> Column:
+    """How the ad from a wider timeline compares with the payment's `own_ad`."""
+    return (
+        F.when(F.col("ad_attribution_id").isNull(), "none")
+        .when(F.col("own_ad").isNull(), "gained")
+        .when(F.col("own_ad") == F.col("ad_attribution_id"), "same")
+        .otherwise("moved")
+        .alias("effect")
+    )

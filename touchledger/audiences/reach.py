@@ -48,7 +48,8 @@ def audience_overlap(logs: DataFrame) -> DataFrame:
 
     Browsers are never paired. Each campaign becomes one theta sketch, and looks up those listed before it.
     """
-    sketches = campaign_hits(logs).groupBy("utm_campaign").agg(F.theta_sketch_agg("guest_id", SKETCH_BITS).alias("sketch"))
+    sketch = F.theta_sketch_agg("guest_id", SKETCH_BITS).alias("sketch")
+    sketches = campaign_hits(logs).groupBy("utm_campaign").agg(sketch)
     listed = number_rows(sketches, ["utm_campaign"]).select("utm_campaign", "sketch", "position")
     later = listed.where("position > 0").withColumn("position", F.explode(F.sequence(F.lit(0), F.col("position") - 1)))
     pairs = listed.toDF("campaign_a", "a", "position").join(later.toDF("campaign_b", "b", "position"), "position")

@@ -55,7 +55,7 @@ def _define_backfill(parser: argparse.ArgumentParser) -> None:
     option("--strict", action=switch, default=True, help="require a click signal on web events")
     option("--free-form-times", action=switch, default=True, help="also read English and relative times")
     option("--zone", default="UTC", help="the zone of times that have no offset")
-    option("--as-of", type=datetime.fromisoformat, help="judge ages against this time instead of now")
+    option("--as-of", type=datetime.fromisoformat, help="count ages from this time instead of now")
     option("--batch-size", type=int, default=Delivery.batch_size)
     option("--pause", type=float, default=Delivery.pause_s, help="seconds between posts, over all senders")
     option("--senders", type=int, default=Delivery.senders)
@@ -86,7 +86,7 @@ def _define_attribute(parser: argparse.ArgumentParser) -> None:
     option = parser.add_argument
     option("--data-dir", help="folder with each table as <name>.parquet; without it, tables come from the catalog")
     option("--table", action="append", default=[], metavar="NAME=LOCATION", help="another path or table for one name")
-    option("--as-of", type=datetime.fromisoformat, help="end of the lookback on the warehouse's clock (default: UTC now)")
+    option("--as-of", type=datetime.fromisoformat, help="now on the warehouse's clock (default: now in UTC)")
     option("--days", type=int, default=AttributionOptions.days)
     option("--platform", default=AttributionOptions.platform)
     option("--min-orders", type=int, default=AttributionOptions.min_orders)
@@ -112,14 +112,16 @@ def _define_run(parser: argparse.ArgumentParser) -> None:
     option("job", choices=all_jobs(), metavar="JOB", help="one of the names that `list` prints")
     option("--data-dir", required=True, help="folder with each table as <name>.parquet")
     option("--as-of", type=datetime.fromisoformat, help="for jobs that depend on the current time")
+    option("--folder", help="for jobs that store a table, an export or a model")
     option("--output", help="new folder for the result as Parquet; without it, the first rows are shown")
 
 
 def _run(args: argparse.Namespace) -> None:
     job = all_jobs()[args.job]
-    if args.as_of and "as_of" not in inspect.signature(job).parameters:
-        raise Refusal("as_of", f"{args.job} takes no --as-of")
-    _put_out(job(build_session(), args.data_dir, **({"as_of": args.as_of} if args.as_of else {})), args.output)
+    options = {name: value for name in ("as_of", "folder") if (value := getattr(args, name))}
+    for name in options.keys() - inspect.signature(job).parameters.keys():
+        raise Refusal(name, f"{args.job} takes no --{name.replace('_', '-')}")
+    _put_out(job(build_session(), args.data_dir, **options), args.output)
 
 
 def _list(args: argparse.Namespace) -> None:

@@ -84,7 +84,12 @@ def backfill_attributed(
 
 
 def resend_failed(
-    purchases: DataFrame, reply_log: DataFrame, destination: Destination, delivery: Delivery, folder: str, as_of: datetime
+    purchases: DataFrame,
+    reply_log: DataFrame,
+    destination: Destination,
+    delivery: Delivery,
+    folder: str,
+    as_of: datetime,
 ) -> Run:
     """Send the first valid copy of each order that this destination only ever got in failed batches.
 

@@ -95,8 +95,8 @@ class Run:
             "namespace": F.lit(self.destination.namespace),
             "start_no": F.lit(len(earlier) + 1),
         }
-        judged = replies.with_warnings(replies.classify_responses(answered.withColumns(labels)))
-        self._ledger.append(judged, self.name, complete=stop_after is None)
+        classified = replies.with_warnings(replies.classify_responses(answered.withColumns(labels)))
+        self._ledger.append(classified, self.name, complete=stop_after is None)
 
     def ledger(self) -> DataFrame:
         """One row per posted batch: the columns of a reply log, and its outcome, error and warnings."""

@@ -19,7 +19,12 @@ from touchledger.storage.task_files import TaskFolder
 
 _REQUEST_COLUMNS = ["receipt", "path", "body"]
 _REPLY_SCHEMA = "sent_at timestamp_ntz, status int, body string, transport_error string"
-_REPLY_TYPES = {"sent_at": pa.timestamp("us"), "status": pa.int32(), "body": pa.string(), "transport_error": pa.string()}
+_REPLY_TYPES = {
+    "sent_at": pa.timestamp("us"),
+    "status": pa.int32(),
+    "body": pa.string(),
+    "transport_error": pa.string(),
+}
 
 
 @dataclass(frozen=True)

@@ -40,10 +40,13 @@ def value_forecast(
     usual = F.col("daily_spend")
     target = {"label": F.col("actual_spend") / usual, "weight": usual}
     scored = _predict(_daily_activity(warehouse, platform), cut_off, days, model_path, "poisson", **target)
-    return scored.select("user_id", "past_spend", "actual_spend", (F.col("prediction") * usual).alias("predicted_spend"))
+    predicted_spend = (F.col("prediction") * usual).alias("predicted_spend")
+    return scored.select("user_id", "past_spend", "actual_spend", predicted_spend)
 
 
-def _predict(activity: DataFrame, cut_off: date, days: int, model_path: str, family: str, **target: Column) -> DataFrame:
+def _predict(
+    activity: DataFrame, cut_off: date, days: int, model_path: str, family: str, **target: Column
+) -> DataFrame:
     age = F.datediff(F.lit(cut_off), "day")
     # A high percentile, since a few rows with placeholder dates do not make history longer.
     (history_days,) = activity.where(age > 0).agg(F.coalesce(F.percentile(age, 0.99), F.lit(0))).first()
@@ -53,7 +56,7 @@ def _predict(activity: DataFrame, cut_off: date, days: int, model_path: str, fam
 
 
 def _daily_activity(warehouse: Warehouse, platform: str) -> DataFrame:
-    paid = conversions(warehouse["payments"], platform).select("user_id", F.to_date("payment_date").alias("day"), "amount")
+    paid = conversions(warehouse["payments"], platform).withColumn("day", F.to_date("payment_date"))
     visits = warehouse["session_starts"].select("user_id", F.to_date("created_at_pt").alias("day")).dropna()
     days = paid.unionByName(visits, allowMissingColumns=True).groupBy("user_id", "day")
     return checkpointed(days.agg(F.count("amount").alias("purchases"), F.sum("amount").alias("spend")))

@@ -1,9 +1,10 @@
 """Fitting, saving and applying the generalised linear models that the scores and forecasts share."""
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchledger.storage.folders import checkpointed
@@ -11,18 +12,26 @@ from touchledger.storage.folders import checkpointed
 _PRIOR_WEIGHT = 0.01
 
 
-def fit_and_save(examples: DataFrame, encoder: FeatureHasher | VectorAssembler, path: str, family: str) -> PipelineModel:
+def fit_and_save(
+    examples: DataFrame, encoder: FeatureHasher | VectorAssembler, path: str, family: str
+) -> PipelineModel:
     """Fit `label` on the encoder's inputs, save the model in the new folder `path`, and return the saved copy.
 
-    Reweighted least squares needs only a few passes over the examples. Two nearly weightless ones, a 0
-    and a 1, keep the fit defined when history is empty or has a single outcome.
+    Examples may have a `weight`. Reweighted least squares needs only a few passes over them.
     """
-    prior = examples.sparkSession.range(2, numPartitions=1).select(
-        F.col("id").cast("double").alias("label"), F.lit(_PRIOR_WEIGHT).alias("weight")
-    )
     weight = F.col("weight") if "weight" in examples.columns else F.lit(1.0).alias("weight")
-    weighted = examples.select(*encoder.getInputCols(), F.col("label").cast("double"), weight)
-    training = checkpointed(weighted.unionByName(prior, allowMissingColumns=True).fillna(0))
-    regression = GeneralizedLinearRegression(family=family, weightCol="weight", regParam=1e-3, tol=1e-3)
-    Pipeline(stages=[encoder, regression]).fit(training).save(path)
+    encoded = encoder.transform(examples).select("features", F.col("label").cast("double"), weight)
+    width = encoded.schema["features"].metadata["ml_attr"]["num_attrs"]
+    training = checkpointed(encoded.union(_prior(examples.sparkSession, width)))
+    model = GeneralizedLinearRegression(family=family, weightCol="weight", regParam=1e-3, tol=1e-3).fit(training)
+    PipelineModel([encoder, model]).save(path)
     return PipelineModel.load(path)
+
+
+def _prior(spark: SparkSession, width: int) -> DataFrame:
+    """Four nearly weightless examples in which every feature and the label vary independently.
+
+    They keep the fit defined when a feature never occurs, or history is empty or has a single outcome.
+    """
+    features = array_to_vector(F.array_repeat(F.floor(F.col("id") / 2) / width, width))
+    return spark.range(4, numPartitions=1).select(features, F.col("id") % 2.0, F.lit(_PRIOR_WEIGHT))

@@ -52,5 +52,6 @@ def segment_profiles(segmented: DataFrame) -> DataFrame:
 
 def _place_among(kinds: list[Row]) -> Column:
     """With no more kinds of buyer than segments, each kind is a segment."""
-    matches = (F.when(F.array(*MEASURES) == F.array(*map(F.lit, kind)), place) for place, kind in enumerate(kinds))
+    kind = F.concat_ws("/", *MEASURES)
+    matches = (F.when(kind == "/".join(map(str, known)), place) for place, known in enumerate(kinds))
     return F.coalesce(*matches, F.lit(0))

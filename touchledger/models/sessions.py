@@ -1,4 +1,4 @@
-"""How likely a visit is to end in a checkout, judged from what is known when it lands."""
+"""How likely a visit is to end in a checkout, going by what is known when it lands."""
 
 from datetime import datetime, timedelta
 
@@ -25,7 +25,9 @@ def score_sessions(warehouse: Warehouse, as_of: datetime, model_path: str, days:
     landings = _landings(warehouse).where(F.col("created_at_pt") < time_literal(as_of))
     labelled = landings.withColumn("label", F.when(is_history, F.col("converted")))
     sessions = _with_user_history(checkpointed(labelled))
-    encoder = FeatureHasher(inputCols=LANDING_FEATURES + HISTORY_FEATURES, outputCol="features", numFeatures=HASH_BUCKETS)
+    encoder = FeatureHasher(
+        inputCols=LANDING_FEATURES + HISTORY_FEATURES, outputCol="features", numFeatures=HASH_BUCKETS
+    )
     model = fit_and_save(sessions.where(is_history), encoder, model_path, family="binomial")
     scored = model.transform(sessions.where(~is_history).drop("label"))
     return scored.select("root_session_id", "converted", F.col("prediction").alias("score"))

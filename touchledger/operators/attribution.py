@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from touchledger.functions.times import whole_seconds_between
 from touchledger.operators import orders, payments, touches
 from touchledger.operators.campaigns import CAMPAIGN_TAGS, with_landing_tags
-from touchledger.operators.hot_keys import HotKeys
 from touchledger.operators.joins import having_key
 from touchledger.sources.warehouse import ATTRIBUTION_TABLES, Warehouse
 from touchledger.storage.folders import checkpointed

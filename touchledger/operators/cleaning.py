@@ -75,7 +75,8 @@ def parse_amounts(purchases: DataFrame) -> DataFrame:
 
 def normalize_currency(purchases: DataFrame, default: str = DEFAULT_CURRENCY) -> DataFrame:
     """Trim and upper-case `currency`. Null becomes the default, while '' stays ''."""
-    return purchases.withColumn("currency", F.coalesce(text.ascii_upper(text.trimmed(F.col("currency"))), F.lit(default)))
+    code = text.ascii_upper(text.trimmed(F.col("currency")))
+    return purchases.withColumn("currency", F.coalesce(code, F.lit(default)))
 
 
 def parse_event_times(purchases: DataFrame, zone: str = "UTC") -> DataFrame:

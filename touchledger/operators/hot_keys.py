@@ -45,7 +45,8 @@ class HotKeys:
         """Scan one column of each table. At most about 1 / `MIN_HOT_SHARE` keys per table can come back."""
         partitions = int(tables[0].sparkSession.conf.get("spark.sql.shuffle.partitions"))
         share = min(max(2 / partitions, MIN_HOT_SHARE), MAX_HOT_SHARE)
-        keys = (rows.selectExpr(f"{number} as source", f"xxhash64(`{column}`) as key") for number, rows in enumerate(tables))
+        key = F.xxhash64(column).alias("key")
+        keys = (rows.select(F.lit(number).alias("source"), key) for number, rows in enumerate(tables))
         hot = frequent_values(reduce(DataFrame.union, keys), "key", share, by=["source"])
         return cls(column, tuple(sorted({row.key for row in hot.collect()})))
 

@@ -1,6 +1,6 @@
 """Which cleaned purchases an ad platform accepts as web events and as offline events.
 
-`as_of` is the moment against which ages are judged; None means the time at which the query runs.
+`as_of` is the moment from which ages are counted; None means the time at which the query runs.
 """
 
 from datetime import datetime
@@ -49,9 +49,12 @@ def skip_reason(mode: str, as_of: datetime | None, strict: bool = True) -> Colum
     return F.coalesce(*(F.when(~passes, name) for name, passes in checks.items()))
 
 
-def route_rows(cleaned: DataFrame, as_of: datetime | None, modes: tuple[str, ...] = (WEB, OFFLINE), strict: bool = True) -> DataFrame:
+def route_rows(
+    cleaned: DataFrame, as_of: datetime | None, modes: tuple[str, ...] = (WEB, OFFLINE), strict: bool = True
+) -> DataFrame:
     """One row per purchase and `mode`, with `kept` and `skip_reason`."""
-    routes = (F.struct(F.lit(mode).alias("mode"), skip_reason(mode, as_of, strict).alias("skip_reason")) for mode in modes)
+    reasons = {mode: skip_reason(mode, as_of, strict).alias("skip_reason") for mode in modes}
+    routes = (F.struct(F.lit(mode).alias("mode"), reason) for mode, reason in reasons.items())
     return cleaned.select("*", F.inline(F.array(*routes))).withColumn("kept", F.col("skip_reason").isNull())
 
 

@@ -69,23 +69,27 @@ def join_session_logs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_campaign_params(spark: SparkSession, data_dir: str) -> DataFrame:
     """The campaign tags with which each session landed."""
-    return campaigns.extract_campaign_params(join_session_logs(spark, data_dir).select("root_session_id", "query_parameters"))
+    landings = join_session_logs(spark, data_dir).select("root_session_id", "query_parameters")
+    return campaigns.extract_campaign_params(landings)
 
 
 def derive_attribution_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each session's stored ad beside the ad that its link names."""
     tagged = campaigns.extract_campaign_params(join_session_logs(spark, data_dir), campaigns.AD_TAGS)
-    return campaigns.derive_attribution_id(tagged).select("root_session_id", "ad_attribution_id", "derived_attribution_id")
+    derived = campaigns.derive_attribution_id(tagged)
+    return derived.select("root_session_id", "ad_attribution_id", "derived_attribution_id")
 
 
 def previous_ad(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ad session with the ad of the user's session before it."""
-    return touches.previous_ad(_ad_sessions(spark, data_dir))
+    warehouse = Warehouse.in_folder(spark, data_dir)
+    return touches.previous_ad(attribution.all_ad_sessions(warehouse), warehouse.hot_users)
 
 
 def ad_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sessions at which a user's ad changes."""
-    return touches.ad_change_points(_ad_sessions(spark, data_dir))
+    warehouse = Warehouse.in_folder(spark, data_dir)
+    return touches.ad_change_points(attribution.all_ad_sessions(warehouse), warehouse.hot_users)
 
 
 def join_touch_asof(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -134,7 +138,3 @@ def join_customer_contact(spark: SparkSession, data_dir: str, as_of: datetime =
     accounts, locations = Warehouse.in_folder(spark, data_dir).require("dim_users", "dim_user_geolocation")
     paid = recent_cohort_payments(spark, data_dir, as_of)
     return orders.join_customer_contact(paid, payments.filter_platform(accounts), locations)
-
-
-def _ad_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return attribution.all_ad_sessions(Warehouse.in_folder(spark, data_dir))

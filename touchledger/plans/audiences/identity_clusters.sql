@@ -1,7 +1,8 @@
 -- uses: hash_identifiers
 -- reads account_identifiers as raw_purchases
 WITH RECURSIVE held AS (
-    SELECT user_id, coalesce('e' || em, if(len(list_distinct(regexp_extract_all(phone, '\d'))) > 1, 'p' || ph, NULL)) AS identifier
+    SELECT user_id, coalesce('e' || em, if(len(list_distinct(regexp_extract_all(phone, '\d'))) > 1, 'p' || ph, NULL))
+           AS identifier
     FROM raw_purchases JOIN hash_identifiers USING (row_seq) WHERE user_id IS NOT NULL
     UNION
     SELECT user_id, 'g' || nullif(guest_id, '') FROM session_starts WHERE user_id IS NOT NULL

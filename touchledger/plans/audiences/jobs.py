@@ -1,4 +1,4 @@
-"""Audience jobs over a folder of tables. Exports, sketches and models go to new shared folders."""
+"""Audience jobs over a folder of tables. Exports, sketches and models go to `folder` or a new shared one."""
 
 from datetime import date, datetime
 
@@ -10,7 +10,6 @@ from touchledger.plans.defaults import AS_OF, table
 from touchledger.plans.purchases.jobs import offline_events
 from touchledger.sources.warehouse import Warehouse
 from touchledger.storage.folders import new_folder
-from touchledger.storage.tables import AppendTable
 
 # Four weeks before the default moment, so that forecasts can be shown beside what then happened.
 FORECAST_CUT_OFF = date(2024, 1, 1)
@@ -28,7 +27,12 @@ def cross_account_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stitch_guest_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Signed-out sessions with the user who signed in on the same browser."""
-    return identity.stitch_guest_sessions(table(spark, data_dir, "session_starts"))
+    return identity.stitch_guest_sessions(table(spark, data_dir, "session_starts")).drop("created_at_pt")
+
+
+def stitched_session_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments credited with the buyer's signed-out ad clicks counted too, and what that changes."""
+    return identity.stitched_credit(Warehouse.in_folder(spark, data_dir))
 
 
 def fuzzy_customer_matching(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,17 +40,20 @@ def fuzzy_customer_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     return fuzzy.match_customers(table(spark, data_dir, "purchases"))
 
 
-def hashed_buyer_audience(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def hashed_buyer_audience(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, folder: str | None = None
+) -> DataFrame:
     """Recent buyers with hashed identifiers only, as exported to CSV files in order of value."""
     audience = hashed.buyer_audience(offline_events(spark, data_dir, as_of))
-    return hashed.export_audience(audience, new_folder(spark, "audience"))
+    return hashed.export_audience(audience, folder or new_folder(spark, "audience"))
 
 
-def approx_campaign_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_campaign_reach(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The browsers that each campaign reached per day, per week and overall, from stored daily sketches."""
-    sketches = AppendTable(spark, new_folder(spark, "reach"))
-    sketches.append(reach.daily_sketches(table(spark, data_dir, "interaction_logs")))
-    return reach.campaign_reach(sketches.read())
+    folder = folder or new_folder(spark, "reach")
+    sketches = reach.daily_sketches(table(spark, data_dir, "interaction_logs"))
+    sketches.write.parquet(folder)
+    return reach.campaign_reach(spark.read.schema(sketches.schema).parquet(folder))
 
 
 def approx_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,23 +61,30 @@ def approx_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     return reach.audience_overlap(table(spark, data_dir, "interaction_logs"))
 
 
-def session_conversion_model(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def session_conversion_model(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, folder: str | None = None
+) -> DataFrame:
     """Last week's visits, scored by how likely they were at landing to end in a checkout."""
-    return sessions.score_sessions(Warehouse.in_folder(spark, data_dir), as_of, new_folder(spark, "model"))
+    return sessions.score_sessions(Warehouse.in_folder(spark, data_dir), as_of, folder or new_folder(spark, "model"))
 
 
-def repurchase_propensity(spark: SparkSession, data_dir: str, cut_off: date = FORECAST_CUT_OFF) -> DataFrame:
+def repurchase_propensity(
+    spark: SparkSession, data_dir: str, cut_off: date = FORECAST_CUT_OFF, folder: str | None = None
+) -> DataFrame:
     """Each past buyer's chance of paying again within four weeks."""
-    return buyers.repurchase_propensity(Warehouse.in_folder(spark, data_dir), cut_off, new_folder(spark, "model"))
+    warehouse = Warehouse.in_folder(spark, data_dir)
+    return buyers.repurchase_propensity(warehouse, cut_off, folder or new_folder(spark, "model"))
 
 
-def customer_value_forecast(spark: SparkSession, data_dir: str, cut_off: date = FORECAST_CUT_OFF) -> DataFrame:
+def customer_value_forecast(
+    spark: SparkSession, data_dir: str, cut_off: date = FORECAST_CUT_OFF, folder: str | None = None
+) -> DataFrame:
     """Each past buyer's expected spend over the next four weeks."""
-    return buyers.value_forecast(Warehouse.in_folder(spark, data_dir), cut_off, new_folder(spark, "model"))
+    return buyers.value_forecast(Warehouse.in_folder(spark, data_dir), cut_off, folder or new_folder(spark, "model"))
 
 
-def buyer_segments(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def buyer_segments(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, folder: str | None = None) -> DataFrame:
     """Buyers in five audiences by recency, frequency and spend. The segments' means and sizes are written out."""
     segmented = segments.segment_buyers(table(spark, data_dir, "payments"), as_of)
-    segments.segment_profiles(segmented).write.parquet(new_folder(spark, "segments"))
+    segments.segment_profiles(segmented).write.parquet(folder or new_folder(spark, "segments"))
     return segmented

@@ -22,7 +22,9 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return Warehouse.in_folder(spark, data_dir)[name]
 
 
-def dry_run(spark: SparkSession, failing: bool = False, recorded: bool = False, batch_size: int = BATCH_SIZE) -> Delivery:
+def dry_run(
+    spark: SparkSession, failing: bool = False, recorded: bool = False, batch_size: int = BATCH_SIZE
+) -> Delivery:
     """An unpaced in-process delivery with one sender per core. The ready-made jobs never post for real."""
     transport = DryRunTransport(failing, new_folder(spark, "inbox") if recorded else None)
     return Delivery(transport, batch_size, pause_s=0, senders=spark.sparkContext.defaultParallelism)

@@ -17,6 +17,7 @@ WITH refreshes(as_of) AS (
     ORDER BY created_at_pt DESC, root_session_id DESC
 )
 SELECT payment_id, user_id, order_id, payment_date, amount,
-       last(root_session_id ORDER BY as_of) AS root_session_id, last(ad_attribution_id ORDER BY as_of) AS ad_attribution_id,
+       last(root_session_id ORDER BY as_of) AS root_session_id,
+       last(ad_attribution_id ORDER BY as_of) AS ad_attribution_id,
        min(as_of) AS first_as_of, max(as_of) AS last_as_of, count(DISTINCT [credits.root_session_id]) > 1 AS revised
 FROM credits GROUP BY ALL

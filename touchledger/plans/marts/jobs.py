@@ -1,4 +1,4 @@
-"""Building the stored tables from nothing, load by load, in a new shared folder."""
+"""Building the stored tables load by load, in `folder` or else in a new shared folder."""
 
 from datetime import datetime, timedelta
 from functools import reduce
@@ -19,37 +19,42 @@ from touchledger.storage.folders import new_folder
 REFRESH_DAYS_AGO = (6, 3, 0)
 
 
-def attribution_refresh_upsert(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def attribution_refresh_upsert(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, folder: str | None = None
+) -> DataFrame:
     """The credited payments after three overlapping refreshes, marked where late sessions changed the credit."""
-    warehouse, credits = Warehouse.in_folder(spark, data_dir), CreditTable(spark, new_folder(spark, "credits"))
+    warehouse = Warehouse.in_folder(spark, data_dir)
+    credits = CreditTable(spark, folder or new_folder(spark, "credits"))
     for days in REFRESH_DAYS_AGO:
         credits.refresh(warehouse, as_of - timedelta(days=days))
     return credits.read()
 
 
-def latest_contacts_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_contacts_upsert(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Each user's current phone and postal code, merged from monthly loads."""
     accounts, locations = Warehouse.in_folder(spark, data_dir).require("dim_users", "dim_user_geolocation")
-    contacts = ContactTable(spark, new_folder(spark, "contacts"))
+    contacts = ContactTable(spark, folder or new_folder(spark, "contacts"))
     for in_month in _months("loaded_at", accounts, locations).values():
         contacts.merge(filter_platform(accounts).where(in_month), locations.where(in_month))
     return contacts.read()
 
 
-def order_delivery_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_delivery_upsert(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Each order's delivery state per destination, merged from the reply log month by month."""
-    reply_log, deliveries = table(spark, data_dir, "batch_replies"), DeliveryTable(spark, new_folder(spark, "deliveries"))
+    reply_log = table(spark, data_dir, "batch_replies")
+    deliveries = DeliveryTable(spark, folder or new_folder(spark, "deliveries"))
     for month, in_month in _months("sent_at", reply_log).items():
         deliveries.merge(reply_log.where(in_month), month)
     return deliveries.read().withColumn("last_batch_id", F.col("last_batch.batch_id")).drop("last_batch")
 
 
 def channel_purchase_export(
-    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, channel: str | None = None
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, folder: str | None = None, channel: str | None = None
 ) -> DataFrame:
     """The manifest of an export of the attributed purchases by channel and day, counted from its files."""
     purchases = attributed_purchases(Warehouse.in_folder(spark, data_dir), AttributionOptions(as_of), sort=False)
-    return channel_export.manifest(channel_export.export_by_channel(purchases, new_folder(spark, "channels"), channel))
+    exported = channel_export.export_by_channel(purchases, folder or new_folder(spark, "channels"), channel)
+    return channel_export.manifest(exported)
 
 
 def _months(column: str, *tables: DataFrame) -> dict[str, Column]:

@@ -18,6 +18,7 @@ WITH forms AS (
 SELECT row_seq, nullif(CASE
            WHEN abs(number) < 1e15 THEN trunc(number)::BIGINT
            WHEN y > 0 AND greatest(h, oh) < 24 AND greatest(mi, s, om) < 60
-           THEN (TRY(make_date(y, m, d)) - DATE '1970-01-01') * 86400 + h * 3600 + mi * 60 + s - sign * (oh * 3600 + om * 60)
+           THEN (TRY(make_date(y, m, d)) - DATE '1970-01-01') * 86400
+                + h * 3600 + mi * 60 + s - sign * (oh * 3600 + om * 60)
        END, 0) AS event_time
 FROM parts

@@ -64,7 +64,8 @@ def filter_required_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_replay_window(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The complete purchases that are young enough for a web event."""
-    return routing.filter_replay_window(filter_required_fields(spark, data_dir), as_of, routing.WINDOW_DAYS[routing.WEB])
+    complete = filter_required_fields(spark, data_dir)
+    return routing.filter_replay_window(complete, as_of, routing.WINDOW_DAYS[routing.WEB])
 
 
 def filter_attribution_signal(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +92,8 @@ def build_identity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_web_events(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The events of a web run that asks for no click signal."""
-    return events.conversion_events(table(spark, data_dir, "purchases"), replace(PIXEL, strict=False), as_of, ["row_seq"])
+    lenient = replace(PIXEL, strict=False)
+    return events.conversion_events(table(spark, data_dir, "purchases"), lenient, as_of, ["row_seq"])
 
 
 def build_offline_events(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:

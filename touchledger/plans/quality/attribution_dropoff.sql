@@ -6,7 +6,8 @@ WITH staged AS (
                WHEN platform IS DISTINCT FROM 'Laravel' THEN 'platform'
                WHEN (payment_created_at_pt::DATE BETWEEN '2024-01-22' AND '2024-01-28') IS NOT TRUE THEN 'window'
                WHEN (user_id IN (SELECT user_id FROM repeat_buyer_cohort)) IS NOT TRUE THEN 'cohort'
-               WHEN payment_id IN (SELECT payment_id FROM attribute_all_payments WHERE touch_start IS NULL) THEN 'no_touch'
+               WHEN payment_id IN (SELECT payment_id FROM attribute_all_payments WHERE touch_start IS NULL)
+               THEN 'no_touch'
                ELSE 'attributed'
            END AS stage
     FROM payments

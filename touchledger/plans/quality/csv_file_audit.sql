@@ -15,7 +15,8 @@ SELECT * EXCLUDE (names),
        [pair[1] FOR pair IN [['order_id', 'id'], ['value', 'amount'], ['event_time', 'created_at']]
         IF NOT list_has_any(names, pair)] AS missing_required,
        list_sort([name FOR name IN list_distinct(names) IF name NOT IN (
-           'order_id', 'id', 'value', 'amount', 'event_time', 'created_at', 'email', 'phone', 'zip', 'zipcode', 'currency',
-           'ip', 'ip_address', 'user_agent', 'event_source_url', 'source_url', 'fbc', 'fbp', 'fbclid', 'utm_source'
+           'order_id', 'id', 'value', 'amount', 'event_time', 'created_at', 'email', 'phone', 'zip', 'zipcode',
+           'currency', 'ip', 'ip_address', 'user_agent', 'event_source_url', 'source_url', 'fbc', 'fbp', 'fbclid',
+           'utm_source'
        )]) AS unknown_columns
 FROM files

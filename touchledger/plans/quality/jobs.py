@@ -34,10 +34,12 @@ def csv_file_audit(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF)
     return feed.audit_csv_files(table(spark, data_dir, "purchase_files").select("file_id"), records, as_of)
 
 
-def skip_reason_report(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
-    """Why purchases would be skipped, by day. The skipped rows themselves go to a quarantine table."""
+def skip_reason_report(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, folder: str | None = None
+) -> DataFrame:
+    """Why purchases would be skipped, by day. The skipped rows themselves go to a quarantine table in `folder`."""
     purchases = table(spark, data_dir, "purchases")
-    feed.skipped_rows(purchases, as_of).write.parquet(new_folder(spark, "quarantine"))
+    feed.skipped_rows(purchases, as_of).write.parquet(folder or new_folder(spark, "quarantine"))
     return feed.skip_reasons(purchases, as_of)
 
 
@@ -59,7 +61,8 @@ def split_web_offline(spark: SparkSession, data_dir: str, as_of: datetime = AS_O
 def recover_click_signals(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The click signals that the warehouse can lend to purchases which a web run skips for lack of one."""
     warehouse = Warehouse.in_folder(spark, data_dir)
-    return feed.recover_click_signals(warehouse["purchases"], credited_payments(warehouse, ["fbclid", "utm_source"]), as_of)
+    credited = credited_payments(warehouse, ["fbclid", "utm_source"])
+    return feed.recover_click_signals(warehouse["purchases"], credited, as_of)
 
 
 def reconcile_purchases_payments(spark: SparkSession, data_dir: str) -> DataFrame:

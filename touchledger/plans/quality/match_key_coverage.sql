@@ -4,7 +4,8 @@ WITH identities AS (
     UNION ALL
     SELECT 'offline62d', event_id, to_json(match_keys) FROM offline_events
 ), named AS (
-    SELECT *, array_to_string([name FOR name IN json_keys(identity) IF json_type(identity, name) != 'NULL'], '+') AS names
+    SELECT *,
+           array_to_string([name FOR name IN json_keys(identity) IF json_type(identity, name) != 'NULL'], '+') AS names
     FROM identities
 )
 SELECT mode, coalesce(nullif(names, ''), 'none') AS key_set, count(*) AS n_events, count(DISTINCT event_id) AS orders,

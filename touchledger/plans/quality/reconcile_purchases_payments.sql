@@ -10,7 +10,7 @@ SELECT *, CASE
            WHEN n_payments IS NULL THEN 'feed_only'
            WHEN feed_value IS NULL THEN 'payments_only'
            WHEN feed_currency != 'USD' THEN 'other_currency'
-           WHEN round(abs(feed_value - paid::DOUBLE), 9) > 0.005 THEN 'differs'
+           WHEN abs(feed_value - paid::DOUBLE) > 0.005 THEN 'differs'
            ELSE 'agrees'
        END AS status
 FROM feed FULL JOIN charged USING (order_id)

@@ -3,6 +3,7 @@ SELECT event_id, order_id, count(*) AS copies, min(row_seq) AS first_row_seq, ma
        list_where(
            ['value', 'currency', 'event_time', 'em', 'ph', 'zp'],
            [count(DISTINCT value) > 1, count(DISTINCT currency) > 1, count(DISTINCT event_time) > 1,
-            count(DISTINCT [match_keys.em]) > 1, count(DISTINCT [match_keys.ph]) > 1, count(DISTINCT [match_keys.zp]) > 1]
+            count(DISTINCT [match_keys.em]) > 1, count(DISTINCT [match_keys.ph]) > 1,
+            count(DISTINCT [match_keys.zp]) > 1]
        ) AS conflicts
 FROM offline_events GROUP BY ALL HAVING count(*) > 1

@@ -5,4 +5,5 @@ WITH reasons AS (
     FROM route_purchases JOIN clean_purchases c USING (row_seq) JOIN purchases USING (row_seq)
     GROUP BY ALL
 )
-SELECT mode, load_day, reason, n_rows, n_rows / sum(n_rows) OVER (PARTITION BY mode, load_day) AS share, usd_value FROM reasons
+SELECT mode, load_day, reason, n_rows, n_rows / sum(n_rows) OVER (PARTITION BY mode, load_day) AS share, usd_value
+FROM reasons

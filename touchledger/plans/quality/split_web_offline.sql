@@ -1,6 +1,8 @@
 -- uses: clean_purchases, route_purchases, web_events, offline_events
 WITH orders AS (
-    SELECT c.order_id, CASE WHEN count(w.row_seq) > 0 THEN 'web7d' WHEN count(o.row_seq) > 0 THEN 'offline62d' ELSE 'none' END AS route,
+    SELECT c.order_id, CASE
+               WHEN count(w.row_seq) > 0 THEN 'web7d' WHEN count(o.row_seq) > 0 THEN 'offline62d' ELSE 'none'
+           END AS route,
            coalesce(min(w.row_seq), min(o.row_seq), min(c.row_seq)) AS row_seq, count(*) AS copies
     FROM clean_purchases c
     LEFT JOIN web_events w ON w.row_seq = c.row_seq

@@ -1,5 +1,5 @@
 -- uses: reply_members
-WITH judged AS (
+WITH kinds AS (
     SELECT r.batch_id, n_events, if(e.type = 'OBJECT', e.value, NULL) AS error, CASE
                WHEN transport_error IS NOT NULL OR status IS NULL THEN 'transport'
                WHEN status >= 400 THEN 'http'
@@ -10,4 +10,4 @@ WITH judged AS (
 SELECT batch_id, n_events, if(failure_kind IS NULL, 'sent', 'failed') AS outcome, failure_kind,
        if(json_type(error, 'code') LIKE '%BIGINT', TRY_CAST(error ->> 'code' AS BIGINT), NULL) AS error_code,
        if(json_type(error, 'message') = 'VARCHAR', error ->> 'message', NULL) AS error_message
-FROM judged
+FROM kinds

@@ -44,6 +44,12 @@ def replay_offline_from_sql(spark: SparkSession, data_dir: str, as_of: datetime
     return _replay_sql(spark, data_dir, DATASET, as_of)
 
 
+def replay_with_free_form_times(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """The offline backfill from SQL, sending also the purchases whose time is in English or relative."""
+    source = Source(sql=purchases_query(data_dir), free_form_times=True)
+    return backfill(spark, source, DATASET, dry_run(spark), new_folder(spark, "run"), as_of).outcomes()
+
+
 def replay_attributed_purchases(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The web events posted for repeat buyers' credited payments."""
     warehouse = Warehouse.in_folder(spark, data_dir)
@@ -78,7 +84,8 @@ def resend_failed_orders(spark: SparkSession, data_dir: str, as_of: datetime = A
     def resend(destination: Destination) -> DataFrame:
         run = resend_failed(purchases, reply_log, destination, dry_run(spark), new_folder(spark, "resend"), as_of)
         event = ["order_id", "row_seq", "event_id", "event_time", destination.field("value")]
-        return run.batched_events.select(F.lit(destination.namespace).alias("namespace"), *event, "failed_batches", "batch_no")
+        namespace = F.lit(destination.namespace).alias("namespace")
+        return run.batched_events.select(namespace, *event, "failed_batches", "batch_no")
 
     return reduce(DataFrame.unionByName, map(resend, (PIXEL, DATASET)))
 

@@ -17,7 +17,8 @@ _VERDICT = ("batch_no", "n_events", "order_ids", "outcome", "failure_kind")
 
 def deliver_batches(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The raw reply to each batch of an offline run."""
-    return _run(spark, data_dir, DATASET, as_of).ledger().select("batch_no", "n_events", "status", "body", "transport_error")
+    ledger = _run(spark, data_dir, DATASET, as_of).ledger()
+    return ledger.select("batch_no", "n_events", "status", "body", "transport_error")
 
 
 def run_summary(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:

@@ -11,5 +11,6 @@ WITH paid AS (
     FROM (SELECT *, count(DISTINCT user_id) OVER (PARTITION BY cohort_week, ad_channel) AS cohort_size FROM paid)
     GROUP BY ALL
 )
-SELECT *, (sum(revenue) OVER (PARTITION BY cohort_week, ad_channel ORDER BY week_no))::DOUBLE / cohort_size AS value_per_buyer
+SELECT *, (sum(revenue) OVER so_far)::DOUBLE / cohort_size AS value_per_buyer
 FROM weeks
+WINDOW so_far AS (PARTITION BY cohort_week, ad_channel ORDER BY week_no)

@@ -1,7 +1,8 @@
 -- uses: purchase_journeys
 WITH steps AS (
     SELECT *, amount::DOUBLE AS money,
-           pow(0.5, (epoch_us(max(touch_start) OVER (PARTITION BY payment_id)) - epoch_us(touch_start)) / 604800e6) AS weight
+           pow(0.5,
+               (epoch_us(max(touch_start) OVER (PARTITION BY payment_id)) - epoch_us(touch_start)) / 604800e6) AS weight
     FROM purchase_journeys WHERE payment_id IS NOT NULL
 )
 SELECT ad_attribution_id, count(*) AS touches, sum(if(step_no = 1, money, 0)) AS first_credit,

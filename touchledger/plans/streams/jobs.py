@@ -16,13 +16,16 @@ from touchledger.streaming.job import StreamJob
 from touchledger.streaming.replay import CsvFolderReplay, PurchaseReplay
 from touchledger.streaming.visits import Visits
 
-_WEB_BODY = "data array<struct<event_id: string, event_time: bigint, custom_data: struct<order_id: string, value: double>>>"
+_WEB_BODY = """
+    data array<struct<event_id: string, event_time: bigint, custom_data: struct<order_id: string, value: double>>>
+"""
 
 
 def stream_web_replay(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The web events that the transport got from the stream of purchases, and how often it got each."""
     delivery = dry_run(spark, recorded=True)
-    chosen = _catch_up(PurchaseReplay(spark, new_folder(spark, "stream"), PIXEL, delivery, as_of), data_dir, "purchases")
+    job = PurchaseReplay(spark, new_folder(spark, "stream"), PIXEL, delivery, as_of)
+    chosen = _catch_up(job, data_dir, "purchases")
     posted = received(spark, delivery.transport).select(F.inline(F.from_json("body", _WEB_BODY)["data"]))
     return (
         posted.groupBy("event_id", "event_time", "custom_data.order_id", "custom_data.value")

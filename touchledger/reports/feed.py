@@ -135,8 +135,7 @@ def reconcile(purchases: DataFrame, payments: DataFrame, tolerance: float = 0.00
         .groupBy(F.col("order_id").cast("string").alias("order_id"))
         .agg(F.count("*").alias("n_payments"), total_money("amount").alias("paid"))
     )
-    # In decimals, a gap of exactly the tolerance is no difference. A value too large for them differs anyway.
-    gap = F.abs(F.col("feed_value").try_cast("decimal(37,11)") - F.col("paid"))
+    gap = F.abs(F.col("feed_value") - F.col("paid").cast("double"))
     status = (
         F.when(F.col("n_payments").isNull(), "feed_only")
         .when(F.col("feed_value").isNull(), "payments_only")
@@ -160,13 +159,16 @@ def audit_csv_files(files: DataFrame, records: DataFrame, as_of: datetime) -> Da
         "long_records": extra_cells > 0,
         "sendable": is_data & routing.skip_reason(routing.OFFLINE, as_of).isNull(),
     }
+    (file,) = files.columns
+    header = F.coalesce(F.max("header"), F.array()).alias("header")
     audited = (
         clean_purchases(purchase_columns(records))
-        .select(*files.columns, F.when(~is_data, F.col("header")).alias("header"), *(v.alias(k) for k, v in counts.items()))
+        .withColumns(counts | {"header": F.when(~is_data, F.col("header"))})
+        .select(file, "header", *counts)
         .unionByName(files, allowMissingColumns=True)
-        .groupBy(*files.columns)
-        .agg(*(F.count_if(name).alias(name) for name in counts), F.coalesce(F.max("header"), F.array()).alias("header"))
+        .groupBy(file)
+        .agg(*(F.count_if(name).alias(name) for name in counts), header)
     )
     lacks = {name: ~F.arrays_overlap("header", F.lit([name, FALLBACKS[name]])) for name in routing.REQUIRED_FIELDS}
     unknown = F.sort_array(F.array_except("header", F.lit(list(PURCHASE_COLUMNS))))
-    return audited.select(*files.columns, *counts, names_where(lacks).alias("missing_required"), unknown.alias("unknown_columns"))
+    return audited.withColumns({"missing_required": names_where(lacks), "unknown_columns": unknown}).drop("header")

@@ -69,11 +69,19 @@ def _visit_days(exposures: DataFrame, paid: DataFrame, horizon_days: int) -> Dat
     return (
         exposures.unionByName(pay_days, allowMissingColumns=True)
         .groupBy("user_id", "day")
-        .agg(F.sum("sessions").alias("sessions"), F.count("utm_campaign").alias("campaigns"), F.count("paid").alias("paid"))
+        .agg(
+            F.sum("sessions").alias("sessions"),
+            F.count("utm_campaign").alias("campaigns"),
+            F.count("paid").alias("paid"),
+        )
         .withColumn("visit_day", F.max(F.when(F.col("sessions") > 0, F.col("day"))).over(so_far))
         .withColumn("earlier", F.sum("paid").over(so_far) - F.col("paid"))
         .where(F.datediff("day", "visit_day") < horizon_days)
         .groupBy("user_id", "visit_day")
-        .agg(F.sum("paid").alias("paid"), F.max("campaigns").alias("campaigns"), F.struct(week_start(F.col("visit_day")), *bands).alias("stratum"))
+        .agg(
+            F.sum("paid").alias("paid"),
+            F.max("campaigns").alias("campaigns"),
+            F.struct(week_start(F.col("visit_day")), *bands).alias("stratum"),
+        )
         .withColumnRenamed("visit_day", "day")
     )

@@ -122,16 +122,16 @@ def dropoff(warehouse: Warehouse, options: AttributionOptions) -> DataFrame:
         "cohort": F.col("in_cohort"),
     }
     broken_rule = F.coalesce(*(F.when(~passes.eqNullSafe(True), name) for name, passes in rules.items()))
-    judged = checkpointed(
+    checked = checkpointed(
         skew_join(warehouse["payments"], cohort.withColumn("in_cohort", F.lit(True)), "user_id", "left")
         .select("payment_id", "user_id", "amount", "payment_created_at_pt", broken_rule.alias("stage"))
         .withColumnRenamed("payment_created_at_pt", "payment_date")
         .distinct()
     )
     sessions = all_ad_sessions(warehouse, options.ad_source)
-    credited = touches.join_touch_asof(judged.where("stage is null"), sessions, warehouse.hot_users)
+    credited = touches.join_touch_asof(checked.where("stage is null"), sessions, warehouse.hot_users)
     last_stage = F.when(F.col("touch_start").isNull(), "no_touch").otherwise("attributed")
-    staged = judged.where("stage is not null").union(credited.withColumn("stage", last_stage).select(*judged.columns))
+    staged = checked.where("stage is not null").union(credited.withColumn("stage", last_stage).select(*checked.columns))
     return (
         _with_all_groups(staged, "stage", [*rules, "no_touch", "attributed"])
         .groupBy("stage")

@@ -2,28 +2,29 @@
 
 from collections.abc import Mapping
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-RECOMMENDED_SETTINGS = {
+# Settings that only count before the JVM starts. Repeated loads and micro-batches generate the same code
+# again and again, which a larger cache keeps compiled.
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+QUERY_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.session.timeZone": "UTC",
 }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session. `settings` and anything passed to spark-submit win over the recommended values."""
-    builder = (
-        SparkSession.builder.appName("touchledger")
-        .config("spark.ui.enabled", "false")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config(map=dict(settings or {}))
-    )
+    """Start a session. `settings` win over all of the above, and spark-submit's over the query settings."""
+    builder = SparkSession.builder.appName("touchledger").config(map=STARTUP_SETTINGS | dict(settings or {}))
     spark = (builder.master(master) if master else builder).getOrCreate()
-    given: SparkConf = spark.sparkContext.getConf()
-    for name, value in RECOMMENDED_SETTINGS.items():
+    given = spark.sparkContext.getConf()
+    for name, value in QUERY_SETTINGS.items():
         if not given.contains(name):
             spark.conf.set(name, value)
     return spark

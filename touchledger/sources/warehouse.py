@@ -48,7 +48,17 @@ REQUIRED_COLUMNS = {
         "body",
         "transport_error",
     ),
-    "replay_configs": ("config_id", "mode", "pixel_id", "dataset_id", "csv_given", "sql_given", "batch_size", "test_flag", "strict_attr"),
+    "replay_configs": (
+        "config_id",
+        "mode",
+        "pixel_id",
+        "dataset_id",
+        "csv_given",
+        "sql_given",
+        "batch_size",
+        "test_flag",
+        "strict_attr",
+    ),
 }
 ATTRIBUTION_TABLES = (
     "payments",

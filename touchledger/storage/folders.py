@@ -16,7 +16,7 @@ def shared_root(spark: SparkSession) -> str:
     in_use = context.getCheckpointDir()
     root = spark.conf.get(CHECKPOINT_SETTING, None) or in_use
     if root is None:
-        if context.master.split("[")[0] != "local":
+        if not context.master.startswith("local"):
             raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
         root = "file:" + tempfile.mkdtemp(prefix="touchledger-")
     root = qualified(spark, root)

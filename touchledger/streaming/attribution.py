@@ -118,7 +118,8 @@ class PaymentAttribution(_HistoryJob):
         due = arrived.where("payment_id is not null").unionByName(unsettled.drop("changed_from"))
         due = checkpointed(due.select(*self.payment_columns).distinct())
         sessions = history.where("root_session_id is not null").select(*touches.SESSION_COLUMNS)
-        return touches.join_touch_asof(due, having_key(sessions, due, "user_id").distinct(), HotKeys.find("user_id", history))
+        sessions = having_key(sessions, due, "user_id").distinct()
+        return touches.join_touch_asof(due, sessions, HotKeys.find("user_id", history))
 
 
 class RepeatBuyers(_HistoryJob):
@@ -132,11 +133,13 @@ class RepeatBuyers(_HistoryJob):
         return checkouts.dropna(subset=["user_id", "order_id"]).select(visit, "order_id", "created_at_pt")
 
     def revise(self, arrived: DataFrame, history: DataFrame) -> DataFrame:
-        orders = having_key(history, arrived, "visit").groupBy("visit", "order_id").agg(F.min("created_at_pt").alias("at"))
+        checkouts = having_key(history, arrived, "visit")
+        orders = checkouts.groupBy("visit", "order_id").agg(F.min("created_at_pt").alias("at"))
         sizes = orders.groupBy("visit").agg(F.count("*").alias("orders")).where(F.col("orders") >= payments.MIN_ORDERS)
         # Spark applies a limit on row numbers before the shuffle, so a huge visit sends two orders per task.
         place = F.row_number().over(Window.partitionBy("visit").orderBy("at"))
-        qualifying = orders.where("at is not null").withColumn("place", place).where(F.col("place") == payments.MIN_ORDERS)
+        dated = orders.where("at is not null").withColumn("place", place)
+        qualifying = dated.where(F.col("place") == payments.MIN_ORDERS)
         return sizes.join(qualifying.select("visit", F.col("at").alias("qualified_at")), "visit", "left")
 
     def result(self) -> DataFrame:

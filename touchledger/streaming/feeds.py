@@ -17,7 +17,9 @@ INCREMENTS = 3
 
 # The columns that the streaming jobs read from each table. The first one identifies a row.
 SCHEMAS = {
-    "interaction_logs": "id bigint, user_id bigint, guest_id string, query_parameters string, created_at_pt timestamp_ntz",
+    "interaction_logs": """
+        id bigint, user_id bigint, guest_id string, query_parameters string, created_at_pt timestamp_ntz
+    """,
     "session_starts": "root_session_id bigint, user_id bigint, ad_attribution_id string, created_at_pt timestamp_ntz",
     "payments": """
         payment_id bigint, user_id bigint, order_id bigint, payment_created_at_pt timestamp_ntz, amount decimal(18,2),
@@ -58,7 +60,8 @@ class Backlog:
     def of_table(cls, name: str, rows: DataFrame, increments: int = INCREMENTS) -> "Backlog":
         waiting = folders.new_folder(rows.sparkSession, "backlog")
         declared = rows.to(StructType.fromDDL(SCHEMAS[name]))
-        declared.withColumn("increment", _increment(declared.columns[0], increments)).write.parquet(waiting, partitionBy="increment")
+        dealt = declared.withColumn("increment", _increment(declared.columns[0], increments))
+        dealt.write.parquet(waiting, partitionBy="increment")
         return cls(waiting, partial(watch_table, rows.sparkSession, name))
 
     @classmethod
@@ -67,20 +70,20 @@ class Backlog:
         unpack_exports(exports, waiting, subfolder=_increment("file_id", increments))
         return cls(waiting, partial(watch_files, exports.sparkSession))
 
+    def land_next(self, spark: SparkSession, landing: str) -> bool:
+        """Move one more increment into `landing`. False if none was left."""
+        folders.make_folder(spark, landing)
+        left = [name for name in folders.list_names(spark, self.waiting) if not name.startswith(("_", "."))]
+        if left:
+            folders.move(spark, f"{self.waiting}/{left[0]}", f"{landing}/{left[0]}")
+        return bool(left)
+
 
 def catch_up(job: StreamJob, *backlogs: Backlog) -> DataFrame:
-    """Land the backlogs one increment at a time, restart the job from its checkpoint for each, and return its result."""
-    spark = job.spark
-    landings = [f"{job.folder}/landing-{number}" for number in range(len(backlogs))]
-    queues = [[name for name in folders.list_names(spark, backlog.waiting) if name[0] not in "_."] for backlog in backlogs]
-    for landing in landings:
-        folders.make_folder(spark, landing)
-    while any(queues):
-        for backlog, landing, queue in zip(backlogs, landings, queues, strict=True):
-            if queue:
-                name = queue.pop(0)
-                folders.move(spark, f"{backlog.waiting}/{name}", f"{landing}/{name}")
-        job.start(*(backlog.watch(landing) for backlog, landing in zip(backlogs, landings, strict=True))).awaitTermination()
+    """Land the backlogs an increment at a time, restarting the job from its checkpoint for each."""
+    landings = {f"{job.folder}/landing-{number}": backlog for number, backlog in enumerate(backlogs)}
+    while sum(backlog.land_next(job.spark, landing) for landing, backlog in landings.items()):
+        job.start(*(backlog.watch(landing) for landing, backlog in landings.items())).awaitTermination()
     return job.result()
 
 

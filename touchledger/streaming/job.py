@@ -7,8 +7,12 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 class StreamJob(ABC):
@@ -52,12 +56,12 @@ class StreamJob(ABC):
 
     @contextmanager
     def _state_store(self) -> Iterator[None]:
-        """Put large state on disk unless the session names a store. A query copies the setting as it starts."""
-        choose = self.large_state and self.spark.conf.get(STATE_STORE_SETTING, None) is None
-        if choose:
-            self.spark.conf.set(STATE_STORE_SETTING, ROCKSDB_STATE_STORE)
+        """Put large state on disk unless the session says otherwise. A query copies the settings as it starts."""
+        unset = [name for name in STATE_ON_DISK if self.large_state and self.spark.conf.get(name, None) is None]
+        for name in unset:
+            self.spark.conf.set(name, STATE_ON_DISK[name])
         try:
             yield
         finally:
-            if choose:
-                self.spark.conf.unset(STATE_STORE_SETTING)
+            for name in unset:
+                self.spark.conf.unset(name)

@@ -21,7 +21,7 @@ FILE_SCHEMA = "file string, processed bigint, sent bigint, skipped bigint, faile
 
 
 class _ReplayJob(StreamJob):
-    """Without `as_of`, each micro-batch is judged against the clock."""
+    """Without `as_of`, ages are counted from the time of each micro-batch."""
 
     def __init__(
         self,
@@ -61,7 +61,8 @@ class PurchaseReplay(_ReplayJob):
 
     def result(self) -> DataFrame:
         """The events that were chosen for sending."""
-        return AppendTable(self.spark, f"{self.folder}/events").read().select("row_seq", *EVENT_FIELDS[self.destination.mode])
+        staged = AppendTable(self.spark, f"{self.folder}/events").read()
+        return staged.select("row_seq", *EVENT_FIELDS[self.destination.mode])
 
 
 class CsvFolderReplay(_ReplayJob):
