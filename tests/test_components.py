@@ -26,5 +26,5 @@ def test_long_chains_hubs_and_repeated_edges(spark, many_partitions):
 
 
 def test_a_shared_key_gives_one_edge_per_member(spark):
-    members = [("desk", node) for node in range(50)] * 2 + [("own", 70), (None, 71), (None, 72)]
+    members = [("desk", node) for node in range(50)] + [("own", 70), ("own", 70), (None, 71), (None, 72)]
     assert tuples(link_by_key(frame(spark, "key string, node long", members))) == [(node, 0) for node in range(50)]

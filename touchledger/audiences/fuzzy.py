@@ -32,7 +32,7 @@ def match_customers(purchases: DataFrame) -> DataFrame:
     rows = checkpointed(_with_profiles(purchases))
     profiles = checkpointed(rows.groupBy("profile").agg(F.min("row_seq").alias("node")).select("*", "profile.*"))
     named = profiles.where("email is not null")
-    components = connected_components(link_by_key(named.select("node", _keys(_email_keys()))))
+    components = connected_components(link_by_key(checkpointed(_email_keys(named))))
     named = checkpointed(named.join(components, "node", "left").withColumn("buyer", F.coalesce("component", "node")))
     owners = named.select("profile", "buyer").unionByName(_follow_phones(profiles.where("email is null"), named))
     owned = skew_join(rows, owners, "profile", "left")
@@ -68,15 +68,23 @@ def _with_profiles(purchases: DataFrame) -> DataFrame:
     return usable.select("row_seq", "em", F.struct("email", "phone", "zip", alone).alias("profile"))
 
 
-def _email_keys() -> list[Column]:
-    """With only a postal code to confirm it, digits must agree: they tell anna.berg1 from anna.berg2."""
+def _email_keys(named: DataFrame) -> DataFrame:
+    """Each profile's keys. The many shortened ones are made only where an anchor has different emails.
+
+    The anchor that confirms a near match is the phone, or the postal code together with the email's
+    digits, which tell anna.berg1 from anna.berg2 next door.
+    """
     email, name = F.col("email"), F.substring_index("email", "@", 1)
     neighbourhood = F.when(F.length(name) >= MIN_NAME_LENGTH, F.concat("zip", F.lit("/"), digits(email)))
-    return [
-        F.array(valid_email(email), F.concat("phone", F.lit(" name "), name)),
-        _near(email, F.col("phone")),
-        _near(email, neighbourhood),
-    ]
+    exact = F.array(valid_email(email), F.concat("phone", F.lit(" "), name), F.concat(neighbourhood, F.lit(" "), email))
+    spellings = (
+        named.select("node", "email", F.explode(F.array("phone", neighbourhood)).alias("anchor"))
+        .where("anchor is not null")
+        .groupBy("anchor", "email")
+        .agg(F.min("node").alias("node"))
+    )
+    contested = skew_join(spellings, spellings.groupBy("anchor").count().where("count > 1"), "anchor")
+    return named.select("node", _keys(exact)).union(contested.select("node", _keys(_near(email, F.col("anchor")))))
 
 
 def _follow_phones(unnamed: DataFrame, named: DataFrame) -> DataFrame:
@@ -84,8 +92,9 @@ def _follow_phones(unnamed: DataFrame, named: DataFrame) -> DataFrame:
 
     Where there is none, or several, the profiles with the same phone form a buyer of their own.
     """
-    key = _keys([F.array("phone"), _near(F.col("phone"), F.col("zip"))])
-    holders = named.select("buyer", key).groupBy("key").agg(F.min("buyer").alias("low"), F.max("buyer").alias("high"))
+    key = _keys(F.array_append(_near(F.col("phone"), F.col("zip")), F.col("phone")))
+    extremes = F.min("buyer").alias("low"), F.max("buyer").alias("high")
+    holders = named.select("phone", "zip", "buyer").distinct().select("buyer", key).groupBy("key").agg(*extremes)
     leads = skew_join(unnamed.select("phone", "node", key), holders, "key", "left")
     only_holder = F.when(F.min("low") == F.max("high"), F.min("low"))
     phones = leads.groupBy("phone").agg(F.coalesce(only_holder, F.min("node")).alias("buyer"))
@@ -100,5 +109,6 @@ def _near(text: Column, anchor: Column) -> Column:
     )
 
 
-def _keys(lists: list[Column]) -> Column:
-    return F.explode(F.transform(F.array_compact(F.concat(*lists)), lambda key: F.unhex(F.md5(key)))).alias("key")
+def _keys(texts: Column) -> Column:
+    """One row per non-null text, as a digest that is shorter to shuffle."""
+    return F.explode(F.transform(F.array_compact(texts), lambda text: F.unhex(F.md5(text)))).alias("key")

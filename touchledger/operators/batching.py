@@ -1,5 +1,6 @@
 """Cutting events into batches, and packing each batch into the JSON request that carries it."""
 
+import json
 import zlib
 from collections.abc import Sequence
 
@@ -49,20 +50,21 @@ def build_requests(
 
     Each column in `bounds` is reported for the batch's first and last event. No group exceeds the batch size.
     """
-    event = F.struct(*EVENT_FIELDS[destination.mode]).alias("event")
-    entry = F.struct("slot", event, destination.field("order_id").alias("order_id"), F.struct(*bounds).alias("bounds"))
+    event = F.to_json(F.struct(*EVENT_FIELDS[destination.mode]), {"ignoreNullFields": "true"}).alias("json")
+    entry = F.struct("slot", event, "event_id", destination.field("order_id"), F.struct(*bounds).alias("bounds"))
     batches = batched.groupBy(*within, "batch_no").agg(F.sort_array(F.collect_list(entry)).alias("entries"))
-    labels = [F.lit(value).alias(name) for name, value in envelope(destination).items()]
-    body = F.to_json(F.struct(*labels, F.col("entries.event").alias("data")), {"ignoreNullFields": "true"})
+    labels = envelope(destination)
+    opening = json.dumps(labels | {"data": []}).removesuffix("]}")
+    body = F.concat(F.lit(opening), F.array_join("entries.json", ","), F.lit("]}"))
     ends = {"first": F.element_at("entries", 1), "last": F.element_at("entries", -1)}
     return batches.select(
         *within,
         "batch_no",
         F.size("entries").cast("long").alias("n_events"),
         *(end["bounds"][name].alias(f"{which}_{name}") for name in bounds for which, end in ends.items()),
-        F.col("entries.event.event_id").alias("event_ids"),
+        F.col("entries.event_id").alias("event_ids"),
         F.col("entries.order_id").alias("order_ids"),
         F.lit(f"{destination.api_version}/{destination.namespace}/events").alias("path"),
-        *labels,
+        *(F.lit(value).alias(name) for name, value in labels.items()),
         body.alias("body"),
     )

@@ -17,9 +17,12 @@ from touchledger.storage.folders import stored
 
 
 def link_by_key(members: DataFrame) -> DataFrame:
-    """Edges (`a`, `b`) that connect all `node`s with the same `key`: one per member, not one per pair."""
-    members = members.select("key", "node").dropna().distinct()
-    hubs = members.groupBy("key").agg(F.min("node").alias("b"), F.count("*").alias("size")).where("size > 1")
+    """Edges (`a`, `b`) that connect all `node`s with the same `key`: one per member, not one per pair.
+
+    `members` is read twice.
+    """
+    members = members.select("key", "node").dropna()
+    hubs = members.groupBy("key").agg(F.min("node").alias("b"), F.max("node").alias("last")).where("b < last")
     return skew_join(members, hubs, "key").select(F.col("node").alias("a"), "b")
 
 

@@ -7,13 +7,6 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 class StreamJob(ABC):
     """A stream whose micro-batches are merged into stored tables.
@@ -23,8 +16,6 @@ class StreamJob(ABC):
     """
 
     output_mode = "append"
-    # Set where Spark's state has an entry per order or user, which would outgrow the executors' heaps.
-    large_state = False
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -42,6 +33,10 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's output so far, read from its tables."""
 
+    def query_settings(self) -> dict[str, str]:
+        """Settings for this job's query alone. They give way to any that the session has."""
+        return {}
+
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume the job. It works off what has arrived and stops, or runs on at the interval `every`."""
         writer = (
@@ -51,17 +46,18 @@ class StreamJob(ABC):
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
             .foreachBatch(lambda batch, number: self.absorb(batch, f"batch-{number}"))
         )
-        with self._state_store():
+        with _defaults(self.spark, self.query_settings()):
             return writer.start()
 
-    @contextmanager
-    def _state_store(self) -> Iterator[None]:
-        """Put large state on disk unless the session says otherwise. A query copies the settings as it starts."""
-        unset = [name for name in STATE_ON_DISK if self.large_state and self.spark.conf.get(name, None) is None]
+
+@contextmanager
+def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Fill in unset settings for a moment, long enough for a starting query to take its copy of them."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
         for name in unset:
-            self.spark.conf.set(name, STATE_ON_DISK[name])
-        try:
-            yield
-        finally:
-            for name in unset:
-                self.spark.conf.unset(name)
+            spark.conf.unset(name)

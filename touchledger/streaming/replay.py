@@ -17,6 +17,7 @@ from touchledger.storage.tables import AppendTable, KeyedTable
 from touchledger.streaming.job import StreamJob
 
 _COPY_SPREAD = 256
+_ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 FILE_SCHEMA = "file string, processed bigint, sent bigint, skipped bigint, failed bigint, batches bigint, orders bigint"
 
 
@@ -43,7 +44,12 @@ class _ReplayJob(StreamJob):
 class PurchaseReplay(_ReplayJob):
     """Posts the first valid copy of each order from a stream of purchases, however late other copies come."""
 
-    large_state = True
+    def query_settings(self) -> dict[str, str]:
+        """The state has an entry per order, so it is kept on disk instead of in the executors' heaps."""
+        return {
+            "spark.sql.streaming.stateStore.providerClass": _ROCKSDB_STATE_STORE,
+            "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        }
 
     def prepare(self, purchases: DataFrame) -> DataFrame:
         """Dropping duplicates has no map-side step, so the copies of a hot order are thinned under a salt first."""
@@ -68,6 +74,11 @@ class PurchaseReplay(_ReplayJob):
 class CsvFolderReplay(_ReplayJob):
     """Posts the purchases of each new CSV export in batches of its own, and keeps a row of counts per file."""
 
+    def query_settings(self) -> dict[str, str]:
+        """Spark would otherwise start one task per new file just to look up its size."""
+        cores = self.spark.sparkContext.defaultParallelism
+        return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores)}
+
     def prepare(self, files: DataFrame) -> DataFrame:
         """`files` is `feeds.watch_files`, which bounds how many a micro-batch can name."""
         return files.select("path")
@@ -77,7 +88,7 @@ class CsvFolderReplay(_ReplayJob):
         paths = [re.sub(r"([\\*?\[\]{}])", r"\\\1", path) for (path,) in batch.collect()]
         if not paths or self._files.has_load(name):
             return
-        records = scan_csv(self.spark, paths)
+        records = scan_csv(batch.sparkSession, paths)
         run = self.run(name)
         if not run.is_staged:
             events = conversion_events(records, self.destination, self.as_of, ["file", "record_no"])
