@@ -36,9 +36,9 @@ def run(job: StreamJob, streams: list, crash: bool = False):
 
         job.absorb = absorb_and_die
         with pytest.raises(StreamingQueryException, match="crashed on purpose"):
-            job.start(*streams).awaitTermination()
+            job.drain(*streams)
         del job.absorb
-    job.start(*streams).awaitTermination()
+    job.drain(*streams)
     return job.result()
 
 
@@ -116,6 +116,10 @@ def test_each_file_is_posted_once_across_a_crash(spark, tmp_path):
     assert received(spark, job.delivery.transport).count() == 4
 
 
+def test_an_empty_stream_posts_nothing(spark, empty_dir):
+    assert stream_web_replay(spark, empty_dir).count() == 0
+
+
 def test_the_transport_gets_one_whole_copy_of_every_web_order(spark, awkward_dir):
     events = defined_rows(awkward_dir, "web_events")
     copies = {

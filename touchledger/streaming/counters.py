@@ -7,7 +7,7 @@ from touchledger.functions.text import unless_blank
 from touchledger.operators import replies
 from touchledger.operators.campaigns import extract_campaign_params
 from touchledger.storage.tables import KeyedTable
-from touchledger.streaming.job import StreamJob
+from touchledger.streaming.job import StreamJob, state_partitions
 
 
 class _WindowedCounts(StreamJob):
@@ -19,6 +19,9 @@ class _WindowedCounts(StreamJob):
         super().__init__(spark, folder)
         self.counts = KeyedTable(spark, f"{folder}/counts", self.schema, self.keys)
 
+    def query_settings(self) -> dict[str, str]:
+        return state_partitions(self.spark)
+
     def absorb(self, batch: DataFrame, name: str) -> None:
         self.counts.upsert(batch, name)
 

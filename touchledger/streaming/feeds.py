@@ -83,7 +83,7 @@ def catch_up(job: StreamJob, *backlogs: Backlog) -> DataFrame:
     """Land the backlogs an increment at a time, restarting the job from its checkpoint for each."""
     landings = {f"{job.folder}/landing-{number}": backlog for number, backlog in enumerate(backlogs)}
     while sum(backlog.land_next(job.spark, landing) for landing, backlog in landings.items()):
-        job.start(*(backlog.watch(landing) for landing, backlog in landings.items())).awaitTermination()
+        job.drain(*(backlog.watch(landing) for landing, backlog in landings.items()))
     return job.result()
 
 

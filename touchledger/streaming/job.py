@@ -49,10 +49,20 @@ class StreamJob(ABC):
         with _defaults(self.spark, self.query_settings()):
             return writer.start()
 
+    def drain(self, *streams: DataFrame) -> None:
+        """Start the job and wait until it has worked off what has arrived, as a scheduled task would."""
+        with _defaults(self.spark, self.query_settings()):
+            self.start(*streams).awaitTermination()
+
+
+def state_partitions(spark: SparkSession) -> dict[str, str]:
+    """A query setting for one state store per core. Adaptive execution cannot resize a stateful shuffle."""
+    return {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+
 
 @contextmanager
 def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Fill in unset settings for a moment, long enough for a starting query to take its copy of them."""
+    """Fill in unset settings for a while. A query that starts meanwhile takes its own copy of them."""
     unset = [name for name in settings if spark.conf.get(name, None) is None]
     for name in unset:
         spark.conf.set(name, settings[name])

@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 from touchledger.delivery.run import Run
 from touchledger.delivery.sender import Delivery
 from touchledger.operators import replies
-from touchledger.operators.events import EVENT_FIELDS, Destination, conversion_events
+from touchledger.operators.cleaning import clean_purchases
+from touchledger.operators.events import EVENT_FIELDS, Destination, build_events, conversion_events
+from touchledger.operators.routing import route_rows
 from touchledger.sources.csv_exports import scan_csv
 from touchledger.storage.folders import checkpointed
 from touchledger.storage.tables import AppendTable, KeyedTable
-from touchledger.streaming.job import StreamJob
+from touchledger.streaming.job import StreamJob, state_partitions
 
 _COPY_SPREAD = 256
 _ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -46,7 +48,7 @@ class PurchaseReplay(_ReplayJob):
 
     def query_settings(self) -> dict[str, str]:
         """The state has an entry per order, so it is kept on disk instead of in the executors' heaps."""
-        return {
+        return state_partitions(self.spark) | {
             "spark.sql.streaming.stateStore.providerClass": _ROCKSDB_STATE_STORE,
             "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
         }
@@ -67,8 +69,10 @@ class PurchaseReplay(_ReplayJob):
 
     def result(self) -> DataFrame:
         """The events that were chosen for sending."""
-        staged = AppendTable(self.spark, f"{self.folder}/events").read()
-        return staged.select("row_seq", *EVENT_FIELDS[self.destination.mode])
+        staged = AppendTable(self.spark, f"{self.folder}/events")
+        if not staged.loads():
+            return conversion_events(self.spark.range(0).toDF("row_seq"), self.destination, self.as_of, ["row_seq"])
+        return staged.read().select("row_seq", *EVENT_FIELDS[self.destination.mode])
 
 
 class CsvFolderReplay(_ReplayJob):
@@ -88,17 +92,21 @@ class CsvFolderReplay(_ReplayJob):
         paths = [re.sub(r"([\\*?\[\]{}])", r"\\\1", path) for (path,) in batch.collect()]
         if not paths or self._files.has_load(name):
             return
-        records = scan_csv(batch.sparkSession, paths)
+        records = checkpointed(self._events_of_all_records(scan_csv(batch.sparkSession, paths)))
         run = self.run(name)
         if not run.is_staged:
-            events = conversion_events(records, self.destination, self.as_of, ["file", "record_no"])
-            run.stage(checkpointed(events), ["record_no"], within=["file"])
+            run.stage(records.where("kept").drop("kept"), ["record_no"], within=["file"])
         run.deliver()
         self._files.upsert(_file_counts(records, run), name)
 
     def result(self) -> DataFrame:
         return self._files.read()
 
+    def _events_of_all_records(self, records: DataFrame) -> DataFrame:
+        """Skipped records stay, marked as not `kept`, so that counting them needs no second pass over the files."""
+        routed = route_rows(clean_purchases(records), self.as_of, (self.destination.mode,), self.destination.strict)
+        return build_events(routed, self.destination, ["file", "record_no", "kept"])
+
     @cached_property
     def _files(self) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.folder}/files", FILE_SCHEMA, ["file"])
