@@ -50,6 +50,14 @@ def many_partitions(settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "7"})
 
 
+@pytest.fixture(scope="session", autouse=True)
+def short_slices():
+    """Small tables then cross as many slice boundaries as large ones do."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr("touchledger.operators.timeline.SLICE_ROWS", 4)
+        yield
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")

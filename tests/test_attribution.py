@@ -96,6 +96,6 @@ def test_the_awkward_tables_have_a_hot_user(spark, awkward_dir):
 
 @pytest.mark.parametrize("name", ["touch_intervals", "attribute_all_payments", "purchase_journeys"])
 @pytest.mark.parametrize("hot", [None, HotKeys("user_id", ())], ids=["all sliced", "none sliced"])
-def test_slicing_never_changes_the_result(spark, awkward_dir, monkeypatch, name, hot):
+def test_slicing_never_changes_the_result(spark, awkward_dir, monkeypatch, many_partitions, name, hot):
     monkeypatch.setattr(Warehouse, "hot_users", hot)
     assert_matches_definition(all_jobs()[name](spark, awkward_dir), awkward_dir, name)

@@ -25,12 +25,12 @@ def plan_of(capsys, settings):
 
 @pytest.fixture
 def skewed_sessions(spark) -> DataFrame:
-    """User 0 has a third of the rows."""
+    """User 0 has a third of the rows, all at the same instant."""
     return spark.range(0, 90_000, numPartitions=12).selectExpr(
         "id as root_session_id",
         "if(id % 3 = 0, 0, id % 9000) as user_id",
         "string(hash(id)) as ad_attribution_id",
-        "timestamp_ntz'2024-01-01' + make_dt_interval(0, 0, 0, id * 20) as created_at_pt",
+        "timestamp_ntz'2024-01-01' + make_dt_interval(0, 0, 0, id % 3 * id) as created_at_pt",
     )
 
 
@@ -79,7 +79,8 @@ def test_a_hot_key_is_split_even_between_groupings_on_it(skewed_sessions, settin
     assert "skew=true" in plan_of(result)
 
 
-def test_a_hot_timeline_is_spread_over_the_tasks(skewed_sessions, settings):
+def test_a_hot_timeline_is_spread_over_the_tasks(skewed_sessions, settings, monkeypatch):
+    monkeypatch.setattr("touchledger.operators.timeline.SLICE_ROWS", 128)
     settings({"spark.sql.shuffle.partitions": "32", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
     touches = touch_intervals(skewed_sessions, HotKeys.find("user_id", skewed_sessions))
     sizes = [size for _, size in touches.groupBy(F.spark_partition_id()).count().collect()]

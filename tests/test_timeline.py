@@ -16,7 +16,7 @@ TIMELINE = ops.Timeline(["key"], "at", ["id"])
 
 
 def make_rows() -> list[dict]:
-    """One hot key and a null key, with crowded slices, empty slices, ties and times before 1970."""
+    """One hot key and a null key, with many ties and times before 1970."""
     rng = random.Random(7)
     starts = [datetime(2024, 1, 1), datetime(2024, 1, 5), datetime(1969, 12, 31, 20)]
     return [

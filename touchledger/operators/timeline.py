@@ -1,10 +1,10 @@
 """Ordered operations on per-key timelines that never hand a hot key to one task.
 
 A window over a user sorts all of that user's rows in one task, and a single account may hold a third of
-the table. So each operation here works inside one-hour slices of a key first. Then one or two delegates
-per slice meet in a window over the whole key, which the calendar bounds however heavy the traffic is,
-while all other rows stay with their slice. Where the hot keys are known, `along` spares all other keys
-the slicing, and they get the same result from a single shuffle.
+the table. So `along` cuts the timelines of hot keys into slices of a few thousand rows, however these
+are spread over time. Each operation works inside the slices first. Then one or two delegates per slice meet
+in a window over the whole key, while all other rows stay with their slice. Ordinary keys need none of this,
+and get the same result from a single shuffle.
 """
 
 from collections.abc import Callable, Sequence
@@ -13,20 +13,14 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from touchledger.functions.times import epoch_seconds
 from touchledger.operators.hot_keys import HotKeys
 
-SLICE_SECONDS = 3600
+SLICE_ROWS = 4096
 _SLICE = "_slice"
 # A row's slice, or null for a delegate.
 _LANE = "_lane"
 
 
-def time_slice(time: Column, seconds: int = SLICE_SECONDS) -> Column:
-    """A number that never falls as `time` grows, and changes every `seconds`."""
-    return F.floor(epoch_seconds(time) / seconds)
-
-
 @dataclass(frozen=True)
 class Timeline:
     """How rows line up: grouped by `keys`, and ordered by the non-null `time`, then by `ties`.
@@ -37,15 +31,12 @@ class Timeline:
     keys: Sequence[str]
     time: str
     ties: Sequence[str]
-    slice_seconds: int | None = SLICE_SECONDS
+    is_sliced: bool = False
 
     @property
     def order(self) -> list[str]:
         return [self.time, *self.ties]
 
-    def sliced(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(_SLICE, time_slice(F.col(self.time), self.slice_seconds))
-
     def window(self, *parts: str, reverse: bool = False) -> WindowSpec:
         return Window.partitionBy(*self.keys, *parts).orderBy(*(map(F.desc, self.order) if reverse else self.order))
 
@@ -54,12 +45,19 @@ def along(
     rows: DataFrame, timeline: Timeline, hot: HotKeys | None, operation: Callable[[DataFrame, Timeline], DataFrame]
 ) -> DataFrame:
     """Apply `operation` to the `hot` keys in slices and to all others whole. None means that any key may be hot."""
+
+    def in_slices(part: DataFrame) -> DataFrame:
+        # The ranges come from a sample. That is safe because every operation reads its input only once.
+        order = [*timeline.keys, *timeline.order]
+        ranges = part.repartitionByRange(*order).sortWithinPartitions(*order)
+        slices = ranges.withColumn(_SLICE, F.expr(f"monotonically_increasing_id() div {SLICE_ROWS}"))
+        return operation(slices, replace(timeline, is_sliced=True)).drop(_SLICE)
+
     if hot is None:
-        return operation(rows, timeline)
-    unsliced = replace(timeline, slice_seconds=None)
+        return in_slices(rows)
     if not hot.hashes:
-        return operation(rows, unsliced)
-    return operation(rows.where(~hot.is_hot()), unsliced).unionByName(operation(rows.where(hot.is_hot()), timeline))
+        return operation(rows, timeline)
+    return operation(rows.where(~hot.is_hot()), timeline).unionByName(in_slices(rows.where(hot.is_hot())))
 
 
 @dataclass(frozen=True)
@@ -125,7 +123,7 @@ def running(rows: DataFrame, timeline: Timeline, keep: Column | None = None, **f
 
     keep = F.lit(True) if keep is None else keep
     values = rows.withColumns({name: fold.value for name, fold in folds.items()})
-    if timeline.slice_seconds is None:
+    if not timeline.is_sliced:
         return values.withColumns(scans("", [], {"": _so_far, "_overall": _whole})).where(keep)
 
     slice_order, is_delegate = timeline.window(_SLICE), F.col(_LANE).isNull()
@@ -134,8 +132,7 @@ def running(rows: DataFrame, timeline: Timeline, keep: Column | None = None, **f
         "_wanted": keep | F.bool_or(keep).over(_whole(slice_order)),
     }
     within_slices = (
-        timeline.sliced(values)
-        .withColumns(scans("", [_SLICE], {"": _so_far, "_of_slice": _whole}) | roles)
+        values.withColumns(scans("", [_SLICE], {"": _so_far, "_of_slice": _whole}) | roles)
         .where(keep | is_delegate)
         .withColumns({f"{name}_of_slice": F.when(is_delegate, F.col(f"{name}_of_slice")) for name in folds})
     )
@@ -151,12 +148,12 @@ def running(rows: DataFrame, timeline: Timeline, keep: Column | None = None, **f
 
 def with_previous(rows: DataFrame, timeline: Timeline, column: str, name: str) -> DataFrame:
     """Add `name`, the value of `column` in the key's previous row."""
-    if timeline.slice_seconds is None:
+    if not timeline.is_sliced:
         return rows.withColumn(name, F.lag(column).over(timeline.window()))
     slice_order = timeline.window(_SLICE)
     is_first, is_last = (step(timeline.time).over(slice_order).isNull() for step in (F.lag, F.lead))
     lane = F.when(~is_first & ~is_last, F.col(_SLICE))
-    local = timeline.sliced(rows).withColumns({name: F.lag(column).over(slice_order), "_first": is_first, _LANE: lane})
+    local = rows.withColumns({name: F.lag(column).over(slice_order), "_first": is_first, _LANE: lane})
     previous = F.when(F.col("_first"), F.lag(column).over(timeline.window(_LANE))).otherwise(F.col(name))
     return local.select(*rows.columns, previous.alias(name))
 
@@ -176,9 +173,9 @@ def label_runs(rows: DataFrame, timeline: Timeline, label: str, sums: Sequence[s
         }
     )
     totals = ["run_length", *sums]
-    if timeline.slice_seconds is None:
+    if not timeline.is_sliced:
         return _merge_pieces(pieces, timeline.window(), timeline.time, label, totals)
-    pieces = _merge_pieces(timeline.sliced(pieces), timeline.window(_SLICE), timeline.time, label, totals)
+    pieces = _merge_pieces(pieces, timeline.window(_SLICE), timeline.time, label, totals)
     is_complete = F.col("prev_label").isNotNull() & F.col("next_at").isNotNull()
     pieces = pieces.withColumn(_LANE, F.when(is_complete, F.col(_SLICE)))
     return _merge_pieces(pieces, timeline.window(_LANE), timeline.time, label, totals).drop(_SLICE, _LANE)

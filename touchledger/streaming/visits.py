@@ -8,9 +8,8 @@ A late request can then still join two visits, and the busiest browser has only
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from touchledger.functions.times import seconds_between
+from touchledger.functions.times import epoch_seconds, seconds_between
 from touchledger.operators.campaigns import AD_TAGS, derive_attribution_id, extract_campaign_params
-from touchledger.operators.timeline import time_slice
 from touchledger.storage.folders import checkpointed
 from touchledger.storage.tables import KeyedTable
 from touchledger.streaming.job import StreamJob
@@ -37,7 +36,7 @@ class Visits(StreamJob):
         at, ad = F.col("created_at_pt").alias("at"), F.col("derived_attribution_id")
         return derive_attribution_id(extract_campaign_params(requests, AD_TAGS)).select(
             "guest_id",
-            time_slice(F.col("created_at_pt"), GAP_SECONDS).alias("slot"),
+            F.floor(epoch_seconds(F.col("created_at_pt")) / GAP_SECONDS).alias("slot"),
             F.struct(at, "id").alias("landing"),
             F.col("created_at_pt").alias("last_at"),
             F.lit(1).alias("hits"),
