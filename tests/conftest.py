@@ -54,7 +54,7 @@ def many_partitions(settings):
 def short_slices():
     """Small tables then cross as many slice boundaries as large ones do."""
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr("touchledger.operators.timeline.SLICE_ROWS", 4)
+        patch.setattr("touchledger.operators.hot_keys.SLICE_ROWS", 4)
         yield
 
 

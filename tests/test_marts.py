@@ -3,7 +3,9 @@
 import csv
 from datetime import timedelta
 from pathlib import Path
+from unittest.mock import patch
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_matches_definition, assert_same_rows, at, defined_rows, frame, records, tuples
@@ -38,9 +40,12 @@ def test_contact_loads_may_overlap_and_come_in_any_order(spark, awkward_dir, tmp
     assert_matches_definition(contacts.read(), awkward_dir, "latest_contacts_upsert")
 
 
-def test_a_repeated_reply_load_counts_once(spark, awkward_dir, tmp_path):
-    for _ in range(2):
-        DeliveryTable(spark, str(tmp_path)).merge(table(spark, awkward_dir, "batch_replies"), "everything")
+def test_overlapping_and_interrupted_reply_loads_count_once(spark, awkward_dir, tmp_path):
+    reply_log = table(spark, awkward_dir, "batch_replies")
+    with patch.object(DeliveryTable, "upsert", side_effect=InterruptedError), pytest.raises(InterruptedError):
+        DeliveryTable(spark, str(tmp_path)).merge(reply_log.where("run_id < 2"))
+    for load in (reply_log.where("run_id > 0"), reply_log):
+        DeliveryTable(spark, str(tmp_path)).merge(load)
     stored = DeliveryTable(spark, str(tmp_path)).read()
     expected = [
         (row["namespace"], row["order_id"], row["attempts"]) for row in defined_rows(awkward_dir, "order_attempts")

@@ -80,7 +80,7 @@ def test_a_hot_key_is_split_even_between_groupings_on_it(skewed_sessions, settin
 
 
 def test_a_hot_timeline_is_spread_over_the_tasks(skewed_sessions, settings, monkeypatch):
-    monkeypatch.setattr("touchledger.operators.timeline.SLICE_ROWS", 128)
+    monkeypatch.setattr("touchledger.operators.hot_keys.SLICE_ROWS", 128)
     settings({"spark.sql.shuffle.partitions": "32", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
     touches = touch_intervals(skewed_sessions, HotKeys.find("user_id", skewed_sessions))
     sizes = [size for _, size in touches.groupBy(F.spark_partition_id()).count().collect()]

@@ -14,7 +14,7 @@ from touchledger.delivery.sender import Delivery
 from touchledger.operators.attribution import AttributionOptions, attributed_purchases
 from touchledger.operators.events import Destination, Refusal, conversion_events, first_copies
 from touchledger.operators.joins import skew_join
-from touchledger.operators.replies import order_outcomes
+from touchledger.operators.replies import classify_responses, order_outcomes
 from touchledger.operators.time_recovery import recover_event_times
 from touchledger.sources.csv_exports import scan_csv
 from touchledger.sources.sql import scan_sql
@@ -101,7 +101,7 @@ def resend_failed(
     while (run := next(runs)).is_finished:
         log = log.unionByName(run.ledger().select(*log.columns))
     if not run.is_staged:
-        outcomes = order_outcomes(log.where(F.col("namespace") == destination.namespace))
+        outcomes = order_outcomes(classify_responses(log.where(F.col("namespace") == destination.namespace)))
         owed = outcomes.where("accepted = 0").select("order_id", F.col("attempts").alias("failed_batches"))
         events = conversion_events(purchases, destination, as_of, ["row_seq"])
         copies = skew_join(events.withColumn("order_id", destination.field("order_id")), owed, "order_id")

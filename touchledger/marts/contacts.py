@@ -5,7 +5,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchledger.operators.joins import having_key, skew_join
+from touchledger.operators.joins import skew_join
+from touchledger.storage.folders import checkpointed
 from touchledger.storage.tables import KeyedTable
 
 CONTACT_SCHEMA = "user_id bigint, phone string, customer_identifier string, zipcode string, loaded_at timestamp_ntz"
@@ -27,10 +28,12 @@ class ContactTable(KeyedTable):
         known = self._locations.read(matching=locations.select("customer_identifier"))
         self._locations.upsert(_newest([locations, known], "customer_identifier", "final_postal_code"))
 
-        reloaded = self.read(matching=accounts.select("user_id"))
-        relocated = having_key(self.read(), locations, "customer_identifier")
-        users = _newest([accounts, reloaded, relocated], "user_id", "phone", "customer_identifier")
-        zipcodes = self._locations.read().select("customer_identifier", F.col("final_postal_code").alias("zipcode"))
+        # Matching on the customer finds every user who ever had it, which is a harmless excess.
+        relocated = self.read(matching=locations.select("customer_identifier"))
+        affected = self.read(matching=accounts.select("user_id").union(relocated.select("user_id")))
+        users = checkpointed(_newest([accounts, affected], "user_id", "phone", "customer_identifier"))
+        zipcodes = self._locations.read(matching=users.select("customer_identifier"))
+        zipcodes = zipcodes.select("customer_identifier", F.col("final_postal_code").alias("zipcode"))
         self.upsert(skew_join(users, zipcodes, "customer_identifier", "left"))
 
 

@@ -4,27 +4,41 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchledger.functions.identifiers import event_id
-from touchledger.operators.replies import FAILED, SENT, order_outcomes
-from touchledger.storage.tables import KeyedTable
+from touchledger.operators.replies import FAILED, SENT, classify_responses, order_outcomes
+from touchledger.storage.tables import AppendTable, KeyedTable
 
 SCHEMA = """
     namespace string, order_id string, event_id string, attempts bigint, accepted bigint, state string,
     first_accepted_at timestamp_ntz, last_batch struct<sent_at: timestamp_ntz, batch_id: bigint>
 """
+BATCH_COLUMNS = ("batch_id", "namespace", "sent_at", "order_ids", "outcome")
 
 
 class DeliveryTable(KeyedTable):
     """One row per destination and order. A later failure never undoes an acceptance."""
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, SCHEMA, ["namespace", "order_id"])
+        super().__init__(spark, f"{path}/orders", SCHEMA, ["namespace", "order_id"])
+        self._batches = AppendTable(spark, f"{path}/batches")
 
-    def merge(self, reply_log: DataFrame, load_name: str) -> None:
-        """Add batches that no other load holds. The name is committed with the counts, so a repeat is skipped."""
-        if self.has_load(load_name):
+    def merge(self, reply_log: DataFrame) -> None:
+        """Count the batches that are not in yet, so that loads may overlap or be repeated.
+
+        New batches are stored first and counted from there. A merge that stopped in between is completed.
+        """
+        if self._batches.loads():
+            self._count_last_load()
+            reply_log = reply_log.join(self._batches.read(), "batch_id", "left_anti")
+        self._batches.append(classify_responses(reply_log).select(*BATCH_COLUMNS))
+        self._count_last_load()
+
+    def _count_last_load(self) -> None:
+        load = self._batches.loads()[-1]
+        if self.has_load(load.folder):
             return
-        fresh = order_outcomes(reply_log)
-        known = self.read(matching=reply_log.select("namespace", F.explode("order_ids").alias("order_id")))
+        batches = self._batches.scan([load])
+        fresh = order_outcomes(batches)
+        known = self.read(matching=batches.select("namespace", F.explode("order_ids").alias("order_id")))
         totals = (
             fresh.unionByName(known.select(*fresh.columns))
             .groupBy(*self.keys)
@@ -39,4 +53,4 @@ class DeliveryTable(KeyedTable):
             "event_id": event_id(F.col("namespace"), F.col("order_id")),
             "state": F.when(F.col("accepted") > 0, SENT).otherwise(FAILED),
         }
-        self.upsert(totals.withColumns(derived), load_name)
+        self.upsert(totals.withColumns(derived), load.folder)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchledger.functions.json_values import enclosed_object, enclosed_variant
@@ -15,18 +15,16 @@ AD_TAGS = ("ad_id", "utm_content", "utm_campaign")
 
 
 def parse_link_parameters(logs: DataFrame, as_type: str) -> DataFrame:
-    """Replace `query_parameters` with `parameters` of a struct or map type; null where the JSON is broken."""
-    enclosed = logs.withColumn("query_parameters", enclosed_variant(F.col("query_parameters")))
-    parameters = enclosed_object(F.col("query_parameters"), as_type)
-    return computed_once(enclosed, parameters=parameters).drop("query_parameters")
+    """Add `parameters`: the `query_parameters` as a struct or map type, or null where the JSON is broken."""
+    enclosed = logs.withColumn("parameters", enclosed_variant(F.col("query_parameters")))
+    return computed_once(enclosed, parameters=enclosed_object(F.col("parameters"), as_type))
 
 
 def extract_campaign_params(logs: DataFrame, tags: Sequence[str] = CAMPAIGN_TAGS) -> DataFrame:
     """Replace `query_parameters` with `parsed` and one text column per tag. Keys are case-sensitive."""
     parsed = parse_link_parameters(logs, "struct<" + ",".join(f"{tag}:string" for tag in tags) + ">")
-    parameters = F.col("parameters")
-    columns = {"parsed": parameters.isNotNull()} | {tag: parameters[tag] for tag in tags}
-    return parsed.withColumns(columns).drop("parameters")
+    columns = {"parsed": F.col("parameters").isNotNull()} | {tag: _tag_text(tag) for tag in tags}
+    return parsed.withColumns(columns).drop("query_parameters", "parameters")
 
 
 def derive_attribution_id(tagged: DataFrame) -> DataFrame:
@@ -44,3 +42,10 @@ def with_landing_tags(rows: DataFrame, logs: DataFrame, tags: Sequence[str], col
         landings = landings.where(F.col("query_parameters").contains(":"))
     joined = rows.join(landings, "root_session_id", "left")
     return extract_campaign_params(joined, tags).select(*rows.columns, *columns, *tags)
+
+
+def _tag_text(tag: str) -> Column:
+    """A variant turns integers of over 38 digits into doubles like 1.0E45, so such tags are read again."""
+    text = F.col(f"parameters.{tag}")
+    exact = F.get_json_object("query_parameters", f"$.{tag}")
+    return F.when(text.contains(".") & text.contains("E"), exact).otherwise(text)

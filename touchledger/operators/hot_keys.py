@@ -7,7 +7,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A key is hot if it alone would fill two shuffle partitions, within these shares of its table.
+# A key is hot if it has more rows than one slice of a timeline, and alone would fill two shuffle
+# partitions. The second test is kept between these shares of its table.
+SLICE_ROWS = 4096
 MIN_HOT_SHARE = 0.001
 MAX_HOT_SHARE = 0.2
 _SKETCH_MERGERS = 256
@@ -47,8 +49,8 @@ class HotKeys:
         share = min(max(2 / partitions, MIN_HOT_SHARE), MAX_HOT_SHARE)
         key = F.xxhash64(column).alias("key")
         keys = (rows.select(F.lit(number).alias("source"), key) for number, rows in enumerate(tables))
-        hot = frequent_values(reduce(DataFrame.union, keys), "key", share, by=["source"])
-        return cls(column, tuple(sorted({row.key for row in hot.collect()})))
+        frequent = frequent_values(reduce(DataFrame.union, keys), "key", share, by=["source"])
+        return cls(column, tuple(sorted({row.key for row in frequent.collect() if row.hits > SLICE_ROWS})))
 
     def is_hot(self) -> Column:
         return F.xxhash64(self.column).isin(*self.hashes)

@@ -60,9 +60,9 @@ def response_warnings(classified: DataFrame) -> DataFrame:
     return with_warnings(classified).select(*classified.columns, F.inline("warnings"))
 
 
-def order_outcomes(replies: DataFrame) -> DataFrame:
+def order_outcomes(classified: DataFrame) -> DataFrame:
     """Per `namespace` and `order_id`: the batches that held it, those `accepted`, and the `last_batch`."""
-    listed = classify_responses(replies).withColumn("order_id", F.explode(F.array_distinct("order_ids")))
+    listed = classified.withColumn("order_id", F.explode(F.array_distinct("order_ids")))
     return (
         listed.where("order_id is not null")
         .groupBy("namespace", "order_id")

@@ -13,9 +13,9 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from touchledger.operators import hot_keys
 from touchledger.operators.hot_keys import HotKeys
 
-SLICE_ROWS = 4096
 _SLICE = "_slice"
 # A row's slice, or null for a delegate.
 _LANE = "_lane"
@@ -50,7 +50,7 @@ def along(
         # The ranges come from a sample. That is safe because every operation reads its input only once.
         order = [*timeline.keys, *timeline.order]
         ranges = part.repartitionByRange(*order).sortWithinPartitions(*order)
-        slices = ranges.withColumn(_SLICE, F.expr(f"monotonically_increasing_id() div {SLICE_ROWS}"))
+        slices = ranges.withColumn(_SLICE, F.expr(f"monotonically_increasing_id() div {hot_keys.SLICE_ROWS}"))
         return operation(slices, replace(timeline, is_sliced=True)).drop(_SLICE)
 
     if hot is None:
@@ -88,7 +88,10 @@ def next_value(value: Column) -> Fold:
 
 
 def run_start(label: Column, value: Column) -> Fold:
-    """A struct of the latest non-null `label` and the `value` of the row at which its run began."""
+    """A struct of the latest non-null `label` and the `value` of the row at which its run began.
+
+    `is_only_run` says that the stretch has no other label, so its run may go on from an earlier stretch.
+    """
 
     def piece(label: Column, value: Column, is_only_run: Column) -> Column:
         return F.struct(label.alias("label"), value.alias("value"), is_only_run.alias("is_only_run"))
@@ -112,38 +115,32 @@ def running(rows: DataFrame, timeline: Timeline, keep: Column | None = None, **f
 
     Rows that fail `keep` count in the folds but are not returned, and are dropped as early as possible.
     """
-
-    def scans(source: str, parts: Sequence[str], frames: dict[str, Callable]) -> dict[str, Column]:
-        orders = {name: timeline.window(*parts, reverse=fold.reverse) for name, fold in folds.items()}
-        return {
-            name + target: fold.scan(F.col(name + source), orders[name], frame(orders[name]))
-            for name, fold in folds.items()
-            for target, frame in frames.items()
-        }
-
     keep = F.lit(True) if keep is None else keep
     values = rows.withColumns({name: fold.value for name, fold in folds.items()})
     if not timeline.is_sliced:
-        return values.withColumns(scans("", [], {"": _so_far, "_overall": _whole})).where(keep)
+        return values.withColumns(_scans(folds, timeline, {"{}": _so_far, "{}_overall": _whole})).where(keep)
 
+    # Inside each slice, fold its own rows. Its first row becomes the delegate and takes the slice's total.
     slice_order, is_delegate = timeline.window(_SLICE), F.col(_LANE).isNull()
     roles = {
         _LANE: F.when(F.row_number().over(slice_order) > 1, F.col(_SLICE)),
         "_wanted": keep | F.bool_or(keep).over(_whole(slice_order)),
     }
-    within_slices = (
-        values.withColumns(scans("", [_SLICE], {"": _so_far, "_of_slice": _whole}) | roles)
-        .where(keep | is_delegate)
-        .withColumns({f"{name}_of_slice": F.when(is_delegate, F.col(f"{name}_of_slice")) for name in folds})
-    )
-    across_slices = within_slices.withColumns(scans("_of_slice", [_LANE], {"_before": _earlier, "_overall": _whole}))
+    local = values.withColumns(_scans(folds, timeline, {"{}": _so_far, "{}_total": _whole}, _SLICE) | roles)
+    totals = {f"{name}_total": F.when(is_delegate, F.col(f"{name}_total")) for name in folds}
+
+    # The delegates of a key fold those totals, and so learn what came before their slices.
+    frames = {"{}_before": _earlier, "{}_overall": _whole}
+    informed = local.where(keep | is_delegate).withColumns(totals)
+    informed = informed.withColumns(_scans(folds, timeline, frames, _LANE, source="{}_total")).where("_wanted")
 
+    # Back in its slice, each delegate passes that on.
     def from_delegate(column: str) -> Column:
         return F.first(column, ignorenulls=True).over(Window.partitionBy(*timeline.keys, _SLICE))
 
     results = [fold.combine(from_delegate(f"{name}_before"), F.col(name)).alias(name) for name, fold in folds.items()]
     results += [from_delegate(f"{name}_overall").alias(f"{name}_overall") for name in folds]
-    return across_slices.where("_wanted").select(*rows.columns, *results).where(keep)
+    return informed.select(*rows.columns, *results).where(keep)
 
 
 def with_previous(rows: DataFrame, timeline: Timeline, column: str, name: str) -> DataFrame:
@@ -208,6 +205,18 @@ def _merge_pieces(pieces: DataFrame, order: WindowSpec, time: str, label: str, t
     return firsts.withColumns(merged).drop(*helpers)
 
 
+def _scans(
+    folds: dict[str, Fold], timeline: Timeline, frames: dict[str, Callable], *parts: str, source: str = "{}"
+) -> dict[str, Column]:
+    """For each fold, one new column per frame over its `source` column. '{}' stands for the fold's name."""
+    columns = {}
+    for name, fold in folds.items():
+        order = timeline.window(*parts, reverse=fold.reverse)
+        for target, frame in frames.items():
+            columns[target.format(name)] = fold.scan(F.col(source.format(name)), order, frame(order))
+    return columns
+
+
 def _over(aggregate: Callable[[Column], Column]) -> Callable[[Column, WindowSpec, WindowSpec], Column]:
     return lambda value, order, frame: aggregate(value).over(frame)
 

@@ -34,7 +34,7 @@ def latest_contacts_upsert(spark: SparkSession, data_dir: str, folder: str | Non
     """Each user's current phone and postal code, merged from monthly loads."""
     accounts, locations = Warehouse.in_folder(spark, data_dir).require("dim_users", "dim_user_geolocation")
     contacts = ContactTable(spark, folder or new_folder(spark, "contacts"))
-    for in_month in _months("loaded_at", accounts, locations).values():
+    for in_month in _months("loaded_at", accounts, locations):
         contacts.merge(filter_platform(accounts).where(in_month), locations.where(in_month))
     return contacts.read()
 
@@ -43,8 +43,8 @@ def order_delivery_upsert(spark: SparkSession, data_dir: str, folder: str | None
     """Each order's delivery state per destination, merged from the reply log month by month."""
     reply_log = table(spark, data_dir, "batch_replies")
     deliveries = DeliveryTable(spark, folder or new_folder(spark, "deliveries"))
-    for month, in_month in _months("sent_at", reply_log).items():
-        deliveries.merge(reply_log.where(in_month), month)
+    for in_month in _months("sent_at", reply_log):
+        deliveries.merge(reply_log.where(in_month))
     return deliveries.read().withColumn("last_batch_id", F.col("last_batch.batch_id")).drop("last_batch")
 
 
@@ -57,12 +57,8 @@ def channel_purchase_export(
     return channel_export.manifest(exported)
 
 
-def _months(column: str, *tables: DataFrame) -> dict[str, Column]:
-    """Each calendar month that occurs in `column`, in order, with a range filter that reaches the scan."""
-    month = F.trunc(F.col(column).cast("date"), "month")
-    starts = reduce(DataFrame.union, (rows.select(month) for rows in tables)).distinct().collect()
-    return {
-        f"{start:%Y-%m}": (F.col(column) >= F.lit(start).cast("timestamp_ntz"))
-        & (F.col(column) < F.add_months(F.lit(start), 1).cast("timestamp_ntz"))
-        for (start,) in sorted(starts)
-    }
+def _months(column: str, *tables: DataFrame) -> list[Column]:
+    """For each calendar month that occurs in `column`, in order, a range filter that reaches the scan."""
+    time = F.col(column)
+    starts = reduce(DataFrame.union, (rows.select(F.trunc(time.cast("date"), "month")) for rows in tables)).distinct()
+    return [(time >= start) & (time < F.add_months(F.lit(start), 1)) for (start,) in sorted(starts.collect())]

@@ -71,7 +71,7 @@ def unsent_backlog(
     orders = first_copies(reduce(DataFrame.unionByName, map(due, destinations)), "row_seq", keys)
     state = F.when(F.col("attempts").isNull(), "never_tried").otherwise(replies.FAILED)
     return (
-        orders.join(replies.order_outcomes(reply_log), keys, "left")
+        orders.join(replies.order_outcomes(replies.classify_responses(reply_log)), keys, "left")
         .where("attempts is null or accepted = 0")
         .groupBy("namespace", "expires_on", state.alias("state"), "currency")
         .agg(F.count("*").alias("orders"), F.sum("value").alias("total_value"))

@@ -96,7 +96,7 @@ class KeyedTable:
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows; with `matching`, only those that agree with one of its rows in all its columns.
 
-        The match is made before old versions are dropped, so use columns that never change for a key.
+        The match is made before old versions are dropped. On columns that change, an old version may match.
         """
         live = self._live_loads()
         if not live:
