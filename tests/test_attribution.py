@@ -8,10 +8,12 @@ import pytest
 
 from tests.awkward import write_tables
 from tests.support import assert_matches_definition, at, records, tuples
+from touchledger.delivery.backfill import backfill_attributed
+from touchledger.functions.times import to_epoch
 from touchledger.operators.attribution import AttributionOptions, attributed_purchases
 from touchledger.operators.hot_keys import HotKeys
 from touchledger.plans.catalogue import all_jobs
-from touchledger.plans.defaults import AS_OF
+from touchledger.plans.defaults import AS_OF, DATASET, dry_run
 from touchledger.sources.warehouse import Warehouse
 
 OPTIONS = AttributionOptions(AS_OF)
@@ -40,6 +42,7 @@ PAYMENTS = [
 @pytest.fixture(scope="module")
 def warehouse(spark, tmp_path_factory) -> Warehouse:
     buyer = {"user_id": 1, "platform": "Laravel", "is_test_flag": 0, "payment_status_inclusion_flag": 1}
+    buyer["amount"] = Decimal(5)
     folder = write_tables(
         tmp_path_factory.mktemp("shop"),
         session_starts=[(number, "g", 1, ad, at(time), at(time)) for number, time, ad, _ in SESSIONS],
@@ -90,6 +93,12 @@ def test_items_are_sorted_and_missing_matches_are_null(warehouse):
     ]
 
 
+def test_a_backfill_reads_payment_times_on_the_warehouse_clock(spark, warehouse, tmp_path):
+    options = replace(OPTIONS, as_of=at("2024-01-25 18:45+00:00"))
+    run = backfill_attributed(warehouse, options, DATASET, dry_run(spark), str(tmp_path), zone="America/Los_Angeles")
+    assert tuples(run.outcomes(), "order_id", "event_time") == [("11", to_epoch(at("18:30")))]
+
+
 def test_the_awkward_tables_have_a_hot_user(spark, awkward_dir):
     assert len(Warehouse.in_folder(spark, awkward_dir).hot_users.hashes) == 1
 

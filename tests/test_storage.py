@@ -36,6 +36,8 @@ def test_loads_are_found_by_their_exact_name(spark, tmp_path):
         table.append(spark.range(number, number + 1), name, note=number)
     assert tuples(table.read("1")) == [(1,), (3,)]
     assert [load.notes for load in table.loads("2024/01 a")] == [{"note": 2}]
+    table.compact(lambda rows: rows.distinct(), max_loads=3)
+    assert (len(table.loads()), table.read().count(), table.read("1").count()) == (1, 4, 2)
 
 
 def test_published_files_are_never_replaced(spark, tmp_path):

@@ -13,7 +13,7 @@ from tests.support import arrow_table, at, defined_rows, tuples
 from touchledger.delivery.transport import received
 from touchledger.plans.defaults import AS_OF, DATASET, PIXEL, dry_run
 from touchledger.plans.streams.jobs import stream_web_replay
-from touchledger.streaming.attribution import CurrentTouch, PaymentAttribution
+from touchledger.streaming.attribution import CurrentTouch, PaymentAttribution, RepeatBuyers
 from touchledger.streaming.counters import CampaignTraffic
 from touchledger.streaming.feeds import SCHEMAS, watch_files, watch_table
 from touchledger.streaming.job import StreamJob
@@ -88,6 +88,23 @@ def test_a_replayed_micro_batch_is_counted_once(spark, tmp_path):
     assert tuples(counts, "hour_start", "hits", "signed_in") == [(at("10:00"), 2, 1), (at("2024-02-20"), 1, 0)]
 
 
+def test_a_job_can_keep_running_between_arrivals(spark, tmp_path):
+    job, landing = RepeatBuyers(spark, str(tmp_path / "job")), tmp_path / "landing"
+    landing.mkdir()
+    query = job.start(watch_table(spark, "guest_payments", str(landing)), every="100 milliseconds")
+    try:
+        for order, expected in [(1, []), (2, [(7, 1, 2, at("10:02"))])]:
+            checkout = (order, 7, None, at(f"10:0{order}"))
+            pq.write_table(arrow_table(SCHEMAS["guest_payments"], [checkout]), tmp_path / "draft")
+            (tmp_path / "draft").rename(landing / f"{order}.parquet")
+            # The first call may return for a trigger that listed the folder just before the file came.
+            query.processAllAvailable()
+            query.processAllAvailable()
+            assert tuples(job.result()) == expected
+    finally:
+        query.stop()
+
+
 def test_each_order_is_posted_once_across_a_crash(spark, tmp_path):
     job = PurchaseReplay(spark, str(tmp_path), PIXEL, dry_run(spark, recorded=True), AS_OF)
 

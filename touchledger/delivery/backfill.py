@@ -1,7 +1,7 @@
 """The backfill's entry points: from CSV or SQL, from the attribution job, and from the reply log."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import UTC, datetime
 from itertools import count
 from zoneinfo import ZoneInfo
@@ -75,11 +75,13 @@ def backfill_attributed(
     zone: str = "UTC",
 ) -> Run:
     """Send repeat buyers' credited payments, oldest first. `zone` is that of the warehouse's clock."""
-    attributed = attributed_purchases(warehouse, options, [value_column], sort=False)
+    clock = ZoneInfo(zone)
+    as_of = options.as_of.astimezone(clock) if options.as_of.tzinfo else options.as_of.replace(tzinfo=clock)
+    on_wall_clock = replace(options, as_of=as_of.replace(tzinfo=None))
+    attributed = attributed_purchases(warehouse, on_wall_clock, [value_column], sort=False)
     purchases = attributed.withColumns(
         {"order_no": F.col("order_id"), "value": F.col(value_column), "event_time": F.col("payment_date")}
     )
-    as_of = options.as_of if options.as_of.tzinfo else options.as_of.replace(tzinfo=ZoneInfo(zone))
     return replay(purchases, destination, delivery, folder, ["payment_date", "order_no"], as_of, zone)
 
 

@@ -11,6 +11,7 @@ from touchledger.operators.events import EVENT_FIELDS, Destination
 from touchledger.operators.numbering import number_rows
 from touchledger.operators.routing import OFFLINE
 
+# The number of events in a full request.
 BATCH_SIZE = 400
 
 

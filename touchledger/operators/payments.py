@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from touchledger.functions.times import time_literal
 from touchledger.operators.joins import having_key
 
+# The storefront that counts, how far back payments are credited, and the orders in a visit of a repeat buyer.
 PLATFORM = "Laravel"
 LOOKBACK_DAYS = 7
 MIN_ORDERS = 2

@@ -1,6 +1,8 @@
 """Ways to share a conversion among all the touches before it. `touches` is `journeys.journey_touches`."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import cache
+from itertools import combinations
 from math import comb
 
 import numpy as np
@@ -10,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchledger.functions.money import total_money
+from touchledger.functions.text import names_where
 from touchledger.functions.times import SECONDS_PER_DAY, seconds_between
 from touchledger.operators.joins import skew_join
 from touchledger.operators.journeys import JOURNEY
@@ -19,8 +22,9 @@ CHANNELS = ("social", "search", "video", "display", "email", "affiliate")
 OTHER_CHANNELS = "other"
 PATH_SEPARATOR = " > "
 STEPS_PER_PIECE = 10_000
+# Bounds on the two summaries that are solved outside Spark.
 MAX_CHAIN_STATES = 4096
-MAX_PLAYERS = 16
+MAX_PLAYERS = 12
 
 
 def multi_touch_credit(touches: DataFrame, end_share: float = 0.4, half_life_days: float = 7) -> DataFrame:
@@ -127,26 +131,34 @@ def shapley_credit(touches: DataFrame, channels: Sequence[str] = CHANNELS) -> Da
     players = [*channels, OTHER_CHANNELS]
     if len(players) > MAX_PLAYERS:
         raise ValueError(f"name at most {MAX_PLAYERS - 1} channels; the rest play as {OTHER_CHANNELS!r}")
-    bits = (F.when(F.col("ad_channel") == channel, 1 << place) for place, channel in enumerate(channels))
+    player = F.when(F.col("ad_channel").isin(*channels), F.col("ad_channel")).otherwise(OTHER_CHANNELS)
     mixes = (
         touches.groupBy(*JOURNEY)
-        .agg(F.bit_or(F.coalesce(*bits, F.lit(1 << len(channels)))).alias("mix"))
-        .groupBy("mix")
-        .agg(F.count("*"), F.count("payment_id"))
+        .agg(names_where({name: F.bool_or(player == name) for name in players}).alias("players"))
+        .groupBy("players")
+        .agg(F.count("*").alias("journeys"), F.count("payment_id").alias("conversions"))
+        .collect()
     )
-    counts = np.zeros((1 << len(players), 2), dtype=np.int64)
-    for mix, journeys, conversions in mixes.collect():
-        counts[mix] = journeys, conversions
-
-    sets = np.arange(len(counts))
-    with_player = [sets[sets >> place & 1 == 1] for place in range(len(players))]
-    within = counts.copy()
-    for place, larger in enumerate(with_player):
-        within[larger] += within[larger ^ 1 << place]
-    worth = within[:, 1] / np.maximum(within[:, 0], 1)
-    weight = np.array([size and 1 / (size * comb(len(players), size)) for size in map(int.bit_count, sets.tolist())])
-    values = [weight[larger] @ (worth[larger] - worth[larger ^ 1 << place]) for place, larger in enumerate(with_player)]
-    journeys = [counts[larger, 0].sum() for larger in with_player]
-    return touches.sparkSession.createDataFrame(
-        pa.table({"ad_channel": players, "journeys": journeys, "shapley_value": values})
+
+    @cache
+    def worth(coalition: frozenset[str]) -> float:
+        inside = [mix for mix in mixes if coalition.issuperset(mix.players)]
+        return sum(mix.conversions for mix in inside) / (sum(mix.journeys for mix in inside) or 1)
+
+    columns = {
+        "ad_channel": players,
+        "journeys": [sum(mix.journeys for mix in mixes if name in mix.players) for name in players],
+        "shapley_value": [shapley_value(name, players, worth) for name in players],
+    }
+    return touches.sparkSession.createDataFrame(pa.table(columns))
+
+
+def shapley_value(player: str, players: Sequence[str], worth: Callable[[frozenset[str]], float]) -> float:
+    """The mean, over all sizes of coalition, of what `player` adds to a coalition of that size."""
+    others = [name for name in players if name != player]
+    gains = (
+        (worth(frozenset([player, *coalition])) - worth(frozenset(coalition))) / comb(len(others), size)
+        for size in range(len(players))
+        for coalition in combinations(others, size)
     )
+    return sum(gains) / len(players)

@@ -6,7 +6,7 @@ Each table expects one writer at a time.
 """
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 from typing import Any
 from urllib.parse import quote
@@ -18,6 +18,8 @@ from pyspark.sql.types import StructType
 from touchledger.operators.joins import having_key
 from touchledger.storage import folders
 
+# The most loads that a reader should have to open.
+MAX_LOADS = 100
 _VERSION = "_version"
 _COMPACTION = "_compaction"
 
@@ -26,7 +28,6 @@ _COMPACTION = "_compaction"
 class Load:
     """One commit: where its rows are, and whatever the writer wanted saved together with them."""
 
-    version: int
     folder: str
     schema: dict
     notes: dict[str, Any]
@@ -44,22 +45,25 @@ class AppendTable:
         return len(self._commits())
 
     def loads(self, name: str | None = None) -> list[Load]:
-        """The committed loads, oldest first; only those called `name` if it is given."""
-        commits = [file for file in self._commits() if name is None or file.partition("-")[2] == _file_name(name)]
-        for file in set(commits) - set(self._opened):
+        """The loads called `name`, or else those that make up the table now; oldest first."""
+        commits = self._commits()
+        named = [file for file in commits if file.partition("-")[2] == _file_name(name or _COMPACTION)]
+        if name is None:
+            named = commits[commits.index(named[-1]) :] if named else commits
+        for file in set(named) - set(self._opened):
             self._opened[file] = Load(**folders.read_json(self.spark, f"{self.path}/_commits/{file}"))
-        return [self._opened[file] for file in commits]
+        return [self._opened[file] for file in named]
 
     def append(self, rows: DataFrame, name: str = "load", **notes: Any) -> None:
         version = self.next_version()
-        load = Load(version, f"load-{version:06d}-{uuid.uuid4().hex[:12]}", rows.schema.jsonValue(), notes)
+        load = Load(f"load-{version:06d}-{uuid.uuid4().hex[:12]}", rows.schema.jsonValue(), notes)
         rows.write.parquet(f"{self.path}/{load.folder}")
         if self.next_version() != version:
             raise RuntimeError(f"another writer changed {self.path}; this load was not committed")
         folders.publish_json(self.spark, f"{self.path}/_commits/{version:012d}-{_file_name(name)}", asdict(load))
 
     def read(self, name: str | None = None) -> DataFrame:
-        """The rows of all loads, or of those called `name`."""
+        """The table's rows, or those of the loads called `name`."""
         return self.scan(self.loads(name))
 
     def scan(self, loads: Sequence[Load]) -> DataFrame:
@@ -68,20 +72,22 @@ class AppendTable:
         reader = self.spark.read.schema(StructType.fromJson(loads[-1].schema))
         return reader.parquet(*(f"{self.path}/{load.folder}" for load in loads))
 
+    def compact(self, merge: Callable[[DataFrame], DataFrame], max_loads: int = MAX_LOADS) -> None:
+        """If the table has over `max_loads` loads, store `merge` of its rows as one that stands for them all."""
+        if len(self.loads()) > max_loads:
+            self.append(merge(self.read()), _COMPACTION)
+
     def _commits(self) -> list[str]:
         return [file for file in folders.list_names(self.spark, f"{self.path}/_commits") if file.endswith(".json")]
 
 
 class KeyedTable:
-    """A table with one row per key. An upsert writes only the changed rows; reading keeps each key's newest.
-
-    Once a reader would have to merge more than `max_loads` loads, they are compacted into one.
-    """
+    """A table with one row per key. An upsert writes only the changed rows; reading keeps each key's newest."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], max_loads: int = 100):
-        self.max_loads = max_loads
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], max_loads: int = MAX_LOADS):
         self.schema = StructType.fromDDL(schema)
         self.keys = list(keys)
+        self.max_loads = max_loads
         self._changes = AppendTable(spark, path)
 
     def has_load(self, name: str) -> bool:
@@ -89,38 +95,27 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, name: str = "load") -> None:
         """Insert or overwrite `rows`, which hold each key at most once."""
-        self._changes.append(self._versioned(rows), name)
-        if len(self._live_loads()) > self.max_loads:
-            self.compact()
+        typed = (F.col(field.name).cast(field.dataType) for field in self.schema)
+        self._changes.append(rows.select(*typed, F.lit(self._changes.next_version()).alias(_VERSION)), name)
+        self._changes.compact(self._newest, self.max_loads)
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows; with `matching`, only those that agree with one of its rows in all its columns.
 
         The match is made before old versions are dropped. On columns that change, an old version may match.
         """
-        live = self._live_loads()
-        if not live:
+        loads = self._changes.loads()
+        if not loads:
             nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
             return self._changes.spark.range(0).select(*nulls).limit(0)
-        rows = self._changes.scan(live)
+        rows = self._changes.scan(loads)
         if matching is not None:
             rows = having_key(rows, matching, *matching.columns)
-        if len(live) > 1:
-            newest_first = Window.partitionBy(*self.keys).orderBy(F.desc(_VERSION))
-            rows = rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
-        return rows.drop(_VERSION, "_age")
-
-    def compact(self) -> None:
-        """Store the current rows as a single load, so that readers can skip all earlier ones."""
-        self._changes.append(self._versioned(self.read()), _COMPACTION)
+        return (self._newest(rows) if len(loads) > 1 else rows).drop(_VERSION)
 
-    def _live_loads(self) -> list[Load]:
-        start = max((load.version for load in self._changes.loads(_COMPACTION)), default=0)
-        return self._changes.loads()[start:]
-
-    def _versioned(self, rows: DataFrame) -> DataFrame:
-        typed = (F.col(field.name).cast(field.dataType) for field in self.schema)
-        return rows.select(*typed, F.lit(self._changes.next_version()).alias(_VERSION))
+    def _newest(self, versions: DataFrame) -> DataFrame:
+        age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc(_VERSION)))
+        return versions.withColumn("_age", age).where("_age = 1").drop("_age")
 
 
 def _file_name(load_name: str) -> str:

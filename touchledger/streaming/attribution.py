@@ -43,6 +43,7 @@ class _HistoryJob(StreamJob):
             self.history.append(self.condense(batch), name)
         if not self.output.has_load(name):
             self.output.upsert(self.revise(self.history.read(name), self.history.read()), name)
+        self.history.compact(lambda rows: rows.distinct())
 
     def result(self) -> DataFrame:
         return self.output.read()
