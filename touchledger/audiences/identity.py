@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchledger.functions.identifiers import normal_phone, valid_email
+from touchledger.functions.text import ascii_lower
 from touchledger.operators import touches
 from touchledger.operators.attribution import all_ad_sessions, credit
 from touchledger.operators.components import connected_components, link_by_key
@@ -28,7 +29,7 @@ def identity_clusters(warehouse: Warehouse) -> DataFrame:
 
     phone = normal_phone(F.col("phone"))
     sources = [
-        holders("payments", F.lower(valid_email(F.col("email")))),
+        holders("payments", ascii_lower(valid_email(F.col("email")))),
         holders("dim_users", F.when(~phone.rlike(PLACEHOLDER_PHONE), phone)),
         holders("session_starts", F.nullif("guest_id", F.lit(""))),
     ]

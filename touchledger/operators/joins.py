@@ -1,25 +1,27 @@
 """Joins on keys that may be very hot, such as the account of a phone-order desk."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-_MORE_PARTITIONS_THAN_ANY_JOB = 1 << 24
+from touchledger.operators.columns import computed_once
 
 
 def skew_join(rows: DataFrame, lookup: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
     """Join `rows` to a table with few rows per key, so that a hot key is spread over many tasks.
 
     Adaptive execution splits a hot key only if both sides come straight from a shuffle and nothing after
-    the join relies on its partitioning. A side that was just grouped by the key, or a grouping that
-    follows, would silently put the key into one task. So Spark is made to forget all three partitionings.
+    the join relies on its partitioning. A grouping by the key before or after the join, or a later filter
+    for the hot key alone, would silently put that key into one task. So the keys are copied on the way in
+    and out, which hides from Spark that they are the same columns.
     """
-    return _unpartitioned(_unpartitioned(rows).join(_unpartitioned(lookup), on, how))
+    keys = [on] if isinstance(on, str) else on
+
+    def with_copied_keys(side: DataFrame) -> DataFrame:
+        return computed_once(side, **{key: F.col(key) for key in keys})
+
+    return with_copied_keys(with_copied_keys(rows).join(with_copied_keys(lookup), keys, how))
 
 
 def having_key(rows: DataFrame, others: DataFrame, *keys: str) -> DataFrame:
     """The `rows` whose `keys` also occur in `others`. The key may be hot on both sides."""
     return skew_join(rows, others.select(*keys).distinct(), list(keys), "left_semi").select(*rows.columns)
-
-
-def _unpartitioned(rows: DataFrame) -> DataFrame:
-    """This coalesce merges and moves nothing, but its output has no known partitioning."""
-    return rows.coalesce(_MORE_PARTITIONS_THAN_ANY_JOB)
