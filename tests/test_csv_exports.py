@@ -13,6 +13,7 @@ HAND_WRITTEN = [
     '\ufeffID,Amount,ZipCode\r\n007,"1,50",02134\r\n\r\n8,,\r\n9\r\n10,1,2,3',
     '\n\n"Order_Id",PHONE,note, zip,phone\n"a ""b""",1,"x\r\n\n",9,2\n""\n \nb,1\n',
     'order_id,user_agent,value\n1,a 5" screen,7\n2,"ends with a break\n",8\n3,back\\slash,9\n',
+    "order_id,user_agent,value\n" + '1,size 5",7\n2,"two\n",8\n3,"three\nlines\nlong",9\n4,x,6"\n' * 60,
     '"odd\nname",id\nx,1\n',
     "order_id\n" + '"' + 'long ""cell"", ' * 5000 + '"\n',
     "order_id,value",

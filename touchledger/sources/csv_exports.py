@@ -9,7 +9,7 @@ task is read in blocks, and the records that span lines or blocks are put togeth
 from collections.abc import Iterable, Sequence
 from functools import cache
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from touchledger.functions.text import ascii_lower
@@ -127,39 +127,66 @@ def _number_lines_by_record(text: DataFrame) -> DataFrame:
     A block cannot tell whether it begins inside quotes, so it counts its records for both cases. A pass
     over the blocks' totals then settles which case holds, and how many records came before.
     """
-    line = F.col("line")
+    line, opens, closes = F.col("line"), F.col("opens"), F.col("closes")
     odd_quotes = F.regexp_count(line, F.lit('"')) % 2 == 1
-    flips = odd_quotes & (line.rlike(_LINE_OPENS_QUOTES) | line.rlike(_LINE_CLOSES_QUOTES))
-    in_block = Window.partitionBy("file", "block").orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
-    lines = (
-        text.select(
-            F.col("_metadata.file_path").alias("file"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("line_no"),
-            F.col("value").alias("line"),
-        )
-        .withColumns({"flips": flips.cast("long"), "filled": ~line.isin("", "\r")})
-        .withColumn("parity", (F.sum("flips").over(in_block) - F.col("flips")) % 2)
+    lines = text.select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("line_no"),
+        F.col("value").alias("line"),
+    ).withColumns(
+        {
+            "opens": odd_quotes & line.rlike(_LINE_OPENS_QUOTES),
+            "closes": odd_quotes & line.rlike(_LINE_CLOSES_QUOTES),
+            "filled": ~line.isin("", "\r"),
+        }
     )
-    earlier_blocks = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    starts_by_parity = F.array(*(F.count_if(F.col("filled") & (F.col("parity") == parity)) for parity in (0, 1)))
+    # A line that can only open or only close quotes settles the state. One that can do either flips it.
+    effects = {"sets": F.when(opens != closes, opens.cast("int")), "flips": (opens & closes).cast("int")}
+    in_block = Window.partitionBy("file", "block").orderBy("line_no")
+    lines = _track_quotes(lines.withColumns(effects), in_block)
+
+    in_file = Window.partitionBy("file").orderBy("block")
+    starts = (F.count_if(F.col("filled") & (_in_quotes(F.lit(start)) == 0)) for start in (0, 1))
+    blocks = lines.groupBy("file", "block").agg(
+        F.max_by("as_if_from", F.when(F.col("sets").isNotNull(), F.col("line_no"))).alias("sets"),
+        F.sum("flips").alias("flips"),
+        F.array(*starts).alias("starts"),
+    )
+    records = F.get("starts", "start")
     blocks = (
-        lines.groupBy("file", "block")
-        .agg(F.sum("flips").alias("flips"), starts_by_parity.alias("starts"))
-        .withColumn("outside", (F.coalesce(F.sum("flips").over(earlier_blocks), F.lit(0)) % 2).cast("int"))
-        .withColumn("before", F.coalesce(F.sum(F.get("starts", "outside")).over(earlier_blocks), F.lit(0)))
-        .select("file", "block", "outside", "before")
+        _track_quotes(blocks, in_file)
+        .withColumn("start", _in_quotes(F.lit(0)))
+        .select("file", "block", "start", (F.sum(records).over(in_file) - records).alias("before"))
     )
-    outside_quotes = F.col("parity") == F.col("outside")
-    record_no = F.col("before") + F.count_if(outside_quotes & F.col("filled")).over(in_block) - 1
-    alone = outside_quotes & (F.col("flips") == 0)
+
+    outside = _in_quotes(F.col("start")) == 0
+    record_no = F.col("before") + F.count_if(outside & F.col("filled")).over(in_block) - 1
     return (
         lines.join(blocks, ["file", "block"])
-        .where(F.col("filled") | ~outside_quotes)
-        .select("file", "block", "line_no", "line", record_no.alias("record_no"), alone.alias("alone"))
+        .where(F.col("filled") | ~outside)
+        .select("file", "block", "line_no", "line", record_no.alias("record_no"), (outside & ~opens).alias("alone"))
+    )
+
+
+def _track_quotes(steps: DataFrame, order: WindowSpec) -> DataFrame:
+    """Prepare `_in_quotes` for lines or blocks, each of which first `sets` the state, if not null, then `flips` it.
+
+    Setting the state is the same as having started from the one that leads there by flips alone.
+    """
+    earlier = order.rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        steps.withColumn("flipped", F.coalesce(F.sum("flips").over(earlier), F.lit(0)))
+        .withColumn("as_if_from", (F.col("sets") + F.col("flipped")) % 2)
+        .withColumn("settled_start", F.last("as_if_from", ignorenulls=True).over(earlier))
     )
 
 
+def _in_quotes(start: Column) -> Column:
+    """1 if a `_track_quotes` row begins inside quotes, else 0, given the same of its window's first row."""
+    return ((F.coalesce("settled_start", start) + F.col("flipped")) % 2).cast("int")
+
+
 def _with_header(files: DataFrame, first_record: Column) -> DataFrame:
     """Add the `header` names, and the `places` of the purchase columns in it. Of equal names the last wins."""
     names = F.transform(_cells(first_record), lambda cell: ascii_lower(_unquoted(cell)))
