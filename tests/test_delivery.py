@@ -130,8 +130,9 @@ def test_a_task_that_dies_posts_nothing_twice(spark, purchases, folder, recordin
 def test_a_restart_keeps_the_saved_events_and_refuses_other_options(spark, purchases, folder, recording):
     delivery = unpaced(recording)
     stage_purchases(Run(spark, folder, DATASET, delivery), purchases, ["row_seq"], AS_OF).deliver(stop_after=1)
-    with pytest.raises(ValueError, match="other options"):
-        replay(purchases, DATASET, replace(delivery, batch_size=7), folder, ["row_seq"], AS_OF)
+    for other in (replace(delivery, batch_size=7), replace(delivery, transport=lambda request: Reply(200, ""))):
+        with pytest.raises(Refusal, match="other options"):
+            replay(purchases, DATASET, other, folder, ["row_seq"], AS_OF)
     run = replay(purchases.limit(0), DATASET, delivery, folder, ["row_seq"], AS_OF + timedelta(days=365))
     assert tuples(run.ledger(), "batch_no", "start_no") == [(1, 1), (2, 2), (3, 2)]
     assert (run.finish()["processed"], run.finish()["sent"], received(spark, recording).count()) == (1000, 850, 3)

@@ -76,9 +76,10 @@ def _backfill(args: argparse.Namespace) -> int:
 def _transport(args: argparse.Namespace) -> Transport:
     if args.dry_run:
         return DryRunTransport()
-    if not (args.base_url and args.token_file):
-        raise Refusal("transport", "give --base-url and --token-file, or --dry-run")
-    return HttpTransport(args.base_url, args.token_file.read_text().strip(), args.timeout)
+    token = args.token_file.read_text().strip() if args.token_file else None
+    if not (args.base_url and token):
+        raise Refusal("transport", "give --base-url and a --token-file with a token in it, or --dry-run")
+    return HttpTransport(args.base_url, token, args.timeout)
 
 
 def _define_attribute(parser: argparse.ArgumentParser) -> None:

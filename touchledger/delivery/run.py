@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from touchledger.delivery.sender import Delivery, deliver_batches
+from touchledger.delivery.transport import DryRunTransport
 from touchledger.operators import batching, numbering, replies
-from touchledger.operators.events import Destination, conversion_events
+from touchledger.operators.events import Destination, Refusal, conversion_events
 from touchledger.storage import folders
 from touchledger.storage.tables import AppendTable
 
@@ -65,7 +66,7 @@ class Run:
         """What `stage` saved. Other options would cut or address batches differently, so they are refused."""
         notes = self._events.loads(self.name)[0].notes
         if notes["options"] != self._options():
-            raise ValueError(f"the run in {self.folder} was started with other options: {notes['options']}")
+            raise Refusal("folder", f"the run in {self.folder} was started with other options: {notes['options']}")
         return notes
 
     @cached_property
@@ -122,7 +123,9 @@ class Run:
         return folders.read_json(self.spark, path)
 
     def _options(self) -> dict[str, Any]:
-        return asdict(self.destination) | {"batch_size": self.delivery.batch_size}
+        """A rehearsal counts as other options, or a real run in its folder would seem to be sent already."""
+        is_rehearsal = isinstance(self.delivery.transport, DryRunTransport)
+        return asdict(self.destination) | {"batch_size": self.delivery.batch_size, "dry_run": is_rehearsal}
 
 
 def stage_purchases(

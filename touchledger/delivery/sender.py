@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from touchledger.delivery.transport import Request, Transport
 from touchledger.operators.batching import BATCH_SIZE
+from touchledger.operators.events import Refusal
 from touchledger.storage import folders
 from touchledger.storage.task_files import TaskFolder
 
@@ -42,7 +43,7 @@ class Delivery:
 
     def __post_init__(self):
         if self.batch_size < 1 or self.senders < 1 or self.pause_s < 0:
-            raise ValueError("batch_size and senders must be at least 1, and pause_s must not be negative")
+            raise Refusal("delivery", "batch_size and senders must be at least 1, and pause_s must not be negative")
 
 
 def deliver_batches(requests: DataFrame, delivery: Delivery, receipts: str, within: Sequence[str] = ()) -> DataFrame:
