@@ -12,7 +12,7 @@ from pyspark import TaskContext
 
 from tests.awkward import SCHEMAS, write_tables
 from tests.support import at, defined_rows, frame, records, tuples
-from touchledger.delivery.backfill import Source, resend_failed
+from touchledger.delivery.backfill import Source, backfill, resend_failed
 from touchledger.delivery.run import Run, replay, stage_purchases
 from touchledger.delivery.sender import Delivery
 from touchledger.delivery.transport import DryRunTransport, HttpTransport, Reply, Request, received
@@ -138,6 +138,12 @@ def test_a_restart_keeps_the_saved_events_and_refuses_other_options(spark, purch
     assert (run.finish()["processed"], run.finish()["sent"], received(spark, recording).count()) == (1000, 850, 3)
 
 
+def test_a_backfill_resumes_without_its_source(spark, purchases, folder):
+    delivery = unpaced(DryRunTransport())
+    stage_purchases(Run(spark, folder, DATASET, delivery), purchases, ["row_seq"], AS_OF)
+    assert backfill(spark, Source(csv=f"{folder}/gone.csv"), DATASET, delivery, folder).finish()["sent"] == 850
+
+
 def test_each_sender_waits_out_the_turns_of_all(purchases, folder):
     delivery = Delivery(DryRunTransport(), batch_size=100, pause_s=0.1, senders=3)
     ledger = replay(purchases, DATASET, delivery, folder, ["row_seq"], AS_OF).ledger()

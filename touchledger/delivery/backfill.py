@@ -9,7 +9,7 @@ from zoneinfo import ZoneInfo
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchledger.delivery.run import Run, replay
+from touchledger.delivery.run import Run, replay, stage_purchases
 from touchledger.delivery.sender import Delivery
 from touchledger.operators.attribution import AttributionOptions, attributed_purchases
 from touchledger.operators.events import Destination, Refusal, conversion_events, first_copies
@@ -57,12 +57,19 @@ def backfill(
     folder: str,
     as_of: datetime | None = None,
 ) -> Run:
-    """Send the recent purchases of either kind of source in either mode. Call it again to resume."""
-    purchases, order_by = source.read(spark)
-    as_of = as_of or datetime.now(UTC)
-    if source.free_form_times:
-        purchases = recover_event_times(purchases, as_of, source.zone)
-    return replay(purchases, destination, delivery, folder, order_by, as_of, source.zone)
+    """Send the recent purchases of either kind of source in either mode.
+
+    Call it again to resume. The source is then not opened, so it may have been moved in the meantime.
+    """
+    run = Run(spark, folder, destination, delivery)
+    if not run.is_staged:
+        purchases, order_by = source.read(spark)
+        as_of = as_of or datetime.now(UTC)
+        if source.free_form_times:
+            purchases = recover_event_times(purchases, as_of, source.zone)
+        stage_purchases(run, purchases, order_by, as_of, source.zone)
+    run.finish()
+    return run
 
 
 def backfill_attributed(
