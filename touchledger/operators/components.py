@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from touchledger.operators.joins import skew_join
 from touchledger.storage.folders import stored
 
+CHUNK_EDGES = 1 << 19
+
 
 def link_by_key(members: DataFrame) -> DataFrame:
     """Edges (`a`, `b`) that connect all `node`s with the same `key`: one per member, not one per pair.
@@ -39,28 +41,43 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return skew_join(labels, components, "label").drop("label")
 
 
+def lowest_reachable(size: int, ends: np.ndarray) -> np.ndarray:
+    """Inside a task: for each of `size` nodes, the lowest that it reaches by edges `ends[0]` to `ends[1]`."""
+    root = np.arange(size)
+    while (ends := ends[:, ends[0] != ends[1]]).size:
+        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+        while not np.array_equal(jumped := root[root], root):
+            root = jumped
+        ends = root[ends]
+    return root
+
+
 def _local_stars(edges: DataFrame, seed: int) -> DataFrame:
     distinct = edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     ranked = distinct.select("a", "b", F.xxhash64("a", F.lit(seed)), F.xxhash64("b", F.lit(seed)))
     return ranked.mapInArrow(_collapse_partition, "a long, b long")
 
 
-def _collapse_partition(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace one shuffle partition's edges with an edge from each node to the best node it reaches there."""
-    if not (chunks := list(chunks)):
-        return
-    a, b, priority_a, priority_b = (column.to_numpy() for column in pa.Table.from_batches(chunks).columns)
+def _collapse_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Collapse a partition `CHUNK_EDGES` edges at a time, so that its size does not matter."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= CHUNK_EDGES:
+            yield _collapse(pa.Table.from_batches(held))
+            held = []
+    if held:
+        yield _collapse(pa.Table.from_batches(held))
+
+
+def _collapse(edges: pa.Table) -> pa.RecordBatch:
+    """Replace edges with one from each node to the best node that it reaches through them."""
+    a, b, priority_a, priority_b = (column.to_numpy() for column in edges.columns)
     nodes, first_seen, ends = np.unique(np.concatenate([a, b]), return_index=True, return_inverse=True)
     by_priority = np.argsort(np.concatenate([priority_a, priority_b])[first_seen], kind="stable")
-    nodes, ends = nodes[by_priority], np.argsort(by_priority)[ends].reshape(2, -1)
-    root = np.arange(len(nodes))
-    while (ends := ends[:, ends[0] != ends[1]]).size:
-        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
-        while not np.array_equal(jumped := root[root], root):
-            root = jumped
-        ends = root[ends]
-    leaves = nodes != nodes[root]
-    yield pa.record_batch({"a": nodes[leaves], "b": nodes[root][leaves]})
+    nodes = nodes[by_priority]
+    best = nodes[lowest_reachable(len(nodes), np.argsort(by_priority)[ends].reshape(2, -1))]
+    return pa.record_batch({"a": nodes[nodes != best], "b": best[nodes != best]})
 
 
 def _best_neighbours(edges: DataFrame, seed: int) -> DataFrame:

@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 from touchledger.operators.columns import computed_once
 
+# The Bloom filter of `likely_having_key` has at most this many 64-bit words, each a broadcast row.
+FILTER_WORDS = 1 << 20
+
 
 def skew_join(rows: DataFrame, lookup: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
     """Join `rows` to a table with few rows per key, so that a hot key is spread over many tasks.
@@ -25,3 +28,20 @@ def skew_join(rows: DataFrame, lookup: DataFrame, on: str | list[str], how: str
 def having_key(rows: DataFrame, others: DataFrame, *keys: str) -> DataFrame:
     """The `rows` whose `keys` also occur in `others`. The key may be hot on both sides."""
     return skew_join(rows, others.select(*keys).distinct(), list(keys), "left_semi").select(*rows.columns)
+
+
+def likely_having_key(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """The `rows` whose `key` occurs in `others`, and some more, without shuffling `rows`.
+
+    It thins out a large, wide table ahead of an exact join. The Bloom filter's size is bounded whatever
+    `others` holds: of the other rows it passes about 0.1% at a million keys and 7% at ten million. `key`
+    must have the same type on both sides.
+    """
+    digest = F.xxhash64(key)
+    word = F.pmod(F.shiftright(digest, 12), F.lit(FILTER_WORDS))
+    one = F.lit(1).cast("long")
+    first, second = (F.shiftright(digest, by).bitwiseAND(63).cast("int") for by in (0, 6))
+    bits = F.call_function("shiftleft", one, first).bitwiseOR(F.call_function("shiftleft", one, second))
+    words = others.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(words), passes, "left_semi")

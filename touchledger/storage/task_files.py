@@ -8,11 +8,16 @@ from urllib.parse import quote
 from pyarrow import fs
 
 
+def locate(uri: str) -> tuple[fs.FileSystem, str]:
+    """The file system and the path of a qualified URI (see `folders.qualified`)."""
+    return fs.FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", uri), safe=":/@"))
+
+
 class TaskFolder:
-    """A folder given by its qualified URI (see `folders.qualified`). It is created if missing."""
+    """A folder given by its qualified URI. It is created if missing."""
 
     def __init__(self, uri: str):
-        self._files, self._root = fs.FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", uri), safe=":/@"))
+        self._files, self._root = locate(uri)
         self._files.create_dir(self._root)
 
     def read(self, name: str) -> bytes | None:
