@@ -15,7 +15,7 @@ import numpy as np
 
 from touchledger.llm.arrays import bounds_of, mix, owners, ranges, run_bounds, slices
 
-DECAY = 0.7
+DECAY = 0.5
 MAX_SKIPPED = 2
 # The kernel is the cosine to this power. That is a kernel too, and takes the weight off chance likeness.
 DEGREE = 3

@@ -10,7 +10,7 @@ learning", NIPS 2002). A table of single labelled sentences is the simplest case
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -18,50 +18,45 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from touchledger.llm.arrays import Memo, Texts, bounds_of, owners, ranges, run_bounds
+from touchledger.llm.arrays import Memo, Texts, bounds_of, flat_lists, list_array, owners, ranges, run_bounds
 from touchledger.llm.corpus import Batches, corpus_texts, only, settled, text_chunks, valid_utf8
 from touchledger.llm.safety.sentences import Sentences
+from touchledger.llm.safety.solvers import fit_calibration, fit_machine, logistic
 from touchledger.llm.safety.string_kernel import Landmarks
 from touchledger.storage.folders import publish_json, read_json
 
 THRESHOLD = 0.7
 MAX_DOCUMENTS = 10_000
-LANDMARKS = 256
+LANDMARKS = 384
 
 # Each document offers so many words as landmarks, and so many sentences for training.
 _OFFERS = 3
 _MAX_LANDMARK_BYTES = 64
 _TELLING_WORDS = 20_000
-_COST = 4.0
-_RELABELLINGS = 3
+_COST = 1.0
+_DISGUISE_COST = 0.5
+_RELABELLINGS = 2
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
     """A sentence's margin is `bias` plus its kernel with each landmark times that landmark's weight.
 
-    A text's score is the logistic function of `slope` times its worst sentence's margin, plus `offset`.
+    A text's score is a logistic function of its worst margin and of the mean of its worst tenth, with the two
+    slopes and the offset in `calibration`.
     """
 
-    landmarks: tuple[str, ...]
-    weights: tuple[float, ...]
+    landmarks: list[str]
+    weights: list[float]
     bias: float
-    slope: float
-    offset: float
+    calibration: list[float]
 
     def score(self, text: Column | str) -> Column:
         """From 0 to 1. A text without words, null included, is scored as one empty sentence."""
 
         @F.arrow_udf("double")
         def scores(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            margins = _SentenceSums(self.landmarks, self.weights)
-            for batch in batches:
-                worst = np.zeros(len(batch))
-                for rows, texts in Texts.of(batch).chunks():
-                    sentences = Sentences.of(texts)
-                    filled = np.diff(sentences.bounds) > 0
-                    worst[rows][filled] = np.maximum.reduceat(margins(sentences), sentences.bounds[:-1][filled])
-                yield pa.array(_logistic(self.slope * (worst + self.bias) + self.offset))
+            return (pa.array(logistic(inputs @ self.calibration)) for inputs in _calibration_inputs(self, batches))
 
         return scores(valid_utf8(text))
 
@@ -70,8 +65,7 @@ class ToxicityModel:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "ToxicityModel":
-        saved = read_json(spark, path)
-        return cls(**saved | {"landmarks": tuple(saved["landmarks"]), "weights": tuple(saved["weights"])})
+        return cls(**read_json(spark, path))
 
 
 def train_toxicity(
@@ -90,20 +84,12 @@ def train_toxicity(
     cues, decoys = _choose_landmarks(sample, landmarks)
     if not cues or not decoys:
         toxic, total = sample.agg(F.count_if("toxic"), F.count("*")).first()
-        return ToxicityModel((), (), 0.0, 0.0, float(np.log((toxic + 1) / (total - toxic + 1))))
+        return ToxicityModel([], [], 0.0, [0.0, 0.0, float(np.log((toxic + 1) / (total - toxic + 1)))])
 
-    words = (*cues, *decoys)
-    schema = "doc_id long, place long, toxic boolean, kernel binary"
-    offered = sample.mapInArrow(partial(_suspect_sentences, words, len(cues)), schema).toArrow()
-    offered = offered.sort_by([("doc_id", "ascending"), ("place", "ascending")])
-    kernel = Texts.of(offered["kernel"].combine_chunks()).data.view(np.float32).reshape(-1, len(words))
-    bags, toxic = run_bounds(offered["doc_id"].to_numpy()), offered["toxic"].to_numpy()
-
-    whitening = Landmarks(words).whitening().astype(np.float32)
-    features = np.column_stack([kernel @ whitening, np.ones(len(kernel), dtype=np.float32)])
-    solution = _fit_bags(features, bags, toxic)
-    slope, offset = _calibrate(np.maximum.reduceat(features @ solution, bags[:-1]), toxic[bags[:-1]])
-    return ToxicityModel(words, tuple((whitening @ solution[:-1]).tolist()), float(solution[-1]), slope, offset)
+    kernel = Landmarks([*cues, *decoys])
+    model = _fit(kernel, cues, *_fetch(sample, partial(_suspect_sentences, kernel, cues)))
+    inputs, _, toxic = _fetch(sample, partial(_labelled_inputs, model))
+    return replace(model, calibration=fit_calibration(inputs, toxic).tolist())
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -121,127 +107,146 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = TH
     return documents.where(model.score("text") < threshold)
 
 
-class _SentenceSums:
-    """Inside a task: each sentence's kernels with the landmarks, weighted and added up."""
-
-    def __init__(self, landmarks: tuple[str, ...], weights: tuple[float, ...]):
-        self._landmarks = Landmarks(landmarks) if landmarks else None
-        self._weights = np.array(weights)
-        self._word_sums = Memo(self._weigh)
-
-    def __call__(self, sentences: Sentences) -> np.ndarray:
-        return sentences.sums(self._word_sums(sentences.words).to_numpy())
-
-    def _weigh(self, words: pa.Array) -> pa.Array:
-        if self._landmarks is None or not len(words):
-            return pa.array(np.zeros(len(words)))
-        return pa.array(np.concatenate([block @ self._weights for block in self._landmarks.kernel_blocks(_str(words))]))
-
-
 def _labelled_sample(documents: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     texts = corpus_texts(documents, valid=True)
-    known = only(labels, "doc_id", "toxic").dropna().select(F.col("doc_id").cast("long"), F.col("toxic").cast("boolean"))
-    known = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).join(texts, "doc_id", "left_semi")
+    known = only(labels, "doc_id", "toxic").dropna().groupBy(F.col("doc_id").cast("long").alias("doc_id"))
+    known = known.agg(F.max(F.col("toxic").cast("boolean")).alias("toxic")).join(texts, "doc_id", "left_semi")
     chosen = settled(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit))
     return texts.join(F.broadcast(chosen), "doc_id").hint("rebalance")
 
 
 def _choose_landmarks(sample: DataFrame, count: int) -> tuple[list[str], list[str]]:
-    """Words that tell of toxic documents, and frequent words of clean ones to set against them.
+    """*Cues* that tell of toxic documents, and *decoys*: the harmless words most easily taken for them.
 
     A word tells as much as the lower Wilson bound of the toxic share among the documents that have it. Each
     toxic document offers only its most telling words, so that many copies of one do not crowd out the rest.
     """
     occurrences = sample.mapInArrow(_distinct_words, "doc_id long, toxic boolean, word string")
-    occurrences = settled(occurrences.where(F.octet_length("word") <= _MAX_LANDMARK_BYTES))
+    occurrences = occurrences.where(F.octet_length("word") <= _MAX_LANDMARK_BYTES)
     counts = settled(occurrences.groupBy("word").agg(F.count_if("toxic").alias("hits"), F.count("*").alias("n")))
     bound = F.expr("(hits + 2 - 2 * sqrt(hits * (n - hits) / n + 1)) / (n + 4)").alias("bound")
     telling = counts.where("2 * hits > n").select("word", bound).orderBy(F.desc("bound"), "word").limit(_TELLING_WORDS)
-    best_first = Window.partitionBy("doc_id").orderBy(F.desc("bound"), "word")
-    offers = occurrences.where("toxic").join(F.broadcast(telling), "word").withColumn("place", F.rank().over(best_first))
-    votes = offers.where(F.col("place") <= _OFFERS).groupBy("word").agg(F.sum(F.expr("bound / place")).alias("votes"))
-    cues = [row.word for row in votes.orderBy(F.desc(F.round("votes", 9)), "word").take(count - count // 4)]
-    frequent = counts.where("2 * hits <= n").orderBy(F.desc("n"), "word")
-    return cues, [row.word for row in frequent.take(count - len(cues))]
+    place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("bound"), "word"))
+    offers = occurrences.where("toxic").join(F.broadcast(telling), "word").withColumn("place", place)
+    votes = offers.where(F.col("place") <= _OFFERS).groupBy("word").agg(F.sum(F.expr("bound / place")).alias("merit"))
+    if not (cues := _best_words(votes, count // 2)):
+        return [], []
+    harmless = counts.where("2 * hits <= n").mapInArrow(partial(_confusion, cues), "word string, merit double")
+    return cues, _best_words(harmless, count - len(cues))
 
 
-def _distinct_words(batches: Batches) -> Batches:
-    for rows, texts in text_chunks(batches):
-        sentences = Sentences.of(texts)
-        coded = sentences.words.dictionary_encode()
-        pairs = np.sort(owners(sentences.word_bounds[sentences.bounds]) << 32 | coded.indices.to_numpy())
-        pairs = pairs[run_bounds(pairs)[:-1]]
-        words = coded.dictionary.take(pairs & 0xFFFFFFFF).view(pa.string())
-        yield rows.select(["doc_id", "toxic"]).take(pairs >> 32).append_column("word", words)
+def _best_words(words: DataFrame, count: int) -> list[str]:
+    return [row.word for row in words.orderBy(F.desc(F.round("merit", 6)), "word").take(count)]
 
 
-def _suspect_sentences(words: tuple[str, ...], cues: int, batches: Batches) -> Batches:
-    """The kernel rows of each document's sentences that are most like the first `cues` landmarks."""
-    landmarks, suspicion = Landmarks(words), _SentenceSums(words[:cues], (1.0,) * cues)
-    for rows, texts in text_chunks(batches):
-        sentences = Sentences.of(texts)
-        text = owners(sentences.bounds)
-        place = np.arange(len(text)) - sentences.bounds[text]
-        offered = place < _OFFERS
-        chosen = np.lexsort([-suspicion(sentences).round(6), text])[offered]
-        lengths = np.diff(sentences.word_bounds)[chosen]
-        coded = sentences.words.take(ranges(sentences.word_bounds[chosen], lengths)).dictionary_encode()
-        kernel = _sum_rows(landmarks.kernel(_str(coded.dictionary)), coded.indices.to_numpy(), bounds_of(lengths))
-        packed = Texts(kernel.view(np.uint8).ravel(), 4 * len(words) * np.arange(len(chosen) + 1)).to_arrow()
-        own = rows.select(["doc_id", "toxic"]).take(text[offered])
-        yield pa.record_batch([own["doc_id"], place[offered], own["toxic"], packed], ["doc_id", "place", "toxic", "kernel"])
+def _fetch(sample: DataFrame, compute) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The rows that `compute` makes of the sample, in a fixed order: a matrix, each document's bounds, labels."""
+    rows = sample.mapInArrow(compute, "doc_id long, toxic boolean, values array<float>").toArrow().sort_by("doc_id")
+    matrix = flat_lists(rows["values"].combine_chunks())[1].reshape(len(rows), -1)
+    return matrix, run_bounds(rows["doc_id"].to_numpy()), rows["toxic"].to_numpy()
 
 
-def _sum_rows(matrix: np.ndarray, rows: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    sums, lengths = np.zeros((len(bounds) - 1, matrix.shape[1]), dtype=matrix.dtype), np.diff(bounds)
-    for step in range(lengths.max(initial=0)):
-        sums[lengths > step] += matrix[rows[bounds[:-1][lengths > step] + step]]
-    return sums
+def _fit(kernel: Landmarks, cues: list[str], rows: np.ndarray, bags: np.ndarray, toxic: np.ndarray) -> ToxicityModel:
+    """Start from each toxic document's most suspect sentence, and add those that the machine then finds toxic.
 
+    Cues that turn out toxic on their own are then also taught with a character inserted.
+    """
+    whitening = kernel.whitening().astype(np.float32)
+
+    def features_of(kernel_rows: np.ndarray) -> np.ndarray:
+        return np.column_stack([kernel_rows @ whitening, np.ones(len(kernel_rows), dtype=np.float32)])
 
-def _fit_bags(features: np.ndarray, bags: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """Fit on all offered sentences, then again without those of toxic documents that seem harmless."""
-    used, solution = np.ones(len(toxic), dtype=bool), np.zeros(features.shape[1], dtype=np.float32)
+    features, used = features_of(rows), ~toxic
+    used[bags[:-1]] = True
     for _ in range(_RELABELLINGS):
-        solution = _fit_machine(features, np.where(toxic, 1, -1).astype(np.float32), used, solution)
+        solution = fit_machine(features, toxic, _COST * used)
         margins = features @ solution
         used = ~toxic | (margins > 0) | (margins == np.maximum.reduceat(margins, bags[:-1])[owners(bags)])
-    return solution
+
+    uses = (rows[toxic & used, : len(cues)] > 0.999).sum(axis=0) * (features_of(kernel.kernel(cues)) @ solution > 0)
+    disguises = {word: count / len(cue) for cue, count in zip(cues, uses) if count for word in _disguises(cue)}
+    features = np.concatenate([features, features_of(kernel.kernel(list(disguises)))])
+    costs = np.append(used, _DISGUISE_COST * np.array(list(disguises.values())))
+    solution = fit_machine(features, np.append(toxic, [True] * len(disguises)), _COST * costs)
+    return ToxicityModel(kernel.words, (whitening @ solution[:-1]).tolist(), float(solution[-1]), [])
+
+
+def _disguises(word: str) -> Iterator[str]:
+    return (word[:place] + extra + word[place:] for place in range(1, len(word)) for extra in ("?", word[place]))
 
 
-def _fit_machine(features: np.ndarray, signs: np.ndarray, used: np.ndarray, solution: np.ndarray) -> np.ndarray:
-    """A linear support vector machine with squared hinge loss, by Newton's method in the primal."""
+def _word_sums(landmarks: list[str], weights: list[float]) -> Memo:
+    """Inside a task: a function from words to the weighted sums of their kernels with the landmarks."""
+    kernel, weights = Landmarks(landmarks or [""]), np.array(weights or [0.0])
 
-    def objective(weights: np.ndarray) -> float:
-        slack = np.maximum(1 - signs * (features @ weights), 0)[used].astype(np.float64)
-        return float(weights @ weights + _COST * slack @ slack)
+    def weigh(words: pa.Array) -> pa.Array:
+        return pa.array(np.concatenate([[], *(block @ weights for block in kernel.kernel_blocks(_strings(words)))]))
 
-    for _ in range(50):
-        support = used & (signs * (features @ solution) < 1)
-        vectors = features[support]
-        curvature = vectors.T @ vectors + np.eye(len(solution)) / _COST
-        step = np.linalg.solve(curvature, vectors.T @ signs[support]).astype(np.float32) - solution
-        best = min((solution + size * step for size in (1, 0.5, 0.25, 0.1)), key=objective)
-        if objective(best) > objective(solution) * (1 - 1e-6):
-            break
-        solution = best
-    return solution
+    return Memo(weigh)
 
 
-def _calibrate(margins: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
-    """Platt scaling: a logistic curve through the margins, with targets drawn in a little from 0 and 1."""
-    targets = np.where(toxic, (toxic.sum() + 1) / (toxic.sum() + 2), 1 / ((~toxic).sum() + 2))
-    inputs, curve = np.column_stack([margins, np.ones(len(margins))]), np.zeros(2)
-    for _ in range(50):
-        fitted = _logistic(inputs @ curve)
-        curvature = inputs.T @ (inputs * (fitted * (1 - fitted))[:, None]) + 1e-6 * np.eye(2)
-        curve += np.linalg.solve(curvature, inputs.T @ (targets - fitted))
-    return float(curve[0]), float(curve[1])
+def _calibration_inputs(model: ToxicityModel, batches: Iterator[pa.Array]) -> Iterator[np.ndarray]:
+    """For each text its worst margin, the mean of its worst tenth, and a one."""
+    word_sums = _word_sums(model.landmarks, model.weights)
+    for batch in batches:
+        inputs = np.tile([model.bias, model.bias, 1], (len(batch), 1))
+        for rows, texts in Texts.of(batch).chunks():
+            sentences = Sentences.of(texts)
+            sums = sentences.sums(word_sums(sentences.words).to_numpy())
+            worst_first, text, place = _ranked(sentences, sums)
+            for column, counts in enumerate([np.ones(len(texts)), np.ceil(np.diff(sentences.bounds) / 10)]):
+                inputs[rows, column] += np.bincount(text, sums[worst_first] * (place < counts[text]) / counts[text], len(texts))
+        yield inputs
+
+
+def _ranked(sentences: Sentences, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sentences by text and falling value, with the text and the place in it of each."""
+    text = owners(sentences.bounds)
+    return np.lexsort([-values.round(6), text]), text, np.arange(len(text)) - sentences.bounds[text]
+
+
+def _labelled_inputs(model: ToxicityModel, batches: Batches) -> Batches:
+    for batch in batches:
+        yield _with_values(batch, next(_calibration_inputs(model, iter([batch["text"]]))))
+
+
+def _distinct_words(batches: Batches) -> Batches:
+    for rows, texts in text_chunks(batches):
+        sentences = Sentences.of(texts)
+        coded = sentences.words.dictionary_encode()
+        pairs = np.sort(owners(sentences.word_bounds[sentences.bounds]) << 32 | coded.indices.to_numpy())
+        pairs = pairs[run_bounds(pairs)[:-1]]
+        words = coded.dictionary.take(pairs & 0xFFFFFFFF).view(pa.string())
+        yield rows.select(["doc_id", "toxic"]).take(pairs >> 32).append_column("word", words)
+
+
+def _confusion(cues: list[str], batches: Batches) -> Batches:
+    kernel = Landmarks(cues)
+    for batch in batches:
+        likeness = kernel.kernel(_strings(batch["word"])).max(axis=1)
+        yield pa.record_batch({"word": batch["word"], "merit": likeness * np.sqrt(batch["n"].to_numpy())})
+
+
+def _suspect_sentences(kernel: Landmarks, cues: list[str], batches: Batches) -> Batches:
+    """The kernel rows of each document's sentences that are most like the cues, the most suspect first."""
+    suspicion = _word_sums(cues, [1.0] * len(cues))
+    for rows, texts in text_chunks(batches):
+        sentences = Sentences.of(texts)
+        worst_first, text, place = _ranked(sentences, sentences.sums(suspicion(sentences.words).to_numpy()))
+        chosen = worst_first[place < _OFFERS]
+        lengths = np.diff(sentences.word_bounds)[chosen]
+        coded = sentences.words.take(ranges(sentences.word_bounds[chosen], lengths)).dictionary_encode()
+        of_words, numbers = kernel.kernel(_strings(coded.dictionary)), coded.indices.to_numpy()
+        sums, firsts = np.zeros((len(chosen), len(kernel.words))), bounds_of(lengths)[:-1]
+        for step in range(lengths.max(initial=0)):
+            sums[lengths > step] += of_words[numbers[firsts[lengths > step] + step]]
+        yield _with_values(rows.select(["doc_id", "toxic"]).take(text[place < _OFFERS]), sums)
 
 
-def _logistic(values: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(values / 2)
+def _with_values(rows: pa.RecordBatch, matrix: np.ndarray) -> pa.RecordBatch:
+    values = list_array(matrix.shape[1] * np.arange(len(matrix) + 1), matrix.astype(np.float32).ravel())
+    return rows.select(["doc_id", "toxic"]).append_column("values", values)
 
 
-def _str(words: pa.Array) -> list[str]:
-    return words.view(pa.string()).to_numpy(zero_copy_only=False).tolist()
+def _strings(words: pa.Array) -> list[str]:
+    return words.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
