@@ -36,6 +36,8 @@ _TELLING_WORDS = 20_000
 _COST = 1.0
 _DISGUISE_COST = 0.5
 _RELABELLINGS = 2
+# Margins count only up to this, so that plain insults do not set a bar that disguised ones miss.
+_SURE_MARGIN = 1.0
 
 
 @dataclass(frozen=True)
@@ -56,7 +58,9 @@ class ToxicityModel:
 
         @F.arrow_udf("double")
         def scores(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            return (pa.array(logistic(inputs @ self.calibration)) for inputs in _calibration_inputs(self, batches))
+            word_sums = _word_sums(self.landmarks, self.weights)
+            for batch in batches:
+                yield pa.array(logistic(_calibration_inputs(self, word_sums, batch) @ self.calibration))
 
         return scores(valid_utf8(text))
 
@@ -177,7 +181,7 @@ def _disguises(word: str) -> Iterator[str]:
 
 def _word_sums(landmarks: list[str], weights: list[float]) -> Memo:
     """Inside a task: a function from words to the weighted sums of their kernels with the landmarks."""
-    kernel, weights = Landmarks(landmarks or [""]), np.array(weights or [0.0])
+    kernel, weights = Landmarks(landmarks or ["?"]), np.array(weights or [0.0])
 
     def weigh(words: pa.Array) -> pa.Array:
         return pa.array(np.concatenate([[], *(block @ weights for block in kernel.kernel_blocks(_strings(words)))]))
@@ -185,18 +189,17 @@ def _word_sums(landmarks: list[str], weights: list[float]) -> Memo:
     return Memo(weigh)
 
 
-def _calibration_inputs(model: ToxicityModel, batches: Iterator[pa.Array]) -> Iterator[np.ndarray]:
+def _calibration_inputs(model: ToxicityModel, word_sums: Memo, column: pa.Array) -> np.ndarray:
     """For each text its worst margin, the mean of its worst tenth, and a one."""
-    word_sums = _word_sums(model.landmarks, model.weights)
-    for batch in batches:
-        inputs = np.tile([model.bias, model.bias, 1], (len(batch), 1))
-        for rows, texts in Texts.of(batch).chunks():
-            sentences = Sentences.of(texts)
-            sums = sentences.sums(word_sums(sentences.words).to_numpy())
-            worst_first, text, place = _ranked(sentences, sums)
-            for column, counts in enumerate([np.ones(len(texts)), np.ceil(np.diff(sentences.bounds) / 10)]):
-                inputs[rows, column] += np.bincount(text, sums[worst_first] * (place < counts[text]) / counts[text], len(texts))
-        yield inputs
+    inputs = np.tile([model.bias, model.bias, 1], (len(column), 1))
+    for rows, texts in Texts.of(column).chunks():
+        sentences = Sentences.of(texts)
+        sums = np.minimum(sentences.sums(word_sums(sentences.words).to_numpy()), _SURE_MARGIN - model.bias)
+        worst_first, text, place = _ranked(sentences, sums)
+        for slot, counts in enumerate([np.ones(len(texts)), np.ceil(np.diff(sentences.bounds) / 10)]):
+            shares = (place < counts[text]) / counts[text]
+            inputs[rows, slot] += np.bincount(text, sums[worst_first] * shares, len(texts))
+    return inputs
 
 
 def _ranked(sentences: Sentences, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -206,8 +209,9 @@ def _ranked(sentences: Sentences, values: np.ndarray) -> tuple[np.ndarray, np.nd
 
 
 def _labelled_inputs(model: ToxicityModel, batches: Batches) -> Batches:
+    word_sums = _word_sums(model.landmarks, model.weights)
     for batch in batches:
-        yield _with_values(batch, next(_calibration_inputs(model, iter([batch["text"]]))))
+        yield _with_values(batch, _calibration_inputs(model, word_sums, batch["text"]))
 
 
 def _distinct_words(batches: Batches) -> Batches:
