@@ -40,6 +40,31 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     return sorted((tuple(row.values()) for row in records(rows.select(*columns or "*"))), key=_sort_key)
 
 
+def plan_steps(executed: DataFrame) -> list[tuple[str, dict]]:
+    """Each step of a plan that has been collected: its name with its output columns, and its counters."""
+
+    def listed(sequence) -> list:
+        return [sequence.apply(place) for place in range(sequence.size())]
+
+    steps, waiting = [], [executed._jdf.queryExecution().executedPlan()]
+    while waiting:
+        name = (step := waiting.pop()).nodeName()
+        counters = {pair._1(): pair._2().value() for pair in listed(step.metrics().toSeq())}
+        if name == "ShuffleQueryStage" and step.mapStats().isDefined():
+            counters["bytesByTask"] = list(step.mapStats().get().bytesByPartitionId())
+        steps.append((f"{name} {step.output().mkString(' ')}", counters))
+        if name == "AdaptiveSparkPlan":
+            waiting.append(step.executedPlan())
+        else:
+            waiting += [step.plan()] if name.endswith("QueryStage") else listed(step.children())
+    return steps
+
+
+def rows_shuffled(executed: DataFrame, column: str) -> int:
+    """How many rows with `column` a collected plan has shuffled."""
+    return sum(counters.get("shuffleRecordsWritten", 0) for name, counters in plan_steps(executed) if f" {column}#" in name)
+
+
 def run_sql(data_dir: str | Path, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in REQUIRED_COLUMNS:

@@ -1,13 +1,14 @@
 """The CSV reader against Python's own. All exports are made up, and their faults are deliberate."""
 
 import csv
+import gzip
 import io
 import random
 
 import pytest
 
-from tests.support import records, tuples
-from touchledger.sources.csv_exports import PURCHASE_COLUMNS, SPLIT_ABOVE_BYTES, scan_csv, with_file_ids
+from tests.support import plan_steps, records, tuples
+from touchledger.sources.csv_exports import PURCHASE_COLUMNS, scan_csv, scan_records, with_file_ids
 
 HAND_WRITTEN = [
     '\ufeffID,Amount,ZipCode\r\n007,"1,50",02134\r\n\r\n8,,\r\n9\r\n10,1,2,3',
@@ -40,14 +41,33 @@ def read_plainly(file_id: int, content: str) -> list[dict]:
     ]
 
 
-@pytest.mark.parametrize("split_above_bytes", [SPLIT_ABOVE_BYTES, 500, 0], ids=["whole", "mixed", "split"])
-def test_records_match_the_csv_module(spark, settings, tmp_path, split_above_bytes):
-    settings({"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.maxPartitionNum": "8"})
+@pytest.fixture(params=[1 << 27, 700, 61], ids=["whole", "blocks", "tiny blocks"])
+def any_block_size(request, settings):
+    limits = {"spark.sql.files.maxPartitionNum": "4", "spark.sql.execution.arrow.maxRecordsPerBatch": "50"}
+    settings({"spark.sql.files.maxPartitionBytes": str(request.param), **limits})
+
+
+def split_by_signs(content: str) -> list[str]:
+    """The records of any text, one sign at a time."""
+    found, state = [""], "cell start"
+    for sign in content:
+        if state == "quoted":
+            state = "cell start" if sign == '"' else state
+        elif sign == '"' and state == "cell start":
+            state = "quoted"
+        else:
+            state = "cell start" if sign in ",\n" else "plain"
+        found += [""] if sign == "\n" and state != "quoted" else [found.pop() + sign]
+    found += found.pop().split("\n") if state == "quoted" else []
+    return [record.removesuffix("\r") for record in found if record not in ("", "\r")]
+
+
+def test_records_match_the_csv_module(spark, any_block_size, tmp_path):
     rng = random.Random(5)
     exports = [*HAND_WRITTEN, *(random_export(rng) for _ in range(6))]
     for file_id, content in enumerate(exports):
         (tmp_path / f"{file_id}.csv").write_bytes(content.encode())
-    scanned = with_file_ids(scan_csv(spark, str(tmp_path), split_above_bytes)).orderBy("file_id", "record_no")
+    scanned = with_file_ids(scan_csv(spark, str(tmp_path))).orderBy("file_id", "record_no")
     assert records(scanned) == [row for export in enumerate(exports) for row in read_plainly(*export)]
 
 
@@ -56,3 +76,27 @@ def test_broken_quoting_stays_inside_its_file(spark, tmp_path):
     (tmp_path / "2.csv").write_text('order_id,value\n"3",\n4\n')
     sound = with_file_ids(scan_csv(spark, str(tmp_path))).where("file_id = 2")
     assert tuples(sound, "order_id", "value") == [("3", ""), ("4", None)]
+
+
+def test_damaged_files_give_the_same_records_at_every_block_size(spark, any_block_size, tmp_path):
+    rng = random.Random(8)
+    signs = ["a", "b,", ",", '"', '""', ',"', "\n", "\n", "\r\n", "plain,line\n" * 9]
+    exports = ["".join(rng.choices(signs, k=rng.randrange(200))) for _ in range(25)]
+    for file_id, content in enumerate(exports):
+        (tmp_path / f"{file_id}.csv").write_bytes(content.encode())
+    scanned = tuples(with_file_ids(scan_records(spark, str(tmp_path))), "file_id", "record_no", "cells")
+    expected = [(file_id, *record) for file_id, text in enumerate(exports) for record in enumerate(split_by_signs(text))]
+    assert [(file_id, number, ",".join(cells)) for file_id, number, cells in scanned] == expected
+
+
+def test_stray_quotes_open_quotes_and_gzip_lose_no_record(spark, settings, tmp_path):
+    settings({"spark.sql.files.maxPartitionBytes": "2000"})
+    firsts = ['1,"two\nlines",5" screen,7', '1,5" screen,"two\nlines",7', '1,"never closed,x,7', "1,x,y,7"]
+    for file_id, first in enumerate(firsts):
+        content = (f"id,zip,fbc,value\n{first}\n" + "2,x,y,8\n" * 500).encode()
+        name, content = ("3.csv.gz", gzip.compress(content)) if file_id == 3 else (f"{file_id}.csv", content)
+        (tmp_path / name).write_bytes(content)
+    scanned = with_file_ids(scan_csv(spark, str(tmp_path))).select("file_id", "record_no", "value")
+    expected = [(file_id, number, "8" if number > 1 else "7") for file_id in range(4) for number in range(1, 502)]
+    assert sorted(map(tuple, scanned.collect())) == expected
+    assert sum(counters.get("shuffleRecordsWritten", 0) for _, counters in plan_steps(scanned)) == 2

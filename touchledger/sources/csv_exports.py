@@ -2,14 +2,20 @@
 
 Spark's CSV source applies one header to a whole folder and reads empty and missing cells alike. Here
 the difference decides whether a fallback column counts, so the files are read as text and cut into
-records and cells with built-in expressions. Ordinary files need no shuffle. A file too large for one
-task is read in blocks, and the records that span lines or blocks are put together again.
+records and cells with built-in expressions.
+
+Every file, compressed or not, is read line by line in Spark's own blocks. A block cannot tell whether it
+begins inside quotes, so its task numbers the records for both cases. One summary row per block then settles
+which case holds. Only those rows, the headers and the records that span lines pass between tasks.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import cache
+from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession, Window, WindowSpec
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from touchledger.functions.text import ascii_lower
@@ -41,36 +47,35 @@ PURCHASE_COLUMNS = (
     "fbclid",
     "utm_source",
 )
-SPLIT_ABOVE_BYTES = 32 * 1024 * 1024
 
 # Quantifiers are possessive so that cells of any length match without backtracking.
 _INSIDE_QUOTES = r'[^"]*+(?:""[^"]*+)*+'
-_CELL = rf'(?:"{_INSIDE_QUOTES}")?+[^,\n]*+'
-_RECORD = rf"(?!\r?\n|\r?\z){_CELL}(?:,{_CELL})*+"
-_CELL_AFTER_COMMA = rf",({_CELL})"
-_LINE_OPENS_QUOTES = rf'\A(?:(?:"{_INSIDE_QUOTES}"|(?!")[^,]*+),)*+"{_INSIDE_QUOTES}\z'
-_LINE_CLOSES_QUOTES = rf'\A{_INSIDE_QUOTES}"(?:,|\r?\z)'
+# Only a quote that begins a cell opens quotes. Any other is data.
+_CELL_AFTER_COMMA = rf',((?:"{_INSIDE_QUOTES}")?+[^,]*+)'
+_ENDS_IN_QUOTES = rf'\A(?:(?:"{_INSIDE_QUOTES}"|(?!"))[^,]*+,)*+"{_INSIDE_QUOTES}\z'
+
+# `filled` counts a block's non-empty lines so far. For either way in which the block may begin, `records` counts
+# the records begun so far, and `opened` is the value of `filled` at which the latest of them began.
+_CASE = "struct<begins_inside: boolean, ends_inside: boolean, records: long, opened: long>"
+_LINES = f"file string, block long, line string, line_no long, filled long, if_outside {_CASE}, if_inside {_CASE}"
 
 
-def scan_csv(spark: SparkSession, paths: str | Sequence[str], split_above_bytes: int = SPLIT_ABOVE_BYTES) -> DataFrame:
+def scan_csv(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """One row per record: `file`, `record_no` and the twenty purchase columns as text."""
-    return purchase_columns(scan_records(spark, paths, split_above_bytes).where("record_no > 0")).select(
-        "file", "record_no", *PURCHASE_COLUMNS
-    )
+    records = scan_records(spark, paths).where("record_no > 0")
+    return purchase_columns(records).select("file", "record_no", *PURCHASE_COLUMNS)
 
 
-def scan_records(
-    spark: SparkSession, paths: str | Sequence[str], split_above_bytes: int = SPLIT_ABOVE_BYTES
-) -> DataFrame:
-    """Every record with its file's `header` names, and its `cells` as written. The header is record 0."""
-    paths = [paths] if isinstance(paths, str) else list(paths)
-    is_large = F.col("_metadata.file_size") > split_above_bytes
-    files = spark.read.format("binaryFile").load(paths)
-    records = _records_of_whole_files(files.where(~is_large))
-    if not files.where(is_large).select("path").isEmpty():
-        lines = spark.read.text(paths, lineSep="\n").where(is_large)
-        records = records.unionByName(_records_of_split_files(lines))
-    return computed_once(records, cells=_cells(F.col("record"))).drop("record")
+def scan_records(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """Every record with its file's `header` names, and its `cells` as written. The header is record 0.
+
+    If a file ends inside quotes, each line from the start of that last record on is a record of its own.
+    """
+    lines = _lines_by_record(spark.read.text(paths if isinstance(paths, str) else list(paths), lineSep="\n"))
+    first_records = _reunited(lines.where("record_no = 0"))
+    headers = folders.stored(_with_header(first_records, F.col("record")).select("file", "header", "places"))
+    records = _reunited(lines.where("not alone")).union(lines.where("alone").select("file", "record_no", "line"))
+    return computed_once(skew_join(records, headers, "file"), cells=_cells(F.col("record"))).drop("record")
 
 
 def purchase_columns(records: DataFrame) -> DataFrame:
@@ -100,91 +105,100 @@ def with_file_ids(records: DataFrame) -> DataFrame:
     return records.withColumn("file", file_id).withColumnRenamed("file", "file_id")
 
 
-def _records_of_whole_files(files: DataFrame) -> DataFrame:
-    text = F.regexp_replace(F.col("content").cast("string"), "\\A\ufeff", "")
-    records = F.regexp_extract_all(text, F.lit(_RECORD), 0)
-    files = files.select(F.col("_metadata.file_path").alias("file"), records.alias("records"))
-    return (
-        _with_header(files, F.get("records", 0))
-        .select("file", "header", "places", F.posexplode_outer("records").alias("record_no", "record"))
-        .where("record_no is not null")
-        .withColumn("record_no", F.col("record_no").cast("long"))
-    )
-
-
-def _records_of_split_files(text: DataFrame) -> DataFrame:
-    lines = folders.checkpointed(_number_lines_by_record(text))
+def _reunited(lines: DataFrame) -> DataFrame:
     in_order = F.sort_array(F.collect_list(F.struct("block", "line_no", "line")))
-    reunited = lines.where("not alone").groupBy("file", "record_no").agg(F.array_join(in_order["line"], "\n"))
-    records = lines.where("alone").select("file", "record_no", F.col("line").alias("record")).union(reunited)
-    headers = _with_header(records.where("record_no = 0"), F.col("record")).select("file", "header", "places")
-    return skew_join(records, headers, "file")
-
+    return lines.groupBy("file", "record_no").agg(F.array_join(in_order["line"], "\n").alias("record"))
 
-def _number_lines_by_record(text: DataFrame) -> DataFrame:
-    """Give each line the number of its record, and say whether it is `alone` in it.
 
-    A block cannot tell whether it begins inside quotes, so it counts its records for both cases. A pass
-    over the blocks' totals then settles which case holds, and how many records came before.
-    """
-    line, opens, closes = F.col("line"), F.col("opens"), F.col("closes")
-    odd_quotes = F.regexp_count(line, F.lit('"')) % 2 == 1
-    lines = text.select(
+def _lines_by_record(text: DataFrame) -> DataFrame:
+    """Give each line the number of its record, and say whether it is `alone` in it."""
+    line = F.col("value")
+    has_quotes = line.contains('"')
+    flagged = text.select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("line_no"),
-        F.col("value").alias("line"),
-    ).withColumns(
-        {
-            "opens": odd_quotes & line.rlike(_LINE_OPENS_QUOTES),
-            "closes": odd_quotes & line.rlike(_LINE_CLOSES_QUOTES),
-            "filled": ~line.isin("", "\r"),
-        }
-    )
-    # A line that can only open or only close quotes settles the state. One that can do either flips it.
-    effects = {"sets": F.when(opens != closes, opens.cast("int")), "flips": (opens & closes).cast("int")}
-    in_block = Window.partitionBy("file", "block").orderBy("line_no")
-    lines = _track_quotes(lines.withColumns(effects), in_block)
-
-    in_file = Window.partitionBy("file").orderBy("block")
-    starts = (F.count_if(F.col("filled") & (_in_quotes(F.lit(start)) == 0)) for start in (0, 1))
-    blocks = lines.groupBy("file", "block").agg(
-        F.max_by("as_if_from", F.when(F.col("sets").isNotNull(), F.col("line_no"))).alias("sets"),
-        F.sum("flips").alias("flips"),
-        F.array(*starts).alias("starts"),
-    )
-    records = F.get("starts", "start")
-    blocks = (
-        _track_quotes(blocks, in_file)
-        .withColumn("start", _in_quotes(F.lit(0)))
-        .select("file", "block", "start", (F.sum(records).over(in_file) - records).alias("before"))
+        line.alias("line"),
+        (~line.isin("", "\r")).alias("is_filled"),
+        (has_quotes & line.rlike(_ENDS_IN_QUOTES)).alias("opens"),
+        (~has_quotes | F.concat(F.lit('"'), line).rlike(_ENDS_IN_QUOTES)).alias("stays_open"),
     )
-
-    outside = _in_quotes(F.col("start")) == 0
-    record_no = F.col("before") + F.count_if(outside & F.col("filled")).over(in_block) - 1
-    return (
-        lines.join(blocks, ["file", "block"])
-        .where(F.col("filled") | ~outside)
-        .select("file", "block", "line_no", "line", record_no.alias("record_no"), (outside & ~opens).alias("alone"))
+    lines = folders.stored(flagged.mapInArrow(_number_in_blocks, _LINES))
+    placed = lines.join(folders.stored(_block_starts(lines)), ["file", "block"])
+
+    case = _actual_case()
+    record_no = F.col("records_before") + case.records - 1
+    surplus = F.col("filled_before") + F.col("filled") - F.col("unclosed_from")
+    unclosed = F.coalesce(surplus >= 0, F.lit(False))
+    return placed.where(~F.col("line").isin("", "\r") | (case.begins_inside & ~unclosed)).select(
+        "file",
+        "block",
+        "line_no",
+        "line",
+        (record_no + F.when(unclosed, surplus).otherwise(0)).alias("record_no"),
+        (unclosed | ~(case.begins_inside | case.ends_inside)).alias("alone"),
     )
 
 
-def _track_quotes(steps: DataFrame, order: WindowSpec) -> DataFrame:
-    """Prepare `_in_quotes` for lines or blocks, each of which first `sets` the state, if not null, then `flips` it.
-
-    Setting the state is the same as having started from the one that leads there by flips alone.
-    """
-    earlier = order.rowsBetween(Window.unboundedPreceding, -1)
+def _block_starts(lines: DataFrame) -> DataFrame:
+    """For each block, whether it begins `inside` quotes, what came before it, and where its file's quoting fails."""
+    last_line = F.max_by(F.struct("filled", "if_outside", "if_inside"), "line_no").alias("last")
+    blocks = lines.groupBy("file", "block").agg(last_line).select("file", "block", "last.*")
+    in_file = Window.partitionBy("file").orderBy("block")
+    earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
+    whole = in_file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+    def before(value: Column) -> Column:
+        return F.coalesce(F.sum(value.cast("long")).over(earlier), F.lit(0))
+
+    # A block keeps the state, flips it, or ends the same way however it began. The last is as good as having
+    # begun the file in the state that leads there by the flips alone.
+    opens, stays_open = F.col("if_outside.ends_inside"), F.col("if_inside.ends_inside")
+    as_if_from = F.when(opens == stays_open, opens != F.col("flipped"))
+    inside = F.coalesce(F.last(as_if_from, ignorenulls=True).over(earlier), F.lit(False)) != F.col("flipped")
+    case = _actual_case()
+    last_opened = F.max(F.when(case.records > 0, F.col("filled_before") + case.opened)).over(whole)
     return (
-        steps.withColumn("flipped", F.coalesce(F.sum("flips").over(earlier), F.lit(0)))
-        .withColumn("as_if_from", (F.col("sets") + F.col("flipped")) % 2)
-        .withColumn("settled_start", F.last("as_if_from", ignorenulls=True).over(earlier))
+        blocks.withColumns({"flipped": before(opens & ~stays_open) % 2 == 1, "filled_before": before(F.col("filled"))})
+        .withColumn("inside", inside)
+        .select(
+            "file",
+            "block",
+            "inside",
+            "filled_before",
+            before(case.records).alias("records_before"),
+            F.when(F.last(case.ends_inside).over(whole), last_opened).alias("unclosed_from"),
+        )
     )
 
 
-def _in_quotes(start: Column) -> Column:
-    """1 if a `_track_quotes` row begins inside quotes, else 0, given the same of its window's first row."""
-    return ((F.coalesce("settled_start", start) + F.col("flipped")) % 2).cast("int")
+def _actual_case() -> Column:
+    return F.when(F.col("inside"), F.col("if_inside")).otherwise(F.col("if_outside"))
+
+
+def _number_in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Running counts over each block's lines in the order of reading, which a window could only get by a shuffle."""
+    current = None
+    for batch in filter(len, batches):
+        files, blocks = batch["file"].dictionary_encode().indices.to_numpy(), batch["block"].to_numpy()
+        for start, end in pairwise([0, *np.flatnonzero(np.diff(files) | np.diff(blocks)) + 1, len(batch)]):
+            lines = batch[start:end]
+            if current != (current := (lines["file"][0].as_py(), blocks[start])):
+                line_no, filled, states = 0, np.zeros(1, dtype=np.int64), [(False, 0, 0), (True, 0, 0)]
+            is_filled, opens, stays_open = (np.asarray(lines[name]) for name in ("is_filled", "opens", "stays_open"))
+            filled = filled[-1] + np.cumsum(is_filled)
+            flipped = np.cumsum(opens & ~stays_open) % 2 == 1
+            settled_at = np.maximum.accumulate(np.where(opens == stays_open, np.arange(len(lines)), -1))
+            columns = [*lines.columns[:3], line_no + np.arange(len(lines)), filled]
+            for case, (inside, records, opened) in enumerate(states):
+                ends_inside = np.append(opens ^ flipped, inside)[settled_at] ^ flipped
+                begins_inside = np.append(inside, ends_inside[:-1])
+                begins = is_filled & ~begins_inside
+                records, opened = records + np.cumsum(begins), np.maximum.accumulate(np.where(begins, filled, opened))
+                fields = {"begins_inside": begins_inside, "ends_inside": ends_inside, "records": records, "opened": opened}
+                columns.append(pa.record_batch(fields).to_struct_array())
+                states[case] = ends_inside[-1], records[-1], opened[-1]
+            line_no += len(lines)
+            yield pa.record_batch(columns, ["file", "block", "line", "line_no", "filled", "if_outside", "if_inside"])
 
 
 def _with_header(files: DataFrame, first_record: Column) -> DataFrame:
