@@ -1,3 +1,4 @@
+import json
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -40,6 +41,28 @@ def test_loads_are_found_by_their_exact_name(spark, tmp_path):
     assert (len(table.loads()), table.read().count(), table.read("1").count()) == (1, 4, 2)
 
 
+def test_opening_a_table_touches_few_of_ten_thousand_commits(spark, tmp_path, monkeypatch):
+    AppendTable(spark, str(tmp_path)).append(spark.range(3), "first")
+    first = json.loads((tmp_path / "_versions" / f"{0:012d}.json").read_text())
+    for version in range(1, 10_000):
+        compaction = first | {"name": "_compaction", "version": version}
+        (tmp_path / "_versions" / f"{version:012d}.json").write_text(json.dumps(compaction))
+    touched, locate = [], folders._locate
+    monkeypatch.setattr(folders, "_locate", lambda session, path: touched.append(path) or locate(session, path))
+    table = AppendTable(spark, str(tmp_path))
+    assert (table.next_version(), table.read().count(), len(table.loads("first"))) == (10_000, 3, 1)
+    assert len(touched) < 60 and f"{tmp_path}/_versions" not in touched
+
+
+def test_compaction_leaves_a_large_old_load_alone(spark, tmp_path):
+    table = AppendTable(spark, str(tmp_path), lookup_key="id")
+    for number in range(7):
+        table.append(spark.range(number, number + 1))
+        table.compact(lambda rows: rows, max_loads=4 if number < 5 else 2)
+    assert [(load.first_version, load.version) for load in table.loads()] == [(0, 5), (6, 8)]
+    assert tuples(table.matching(spark.range(4, 2000))) == [(4,), (5,), (6,)]
+
+
 def test_published_files_are_never_replaced(spark, tmp_path):
     path = str(tmp_path / "summary.json")
     folders.publish_json(spark, path, {"é": 1})

@@ -1,6 +1,8 @@
 """Late rows, and crashes between a job's own writes and Spark's record of the micro-batch."""
 
 import json
+import os
+import time
 import uuid
 from collections import Counter
 from pathlib import Path
@@ -9,7 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import arrow_table, at, defined_rows, tuples
+from tests.support import arrow_table, at, defined_rows, frame, plan_steps, tuples
 from touchledger.delivery.transport import received
 from touchledger.plans.defaults import AS_OF, DATASET, PIXEL, dry_run
 from touchledger.plans.streams.jobs import stream_web_replay
@@ -133,6 +135,33 @@ def test_each_file_is_posted_once_across_a_crash(spark, tmp_path):
     assert received(spark, job.delivery.transport).count() == 4
 
 
+def test_files_dated_a_month_back_count_once(spark, tmp_path):
+    replay = CsvFolderReplay(spark, str(tmp_path / "replay"), DATASET, dry_run(spark, recorded=True), AS_OF)
+    buyers, exports, checkouts = RepeatBuyers(spark, str(tmp_path / "buyers")), tmp_path / "csv", tmp_path / "parquet"
+    exports.mkdir()
+    checkouts.mkdir()
+    for age_days in (0, 30, None):
+        if age_days is not None:
+            export, checkout = exports / f"{age_days}.csv", checkouts / f"{age_days}.parquet"
+            export.write_text("id,amount,created_at\nA,5,1/25/2024\n")
+            pq.write_table(arrow_table(SCHEMAS["guest_payments"], [(age_days, 7, 1, at("10:00"))]), checkout)
+            for file in (export, checkout):
+                os.utime(file, (time.time() - age_days * 86_400,) * 2)
+        replay.drain(watch_files(spark, str(exports)))
+        buyers.drain(watch_table(spark, "guest_payments", str(checkouts)))
+    assert tuples(replay.result(), "sent") == [(1,), (1,)] and received(spark, replay.delivery.transport).count() == 2
+    assert tuples(buyers.result(), "user_id", "most_orders") == [(7, 2)]
+
+
+def test_one_user_reads_a_small_part_of_a_large_history(spark, tmp_path, logs):
+    job = CurrentTouch(spark, str(tmp_path), logs)
+    job.history.append(spark.range(0, 2_000_000, numPartitions=2).selectExpr("id", "id % 200000 as user_id"))
+    related = job.related(frame(spark, "user_id long", [(5,)]))
+    assert len(related.collect()) == 10
+    scanned = [counters["numOutputRows"] for name, counters in plan_steps(related) if name.startswith("Scan parquet")]
+    assert 0 < sum(scanned) < 0.03 * 2_000_000
+
+
 def test_an_empty_stream_posts_nothing(spark, empty_dir):
     assert stream_web_replay(spark, empty_dir).count() == 0
 

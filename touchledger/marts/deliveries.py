@@ -18,7 +18,7 @@ class DeliveryTable(KeyedTable):
     """One row per destination and order. A later failure never undoes an acceptance."""
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, f"{path}/orders", SCHEMA, ["namespace", "order_id"])
+        super().__init__(spark, f"{path}/orders", SCHEMA, ["order_id", "namespace"])
         self._batches = AppendTable(spark, f"{path}/batches")
 
     def merge(self, reply_log: DataFrame) -> None:

@@ -2,7 +2,7 @@
 
 A load is written to a folder of its own and counts only once its commit file exists. A writer that
 stops midway therefore leaves the previous table readable, and nothing is ever overwritten or removed.
-Each table expects one writer at a time.
+Each table expects one writer at a time. Commits are numbered without gaps, so none ever has to be listed.
 """
 
 import uuid
@@ -11,7 +11,7 @@ from dataclasses import asdict, dataclass
 from typing import Any
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -22,49 +22,109 @@ from touchledger.storage import folders
 MAX_LOADS = 100
 _VERSION = "_version"
 _COMPACTION = "_compaction"
+_KEY_HASH = "_key_hash"
+# A lookup hands the scan at most 2 ** 8 ranges of key hashes.
+_RANGE_BITS = 8
 
 
 @dataclass(frozen=True)
 class Load:
-    """One commit: where its rows are, and whatever the writer wanted saved together with them."""
+    """One commit: where its rows are, and whatever the writer wanted saved together with them.
 
+    It stands for the commits from `first_version` to `version`; for several if it is a compaction.
+    """
+
+    name: str
+    first_version: int
+    version: int
     folder: str
     schema: dict
     notes: dict[str, Any]
 
 
 class AppendTable:
-    """A table that only grows. Naming a load lets a restarted writer see that it is already in."""
+    """A table that only grows. Naming a load lets a restarted writer see that it is already in.
+
+    With a `lookup_key`, files are sorted by that column's hash, so that `matching` can skip most of their pages.
+    """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, lookup_key: str | None = None):
         self.spark = spark
         self.path = path
-        self._opened: dict[str, Load] = {}
+        self.lookup_key = lookup_key
+        self._opened: dict[int, Load] = {}
+        self._known_commits = 0
 
     def next_version(self) -> int:
-        return len(self._commits())
+        """Looks for the end of the commits in doubling steps, starting where it last was."""
+        step = 1
+        while step:
+            found = folders.exists(self.spark, self._commit_path(self._known_commits + step - 1))
+            self._known_commits += step * found
+            step = step * 2 if found else step // 2
+        if not self._known_commits and folders.exists(self.spark, f"{self.path}/_commits"):
+            raise RuntimeError(f"{self.path} was written by version 0.1, whose tables this version cannot read")
+        return self._known_commits
 
     def loads(self, name: str | None = None) -> list[Load]:
         """The loads called `name`, or else those that make up the table now; oldest first."""
-        commits = self._commits()
-        named = [file for file in commits if file.partition("-")[2] == _file_name(name or _COMPACTION)]
-        if name is None:
-            named = commits[commits.index(named[-1]) :] if named else commits
-        for file in set(named) - set(self._opened):
-            self._opened[file] = Load(**folders.read_json(self.spark, f"{self.path}/_commits/{file}"))
-        return [self._opened[file] for file in named]
+        end = self.next_version()
+        if name is not None:
+            attempts = map(int, folders.list_names(self.spark, self._name_path(name)))
+            return [load for version in attempts if version < end and (load := self._load(version)).name == name]
+        current = []
+        while end:
+            current.insert(0, self._load(end - 1))
+            end = current[0].first_version
+        return current
 
     def append(self, rows: DataFrame, name: str = "load", **notes: Any) -> None:
-        version = self.next_version()
-        load = Load(f"load-{version:06d}-{uuid.uuid4().hex[:12]}", rows.schema.jsonValue(), notes)
-        rows.write.parquet(f"{self.path}/{load.folder}")
-        if self.next_version() != version:
-            raise RuntimeError(f"another writer changed {self.path}; this load was not committed")
-        folders.publish_json(self.spark, f"{self.path}/_commits/{version:012d}-{_file_name(name)}", asdict(load))
+        self._commit(rows, name, notes)
 
     def read(self, name: str | None = None) -> DataFrame:
         """The table's rows, or those of the loads called `name`."""
-        return self.scan(self.loads(name))
+        return self.scan(self.loads(name)).drop(_KEY_HASH)
+
+    def matching(self, keys: DataFrame) -> DataFrame:
+        """The rows that agree with a row of `keys` in all its columns. `keys` is read twice.
+
+        A few hundred values of the lookup key read about a page of each file apiece. With thousands, nearly every
+        page may hold one, and all are read.
+        """
+        rows = self.scan(self.loads())
+        if self.lookup_key in keys.columns:
+            digest = F.hash(F.col(self.lookup_key).cast(rows.schema[self.lookup_key].dataType))
+            spans = keys.groupBy(F.shiftright(digest, 32 - _RANGE_BITS)).agg(F.min(digest), F.max(digest)).collect()
+            rows = rows.where(_any_of([f"{_KEY_HASH} >= {low} and {_KEY_HASH} <= {high}" for _, low, high in spans]))
+        return having_key(rows.drop(_KEY_HASH), keys, *keys.columns)
+
+    def compact(self, merge: Callable[[DataFrame], DataFrame], max_loads: int = MAX_LOADS) -> None:
+        """If the table has over `max_loads` loads, store `merge` of the newer ones' rows as one that stands for them.
+
+        An older load is left alone while it stands for over twice as many commits as all newer ones, so a row is
+        rewritten a logarithmic number of times.
+        """
+        loads = self.loads()
+        if len(loads) > max_loads:
+            merged = [loads.pop()]
+            while loads and (len(merged) < 2 or _commits_in(loads[-1:]) <= 2 * _commits_in(merged)):
+                merged.insert(0, loads.pop())
+            rows = merge(self.scan(merged).drop(_KEY_HASH))
+            rows = rows.repartitionByRange(self._key_hash(), F.hash(*rows.columns)) if self.lookup_key else rows
+            self._commit(rows, _COMPACTION, {}, merged[0].first_version)
+
+    def _commit(self, rows: DataFrame, name: str, notes: dict[str, Any], first_version: int | None = None) -> None:
+        if self.lookup_key:
+            rows = rows.withColumn(_KEY_HASH, self._key_hash()).sortWithinPartitions(_KEY_HASH)
+        version = self.next_version()
+        folder = f"load-{version:06d}-{uuid.uuid4().hex[:12]}"
+        first_version = version if first_version is None else first_version
+        rows.write.parquet(f"{self.path}/{folder}")
+        if self.next_version() != version:
+            raise RuntimeError(f"another writer changed {self.path}; this load was not committed")
+        folders.make_folder(self.spark, f"{self._name_path(name)}/{version:012d}")
+        load = Load(name, first_version, version, folder, rows.schema.jsonValue(), notes)
+        folders.publish_json(self.spark, self._commit_path(version), asdict(load))
 
     def scan(self, loads: Sequence[Load]) -> DataFrame:
         if not loads:
@@ -72,23 +132,33 @@ class AppendTable:
         reader = self.spark.read.schema(StructType.fromJson(loads[-1].schema))
         return reader.parquet(*(f"{self.path}/{load.folder}" for load in loads))
 
-    def compact(self, merge: Callable[[DataFrame], DataFrame], max_loads: int = MAX_LOADS) -> None:
-        """If the table has over `max_loads` loads, store `merge` of its rows as one that stands for them all."""
-        if len(self.loads()) > max_loads:
-            self.append(merge(self.read()), _COMPACTION)
+    def _load(self, version: int) -> Load:
+        if version not in self._opened:
+            self._opened[version] = Load(**folders.read_json(self.spark, self._commit_path(version)))
+        return self._opened[version]
 
-    def _commits(self) -> list[str]:
-        return [file for file in folders.list_names(self.spark, f"{self.path}/_commits") if file.endswith(".json")]
+    def _key_hash(self) -> Column:
+        return F.hash(self.lookup_key)
+
+    def _commit_path(self, version: int) -> str:
+        return f"{self.path}/_versions/{version:012d}.json"
+
+    def _name_path(self, name: str) -> str:
+        """Holds an entry for each version that a load of this name tried to commit."""
+        return f"{self.path}/_names/load-{quote(name, safe='')}"
 
 
 class KeyedTable:
-    """A table with one row per key. An upsert writes only the changed rows; reading keeps each key's newest."""
+    """A table with one row per key. An upsert writes only the changed rows; reading keeps each key's newest.
+
+    Rows can be looked up cheaply by the first of the `keys`.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], max_loads: int = MAX_LOADS):
         self.schema = StructType.fromDDL(schema)
         self.keys = list(keys)
         self.max_loads = max_loads
-        self._changes = AppendTable(spark, path)
+        self._changes = AppendTable(spark, path, self.keys[0])
 
     def has_load(self, name: str) -> bool:
         return bool(self._changes.loads(name))
@@ -108,9 +178,7 @@ class KeyedTable:
         if not loads:
             nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
             return self._changes.spark.range(0).select(*nulls).limit(0)
-        rows = self._changes.scan(loads)
-        if matching is not None:
-            rows = having_key(rows, matching, *matching.columns)
+        rows = self._changes.read() if matching is None else self._changes.matching(matching)
         return (self._newest(rows) if len(loads) > 1 else rows).drop(_VERSION)
 
     def _newest(self, versions: DataFrame) -> DataFrame:
@@ -118,5 +186,12 @@ class KeyedTable:
         return versions.withColumn("_age", age).where("_age = 1").drop("_age")
 
 
-def _file_name(load_name: str) -> str:
-    return quote(load_name, safe="") + ".json"
+def _commits_in(loads: Sequence[Load]) -> int:
+    return loads[-1].version - loads[0].first_version + 1
+
+
+def _any_of(conditions: Sequence[str]) -> str:
+    """The conditions joined by OR as a balanced tree, which Spark walks without deep recursion."""
+    if len(conditions) < 2:
+        return conditions[0] if conditions else "false"
+    return f"({_any_of(conditions[::2])}) or ({_any_of(conditions[1::2])})"

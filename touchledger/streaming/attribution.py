@@ -1,8 +1,8 @@
 """Touches, credits and the repeat-buyer cohort, kept current while rows arrive in any order.
 
 A late row can change any part of a user's past, so these jobs keep their history in Parquet instead of
-in one state value per user. A micro-batch recomputes only what it can affect, with the batch operators,
-which split a hot user among tasks.
+in one state value per user. A micro-batch looks up only its own users' history and recomputes what it can
+affect, with the batch operators, which split a hot user among tasks.
 """
 
 from abc import abstractmethod
@@ -24,25 +24,32 @@ class _HistoryJob(StreamJob):
 
     schema: str
     keys: tuple[str, ...]
+    # A row can affect only the output of rows that have the same value in this column.
+    scope = "user_id"
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.history = AppendTable(spark, f"{folder}/history")
+        self.history = AppendTable(spark, f"{folder}/history", self.scope)
         self.output = KeyedTable(spark, f"{folder}/output", self.schema, self.keys)
 
     def condense(self, batch: DataFrame) -> DataFrame:
         """The rows of a micro-batch that are worth remembering."""
         return batch.distinct()
 
+    def related(self, arrived: DataFrame) -> DataFrame:
+        """The part of the history that the `arrived` rows can affect, themselves included."""
+        return self.history.matching(arrived.select(self.scope))
+
     @abstractmethod
     def revise(self, arrived: DataFrame, history: DataFrame) -> DataFrame:
-        """The output rows that the `arrived` rows may have changed. `history` includes them."""
+        """The output rows that the `arrived` rows may have changed, given the `related` part of the history."""
 
     def absorb(self, batch: DataFrame, name: str) -> None:
         if not self.history.loads(name):
             self.history.append(self.condense(batch), name)
         if not self.output.has_load(name):
-            self.output.upsert(self.revise(self.history.read(name), self.history.read()), name)
+            arrived = self.history.read(name)
+            self.output.upsert(self.revise(arrived, self.related(arrived)), name)
         self.history.compact(lambda rows: rows.distinct())
 
     def result(self) -> DataFrame:
@@ -75,10 +82,11 @@ class CurrentTouch(_HistoryJob):
         users = arrived.select("user_id").distinct()
         cuts = users.join(self.output.read(matching=users).select("user_id", "cut_at"), "user_id", "left")
         recent = skew_join(history, cuts, "user_id").where("cut_at is null or created_at_pt >= cut_at")
+        recent = checkpointed(recent.drop("cut_at").distinct())
         touch = F.struct("touch_start", "root_session_id", "ad_attribution_id", "sessions", "last_seen_at")
         is_over = F.col("touch_end") != time_literal(touches.END_OF_TIME)
         return (
-            touches.touch_intervals(recent.drop("cut_at").distinct(), HotKeys.find("user_id", history))
+            touches.touch_intervals(recent, HotKeys.find("user_id", recent))
             .groupBy("user_id")
             .agg(F.max(touch).alias("last"), F.max(F.when(is_over, F.col("last_seen_at"))).alias("cut_at"))
             .select("user_id", "last.*", "cut_at")
@@ -113,6 +121,7 @@ class PaymentAttribution(_HistoryJob):
         return paid.unionByName(_logged_sessions(batch, self.logs), allowMissingColumns=True)
 
     def revise(self, arrived: DataFrame, history: DataFrame) -> DataFrame:
+        history = checkpointed(history)
         earliest = F.least(F.min("created_at_pt"), time_literal(touches.END_OF_TIME))
         changes = arrived.where("root_session_id is not null").groupBy("user_id").agg(earliest.alias("changed_from"))
         unsettled = skew_join(history, changes, "user_id").where("payment_date >= changed_from")
@@ -128,14 +137,14 @@ class RepeatBuyers(_HistoryJob):
 
     schema = "visit struct<user_id: bigint, root_session_id: bigint>, orders bigint, qualified_at timestamp_ntz"
     keys = ("visit",)
+    scope = "visit"
 
     def prepare(self, checkouts: DataFrame) -> DataFrame:
         visit = F.struct("user_id", "root_session_id").alias("visit")
         return checkouts.dropna(subset=["user_id", "order_id"]).select(visit, "order_id", "created_at_pt")
 
     def revise(self, arrived: DataFrame, history: DataFrame) -> DataFrame:
-        checkouts = having_key(history, arrived, "visit")
-        orders = checkouts.groupBy("visit", "order_id").agg(F.min("created_at_pt").alias("at"))
+        orders = history.groupBy("visit", "order_id").agg(F.min("created_at_pt").alias("at"))
         sizes = orders.groupBy("visit").agg(F.count("*").alias("orders")).where(F.col("orders") >= payments.MIN_ORDERS)
         # Spark applies a limit on row numbers before the shuffle, so a huge visit sends two orders per task.
         place = F.row_number().over(Window.partitionBy("visit").orderBy("at"))

@@ -14,6 +14,8 @@ from touchledger.streaming.job import StreamJob
 
 FILES_PER_BATCH = 10_000
 INCREMENTS = 3
+# By default Spark ignores files that are a week older than the newest, and a moved file keeps its old time.
+_EVERY_FILE = {"recursiveFileLookup": True, "maxFileAge": "1000000d"}
 
 # The columns that the streaming jobs read from each table. The first one identifies a row.
 SCHEMAS = {
@@ -36,17 +38,13 @@ SCHEMAS = {
 
 def watch_table(spark: SparkSession, name: str, folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The stream of a table's rows from the Parquet files that land in `folder`."""
-    return spark.readStream.load(
-        folder, "parquet", SCHEMAS[name], recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch
-    )
+    return spark.readStream.load(folder, "parquet", SCHEMAS[name], maxFilesPerTrigger=files_per_batch, **_EVERY_FILE)
 
 
 def watch_files(spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The stream of the files that land in `folder`. Move each into place only when it is complete."""
     schema = "path string, modificationTime timestamp, length long, content binary"
-    return spark.readStream.load(
-        folder, "binaryFile", schema, recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch
-    )
+    return spark.readStream.load(folder, "binaryFile", schema, maxFilesPerTrigger=files_per_batch, **_EVERY_FILE)
 
 
 @dataclass(frozen=True)
