@@ -70,6 +70,21 @@ def test_campaigns_that_never_lead_to_a_payment_get_exactly_nothing(spark, amoun
     assert first[2:] == pytest.approx(credit) and second == ("b", 1, 0.0, 0.0)
 
 
+def test_ten_thousand_campaigns(spark):
+    """Every user goes from the hub to a campaign of their own, back to the hub and pays. A walk thus passes k such
+    campaigns with the chance 2 ** -(k + 1), and meets a given one of n with the chance 1 / (n + 1).
+    """
+    steps = spark.range(10_000).selectExpr(
+        "id as user_id",
+        "id as payment_id",
+        "1.0 as amount",
+        "3 as n_steps",
+        "stack(3, 1, null, 'hub', 2, 'hub', string(id), 3, string(id), 'hub') as (step_no, prev_tag, tag)",
+    )
+    effects = dict(tuples(markov_credit(steps, "tag"), "tag", "removal_effect"))
+    assert effects == pytest.approx({"hub": 1} | dict.fromkeys(map(str, range(10_000)), 1 / 10_001), rel=1e-9)
+
+
 def test_shapley_credit(spark, data_dir):
     players = [*CHANNELS, "other"]
     mixes = [

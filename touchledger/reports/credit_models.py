@@ -5,8 +5,6 @@ from functools import cache
 from itertools import combinations
 from math import comb
 
-import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,14 +14,14 @@ from touchledger.functions.text import names_where
 from touchledger.functions.times import SECONDS_PER_DAY, seconds_between
 from touchledger.operators.joins import skew_join
 from touchledger.operators.journeys import JOURNEY
-from touchledger.storage.folders import checkpointed
+from touchledger.reports.markov import removal_effects
+from touchledger.storage.folders import checkpointed, stored
 
 CHANNELS = ("social", "search", "video", "display", "email", "affiliate")
 OTHER_CHANNELS = "other"
 PATH_SEPARATOR = " > "
 STEPS_PER_PIECE = 10_000
-# Bounds on the two summaries that are solved outside Spark.
-MAX_CHAIN_STATES = 4096
+# The Shapley game is played outside Spark, on one row for each mix of so many channels.
 MAX_PLAYERS = 12
 
 
@@ -76,51 +74,18 @@ def conversion_paths(touches: DataFrame) -> DataFrame:
 
 
 def markov_credit(touches: DataFrame, tag: str = "utm_campaign") -> DataFrame:
-    """Share revenue among the values of `tag` by how far the chance of paying falls without each.
-
-    Spark counts the moves between states. Only that square of counts is solved locally, after a size check.
-    """
+    """Share revenue among the values of `tag`, however many, by how far the chance of paying falls without each."""
     before, pays = f"prev_{tag}", F.col("step_no") == F.col("n_steps")
     steps = checkpointed(touches.select(*JOURNEY, tag, before, F.when(pays, F.col("amount")).alias("amount")))
-    states = (
-        steps.groupBy(tag, *JOURNEY)
-        .agg(F.max("amount").alias("amount"))
-        .groupBy(tag)
-        .agg(F.count("*").alias("journeys"), F.count("amount").alias("paid"), total_money("amount").alias("revenue"))
-        .orderBy(tag)
-        .limit(MAX_CHAIN_STATES + 1)
-        .toArrow()
+    moves = steps.groupBy(F.col(before).alias("source"), F.col(tag).alias("target")).agg(
+        F.count("*").alias("moves"), F.count("amount").alias("paid"), total_money("amount").alias("revenue")
     )
-    if len(states) > MAX_CHAIN_STATES:
-        raise ValueError(f"{tag} has over {MAX_CHAIN_STATES} values; choose a coarser tag")
-
-    moves = steps.groupBy(before, tag).count().toArrow().to_pandas()
-    index = pd.Index(states[tag].to_pylist())
-    counts = np.zeros((len(index) + 1, len(index)))
-    # A journey's first touch has no state before it, so its move is counted in the last row.
-    counts[index.get_indexer(moves[before]), index.get_indexer(moves[tag])] = moves["count"]
-    effects = removal_effects(counts[-1], counts[:-1], states["paid"].to_numpy())
-    revenue = effects * float(sum(states["revenue"].to_pylist())) / (effects.sum() or 1)
-    columns = {tag: states[tag], "journeys": states["journeys"], "removal_effect": effects, "credited_revenue": revenue}
-    return touches.sparkSession.createDataFrame(pa.table(columns))
-
-
-def removal_effects(starts: np.ndarray, moves: np.ndarray, paid: np.ndarray) -> np.ndarray:
-    """Per state, the share of the chance of paying that passes through it, from counts of the chain's moves.
-
-    That share is the chance of ever reaching the state times that of paying from there, so one inverse
-    serves all states.
-    """
-    if not paid.any():
-        return np.zeros(len(paid))
-    arrivals = starts + moves.sum(axis=0)
-    visits = np.linalg.inv(np.eye(len(paid)) - moves / arrivals[:, None])
-    pays = visits @ (paid / arrivals)
-    reaches = starts @ visits / np.diag(visits)
-    can_pay = found = paid > 0
-    while (found := moves[:, found].any(axis=1) & ~can_pay).any():
-        can_pay = can_pay | found
-    return np.where(can_pay, reaches * pays / (starts @ pays), 0.0)
+    moves = stored(moves)
+    effects = stored(removal_effects(moves).toDF(tag, "removal_effect"))
+    (revenue,), (total_effect,) = moves.agg(F.sum("revenue")).first(), effects.agg(F.sum("removal_effect")).first()
+    journeys = steps.select(tag, *JOURNEY).distinct().groupBy(tag).agg(F.count("*").alias("journeys"))
+    credit = F.col("removal_effect") * float(revenue or 0) / (total_effect or 1)
+    return journeys.join(effects, tag).withColumn("credited_revenue", credit)
 
 
 def shapley_credit(touches: DataFrame, channels: Sequence[str] = CHANNELS) -> DataFrame:
