@@ -6,8 +6,8 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from touchledger.functions.times import time_literal
-from touchledger.operators import payments, touches
-from touchledger.operators.joins import having_key
+from touchledger.operators import payments
+from touchledger.operators.attribution import credit_few
 from touchledger.sources.warehouse import Warehouse
 from touchledger.storage.folders import checkpointed
 from touchledger.storage.tables import KeyedTable
@@ -37,9 +37,7 @@ class CreditTable(KeyedTable):
         loaded = F.col("loaded_at") < now
         recent = payments.filter_payment_lookback(warehouse["payments"].where(loaded), as_of, days)
         paid = checkpointed(payments.real_payments(recent, platform))
-        sessions = having_key(warehouse["session_starts"].where(loaded), paid, "user_id")
-        sessions = touches.ad_sessions(sessions, warehouse["interaction_logs"])
-        credited = touches.join_touch_asof(paid, sessions, warehouse.hot_users)
+        credited = credit_few(paid, warehouse["session_starts"].where(loaded), warehouse["interaction_logs"])
         stored = self.read(matching=paid.select("payment_id"))
         known = stored.select("payment_id", F.struct("root_session_id", "first_as_of", "revised").alias("known"))
         moved = ~F.col("known.root_session_id").eqNullSafe(F.col("root_session_id"))

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from touchledger.functions.times import whole_seconds_between
 from touchledger.operators import orders, payments, touches
 from touchledger.operators.campaigns import CAMPAIGN_TAGS, with_landing_tags
-from touchledger.operators.joins import having_key
+from touchledger.operators.hot_keys import HotKeys
+from touchledger.operators.joins import having_key, likely_having_key
 from touchledger.sources.warehouse import ATTRIBUTION_TABLES, Warehouse
-from touchledger.storage.folders import checkpointed
+from touchledger.storage.folders import checkpointed, stored
 
 ATTRIBUTED_COLUMNS = (
     "pk_user_orders",
@@ -76,17 +77,28 @@ def recent_cohort_payments(
     )
 
 
+def credit_few(paid: DataFrame, sessions: DataFrame, logs: DataFrame, ad_source: str = "stored") -> DataFrame:
+    """Add the touch to the payments of a short period. Only the payers' sessions are ordered and searched for
+    hot users. `paid` is read several times.
+    """
+    usable = touches.filter_attributed_sessions(sessions) if ad_source == "stored" else sessions
+    own = having_key(usable.where("user_id is not null"), paid, "user_id")
+    own = checkpointed(touches.ad_sessions(own, logs, ad_source))
+    return touches.join_touch_asof(paid, own, HotKeys.find("user_id", own, paid))
+
+
 def landed_payments(warehouse: Warehouse, paid: DataFrame, options: AttributionOptions) -> DataFrame:
     """The `paid` rows that have a touch, with its start, landing request and tags.
 
-    A user's touches never overlap, so distinct payments stay distinct. Only the payers' sessions are ordered.
+    A user's touches never overlap, so distinct payments stay distinct. The request log is cut down to the
+    credited sessions before any of its wide columns is shuffled.
     """
     logs = warehouse["interaction_logs"]
-    sessions = having_key(warehouse["session_starts"], paid, "user_id")
-    sessions = touches.ad_sessions(sessions, logs, options.ad_source)
-    credited = touches.join_touch_asof(paid, sessions, warehouse.hot_users).where("root_session_id is not null")
+    credited = credit_few(paid, warehouse["session_starts"], logs, options.ad_source)
+    credited = stored(credited.where("root_session_id is not null"))
+    landings = likely_having_key(logs, credited.select(F.col("root_session_id").alias("id")), "id")
     return (
-        with_landing_tags(credited, logs, CAMPAIGN_TAGS, columns=("ip_address", "server_name", "url"))
+        with_landing_tags(credited, landings, CAMPAIGN_TAGS, ("ip_address", "server_name", "url"), how="inner")
         .withColumnsRenamed({"touch_start": "first_interaction_at_pt", "url": "event_source_url"})
         .drop("root_session_id", "ad_attribution_id")
     )

@@ -32,15 +32,20 @@ def derive_attribution_id(tagged: DataFrame) -> DataFrame:
     return tagged.withColumn("derived_attribution_id", F.coalesce(*AD_TAGS))
 
 
-def with_landing_tags(rows: DataFrame, logs: DataFrame, tags: Sequence[str], columns: Sequence[str] = ()) -> DataFrame:
+def with_landing_tags(
+    rows: DataFrame, logs: DataFrame, tags: Sequence[str], columns: Sequence[str] = (), how: str = "left"
+) -> DataFrame:
     """Add `tags` and plain `columns` of the request that began each row's `root_session_id`.
 
-    Call it last: timelines then shuffle ids only, and only the requests that matter are parsed.
+    Call it last: timelines then shuffle ids only, and only the requests that matter are parsed. Rows without a
+    session are dealt to tasks by their first column, so that they do not all meet under the null key.
     """
-    landings = logs.select(F.col("id").alias("root_session_id"), *columns, "query_parameters")
+    landings = logs.select(F.col("id").alias("_landing_id"), *columns, "query_parameters")
     if not columns:
         landings = landings.where(F.col("query_parameters").contains(":"))
-    joined = rows.join(landings, "root_session_id", "left")
+    session = F.col("root_session_id")
+    key = F.coalesce(session, F.hash(rows.columns[0]).try_cast(rows.schema["root_session_id"].dataType))
+    joined = rows.join(landings, (key == F.col("_landing_id")) & session.isNotNull(), how)
     return extract_campaign_params(joined, tags).select(*rows.columns, *columns, *tags)
 
 

@@ -34,9 +34,11 @@ def likely_having_key(rows: DataFrame, others: DataFrame, key: str) -> DataFrame
     """The `rows` whose `key` occurs in `others`, and some more, without shuffling `rows`.
 
     It thins out a large, wide table ahead of an exact join. The Bloom filter's size is bounded whatever
-    `others` holds: of the other rows it passes about 0.1% at a million keys and 7% at ten million. `key`
-    must have the same type on both sides.
+    `others` holds: of the other rows it passes about 0.1% at a million keys and 7% at ten million. Keys
+    of different types hash differently, so then all rows pass.
     """
+    if rows.schema[key].dataType != others.schema[key].dataType:
+        return rows
     digest = F.xxhash64(key)
     word = F.pmod(F.shiftright(digest, 12), F.lit(FILTER_WORDS))
     one = F.lit(1).cast("long")
