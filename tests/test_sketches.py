@@ -6,7 +6,7 @@ from itertools import combinations
 
 import pytest
 
-from tests.support import defined_rows, records, tuples
+from tests.support import defined_rows, records, rows_shuffled, tuples
 from touchledger.audiences import reach
 from touchledger.plans.defaults import table
 from touchledger.plans.revenue.jobs import approx_conversion_lag
@@ -53,6 +53,15 @@ def test_overlap(logs):
         assert max(abs(in_either - either), abs(in_both - both)) <= 0.03 * either + 1
 
 
+def test_a_sketch_travels_once_per_block_of_campaigns(spark):
+    tags = "to_json(struct(format_string('%04d', id div 2) as utm_campaign)) as query_parameters"
+    logs = spark.range(2000).selectExpr("string((id + 1) div 2) as guest_id", "null as created_at_pt", tags)
+    sizes = reach.audience_overlap(logs).groupBy("in_either", "in_both").count()
+    assert sorted(map(tuple, sizes.collect())) == [(3, 1, 999), (4, 0, 499_500 - 999)]
+    blocks = rows_shuffled(sizes, "earlier") + rows_shuffled(sizes, "later")
+    assert 0 < blocks * reach.BLOCK_CAMPAIGNS < 499_500 / 20
+
+
 def test_heavy_addresses(logs):
     exact = Counter(row["ip_address"] for row in records(logs.select("ip_address")) if row["ip_address"])
     total, found = exact.total(), tuples(heavy_addresses(logs))

@@ -9,6 +9,7 @@ from touchledger.operators.numbering import number_rows
 
 # 2^14 slots give a standard error below 1%.
 SKETCH_BITS = 14
+BLOCK_CAMPAIGNS = 64
 
 
 def campaign_hits(logs: DataFrame) -> DataFrame:
@@ -46,13 +47,25 @@ def campaign_reach(sketches: DataFrame) -> DataFrame:
 def audience_overlap(logs: DataFrame) -> DataFrame:
     """For every two campaigns, estimates of the browsers in either and in both.
 
-    Browsers are never paired. Each campaign becomes one theta sketch, and looks up those listed before it.
+    Browsers are never paired. Each campaign becomes one theta sketch. Sketches are bundled into blocks and the
+    blocks are paired, so a sketch travels once per block and not once per campaign.
     """
     sketch = F.theta_sketch_agg("guest_id", SKETCH_BITS).alias("sketch")
-    sketches = campaign_hits(logs).groupBy("utm_campaign").agg(sketch)
-    listed = number_rows(sketches, ["utm_campaign"]).select("utm_campaign", "sketch", "position")
-    later = listed.where("position > 0").withColumn("position", F.explode(F.sequence(F.lit(0), F.col("position") - 1)))
-    pairs = listed.toDF("campaign_a", "a", "position").join(later.toDF("campaign_b", "b", "position"), "position")
+    listed = number_rows(campaign_hits(logs).groupBy("utm_campaign").agg(sketch), ["utm_campaign"])
+    last = max(listed.count() - 1, 0) // BLOCK_CAMPAIGNS
+    block = F.col("block")
+    blocks = listed.groupBy(F.floor(F.col("position") / BLOCK_CAMPAIGNS).alias("block"))
+    blocks = blocks.agg(F.collect_list(F.struct("utm_campaign", "sketch")).alias("members"))
+    tasks = (last + 1) * (last + 2)
+    earlier = blocks.select(block, F.explode(F.sequence(block, F.lit(last))), "members").toDF("i", "j", "earlier")
+    later = blocks.select(F.explode(F.sequence(F.lit(0), block)), block, "members").toDF("i", "j", "later")
+    pairs = (
+        earlier.repartition(tasks, "i", "j")
+        .join(later.repartition(tasks, "i", "j").hint("merge"), ["i", "j"])
+        .select(F.inline("earlier").alias("campaign_a", "a"), "later")
+        .select("campaign_a", "a", F.inline("later").alias("campaign_b", "b"))
+        .where("campaign_a < campaign_b")
+    )
     estimates = pairs.select(
         "campaign_a",
         "campaign_b",
