@@ -62,6 +62,18 @@ FREE_FORM_CASES = {
     "2024/1/25": ("2024-01-25", "calendar"),
     "1/25/2024 12:00 PM": ("2024-01-25 12:00", "calendar"),
     "2024-01-25T10:00:00-0800": ("2024-01-25 18:00", "calendar"),
+    "2024-01-25 10:00:00+00": ("2024-01-25 10:00", "calendar"),
+    "2024-01-25 10:00:00.731-05": ("2024-01-25 15:00", "calendar"),
+    "1/25/24": ("2024-01-25", "calendar"),
+    "12/31/99 0:27": ("1999-12-31 00:27", "calendar"),
+    "25-JAN-24": ("2024-01-25", "calendar"),
+    "20240125T100000": ("2024-01-25 10:00", "calendar"),
+    " @1706176800\t": ("2024-01-25 10:00", "calendar"),
+    "2024-01-25 10:00:00 America/Los_Angeles": ("2024-01-25 18:00", "calendar"),
+    "10 Jul 2023 04:31 EUROPE/BERLIN": ("2023-07-10 02:31", "calendar"),
+    "Jan 25": ("2024-01-25", "calendar"),
+    "1 week 2 days ago": ("2024-01-20", "relative"),
+    "+1 week -9 days -60 seconds": ("2024-01-26 23:59", "relative"),
     "now": ("2024-01-29", "relative"),
     "Yesterday": ("2024-01-28", "relative"),
     "yesterday noon": ("2024-01-28 12:00", "relative"),
@@ -75,6 +87,7 @@ FREE_FORM_CASES = {
     "next monday": ("2024-02-05", "relative"),
 }
 UNREADABLE = [None, "", " ", "0", "pending", "25/01/2024", "Feb 30, 2024", "Jan 25 2024 13:00 PM", "today 25:00", "may"]
+UNREADABLE += ["2024-01-25 10:00 Atlantis/Capital", "9999999 years", "9999999 fortnights ago", "1 week and", "@", "@0"]
 
 
 @pytest.mark.parametrize(("source", "target"), CASES)
@@ -104,6 +117,12 @@ def test_free_form_times(spark):
     assert actual == expected | dict.fromkeys(UNREADABLE, (None, None))
 
 
+def test_of_typed_times_with_digits_only_impossible_dates_stay_unread(spark, sample_dir):
+    recovered = recover_event_times(spark.read.parquet(f"{sample_dir}/typed_purchases.parquet"), AS_OF)
+    unread = recovered.where("event_time is null and raw_time rlike '[1-9]'").select("raw_time").distinct()
+    assert tuples(unread) == [("13/13/24",), ("25/01/2024",)]
+
+
 def test_relative_times_follow_the_zone(spark):
     recovered = recover_event_times(frame(spark, "event_time string", [("yesterday",)]), AS_OF, "America/Los_Angeles")
     assert tuples(recovered, "event_time") == [(to_epoch(datetime(2024, 1, 27, 8)),)]

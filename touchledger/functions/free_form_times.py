@@ -1,8 +1,12 @@
 """Times written in English or relative to now: 'Jan 25, 2024 10:00 AM', 'yesterday noon', '3 days ago'.
 
 A text is a day phrase, a clock and a zone, each optional. Anything left over makes the whole text unreadable.
+A date without a year lies in the current one, and two-digit years run from 1970 to 2069.
 """
 
+from functools import cache
+from zoneinfo import available_timezones
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -46,25 +50,35 @@ _MONTH = (
 )
 _WEEKDAY = r"(?:mon|tues?|wed(?:nes)?|thu(?:rs?)?|fri|sat(?:ur)?|sun)(?:day)?"
 _DAY = r"(\d\d?)(?:st|nd|rd|th)?"
+_YEAR = r"(\d{4}|\d\d)"
 # Calendar dates, and how to put their groups in the order year, month, day.
 _DATE_FORMS = {
-    rf"{_MONTH}[ -]{_DAY}[ -](\d{{4}})": "$3 $1 $2",
-    rf"{_DAY}(?: of)?[ -]{_MONTH}[ -](\d{{4}})": "$3 $2 $1",
+    rf"{_MONTH}[ -]{_DAY}(?:[ -]{_YEAR})?": "$3 $1 $2",
+    rf"{_DAY}(?: of)?[ -]{_MONTH}(?:[ -]{_YEAR})?": "$3 $2 $1",
     r"(\d{4})[/-](\d\d?)[/-](\d\d?)": "$1 $2 $3",
-    r"(\d\d?)/(\d\d?)/(\d{4})": "$3 $1 $2",
+    rf"(\d\d?)/(\d\d?)(?:/{_YEAR})?": "$3 $1 $2",
     r"(\d\d?)[.-](\d\d?)[.-](\d{4})": "$3 $2 $1",
 }
 _CLOCK = (
     r"(?:\A| at | |(?<=\d)t)"
     r"(?:(noon|midnight)|(\d\d?)(?=:| ?[ap]\.?m)(?::([0-5]\d)(?::([0-5]\d)(?:\.\d+)?)?)?(?: ?([ap])\.?m\.?)?)"
-    rf"(?: ?(?:(?:gmt|utc)?([+-]\d\d:?[0-5]\d)|({'|'.join(ZONE_HOURS)})))?(?= |\z)"
+    rf"(?: ?(?:(?:gmt|utc)?([+-]\d\d(?::?[0-5]\d)?)|({'|'.join(ZONE_HOURS)}|\b[a-z]+/[\w/+-]+)))?(?= |\z)"
 )
-_SHIFT = rf"\A([+-]?\d{{1,5}}|{'|'.join(STEP_WORDS)}) ?({'|'.join(UNIT_SECONDS | UNIT_MONTHS)})s?( ago)?\z"
+_SHIFT = rf"([+-]?\d{{1,7}}|{'|'.join(STEP_WORDS)}) ?({'|'.join(UNIT_SECONDS | UNIT_MONTHS)})s?\b"
+_SHIFTS = rf"\A(?:{_SHIFT} ?){{1,8}}(?:ago)?\z"
+_UNSEPARATED = r"\A(\d{4})(\d\d)(\d\d)t(\d\d):?(\d\d):?(\d\d)"
+# Shifts beyond these are nonsense, and would overflow.
+_MAX_MONTHS, _MAX_SECONDS = 10**5, 10**11
 
 
 def simplified(text: Column) -> Column:
-    """`text` in lower case, with single spaces in place of commas and white space."""
-    return F.trim(F.regexp_replace(F.lower(text), r"[\s,]+", " "))
+    """`text` in lower case, with single spaces in place of commas and white space, and 20240125T100000 spelt out."""
+    return F.regexp_replace(F.trim(F.regexp_replace(F.lower(text), r"[\s,]+", " ")), _UNSEPARATED, "$1-$2-$3 $4:$5:$6")
+
+
+def marked_epoch(text: Column) -> Column:
+    """The seconds of a text like @1706176800; otherwise null."""
+    return F.regexp_extract(text, r"\A\s*@(-?\d{1,14})(?:\.\d+)?\s*\z", 1).try_cast("long")
 
 
 def split_phrase(text: Column) -> Column:
@@ -74,14 +88,16 @@ def split_phrase(text: Column) -> Column:
     return F.when(text != "", F.struct(F.trim(F.regexp_replace(text, f"{_CLOCK}(.*)", "$8")).alias("day"), *parts))
 
 
-def calendar_date(day: Column) -> Column:
+def calendar_date(day: Column, now: Column) -> Column:
     """The date that a day phrase spells out, with or without its weekday; otherwise null."""
     patterns = {rf"\A(?:{_WEEKDAY}\.? )?{form}\z": order for form, order in _DATE_FORMS.items()}
     ordered = (F.when(day.rlike(pattern), F.regexp_replace(day, pattern, order)) for pattern, order in patterns.items())
 
     def as_date(parts: Column) -> Column:
         month = F.coalesce(parts[1].try_cast("long"), F.array_position(F.lit(MONTHS), F.left(parts[1], F.lit(3))))
-        return F.concat_ws("-", parts[0], month, parts[2]).try_cast("date")
+        century = F.when(F.length(parts[0]) == 2, F.when(parts[0] < "70", "20").otherwise("19"))
+        year = F.when(parts[0] == "", F.year(now).cast("string")).otherwise(F.concat_ws("", century, parts[0]))
+        return F.concat_ws("-", year, month, parts[2]).try_cast("date")
 
     return F.transform(F.array(F.split(F.coalesce(*ordered), " ")), as_date)[0]
 
@@ -89,8 +105,8 @@ def calendar_date(day: Column) -> Column:
 def relative_time(day: Column, now: Column) -> Column:
     """The wall-clock time that a day phrase means when said at `now`; otherwise null."""
     today = now.cast("date")
-    amount, unit, ago = (F.regexp_extract(day, _SHIFT, group) for group in (1, 2, 3))
-    steps = F.coalesce(amount.try_cast("long"), _look_up(STEP_WORDS, amount)) * F.when(ago == "", 1).otherwise(-1)
+    months, seconds = _total_shift(day, UNIT_MONTHS, _MAX_MONTHS), _total_shift(day, UNIT_SECONDS, _MAX_SECONDS)
+    shifted = now + F.make_ym_interval(months=months.cast("int")) + F.make_dt_interval(secs=seconds)
     weekday = F.array_position(F.lit(WEEKDAYS), F.left(F.substring_index(day, " ", -1), F.lit(3))) - 1
     ahead = F.pmod(weekday - F.weekday(today), 7).cast("int")
     days = F.when(day.startswith("last"), ahead - 7).when(day.startswith("next") & (ahead == 0), 7).otherwise(ahead)
@@ -98,8 +114,7 @@ def relative_time(day: Column, now: Column) -> Column:
         F.when(day.isin("", "now"), now),
         F.date_add(today, _look_up(DAY_WORDS, day)).cast("timestamp_ntz"),
         F.when(day.rlike(rf"\A(?:(?:last|this|next) )?{_WEEKDAY}\z"), F.date_add(today, days)).cast("timestamp_ntz"),
-        now + F.make_dt_interval(secs=steps * _look_up(UNIT_SECONDS, unit)),
-        now + F.make_ym_interval(months=(steps * _look_up(UNIT_MONTHS, unit)).cast("int")),
+        F.when(day.rlike(_SHIFTS), shifted),
     )
 
 
@@ -114,8 +129,33 @@ def at_clock(moment: Column, phrase: Column, zone: str = "UTC") -> Column:
     clock = F.make_dt_interval(hours=hour, mins=F.coalesce(minute, F.lit(0)), secs=F.coalesce(second, F.lit(0)))
     has_clock = F.concat(phrase["word"], phrase["hour"]) != ""
     local = F.when(has_clock, moment.cast("date").cast("timestamp_ntz") + clock).otherwise(moment)
-    offset = F.coalesce(offset_seconds(phrase["offset"]), _look_up(ZONE_HOURS, phrase["zone"]) * 3600)
-    return F.coalesce(epoch_seconds(local) - offset, epoch_seconds(local, zone))
+    written_offset = F.when(phrase["offset"] != "", F.rpad(F.replace(phrase["offset"], F.lit(":")), 5, "0"))
+    offset = F.coalesce(offset_seconds(written_offset), _look_up(ZONE_HOURS, phrase["zone"]) * 3600)
+    regions = F.map_from_arrays(*(F.split(F.lit(names), ",") for names in (_regions().lower(), _regions())))
+    in_region = F.concat(local.cast("string"), F.lit(" "), F.try_element_at(regions, phrase["zone"]))
+    return F.when(phrase["zone"].contains("/"), F.unix_seconds(in_region.try_cast("timestamp_ltz"))).otherwise(
+        F.coalesce(epoch_seconds(local) - offset, epoch_seconds(local, zone))
+    )
+
+
+def _total_shift(day: Column, units: dict[str, int], limit: int) -> Column:
+    """What a phrase like '1 week 2 days ago' adds up to in these `units`. 'ago' turns all of its parts round."""
+
+    def add(total: Column, shift: Column) -> Column:
+        amount, unit = (F.regexp_extract(shift, _SHIFT, group) for group in (1, 2))
+        steps = F.coalesce(amount.try_cast("long"), _look_up(STEP_WORDS, amount))
+        return total + steps * F.coalesce(_look_up(units, unit), F.lit(0))
+
+    def finish(total: Column) -> Column:
+        return F.when(F.abs(total) <= limit, F.when(day.endswith("ago"), -total).otherwise(total))
+
+    return F.aggregate(F.regexp_extract_all(day, F.lit(_SHIFT), 0), F.lit(0).cast("long"), add, finish)
+
+
+@cache
+def _regions() -> str:
+    """Zone names like America/Los_Angeles, joined by commas."""
+    return ",".join(sorted(name for name in available_timezones() if "/" in name))
 
 
 def _look_up(table: dict[str, int], word: Column) -> Column:

@@ -2,12 +2,15 @@
 
 Spark's JSON functions stop after the first value, so they accept trailing garbage. Both readers here
 put the text in an array before an end mark, which is only reached in its place if the text is one value.
+The mark is random, so no text can bring its own.
 """
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_END = "end of the JSON text"
+_END = uuid.uuid4().hex
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _STRING_LITERAL = r'"([^"\\]*+(?:\\.[^"\\]*+)*+)"'
 _STRING_MARK = "s"

@@ -1,5 +1,6 @@
 """Audiences of buyers who are alike in how recently, how often and how much they paid."""
 
+import warnings
 from datetime import datetime
 
 from pyspark.ml.clustering import KMeans
@@ -41,6 +42,8 @@ def segment_buyers(payments: DataFrame, as_of: datetime, segments: int = 5, plat
         model = KMeans(k=segments, seed=attempt, initSteps=2 * attempt, tol=0.01, predictionCol="segment").fit(points)
         if sum(map(bool, model.summary.clusterSizes)) == segments:
             break
+    else:
+        warnings.warn(f"k-means left some of the {segments} segments empty in all attempts", stacklevel=2)
     return model.transform(points).drop("features")
 
 

@@ -22,11 +22,13 @@ def recover_event_times(purchases: DataFrame, now: datetime, zone: str = "UTC")
     rows = computed_once(regular, _phrase=F.when(~is_regular, free_form.simplified(F.col("raw_time"))))
     rows = computed_once(rows, _phrase=free_form.split_phrase(F.col("_phrase")))
     local_now = F.convert_timezone(F.lit("UTC"), F.lit(zone), time_literal(now))
-    rows = computed_once(rows, _date=free_form.calendar_date(day), _relative=free_form.relative_time(day, local_now))
+    date, relative = free_form.calendar_date(day, local_now), free_form.relative_time(day, local_now)
+    rows = computed_once(rows, _date=date, _relative=relative)
     moment = F.coalesce(F.col("_date").cast("timestamp_ntz"), "_relative")
-    rows = computed_once(rows, _recovered=free_form.at_clock(moment, F.col("_phrase"), zone))
+    seconds = F.coalesce(free_form.marked_epoch(F.col("raw_time")), free_form.at_clock(moment, F.col("_phrase"), zone))
+    rows = computed_once(rows, _recovered=F.when(~is_regular, seconds))
     recovered = F.nullif("_recovered", F.lit(0))
-    other_form = F.when(F.col("_date").isNotNull(), "calendar").otherwise("relative")
+    other_form = F.when(F.col("_relative").isNotNull(), "relative").otherwise("calendar")
     return rows.withColumns(
         {
             "event_time": F.coalesce("event_time", recovered),
