@@ -28,6 +28,20 @@ def test_a_sql_backfill_needs_no_order_column(tmp_path, capsys):
     assert json.loads(capsys.readouterr().out)["sent"] == 4
 
 
+def test_failure_reasons_go_to_standard_error_without_the_token(tmp_path, capsys, monkeypatch):
+    def refuse(request):
+        return 401, '{"error": {"code": 190, "message": "made-up\\/token has expired"}}'
+
+    # Made up for the test; it opens nothing.
+    refuse.access_token = "made-up/token"
+    monkeypatch.setattr(cli, "_transport", lambda args: refuse)
+    query = "SELECT 'A' AS id, 1 AS amount, '1/25/2024' AS created_at FROM range(3)"
+    assert cli.main([*OFFLINE, "--sql", query, "--batch-size", "2", "--folder", str(tmp_path)]) == 1
+    printed = capsys.readouterr()
+    assert json.loads(printed.out)["failed"] == 3
+    assert printed.err == "3 events in 2 batches failed (http, status 401, error_code 190): [token] has expired\n"
+
+
 @pytest.mark.parametrize(
     ("options", "complaint"),
     [(["--dry-run"], "CSV path or a SQL query"), (["--csv", "x"], "--token-file"), (["--mode", "web7d"], "pixel id")],

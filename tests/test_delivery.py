@@ -4,7 +4,9 @@ import os
 import urllib.error
 from dataclasses import replace
 from datetime import timedelta
+from itertools import pairwise, product
 from pathlib import Path
+from types import SimpleNamespace
 from urllib.response import addinfourl
 
 import pytest
@@ -12,6 +14,7 @@ from pyspark import TaskContext
 
 from tests.awkward import SCHEMAS, write_tables
 from tests.support import at, defined_rows, frame, records, tuples
+from touchledger.delivery import sender
 from touchledger.delivery.backfill import Source, backfill, resend_failed
 from touchledger.delivery.run import Run, replay, stage_purchases
 from touchledger.delivery.sender import Delivery
@@ -20,6 +23,7 @@ from touchledger.operators.events import Destination, Refusal
 from touchledger.plans.catalogue import all_jobs
 from touchledger.plans.defaults import AS_OF, DATASET, PIXEL
 from touchledger.reports.delivery import run_summaries
+from touchledger.storage.task_files import TaskFolder
 
 # Made up for the tests; it opens nothing.
 TOKEN = "not-a-real-token"
@@ -151,6 +155,43 @@ def test_each_sender_waits_out_the_turns_of_all(purchases, folder):
     assert all(later - earlier >= timedelta(seconds=0.3) for earlier, later in zip(times, times[3:], strict=False))
 
 
+def posts_per_second(times: list) -> float:
+    return (len(times) - 1) / (max(times) - min(times)).total_seconds()
+
+
+def test_eight_senders_keep_the_pace_on_four_cores(purchases, folder):
+    ledger = replay(purchases, DATASET, Delivery(DryRunTransport(), batch_size=34), folder, ["row_seq"], AS_OF).ledger()
+    assert 3.5 <= posts_per_second([time for (time,) in tuples(ledger, "sent_at")]) <= 4
+
+
+def test_a_sender_that_runs_alone_takes_the_whole_rate(tmp_path, monkeypatch):
+    clock = SimpleNamespace(now=1000.0, time=lambda: clock.now, time_ns=lambda: round(clock.now * 1e9))
+    clock.sleep = lambda seconds: setattr(clock, "now", clock.now + seconds)
+    monkeypatch.setattr(sender, "time", clock)
+    first, second = (sender._Pace(0.25, 8, turn, TaskFolder(f"file:{tmp_path}")) for turn in (0, 1))
+
+    def gaps(count: int) -> list[float]:
+        return [(later - earlier) / 1e6 for earlier, later in pairwise(first.wait() for _ in range(count + 1))]
+
+    assert gaps(4) == [2, 2, 0.25, 0.25]
+    second.wait()
+    assert gaps(2) == [0.5, 0.5]
+    second.leave()
+    assert gaps(6)[-1] == 0.25
+
+
+@pytest.mark.parametrize(
+    ("destination", "absent"), [*product([PIXEL, DATASET], ["order_id", "value", "event_time"]), (PIXEL, "fbp")]
+)
+def test_a_source_that_lacks_a_needed_column_skips_every_row(spark, folder, destination, absent):
+    columns = {"order_id": "'A'", "value": "5", "event_time": "1706176800", "fbp": "'p'"}
+    selected = ", ".join(f"{value} AS {name}" for name, value in columns.items() if name != absent)
+    source = Source(sql=f"SELECT {selected} FROM range(6)", free_form_times=absent == "event_time")
+    backfill(spark, source, destination, unpaced(DryRunTransport()), folder, AS_OF)
+    summary = json.loads(Path(folder, "summaries", "backfill.json").read_text())
+    assert (summary["processed"], summary["skipped"], summary["success"]) == (6, 6, True)
+
+
 def test_shards_go_out_in_order_whatever_the_number_of_senders(purchases, folder):
     deliveries = [unpaced(DryRunTransport(), batch_size=20, senders=senders) for senders in (1, 3)]
     one, three = (

@@ -1,15 +1,22 @@
 """Properties of the physical plans that decide whether the jobs hold up on a cluster."""
 
 import re
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tests.support import at, plan_steps, rows_shuffled
+from touchledger.operators import attribution
 from touchledger.operators.hot_keys import HotKeys
 from touchledger.operators.joins import skew_join
 from touchledger.operators.touches import touch_intervals
 from touchledger.plans.catalogue import all_jobs
+from touchledger.plans.defaults import AS_OF
+from touchledger.reports.delivery import outages
+from touchledger.sources.warehouse import Warehouse
+from touchledger.storage.folders import checkpointed
 
 
 @pytest.fixture
@@ -85,3 +92,39 @@ def test_a_hot_timeline_is_spread_over_the_tasks(skewed_sessions, settings, monk
     touches = touch_intervals(skewed_sessions, HotKeys.find("user_id", skewed_sessions))
     sizes = [size for _, size in touches.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 90_000 and max(sizes) < 0.08 * 90_000
+
+
+def test_one_destination_is_spread_over_the_tasks(spark, settings, monkeypatch):
+    """It has 9,000 of 10,000 batches. Of every 300, the first 200 fail, so that outages cross the ends of slices."""
+    monkeypatch.setattr("touchledger.operators.hot_keys.SLICE_ROWS", 128)
+    settings({"spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    replies = spark.range(10_000).selectExpr(
+        "id as batch_id",
+        "if(id < 9000, 'hot', 'other') as namespace",
+        "timestamp_ntz'2024-01-25' + make_dt_interval(0, 0, 0, id) as sent_at",
+        "2 as n_events",
+        "if(id < 9000 and id % 300 < 200, 500, 200) as status",
+        "'' as body",
+        "string(null) as transport_error",
+    )
+    found = outages(replies)
+
+    def second(number: int) -> datetime:
+        return at("00:00") + timedelta(seconds=number)
+
+    expected = [(n, "hot", second(n), second(n + 199), 200, 400, second(n + 200)) for n in range(0, 9000, 300)]
+    assert sorted(map(tuple, found.collect())) == expected
+    shuffles = [counters["bytesByTask"] for _, counters in plan_steps(found) if "bytesByTask" in counters]
+    assert max(map(max, shuffles)) < 0.2 * max(map(sum, shuffles))
+
+
+def test_only_the_credited_requests_are_shuffled_with_their_wide_columns(spark, sample_dir, settings, plan_of, monkeypatch):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    plans = []
+    monkeypatch.setattr(attribution, "checkpointed", lambda rows: plans.append(plan_of(rows)) or checkpointed(rows))
+    warehouse, options = Warehouse.in_folder(spark, sample_dir), attribution.AttributionOptions(AS_OF)
+    paid = checkpointed(attribution.recent_cohort_payments(warehouse, options))
+    landed = attribution.landed_payments(warehouse, paid, options)
+    assert 0.3 * len(landed.collect()) < rows_shuffled(landed, "url") < 1.1 * landed.count()
+    (session_scan,) = (line for line in plans[0].splitlines() if "session_starts.parquet" in line)
+    assert "IsNotNull(user_id)" in session_scan

@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import json
+import sys
 from collections.abc import Sequence
 from datetime import UTC, datetime
 from pathlib import Path
@@ -10,6 +11,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame
 
 from touchledger.delivery.backfill import Source, backfill
+from touchledger.delivery.run import Run
 from touchledger.delivery.sender import Delivery
 from touchledger.delivery.transport import DryRunTransport, HttpTransport, Transport
 from touchledger.operators.attribution import AttributionOptions, attributed_purchases
@@ -17,9 +19,12 @@ from touchledger.operators.events import Destination, Refusal
 from touchledger.operators.routing import WEB, WINDOW_DAYS
 from touchledger.operators.touches import AD_SOURCES
 from touchledger.plans.catalogue import all_jobs
+from touchledger.reports.delivery import failure_reasons
 from touchledger.session import build_session
 from touchledger.sources.warehouse import ATTRIBUTION_TABLES, Warehouse
 
+REASONS_SHOWN = 20
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Returns 0, or 1 if a backfill had failed batches. Refused options end the program with status 2."""
@@ -53,7 +58,7 @@ def _define_backfill(parser: argparse.ArgumentParser) -> None:
     option("--upload-tag", default=Destination.upload_tag)
     option("--test", action=switch, default=True, help="mark web events as test events")
     option("--strict", action=switch, default=True, help="require a click signal on web events")
-    option("--free-form-times", action=switch, default=True, help="also read English and relative times")
+    option("--free-form-times", action=switch, default=Source.free_form_times, help="also read English and relative times")
     option("--zone", default="UTC", help="the zone of times that have no offset")
     option("--as-of", type=datetime.fromisoformat, help="count ages from this time instead of now")
     option("--batch-size", type=int, default=Delivery.batch_size)
@@ -68,9 +73,26 @@ def _backfill(args: argparse.Namespace) -> int:
     jdbc = json.loads(args.jdbc_file.read_text()) if args.jdbc_file else None
     source = Source(args.csv, args.sql, jdbc, args.zone, args.free_form_times)
     delivery = Delivery(_transport(args), args.batch_size, args.pause, args.senders)
-    summary = backfill(build_session(), source, destination, delivery, args.folder, args.as_of).finish()
+    run = backfill(build_session(), source, destination, delivery, args.folder, args.as_of)
+    summary = run.finish()
     print(json.dumps(summary, indent=2))
-    return 0 if summary["success"] else 1
+    if summary["success"]:
+        return 0
+    _print_failures(run, getattr(delivery.transport, "access_token", None))
+    return 1
+
+
+def _print_failures(run: Run, token: str | None) -> None:
+    """The costliest reasons, on standard error. A reply may have quoted the token in escaped form."""
+    reasons = failure_reasons(run.ledger()).orderBy("place").take(REASONS_SHOWN + 1)
+    for row in reasons[:REASONS_SHOWN]:
+        codes = "".join(f", {name} {row[name]}" for name in ("status", "error_code") if row[name] is not None)
+        reason = row.reason or "no reason given"
+        reason = reason.replace(token, "[token]") if token else reason
+        counts = f"{row.failed_events} events in {row.failed_batches} batches failed"
+        print(f"{counts} ({row.failure_kind}{codes}): {reason}", file=sys.stderr)
+    if len(reasons) > REASONS_SHOWN:
+        print(f"More reasons are in {run.folder}/ledger.", file=sys.stderr)
 
 
 def _transport(args: argparse.Namespace) -> Transport:

@@ -19,7 +19,7 @@ from touchledger.operators.time_recovery import recover_event_times
 from touchledger.sources.csv_exports import scan_csv
 from touchledger.sources.sql import scan_sql
 from touchledger.sources.warehouse import REQUIRED_COLUMNS, Warehouse
-from touchledger.storage.folders import checkpointed
+from touchledger.storage.folders import checkpointed, stored
 
 
 @dataclass(frozen=True)
@@ -33,7 +33,7 @@ class Source:
     sql: str | None = None
     jdbc: Mapping[str, str] | None = field(default=None, repr=False)
     zone: str = "UTC"
-    free_form_times: bool = False
+    free_form_times: bool = True
 
     def __post_init__(self):
         if not (self.csv or self.sql):
@@ -46,6 +46,9 @@ class Source:
         purchases = scan_sql(spark, self.sql, self.jdbc)
         if "row_seq" not in purchases.columns:
             purchases = purchases.withColumn("row_seq", F.monotonically_increasing_id())
+        if self.jdbc and "partitionColumn" not in self.jdbc:
+            # One connection delivers all rows. Once they are stored, many tasks can clean and hash them.
+            purchases = stored(purchases)
         return purchases, ["row_seq"]
 
 

@@ -31,7 +31,8 @@ def run_configs(
         report = {"config_id": config.config_id, "mode": config.mode}
         try:
             destination = _destination(config)
-            source = Source(csv() if config.csv_given else None, sql if config.sql_given else None)
+            named = csv() if config.csv_given else None, sql if config.sql_given else None
+            source = Source(*named, free_form_times=False)
         except Refusal as refusal:
             reports.append(report | {"refusal": refusal.reason})
             continue

@@ -12,13 +12,13 @@ from datetime import UTC, datetime
 from functools import cached_property
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchledger.delivery.sender import Delivery, deliver_batches
 from touchledger.delivery.transport import DryRunTransport
 from touchledger.operators import batching, numbering, replies
-from touchledger.operators.events import Destination, Refusal, conversion_events
+from touchledger.operators.events import Destination, Refusal, routed_events
 from touchledger.storage import folders
 from touchledger.storage.tables import AppendTable
 
@@ -142,13 +142,12 @@ def stage_purchases(
     """
     if not run.is_staged:
         as_of = as_of or datetime.now(UTC)
-        source = Observation()
-        counted = purchases.observe(source, F.count("*").alias("rows"))
-        events = folders.checkpointed(conversion_events(counted, run.destination, as_of, order_by, zone))
+        routed = folders.stored(routed_events(purchases, run.destination, as_of, order_by, zone))
+        events = routed.where("kept").drop("kept")
         if shard_digits:
             events = batching.shard_events(events, shard_digits)
         within = ["shard"] if shard_digits else []
-        run.stage(events, order_by, within, as_of=as_of.isoformat(), processed=source.get["rows"])
+        run.stage(events, order_by, within, as_of=as_of.isoformat(), processed=routed.count())
     return run
 
 

@@ -18,6 +18,8 @@ from touchledger.operators.events import Refusal
 from touchledger.storage import folders
 from touchledger.storage.task_files import TaskFolder
 
+# A sender that has not been heard of for so long is taken for lost.
+_LONGEST_SILENCE_S = 120
 _REQUEST_COLUMNS = ["receipt", "path", "body"]
 _REPLY_SCHEMA = "sent_at timestamp_ntz, status int, body string, transport_error string"
 _REPLY_TYPES = {
@@ -33,7 +35,7 @@ class Delivery:
     """How batches are cut and posted.
 
     `pause_s` separates one post from the next over all `senders` together, so the default allows four
-    batches a second however many senders share the waiting for replies.
+    batches a second however many senders share the waiting for replies, and on however few cores.
     """
 
     transport: Transport
@@ -60,14 +62,16 @@ def deliver_batches(requests: DataFrame, delivery: Delivery, receipts: str, with
         turn = F.col("shard")
     else:
         turn = F.col("batch_no") - 1 + (F.hash(*within) if within else 0)
+    senders = min(delivery.senders, requests.sparkSession.sparkContext.defaultParallelism)
     lanes = (
         requests.withColumn("receipt", F.md5(F.to_json(F.struct(*within, "batch_no"))))
-        .repartitionById(delivery.senders, F.pmod(turn, delivery.senders).cast("int"))
+        .repartitionById(senders, F.pmod(turn, senders).cast("int"))
         .sortWithinPartitions("batch_no", *within)
     )
 
     def send(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sender = _Sender(delivery, TaskFolder(receipts), TaskContext.get().partitionId())
+        pace = _Pace(delivery.pause_s, senders, TaskContext.get().partitionId(), TaskFolder(f"{receipts}-senders"))
+        sender = _Sender(delivery.transport, TaskFolder(receipts), pace)
         for chunk in chunks:
             fields = chunk.select([*_REQUEST_COLUMNS, "batch_no"]).columns
             replies = [sender.reply_to(*(field.as_py() for field in row)) for row in zip(*fields)]
@@ -75,27 +79,62 @@ def deliver_batches(requests: DataFrame, delivery: Delivery, receipts: str, with
             for name, kind in _REPLY_TYPES.items():
                 answered = answered.append_column(name, pa.array([reply.get(name) for reply in replies], kind))
             yield answered
+        pace.leave()
 
     kept = lanes.drop(*_REQUEST_COLUMNS).schema
     return lanes.mapInArrow(send, StructType([*kept, *StructType.fromDDL(_REPLY_SCHEMA)]))
 
 
-class _Sender:
-    """One of several senders that take turns: each starts one pause after the last, and waits out all turns."""
+class _Pace:
+    """One sender's share of the overall rate: between two posts it waits one pause for every sender at work.
+
+    A busy cluster may run only some senders at a time, so each keeps a file in `roster` that says until when to
+    count it. In doubt a sender is counted: shortly after it has finished, and while it may be about to start.
+    """
 
-    def __init__(self, delivery: Delivery, receipts: TaskFolder, turn: int):
-        self._delivery = delivery
+    def __init__(self, pause_s: float, senders: int, turn: int, roster: TaskFolder):
+        self._pause_s, self._senders, self._turn, self._roster = pause_s, senders, turn, roster
+        self._grace_s = max(senders * pause_s, 1)
+        self._started_at = self._next_post_at = None
+
+    def wait(self) -> int:
+        """Return when the next post is due, with the time in microseconds."""
+        if not self._pause_s:
+            return time.time_ns() // 1000
+        self._announce(_LONGEST_SILENCE_S + self._grace_s)
+        if self._started_at is None:
+            self._started_at = time.time()
+            self._next_post_at = self._started_at + self._turn * self._pause_s
+        at_work = sum(map(self._is_at_work, range(self._senders)))
+        time.sleep(max(self._next_post_at - time.time(), 0))
+        now = time.time_ns() // 1000
+        self._next_post_at = time.time() + at_work * self._pause_s
+        return now
+
+    def leave(self) -> None:
+        if self._pause_s:
+            self._announce(0 if self._started_at is None else self._grace_s)
+
+    def _announce(self, seconds: float) -> None:
+        self._roster.write(str(self._turn), str(time.time() + seconds).encode())
+
+    def _is_at_work(self, turn: int) -> bool:
+        until = float(self._roster.read(str(turn)) or 0)
+        return turn == self._turn or max(until, self._started_at + self._grace_s) > time.time()
+
+
+class _Sender:
+    def __init__(self, transport: Transport, receipts: TaskFolder, pace: _Pace):
+        self._transport = transport
         self._receipts = receipts
-        self._wait_s = turn * delivery.pause_s
+        self._pace = pace
 
     def reply_to(self, receipt: str, path: str, body: str, batch_no: int) -> dict:
         if saved := self._receipts.read(receipt):
             return json.loads(saved)
-        time.sleep(self._wait_s)
-        self._wait_s = self._delivery.senders * self._delivery.pause_s
-        reply = {"sent_at": time.time_ns() // 1000}
+        reply = {"sent_at": self._pace.wait()}
         try:
-            reply["status"], reply["body"] = self._delivery.transport(Request(path, body, batch_no))
+            reply["status"], reply["body"] = self._transport(Request(path, body, batch_no))
         except Exception as error:
             reply["transport_error"] = f"{type(error).__name__}: {error}"
         self._receipts.write(receipt, json.dumps(reply).encode())

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from touchledger.functions.identifiers import EVENT_NAME, event_id
 from touchledger.functions.text import BLANKS
 from touchledger.operators.cleaning import HASHED_FIELDS, clean_purchases, hash_identifiers
-from touchledger.operators.routing import OFFLINE, WEB, WINDOW_DAYS, sendable
+from touchledger.operators.columns import computed_once
+from touchledger.operators.routing import OFFLINE, REQUIRED_FIELDS, WEB, WINDOW_DAYS, sendable, skip_reason
 
 # The fields of an event in each mode, and the one among them that identifies the buyer.
 EVENT_FIELDS = {
@@ -18,6 +19,7 @@ EVENT_FIELDS = {
     OFFLINE: ("event_name", "event_time", "value", "currency", "order_id", "match_keys", "event_id", "action_source"),
 }
 IDENTITY_FIELD = {WEB: "user_data", OFFLINE: "match_keys"}
+_SENT_COLUMNS = (*REQUIRED_FIELDS, *HASHED_FIELDS, "currency", "ip", "user_agent", "event_source_url", "fbc", "fbp")
 
 
 class Refusal(ValueError):
@@ -65,6 +67,19 @@ def conversion_events(
     return build_events(kept, destination, keep)
 
 
+def routed_events(
+    purchases: DataFrame, destination: Destination, as_of: datetime | None, keep: Sequence[str] = (), zone: str = "UTC"
+) -> DataFrame:
+    """Like `conversion_events`, but a skipped purchase stays as a blank row that is not `kept`.
+
+    One pass over the source then gives both the events and the number of purchases.
+    """
+    is_sendable = skip_reason(destination.mode, as_of, destination.strict).isNull()
+    routed = computed_once(clean_purchases(purchases, zone), kept=is_sendable)
+    blanked = routed.withColumns({name: F.when(F.col("kept"), F.col(name)) for name in _SENT_COLUMNS})
+    return build_events(blanked, destination, [*keep, "kept"])
+
+
 def build_events(kept: DataFrame, destination: Destination, keep: Sequence[str] = ()) -> DataFrame:
     """Hash and shape cleaned purchases that are known to be sendable."""
     build = build_web_events if destination.mode == WEB else build_offline_events

@@ -43,6 +43,11 @@ def classify_responses(replies: DataFrame) -> DataFrame:
     ).drop("_error")
 
 
+def error_text() -> Column:
+    """The body's `error` where that is a plain string."""
+    return json_values.as_string(_body_member("error"))
+
+
 def with_warnings(classified: DataFrame) -> DataFrame:
     """Add `warnings`, the (`message_no`, `message`) pairs that came with an accepted batch; never null."""
 

@@ -15,7 +15,7 @@ from touchledger.delivery.configs import run_configs
 from touchledger.delivery.run import Run, replay, stage_purchases
 from touchledger.delivery.transport import received
 from touchledger.operators import replies
-from touchledger.operators.attribution import AttributionOptions
+from touchledger.operators.attribution import AttributionOptions, credited_payments
 from touchledger.operators.events import EVENT_FIELDS, Destination
 from touchledger.plans.defaults import AS_OF, DATASET, PIXEL, dry_run, export_folder, purchases_query, table
 from touchledger.plans.purchases.jobs import read_purchase_csv
@@ -46,7 +46,7 @@ def replay_offline_from_sql(spark: SparkSession, data_dir: str, as_of: datetime
 
 def replay_with_free_form_times(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The offline backfill from SQL, sending also the purchases whose time is in English or relative."""
-    source = Source(sql=purchases_query(data_dir), free_form_times=True)
+    source = Source(sql=purchases_query(data_dir))
     return backfill(spark, source, DATASET, dry_run(spark), new_folder(spark, "run"), as_of).outcomes()
 
 
@@ -125,11 +125,23 @@ def delivery_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.outages(table(spark, data_dir, "batch_replies"))
 
 
+def run_failure_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each earlier run's batches failed, the reason that cost the most events first."""
+    return reports.failure_reasons(table(spark, data_dir, "batch_replies"))
+
+
+def unreported_campaign_revenue(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """How much of each campaign's revenue reached the ad platform, and where the rest was lost."""
+    warehouse = Warehouse.in_folder(spark, data_dir)
+    credited = credited_payments(warehouse, ["utm_campaign"])
+    return reports.unreported_revenue(credited, *warehouse.require("purchases", "batch_replies"), as_of)
+
+
 def _replay_csv(spark: SparkSession, data_dir: str, destination: Destination, as_of: datetime) -> DataFrame:
     records, delivery = read_purchase_csv(spark, data_dir), dry_run(spark, failing=True)
     return replay(records, destination, delivery, new_folder(spark, "run"), ["file_id", "record_no"], as_of).outcomes()
 
 
 def _replay_sql(spark: SparkSession, data_dir: str, destination: Destination, as_of: datetime) -> DataFrame:
-    source, delivery = Source(sql=purchases_query(data_dir)), dry_run(spark, failing=True)
+    source, delivery = Source(sql=purchases_query(data_dir), free_form_times=False), dry_run(spark, failing=True)
     return backfill(spark, source, destination, delivery, new_folder(spark, "run"), as_of).outcomes()

@@ -2,17 +2,19 @@
 
 from collections.abc import Sequence
 from datetime import datetime
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from touchledger.functions.money import total_money
 from touchledger.functions.times import SECONDS_PER_DAY, whole_seconds_between
 from touchledger.operators import replies
 from touchledger.operators.cleaning import clean_purchases
 from touchledger.operators.events import Destination, first_copies
-from touchledger.operators.routing import WINDOW_DAYS, sendable
-from touchledger.operators.timeline import Timeline, label_runs
+from touchledger.operators.numbering import number_rows
+from touchledger.operators.routing import OFFLINE, WINDOW_DAYS, sendable, skip_reason
+from touchledger.operators.timeline import Timeline, along, label_runs
 
 
 def run_summaries(reply_log: DataFrame) -> DataFrame:
@@ -35,10 +37,28 @@ def run_summaries(reply_log: DataFrame) -> DataFrame:
     )
 
 
+def failure_reasons(reply_log: DataFrame) -> DataFrame:
+    """Why each run's batches failed: a row per kind, status, code and reason, the costliest at `place` 1."""
+    failed = replies.classify_responses(reply_log).where(~replies.was_sent())
+    reason = F.coalesce("transport_error", "error_message", replies.error_text()).alias("reason")
+    reasons = failed.groupBy("run_id", "failure_kind", "status", "error_code", reason).agg(
+        F.count("*").alias("failed_batches"),
+        F.sum("n_events").alias("failed_events"),
+        F.min("batch_id").alias("first_batch_id"),
+        F.min("sent_at").alias("first_sent_at"),
+        F.max("sent_at").alias("last_sent_at"),
+    )
+    # A reason may quote a request id, so one run can have as many reasons as batches.
+    ranked = number_rows(reasons.withColumn("loss", -F.col("failed_events")), ["loss", "first_batch_id"], ["run_id"])
+    return ranked.select("run_id", (F.col("position") + 1).cast("int").alias("place"), *reasons.columns[1:])
+
+
 def outages(reply_log: DataFrame, min_batches: int = 2) -> DataFrame:
     """The stretches in which a destination failed batch after batch, and when it next took one."""
     batches = replies.classify_responses(reply_log).select("namespace", "sent_at", "batch_id", "outcome", "n_events")
-    runs = label_runs(batches, Timeline(["namespace"], "sent_at", ["batch_id"]), "outcome", sums=["n_events"])
+    # There are few destinations, so every one of them is sliced.
+    timeline = Timeline(["namespace"], "sent_at", ["batch_id"])
+    runs = along(batches, timeline, None, partial(label_runs, label="outcome", sums=["n_events"]))
     return runs.where(~replies.was_sent() & (F.col("run_length") >= min_batches)).select(
         F.col("batch_id").alias("first_batch_id"),
         "namespace",
@@ -76,3 +96,37 @@ def unsent_backlog(
         .groupBy("namespace", "expires_on", state.alias("state"), "currency")
         .agg(F.count("*").alias("orders"), F.sum("value").alias("total_value"))
     )
+
+
+def unreported_revenue(credited: DataFrame, purchases: DataFrame, reply_log: DataFrame, as_of: datetime) -> DataFrame:
+    """Each campaign's paid orders and revenue, by the furthest `stage` that they reached on the way to the platform.
+
+    From the furthest on, an order was `accepted` in a batch, was only in `failed` batches, is `waiting` as a
+    sendable offline purchase, was `skipped` as an unsendable one, or was `not_exported` at all. It belongs to the
+    campaign of its first payment in `credited`. Each source is reduced to a row per order before they meet.
+    """
+    first_campaign = F.min(F.struct("payment_date", "payment_id", "utm_campaign"))["utm_campaign"]
+    orders = (
+        credited.where("order_id is not null and amount > 0")
+        .groupBy(F.col("order_id").cast("string").alias("order_id"))
+        .agg(first_campaign.alias("utm_campaign"), total_money("amount").alias("revenue"))
+    )
+    posted = replies.classify_responses(reply_log).select(F.explode("order_ids").alias("order_id"), "outcome")
+    posted = posted.groupBy("order_id").agg(F.bool_or(replies.was_sent()).alias("accepted"))
+    is_sendable = F.bool_or(skip_reason(OFFLINE, as_of).isNull()).alias("sendable")
+    exported = clean_purchases(purchases).groupBy("order_id").agg(is_sendable)
+    stage = (
+        F.when(F.col("accepted"), "accepted")
+        .when(~F.col("accepted"), "failed")
+        .when(F.col("sendable"), "waiting")
+        .when(~F.col("sendable"), "skipped")
+        .otherwise("not_exported")
+    )
+    campaign_revenue = F.sum("revenue").over(Window.partitionBy("utm_campaign"))
+    return (
+        orders.join(posted, "order_id", "left")
+        .join(exported, "order_id", "left")
+        .groupBy("utm_campaign", stage.alias("stage"))
+        .agg(F.count("*").alias("orders"), total_money("revenue").alias("revenue"))
+        .withColumn("revenue_share", F.col("revenue").cast("double") / campaign_revenue.cast("double"))
+    )

@@ -10,11 +10,9 @@ from pyspark.sql import functions as F
 from touchledger.delivery.run import Run
 from touchledger.delivery.sender import Delivery
 from touchledger.operators import replies
-from touchledger.operators.cleaning import clean_purchases
-from touchledger.operators.events import EVENT_FIELDS, Destination, build_events, conversion_events
-from touchledger.operators.routing import route_rows
+from touchledger.operators.events import EVENT_FIELDS, Destination, conversion_events, routed_events
 from touchledger.sources.csv_exports import scan_csv
-from touchledger.storage.folders import checkpointed
+from touchledger.storage.folders import checkpointed, stored
 from touchledger.storage.tables import AppendTable, KeyedTable
 from touchledger.streaming.job import StreamJob, state_partitions
 
@@ -92,7 +90,8 @@ class CsvFolderReplay(_ReplayJob):
         paths = [re.sub(r"([\\*?\[\]{}])", r"\\\1", path) for (path,) in batch.collect()]
         if not paths or self._files.has_load(name):
             return
-        records = checkpointed(self._events_of_all_records(scan_csv(batch.sparkSession, paths)))
+        purchases = scan_csv(batch.sparkSession, paths)
+        records = stored(routed_events(purchases, self.destination, self.as_of, ["file", "record_no"]))
         run = self.run(name)
         if not run.is_staged:
             run.stage(records.where("kept").drop("kept"), ["record_no"], within=["file"])
@@ -102,11 +101,6 @@ class CsvFolderReplay(_ReplayJob):
     def result(self) -> DataFrame:
         return self._files.read()
 
-    def _events_of_all_records(self, records: DataFrame) -> DataFrame:
-        """Skipped records stay, marked as not `kept`, so that counting them needs no second pass over the files."""
-        routed = route_rows(clean_purchases(records), self.as_of, (self.destination.mode,), self.destination.strict)
-        return build_events(routed, self.destination, ["file", "record_no", "kept"])
-
     @cached_property
     def _files(self) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.folder}/files", FILE_SCHEMA, ["file"])
