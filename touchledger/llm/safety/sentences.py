@@ -28,11 +28,13 @@ class Sentences:
     @classmethod
     def of(cls, texts: Texts) -> "Sentences":
         """Split valid UTF-8. Words are in lower case and without ASCII digits and signs, so that `I.D.I.O.T`,
-        `id*iot` and `i d i o t` are all `idiot`. A sentence ends at a full stop or at the end of a line.
+        `id*iot` and `i d i o t` are all `idiot`. No ASCII letter stands more than twice in a row. A sentence ends
+        at a full stop or at the end of a line.
         """
         texts = Texts.of(pc.utf8_lower(texts.to_arrow().view(pa.string())))
         tokens = texts.words()
-        letter = _LETTER.take(texts.data)
+        letter, data = _LETTER.take(texts.data), texts.data
+        letter[2:] &= (data[2:] != data[1:-1]) | (data[2:] != data[:-2]) | (data[2:] >= 0x80)
         letters_before = bounds_of(letter)[np.append(tokens.starts, len(letter))]
         lengths = np.diff(letters_before)
 

@@ -129,7 +129,8 @@ def _choose_landmarks(sample: DataFrame, count: int) -> tuple[list[str], list[st
     occurrences = occurrences.where(F.octet_length("word") <= _MAX_LANDMARK_BYTES)
     counts = settled(occurrences.groupBy("word").agg(F.count_if("toxic").alias("hits"), F.count("*").alias("n")))
     bound = F.expr("(hits + 2 - 2 * sqrt(hits * (n - hits) / n + 1)) / (n + 4)").alias("bound")
-    telling = counts.where("2 * hits > n").select("word", bound).orderBy(F.desc("bound"), "word").limit(_TELLING_WORDS)
+    telling = counts.where("2 * hits > n").select("word", bound)
+    telling = telling.orderBy(F.desc("bound"), "word").limit(_TELLING_WORDS)
     place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("bound"), "word"))
     offers = occurrences.where("toxic").join(F.broadcast(telling), "word").withColumn("place", place)
     votes = offers.where(F.col("place") <= _OFFERS).groupBy("word").agg(F.sum(F.expr("bound / place")).alias("merit"))
@@ -153,7 +154,7 @@ def _fetch(sample: DataFrame, compute) -> tuple[np.ndarray, np.ndarray, np.ndarr
 def _fit(kernel: Landmarks, cues: list[str], rows: np.ndarray, bags: np.ndarray, toxic: np.ndarray) -> ToxicityModel:
     """Start from each toxic document's most suspect sentence, and add those that the machine then finds toxic.
 
-    Cues that turn out toxic on their own are then also taught with a character inserted.
+    Cues that recur and turn out toxic on their own are then also taught with a character inserted.
     """
     whitening = kernel.whitening().astype(np.float32)
 
@@ -167,8 +168,9 @@ def _fit(kernel: Landmarks, cues: list[str], rows: np.ndarray, bags: np.ndarray,
         margins = features @ solution
         used = ~toxic | (margins > 0) | (margins == np.maximum.reduceat(margins, bags[:-1])[owners(bags)])
 
-    uses = (rows[toxic & used, : len(cues)] > 0.999).sum(axis=0) * (features_of(kernel.kernel(cues)) @ solution > 0)
-    disguises = {word: count / len(cue) for cue, count in zip(cues, uses) if count for word in _disguises(cue)}
+    gains = kernel.kernel(cues) @ whitening @ solution[:-1]
+    uses = (rows[toxic & used, : len(cues)] > 0.999).sum(axis=0) * (gains > max(-solution[-1], gains.max() / 4))
+    disguises = {word: count / len(cue) for cue, count in zip(cues, uses) if count > 1 for word in _disguises(cue)}
     features = np.concatenate([features, features_of(kernel.kernel(list(disguises)))])
     costs = np.append(used, _DISGUISE_COST * np.array(list(disguises.values())))
     solution = fit_machine(features, np.append(toxic, [True] * len(disguises)), _COST * costs)
