@@ -9,13 +9,13 @@ sentence, and training finds out which (Andrews and others, "Support vector mach
 learning", NIPS 2002). A table of single labelled sentences is the simplest case of that.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from touchledger.llm.arrays import Memo, Texts, bounds_of, flat_lists, list_array, owners, ranges, run_bounds
@@ -119,8 +119,8 @@ def _labelled_sample(documents: DataFrame, labels: DataFrame, limit: int) -> Dat
     return texts.join(F.broadcast(chosen), "doc_id").hint("rebalance")
 
 
-def _choose_landmarks(sample: DataFrame, count: int) -> tuple[list[str], list[str]]:
-    """*Cues* that tell of toxic documents, and *decoys*: the harmless words most easily taken for them.
+def _choose_landmarks(sample: DataFrame, count: int) -> tuple[dict[str, float], list[str]]:
+    """*Cues*, with how much each tells of toxicity, and *decoys*: the harmless words most easily taken for them.
 
     A word tells as much as the lower Wilson bound of the toxic share among the documents that have it. Each
     toxic document offers only its most telling words, so that many copies of one do not crowd out the rest.
@@ -133,43 +133,46 @@ def _choose_landmarks(sample: DataFrame, count: int) -> tuple[list[str], list[st
     telling = telling.orderBy(F.desc("bound"), "word").limit(_TELLING_WORDS)
     place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("bound"), "word"))
     offers = occurrences.where("toxic").join(F.broadcast(telling), "word").withColumn("place", place)
-    votes = offers.where(F.col("place") <= _OFFERS).groupBy("word").agg(F.sum(F.expr("bound / place")).alias("merit"))
-    if not (cues := _best_words(votes, count // 2)):
-        return [], []
-    harmless = counts.where("2 * hits <= n").mapInArrow(partial(_confusion, cues), "word string, merit double")
-    return cues, _best_words(harmless, count - len(cues))
+    merit = F.sum(F.expr("bound / place")).alias("merit")
+    votes = offers.where(F.col("place") <= _OFFERS).groupBy("word", "bound").agg(merit)
+    if not (cues := {row.word: row.bound for row in _best(votes, count // 2)}):
+        return {}, []
+    harmless = counts.where("2 * hits <= n").mapInArrow(partial(_confusion, list(cues)), "word string, merit double")
+    return cues, [row.word for row in _best(harmless, count - len(cues))]
 
 
-def _best_words(words: DataFrame, count: int) -> list[str]:
-    return [row.word for row in words.orderBy(F.desc(F.round("merit", 6)), "word").take(count)]
+def _best(words: DataFrame, count: int) -> list[Row]:
+    return words.orderBy(F.desc(F.round("merit", 6)), "word").take(count)
 
 
-def _fetch(sample: DataFrame, compute) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _fetch(sample: DataFrame, compute: Callable) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The rows that `compute` makes of the sample, in a fixed order: a matrix, each document's bounds, labels."""
     rows = sample.mapInArrow(compute, "doc_id long, toxic boolean, values array<float>").toArrow().sort_by("doc_id")
     matrix = flat_lists(rows["values"].combine_chunks())[1].reshape(len(rows), -1)
     return matrix, run_bounds(rows["doc_id"].to_numpy()), rows["toxic"].to_numpy()
 
 
-def _fit(kernel: Landmarks, cues: list[str], rows: np.ndarray, bags: np.ndarray, toxic: np.ndarray) -> ToxicityModel:
-    """Start from each toxic document's most suspect sentence, and add those that the machine then finds toxic.
+def _fit(
+    kernel: Landmarks, cues: dict[str, float], rows: np.ndarray, bags: np.ndarray, toxic: np.ndarray
+) -> ToxicityModel:
+    """Of a toxic document, start from the most suspect sentence and those with a sure cue. Then go by the machine.
 
-    Cues that recur and turn out toxic on their own are then also taught with a character inserted.
+    Cues that recur and turn out toxic on their own are at last also taught with a character inserted.
     """
     whitening = kernel.whitening().astype(np.float32)
 
     def features_of(kernel_rows: np.ndarray) -> np.ndarray:
         return np.column_stack([kernel_rows @ whitening, np.ones(len(kernel_rows), dtype=np.float32)])
 
-    features, used = features_of(rows), ~toxic
+    features, has_cue = features_of(rows), rows[:, : len(cues)] > 0.999
+    used = ~toxic | has_cue[:, np.array(list(cues.values())) >= 0.5].any(axis=1)
     used[bags[:-1]] = True
     for _ in range(_RELABELLINGS):
         solution = fit_machine(features, toxic, _COST * used)
         margins = features @ solution
         used = ~toxic | (margins > 0) | (margins == np.maximum.reduceat(margins, bags[:-1])[owners(bags)])
 
-    gains = kernel.kernel(cues) @ whitening @ solution[:-1]
-    uses = (rows[toxic & used, : len(cues)] > 0.999).sum(axis=0) * (gains > max(-solution[-1], gains.max() / 4))
+    uses = has_cue[toxic & used].sum(axis=0) * (features_of(kernel.kernel(list(cues))) @ solution > 0)
     disguises = {word: count / len(cue) for cue, count in zip(cues, uses) if count > 1 for word in _disguises(cue)}
     features = np.concatenate([features, features_of(kernel.kernel(list(disguises)))])
     costs = np.append(used, _DISGUISE_COST * np.array(list(disguises.values())))
@@ -233,9 +236,9 @@ def _confusion(cues: list[str], batches: Batches) -> Batches:
         yield pa.record_batch({"word": batch["word"], "merit": likeness * np.sqrt(batch["n"].to_numpy())})
 
 
-def _suspect_sentences(kernel: Landmarks, cues: list[str], batches: Batches) -> Batches:
+def _suspect_sentences(kernel: Landmarks, cues: dict[str, float], batches: Batches) -> Batches:
     """The kernel rows of each document's sentences that are most like the cues, the most suspect first."""
-    suspicion = _word_sums(cues, [1.0] * len(cues))
+    suspicion = _word_sums(list(cues), list(cues.values()))
     for rows, texts in text_chunks(batches):
         sentences = Sentences.of(texts)
         worst_first, text, place = _ranked(sentences, sentences.sums(suspicion(sentences.words).to_numpy()))
