@@ -1,8 +1,10 @@
 import random
 from itertools import pairwise
 
+import pytest
+
 from tests.support import frame, tuples
-from touchledger.operators.components import connected_components, link_by_key
+from touchledger.operators.components import CHUNK_EDGES, connected_components, link_by_key
 
 
 def flood_fill(edges: list[tuple[int, int]]) -> list[tuple[int, int, int]]:
@@ -13,7 +15,10 @@ def flood_fill(edges: list[tuple[int, int]]) -> list[tuple[int, int, int]]:
     return sorted((node, min(group), len(group)) for node, group in groups.items() if len(group) > 1)
 
 
-def test_long_chains_hubs_and_repeated_edges(spark, many_partitions):
+@pytest.mark.parametrize("chunk_edges", [CHUNK_EDGES, 100])
+def test_long_chains_hubs_and_repeated_edges(spark, many_partitions, settings, monkeypatch, chunk_edges):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "50"})
+    monkeypatch.setattr("touchledger.operators.components.CHUNK_EDGES", chunk_edges)
     rng = random.Random(3)
     edges = [
         *pairwise(range(600)),

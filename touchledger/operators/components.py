@@ -2,9 +2,11 @@
 
 Each pass merges every node into its neighbour of lowest random priority, which shrinks the graph by a
 constant factor whatever its shape (Bögeholz, Brand and Todor, "In-database connected component analysis",
-ICDE 2020). Before that, each task collapses the edges it holds, which settles short chains at once.
+ICDE 2020). Before that, each task collapses its edges in chunks of bounded size, which settles short chains at
+once. The passes end when what is left is one chunk.
 """
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,10 +33,11 @@ def link_by_key(members: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """Every `node` that has an edge to another, with its `component`'s lowest id and its `component_size`."""
     merges: list[DataFrame] = []
-    while not (stars := stored(_local_stars(edges, seed=len(merges)))).isEmpty():
+    while (count := (edges := stored(_distinct(edges))).count()) > CHUNK_EDGES:
+        stars = stored(_local_stars(edges, count, seed=len(merges)))
         merges.append(stored(_best_neighbours(stars, seed=len(merges))))
         edges = _relabelled(_relabelled(stars, "a", merges[-1]), "b", merges[-1])
-    labels = merges.pop() if merges else stars.toDF("node", "label")
+    labels = stored(_best_neighbours(_local_stars(edges, count, seed=len(merges)), seed=len(merges)))
     for merge in reversed(merges):
         labels = stored(_relabelled(merge, "label", labels))
     components = labels.groupBy("label").agg(F.min("node").alias("component"), F.count("*").alias("component_size"))
@@ -52,10 +55,14 @@ def lowest_reachable(size: int, ends: np.ndarray) -> np.ndarray:
     return root
 
 
-def _local_stars(edges: DataFrame, seed: int) -> DataFrame:
-    distinct = edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    ranked = distinct.select("a", "b", F.xxhash64("a", F.lit(seed)), F.xxhash64("b", F.lit(seed)))
-    return ranked.mapInArrow(_collapse_partition, "a long, b long")
+def _distinct(edges: DataFrame) -> DataFrame:
+    return edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+
+
+def _local_stars(edges: DataFrame, count: int, seed: int) -> DataFrame:
+    """Few, full chunks collapse more than many small ones."""
+    ranked = edges.select("a", "b", F.xxhash64("a", F.lit(seed)), F.xxhash64("b", F.lit(seed)))
+    return ranked.coalesce(max(math.ceil(count / CHUNK_EDGES), 1)).mapInArrow(_collapse_partition, "a long, b long")
 
 
 def _collapse_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
