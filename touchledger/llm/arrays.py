@@ -85,6 +85,11 @@ def list_array(bounds: np.ndarray, values: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(values))
 
 
+def packed_lists(bounds: np.ndarray, values: np.ndarray) -> pa.Array:
+    """Like `list_array`, with each list as one binary value of little-endian unsigned 32-bit integers."""
+    return Texts(values.astype("<u4").view(np.uint8), 4 * bounds).to_arrow()
+
+
 def flat_lists(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     """The reverse of `list_array`. A null list is empty."""
     return bounds_of(pc.list_value_length(lists).fill_null(0).to_numpy()), lists.flatten().to_numpy()

@@ -18,7 +18,7 @@ from touchledger.llm.spans import covered
 from touchledger.llm.tokens.counts import count_tokens
 from touchledger.llm.tokens.files import read_token_files, write_token_files
 from touchledger.llm.tokens.loading import tokenizer_path
-from touchledger.llm.tokens.pieces import decode_pieces, encode_pieces, id_bytes
+from touchledger.llm.tokens.pieces import encode_pieces, id_bytes
 from touchledger.storage.folders import new_folder
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
@@ -83,12 +83,11 @@ def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encoded_and_decoded(documents: DataFrame) -> DataFrame:
     """Each row's SentencePiece `ids`, with digests of them and of the text that they decode to."""
-    model = tokenizer_path(PIECE_MODEL)
-    return encode_pieces(documents, model).select(
+    return encode_pieces(documents, tokenizer_path(PIECE_MODEL), round_trip=True).select(
         "doc_id",
         _count("ids", "n_tokens"),
-        F.sha2(id_bytes("ids"), 256).alias("ids_sha256"),
-        F.sha2(decode_pieces("ids", model), 256).alias("decoded_sha256"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
         "ids",
     )
 

@@ -11,25 +11,31 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from touchledger.llm.arrays import Memo, Texts, bounds_of, flat_lists, list_array
+from touchledger.llm.arrays import Memo, bounds_of, flat_lists, list_array, packed_lists
 from touchledger.llm.corpus import Batches, only, text_chunks, valid_utf8
 from touchledger.llm.tokens.piece_model import PieceModel
 
 
-def encode_pieces(documents: DataFrame, model: str, begin: bool = True, end: bool = True) -> DataFrame:
+def encode_pieces(
+    documents: DataFrame, model: str, begin: bool = True, end: bool = True, round_trip: bool = False
+) -> DataFrame:
     """Encode every row with the SentencePiece file at `model`: `doc_id`, `ids`, `starts` and `ends`.
 
     The ids are the library's, without sampling. Piece `i` came from the bytes `starts[i]` to `ends[i]` of the
     text before normalisation. Where one character gives several pieces, the last has its span and the others
     an empty one. The begin and end ids, if the model has them, have empty spans at the text's two ends.
 
+    `round_trip` adds the `packed_ids`, as little-endian unsigned 32-bit integers, and the `decoded` text. That
+    takes one Python worker per task where a later `decode_pieces` would take a second.
+
     Rows are encoded one by one and nothing is shuffled, so repeated rows and rows without an id each get their
     result. A null text is empty and has only the begin and end ids. Texts of any length are encoded whole.
     Other columns are ignored, and no rows give no rows.
     """
     texts = only(documents, "doc_id", "text").select(F.col("doc_id").cast("long"), valid_utf8("text").alias("text"))
-    encode = partial(_encode, Path(model).read_bytes(), begin, end)
-    return texts.mapInArrow(encode, "doc_id long, ids array<int>, starts array<int>, ends array<int>")
+    schema = "doc_id long, ids array<int>, starts array<int>, ends array<int>"
+    schema += ", packed_ids binary, decoded string" if round_trip else ""
+    return texts.mapInArrow(partial(_encode, Path(model).read_bytes(), begin, end, round_trip), schema)
 
 
 def decode_pieces(ids: Column | str, model: str) -> Column:
@@ -39,9 +45,7 @@ def decode_pieces(ids: Column | str, model: str) -> Column:
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         library = SentencePieceProcessor(model_proto=content)
-        for bounds, flat in map(flat_lists, batches):
-            texts = [library.decode(flat[start:end]) if start < end else "" for start, end in pairwise(bounds)]
-            yield pa.array(texts, pa.string())
+        return (_decoded(library, *flat_lists(batch)) for batch in batches)
 
     return decode(ids)
 
@@ -51,14 +55,18 @@ def id_bytes(ids: Column | str) -> Column:
 
     @F.arrow_udf("binary")
     def pack(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for bounds, flat in map(flat_lists, batches):
-            yield Texts(flat.astype("<i4", copy=False).view(np.uint8), 4 * bounds).to_arrow()
+        return (packed_lists(*flat_lists(batch)) for batch in batches)
 
     return pack(ids)
 
 
-def _encode(content: bytes, begin: bool, end: bool, batches: Batches) -> Batches:
-    model = PieceModel(content)
+def _decoded(library: SentencePieceProcessor, bounds: np.ndarray, ids: np.ndarray) -> pa.Array:
+    texts = [library.decode(ids[start:end]) if start < end else "" for start, end in pairwise(bounds)]
+    return pa.array(texts, pa.string())
+
+
+def _encode(content: bytes, begin: bool, end: bool, round_trip: bool, batches: Batches) -> Batches:
+    model, library = PieceModel(content), SentencePieceProcessor(model_proto=content)
     encode = Memo(model.encode)
     for rows, texts in text_chunks(batches):
         normalised = model.normalise(texts)
@@ -77,5 +85,7 @@ def _encode(content: bytes, begin: bool, end: bool, batches: Batches) -> Batches
             size = np.diff(texts.bounds)
             columns = [np.insert(column, bounds[1:], new) for column, new in zip(columns, (model.end_id, size, size))]
             bounds = bounds + np.arange(len(bounds))
-        lists = [list_array(bounds, column) for column in columns]
-        yield pa.record_batch([rows["doc_id"], *lists], ["doc_id", "ids", "starts", "ends"])
+        result = {name: list_array(bounds, column) for name, column in zip(("ids", "starts", "ends"), columns)}
+        if round_trip:
+            result |= {"packed_ids": packed_lists(bounds, columns[0]), "decoded": _decoded(library, bounds, columns[0])}
+        yield pa.record_batch({"doc_id": rows["doc_id"], **result})
