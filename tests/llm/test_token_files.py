@@ -61,5 +61,6 @@ def test_large_ids_get_four_bytes_and_a_used_folder_is_refused(spark, tmp_path):
     write_token_files(*arguments)
     stored = by_id(read_token_files(spark, str(tmp_path)))
     assert stored == {1: {"start": 0, "ids": [64, 70_000]}, 2: {"start": 2, "ids": [70_000]}}
+    assert by_id(read_token_files(spark, str(tmp_path), packed=True))[2]["ids"] == (70_000).to_bytes(4, "little")
     with pytest.raises(FileExistsError):
         write_token_files(*arguments)

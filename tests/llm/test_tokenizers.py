@@ -3,6 +3,7 @@
 import io
 import random
 from itertools import pairwise
+from struct import pack
 
 import pyarrow as pa
 import pytest
@@ -16,7 +17,7 @@ from touchledger.llm.arrays import Memo, Texts, flat_lists
 from touchledger.llm.queries import BYTE_TOKENIZER, PIECE_MODEL
 from touchledger.llm.tokens.counts import count_tokens
 from touchledger.llm.tokens.loading import tokenizer_loader, tokenizer_path
-from touchledger.llm.tokens.pieces import decode_pieces, encode_pieces, id_bytes
+from touchledger.llm.tokens.pieces import decode_pieces, encode_pieces
 
 NOISE = [noise(random.Random(seed), seed % 25) for seed in range(3000)]
 
@@ -87,8 +88,12 @@ def test_every_row_is_encoded_by_itself_between_the_begin_and_end_ids(spark):
 
 def test_null_and_empty_id_arrays(spark):
     ids = frame(spark, "ids array<int>", [(None,), ([],), ([2],)])
-    results = ids.select(id_bytes("ids"), decode_pieces("ids", tokenizer_path(PIECE_MODEL)))
-    assert tuples(results) == [(b"", ""), (b"", ""), (b"\2\0\0\0", "")]
+    assert tuples(ids.select(decode_pieces("ids", tokenizer_path(PIECE_MODEL)))) == [("",)] * 3
+
+
+def test_a_round_trip_packs_and_decodes_the_ids(spark):
+    encoded = encode_pieces(documents(spark, {1: None, 2: "a"}), tokenizer_path(PIECE_MODEL), round_trip=True)
+    assert tuples(encoded, "decoded", "packed_ids") == [("", pack("<2I", 1, 2)), ("a", pack("<3I", 1, 264, 2))]
 
 
 def test_bytes_that_are_no_utf8_count_as_the_replacement_character(spark):

@@ -18,7 +18,7 @@ from touchledger.llm.spans import covered
 from touchledger.llm.tokens.counts import count_tokens
 from touchledger.llm.tokens.files import read_token_files, write_token_files
 from touchledger.llm.tokens.loading import tokenizer_path
-from touchledger.llm.tokens.pieces import encode_pieces, id_bytes
+from touchledger.llm.tokens.pieces import encode_pieces
 from touchledger.storage.folders import new_folder
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
@@ -96,8 +96,9 @@ def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as token files, and give each one's place, size and checksum as read from them."""
     folder = new_folder(spark, "tokens")
     write_token_files(table(spark, data_dir, "documents"), folder, tokenizer_path(BYTE_TOKENIZER), END_ID)
-    stored = read_token_files(spark, folder)
-    return stored.select("doc_id", "start", _count("ids", "n_tokens"), F.crc32(id_bytes("ids")).alias("ids_crc32"))
+    stored = read_token_files(spark, folder, packed=True)
+    n_tokens = (F.length("ids") / 4).cast("long").alias("n_tokens")
+    return stored.select("doc_id", "start", n_tokens, F.crc32("ids").alias("ids_crc32"))
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:

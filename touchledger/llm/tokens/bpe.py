@@ -5,13 +5,15 @@ A model never merges across pre-tokens, so its costly step is needed only once p
 
 import json
 import re
+from collections.abc import Iterable
 from itertools import chain, pairwise
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from touchledger.llm.arrays import SPACE, Texts, bounds_of
+from touchledger.llm.arrays import SPACE, Texts, bounds_of, list_array
 
 # The endings that the byte-level split pattern takes together with an apostrophe.
 CONTRACTIONS = (b"s", b"t", b"re", b"ve", b"m", b"ll", b"d")
@@ -21,7 +23,7 @@ _EXAMPLES = {_LETTER: "a", _NUMBER: "1", _OTHER: "!"}
 
 # Byte-level vocabularies spell the bytes that have no visible Latin-1 form with the characters from U+0100 on.
 _INVISIBLE = [byte for byte in range(256) if byte <= 0x20 or 0x7F <= byte <= 0xA0 or byte == 0xAD]
-_SPELLING = {byte: 0x100 + place for place, byte in enumerate(_INVISIBLE)}
+_SPELLING = np.array([0x100 + _INVISIBLE.index(byte) if byte in _INVISIBLE else byte for byte in range(256)], "<u2")
 
 
 class JsonTokenizer:
@@ -46,12 +48,12 @@ class JsonTokenizer:
 
     def encode(self, pre_tokens: pa.Array) -> pa.ListArray:
         """The ids of each pre-token."""
-        added, tokenize, spell = self._added, self._library.model.tokenize, self._spell
-        ids = [
-            [added[word]] if word in added else [token.id for token in tokenize(spell(word))]
-            for word in pre_tokens.to_numpy(zero_copy_only=False)
-        ]
-        return pa.array(ids, pa.list_(pa.int32()))
+        tokenize, id_of, ids, bounds = self._library.model.tokenize, attrgetter("id"), [], [0]
+        added = dict(zip(self._spelt(pa.array(list(self._added), pa.binary())), self._added.values()))
+        for word in self._spelt(pre_tokens):
+            ids += [added[word]] if word in added else map(id_of, tokenize(word))
+            bounds.append(len(ids))
+        return list_array(np.array(bounds), np.array(ids, dtype=np.int32))
 
     def _split(self, text: bytes) -> list[bytes]:
         normalizer, splitter, words = self._library.normalizer, self._library.pre_tokenizer, []
@@ -65,8 +67,9 @@ class JsonTokenizer:
         return words
 
     @staticmethod
-    def _spell(word: bytes) -> str:
-        return word.decode()
+    def _spelt(pre_tokens: pa.Array) -> Iterable[str]:
+        """The pre-tokens as the vocabulary writes them."""
+        return pre_tokens.cast(pa.string()).to_numpy(zero_copy_only=False)
 
 
 class ByteLevelTokenizer(JsonTokenizer):
@@ -133,5 +136,7 @@ class ByteLevelTokenizer(JsonTokenizer):
             self._kinds[point] = next(joins, _WHITE)
 
     @staticmethod
-    def _spell(word: bytes) -> str:
-        return word.decode("latin-1").translate(_SPELLING)
+    def _spelt(pre_tokens: pa.Array) -> Iterable[str]:
+        words = Texts.of(pre_tokens)
+        text, bounds = _SPELLING[words.data].tobytes().decode("utf-16-le"), words.bounds.tolist()
+        return map(text.__getitem__, map(slice, bounds, bounds[1:]))

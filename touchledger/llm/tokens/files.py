@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from touchledger.llm.arrays import CHUNK_BYTES, Memo, bounds_of, flat_lists, list_array, slices
+from touchledger.llm.arrays import CHUNK_BYTES, Memo, bounds_of, flat_lists, list_array, packed_lists, slices
 from touchledger.llm.corpus import Batches, corpus_texts, settled, text_chunks
 from touchledger.llm.tokens.elias_fano import EliasFano
 from touchledger.llm.tokens.loading import Loader, tokenizer_loader
@@ -100,11 +100,15 @@ def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(_SHARDS).parquet(f"{folder}/manifest")
 
 
-def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Each stored document's `doc_id`, its `start` in the whole array, and its `ids`."""
+def read_token_files(spark: SparkSession, folder: str, packed: bool = False) -> DataFrame:
+    """Each stored document's `doc_id`, its `start` in the whole array, and its `ids`.
+
+    With `packed`, the ids are one binary value of little-endian unsigned 32-bit integers instead of an array.
+    """
     shards = read_manifest(spark, folder).select("shard", "start")
-    spread = shards.repartition(max(shards.count(), 1), "shard")
-    return spread.mapInArrow(partial(_read_shards, qualified(spark, folder)), "doc_id long, start long, ids array<int>")
+    read = partial(_read_shards, qualified(spark, folder), packed)
+    schema = f"doc_id long, start long, ids {'binary' if packed else 'array<int>'}"
+    return shards.repartition(max(shards.count(), 1), "shard").mapInArrow(read, schema)
 
 
 def _write_shards(load: Loader, uri: str, end_id: int | None, shard_tokens: int, batches: Batches) -> Batches:
@@ -144,7 +148,7 @@ def _gathered(chunks: Iterator[tuple[np.ndarray, ...]], shard_tokens: int) -> It
         yield [np.concatenate(parts) for parts in zip(*held)]
 
 
-def _read_shards(uri: str, batches: Batches) -> Batches:
+def _read_shards(uri: str, packed: bool, batches: Batches) -> Batches:
     folder = TaskFolder(uri)
     for shard in (row for batch in batches for row in batch.to_pylist()):
         coded, content = (folder.read(f"{shard['shard']}.{ending}") for ending in ("index", "ids"))
@@ -157,6 +161,7 @@ def _read_shards(uri: str, batches: Batches) -> Batches:
         ids = np.frombuffer(content, f"<u{index.id_width}")
         for rows in slices(offsets, CHUNK_BYTES):
             bounds = offsets[rows.start : rows.stop + 1]
-            lists = list_array(bounds - bounds[0], ids[bounds[0] : bounds[-1]].astype(np.int32))
+            own = ids[bounds[0] : bounds[-1]].astype(np.int32)
+            lists = (packed_lists if packed else list_array)(bounds - bounds[0], own)
             doc_ids = index.doc_ids(np.arange(rows.start, rows.stop))
             yield pa.record_batch({"doc_id": doc_ids, "start": shard["start"] + bounds[:-1], "ids": lists})

@@ -50,16 +50,6 @@ def decode_pieces(ids: Column | str, model: str) -> Column:
     return decode(ids)
 
 
-def id_bytes(ids: Column | str) -> Column:
-    """An array of ids as little-endian unsigned 32-bit integers; no bytes for null."""
-
-    @F.arrow_udf("binary")
-    def pack(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return (packed_lists(*flat_lists(batch)) for batch in batches)
-
-    return pack(ids)
-
-
 def _decoded(library: SentencePieceProcessor, bounds: np.ndarray, ids: np.ndarray) -> pa.Array:
     texts = [library.decode(ids[start:end]) if start < end else "" for start, end in pairwise(bounds)]
     return pa.array(texts, pa.string())
