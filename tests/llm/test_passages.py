@@ -15,7 +15,7 @@ def test_each_long_subsequence_belongs_to_one_window_that_has_its_minimum(distin
     hashes, length = np.random.default_rng(0).integers(distinct_hashes, size=150, dtype=np.uint64) << 32, 8
     texts = [(0, 90), (90, 95), (99, 150)]
     windows = compact_windows(hashes, *np.array(texts).T, length).T.tolist()
-    for first, end in ((i, j) for start, stop in texts for i in range(start, stop) for j in range(i + length, stop + 1)):
+    for first, end in ((i, j) for low, high in texts for i in range(low, high) for j in range(i + length, high + 1)):
         (centre,) = (centre for start, centre, stop in windows if start <= first <= centre < end <= stop)
         assert hashes[centre] == hashes[first:end].min()
     assert len(windows) < 3 * len(hashes) / length
@@ -56,7 +56,8 @@ def test_only_the_first_occurrence_stays(spark):
     expected |= {1000 + number: (before + after, [1000]) for number, (before, after) in enumerate(hosts) if number}
     expected[2000] = "\n", [doc_id for doc_id, text in texts.items() if text == "ha " * 400]
     assert {doc_id: (row["text"], row["source_ids"]) for doc_id, row in result.items()} == expected
-    assert all(row["text"].encode() == brute_force.without(texts[key], pairs(row["spans"])) for key, row in result.items())
+    for doc_id, row in result.items():
+        assert row["text"].encode() == brute_force.without(texts[doc_id], pairs(row["spans"]))
 
 
 def test_earlier_documents_with_scraps_of_a_passage_do_not_hide_its_source(spark):
@@ -66,3 +67,16 @@ def test_earlier_documents_with_scraps_of_a_passage_do_not_hide_its_source(spark
     texts = scraps | {number: " ".join([prose(rng, 30), *passage, prose(rng, 30)]) for number in (100, 101)}
     found = records(similar_passages(documents(spark, texts)))
     assert [(pair["doc_id"], pair["source_id"], pair["n_words"]) for pair in found] == [(101, 100, 60)]
+
+
+def test_no_word_for_word_repeat_is_missed_among_shuffled_boilerplate(spark):
+    """Every line is too short to count and occurs very often. Only some pairs of lines recur."""
+    rng = random.Random(12)
+    lines = [prose(rng, rng.randrange(26, 30)) for _ in range(25)]
+    texts = {number: " ".join(rng.sample(lines, 3)) for number in range(200)}
+    seen, repeating = set(), set()
+    for number, text in texts.items():
+        runs = set(brute_force.shingles(text.split(), 50))
+        repeating |= {number} if runs & seen else set()
+        seen |= runs
+    assert {pair["doc_id"] for pair in records(similar_passages(documents(spark, texts)))} >= repeating > set()

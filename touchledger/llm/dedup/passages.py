@@ -1,16 +1,16 @@
 """Passages that nearly repeat a passage of an earlier document, found through compact windows.
 
 1. Under each of several hash functions, a document's word shingles give its compact windows.
-2. A window is linked to the first window with the same min-hash. If that one has other text to its left or
-   right, it is also linked to the first that has the same. A group of any size thus gives at most three links
-   per member, and an early document that merely shares a phrase does not hide the real source.
+2. Windows with the same min-hash are linked. No group is expanded into all its pairs: a window is linked to
+   the group's first, to the first with the same text to its left or right, and to the first that holds any one
+   of its passages. So an early document that merely shares a phrase does not hide the real source.
 3. The links between two documents are joined on their intervals. Where links of enough hash functions overlap
    in both documents, they are merged into a candidate pair of passages.
 4. Candidates are verified on their text, by the Jaccard similarity of their shingles.
 
-Every reported pair is verified. As with any min-hash search, a pair may be missed: two passages of the least
-length and similarity share enough min-hashes 97% of the time under the defaults, and longer or closer ones more
-often. Identical passages always do.
+Every reported pair is verified, and a passage that an earlier document has word for word is always a candidate.
+As with any min-hash search, an edited one may be missed: two passages of the least length and similarity share
+enough min-hashes 97% of the time under the defaults, and longer or closer ones more often.
 """
 
 from collections.abc import Iterator
@@ -19,10 +19,10 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchledger.llm.arrays import Texts, Words, bounds_of, gram_hashes, mix, run_bounds
+from touchledger.llm.arrays import Texts, Words, bounds_of, gram_hashes, mix, ranges, run_bounds
 from touchledger.llm.corpus import Batches, corpus_texts, settled, text_chunks, whole_groups
 from touchledger.llm.dedup.compact_windows import compact_windows
 from touchledger.llm.spans import cut_spans, merged_spans
@@ -30,13 +30,17 @@ from touchledger.operators.components import lowest_reachable
 from touchledger.operators.joins import likely_having_key, skew_join
 
 # A window stands for the passages of the least length that start at the words `first` to `first + more`.
-_WINDOWS = "min_hash long, doc_id long, first int, more short, surroundings int"
+# `surroundings` holds a 16-bit hash of either side of its least shingle. Under the first hash function, `trace`
+# has a four-byte hash of each of its passages.
+_WINDOWS = "min_hash long, doc_id long, first int, more short, surroundings int, trace binary"
 _CANDIDATES = "doc_id long, first int, end int, source_id long, source_first int, source_end int"
 _PAIRS = pa.schema(
     [(name, pa.int64()) for name in ("doc_id", "start", "end", "source_id", "source_start", "source_end", "n_words")]
     + [("similarity", pa.float64())]
 )
 _MAX_HASHES = 64
+# The `function` of a link between identical passages, which agree under all hash functions.
+_ALL_FUNCTIONS = -1
 
 
 @dataclass(frozen=True)
@@ -97,8 +101,8 @@ def remove_similar_passages(documents: DataFrame, likeness: Likeness = Likeness(
 
 
 def _pairs(texts: DataFrame, likeness: Likeness) -> DataFrame:
-    links = _links(texts.mapInArrow(partial(_windows, likeness), _WINDOWS))
-    in_order = links.repartition("doc_id").sortWithinPartitions("doc_id", "source_id", "first")
+    links = _links(texts, likeness)
+    in_order = links.repartition("doc_id").distinct().sortWithinPartitions("doc_id", "source_id", "first")
     candidates = settled(in_order.mapInArrow(partial(_join_intervals, likeness), _CANDIDATES))
 
     own, source = ["doc_id", "first", "end"], ["source_id", "source_first", "source_end"]
@@ -108,27 +112,40 @@ def _pairs(texts: DataFrame, likeness: Likeness) -> DataFrame:
     return skew_join(with_source, excerpts, own).mapInArrow(partial(_verify, likeness), schema)
 
 
-def _links(windows: DataFrame) -> DataFrame:
-    """Most min-hashes occur once. Counting them first keeps those out of the wider aggregation."""
+def _links(texts: DataFrame, likeness: Likeness) -> DataFrame:
+    """Most min-hashes occur once. Counting them first keeps those out of the wider aggregations."""
+    windows = texts.mapInArrow(partial(_windows, likeness), _WINDOWS)
     repeated = windows.groupBy("min_hash").count().where("count > 1").select("min_hash")
     shared = settled(skew_join(windows, repeated, "min_hash", "left_semi"))
-    function = F.pmod("min_hash", F.lit(_MAX_HASHES)).cast("byte")
-    direct = settled(_with_first_of_group(shared.withColumn("function", function).withColumnRenamed("min_hash", "key")))
 
-    def narrower_key(side: int):
+    def keyed(rows: DataFrame, key: Column, function: Column) -> DataFrame:
+        return rows.withColumns({"key": key, "function": function.cast("byte")})
+
+    by_hash = keyed(shared.drop("trace"), F.col("min_hash"), F.pmod("min_hash", F.lit(_MAX_HASHES)))
+    by_trace = keyed(shared.where("trace is not null"), F.xxhash64("min_hash", "trace"), F.lit(_ALL_FUNCTIONS))
+    is_later, is_traced = F.col("source.doc_id") < F.col("doc_id"), F.col("function") == _ALL_FUNCTIONS
+    coarse = _with_first_of_group(by_hash.unionByName(by_trace, allowMissingColumns=True))
+    coarse = settled(coarse.where(is_later | is_traced))
+
+    def side_key(side: int) -> Column:
         ours, theirs = (F.col(name).bitwiseAND(side) for name in ("surroundings", "source.surroundings"))
-        return F.when(ours != theirs, F.xxhash64("key", F.lit(side), ours))
+        return F.when(ours != theirs, F.xxhash64("min_hash", F.lit(side), ours))
+
+    def passage_key(start: Column) -> Column:
+        return F.xxhash64("min_hash", F.substring("trace", 4 * start + 1, 4))
 
-    keys = F.array_compact(F.array(narrower_key(0xFFFF), narrower_key(~0xFFFF)))
-    closer = _with_first_of_group(direct.withColumn("key", F.explode(keys)).drop("source"))
-    source = (F.col(f"source.{name}").alias(f"source_{name.removeprefix('doc_')}") for name in ("doc_id", "first", "more"))
-    return direct.unionByName(closer).select("doc_id", "first", "more", "function", *source)
+    side_keys = F.array_compact(F.array(side_key(0xFFFF), side_key(~0xFFFF)))
+    passage_keys = F.transform(F.sequence(F.lit(0), F.col("more")), passage_key)
+    keys = F.explode(F.when(~is_traced, side_keys).when(~is_later, passage_keys))
+    fine = _with_first_of_group(coarse.withColumn("key", keys).drop("source"))
+    source = ["source.doc_id as source_id", "source.first as source_first", "source.more as source_more"]
+    return coarse.unionByName(fine).where(is_later).selectExpr("doc_id", "first", "more", "function", *source)
 
 
 def _with_first_of_group(windows: DataFrame) -> DataFrame:
-    """The windows that are not in the first document with their `key`, each with the first window as `source`."""
+    """Replace each window's `key` with its `source`, the first window that has the same."""
     source = F.min(F.struct("doc_id", "first", "more", "surroundings")).alias("source")
-    return skew_join(windows, windows.groupBy("key").agg(source), "key").where("source.doc_id < doc_id")
+    return skew_join(windows, windows.groupBy("key").agg(source), "key").drop("key")
 
 
 def _excerpts(texts: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -149,12 +166,18 @@ def _windows(likeness: Likeness, batches: Batches) -> Batches:
     for rows, texts in text_chunks(batches):
         words, shingles = _shingled(texts, likeness)
         text_starts, text_ends = words.bounds[:-1], words.bounds[1:] - likeness.shingle_words + 1
-        totals = np.append(np.uint64(0), np.cumsum(shingles))
+        totals = np.append(np.uint64(0), np.cumsum(mix(~shingles)))
         for function in range(likeness.hashes):
             hashes = mix(shingles + np.uint64(function))
             starts, centres, ends = compact_windows(hashes, text_starts, text_ends, length)
             text = np.searchsorted(words.bounds, centres, side="right") - 1
             firsts = np.maximum(starts, centres - length + 1)
+            more = np.minimum(centres, ends - length) - firsts
+            traces = pa.nulls(len(firsts), pa.binary())
+            if function == 0:
+                passages = ranges(firsts, more + 1)
+                digests = ((totals[passages + length] - totals[passages]) >> 32).astype("<u4")
+                traces = Texts(digests.view(np.uint8), 4 * bounds_of(more + 1)).to_arrow()
             # A passage reaches at least half its least length to one side of any of its shingles.
             left = totals[centres] - totals[np.maximum(centres - length // 2, text_starts[text])]
             right = totals[np.minimum(centres + 1 + length // 2, text_ends[text])] - totals[centres]
@@ -162,15 +185,17 @@ def _windows(likeness: Likeness, batches: Batches) -> Batches:
                 "min_hash": (hashes // _MAX_HASHES * _MAX_HASHES + function)[centres].view(np.int64),
                 "doc_id": rows["doc_id"].to_numpy()[text],
                 "first": (firsts - text_starts[text]).astype(np.int32),
-                "more": (np.minimum(centres, ends - length) - firsts).astype(np.int16),
+                "more": more.astype(np.int16),
                 "surroundings": (left >> 48 << 16 | right >> 48).astype(np.uint32).view(np.int32),
+                "trace": traces,
             }
             yield pa.record_batch(windows)
 
 
 def _join_intervals(likeness: Likeness, batches: Batches) -> Batches:
     for links in whole_groups(batches, "doc_id", "source_id"):
-        own_bit = np.uint64(1) << links["function"].astype(np.uint64)
+        function = links["function"].astype(np.int64)
+        own_bit = np.where(function == _ALL_FUNCTIONS, -1, 1 << function).view(np.uint64)
         agreeing = own_bit.copy()
         for one, other in _overlapping(links, 0):
             agreeing[one] |= own_bit[other]
