@@ -21,7 +21,9 @@ def test_chunk_hashes_add_up_to_the_polynomial_of_the_whole_text(spark, chunk_by
     texts = odd_corpus(long_words=2000)
     for doc_id, row in by_id(fingerprints(corpus_texts(documents(spark, texts)), chunk_bytes)).items():
         content = (texts[doc_id] or "").encode()
-        residues = [sum(byte * pow(base, at, prime) for at, byte in enumerate(content)) % prime for base, prime in POLYNOMIALS]
+        residues = [
+            sum(byte * pow(base, at, prime) for at, byte in enumerate(content)) % prime for base, prime in POLYNOMIALS
+        ]
         assert list(row["fingerprint"].values()) == [len(content), *residues]
 
 

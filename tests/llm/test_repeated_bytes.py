@@ -46,7 +46,7 @@ def test_every_window_is_in_one_fragment_and_equal_windows_share_their_anchor(wi
     fragments = Fragments.cut(Shape(window), Texts.of(pa.array(texts)), np.arange(6), np.zeros(6, dtype=int))
     singles, anchors = fragments.single_windows(), {}
     places = list(zip(singles.doc_ids.tolist(), singles.ends.tolist()))
-    assert sorted(places) == [(number, end) for number, text in enumerate(texts) for end in range(window, len(text) + 1)]
+    assert sorted(places) == [(at, end) for at, text in enumerate(texts) for end in range(window, len(text) + 1)]
     for (number, end), cells, anchor in zip(places, singles.cells, singles.anchor_hashes().tolist()):
         content = texts[number][end - window : end]
         assert cells[-window:].tobytes() == content and anchors.setdefault(content, anchor) == anchor
@@ -55,8 +55,9 @@ def test_every_window_is_in_one_fragment_and_equal_windows_share_their_anchor(wi
 def test_repeats_of_49_50_and_more_bytes(spark):
     rng = random.Random(6)
     source = "".join(rng.choices("abcdefghij", k=400))
-    copies = [f"<{source[:49]}>", f"<{source[100:150]}>", f"{source[200:260]}|{source[300:]}", source[:70] + source[:70]]
-    texts = odd_corpus(source, *copies, source, "é" * 30 + "a", "ê" + "é" * 25 + "è", "x" * 77, prose(random.Random(0), 500))
+    copies = [f"<{source[:49]}>", f"<{source[100:150]}>", f"{source[200:260]}|{source[300:]}", source[:70] * 2]
+    inside_characters = ["é" * 30 + "a", "ê" + "é" * 25 + "è"]
+    texts = odd_corpus(source, *copies, source, *inside_characters, "x" * 77, prose(random.Random(0), 500))
     assert_removes_what_brute_force_does(remove_repeats(untidy(spark, texts)), texts, 50)
 
 
@@ -65,6 +66,6 @@ def test_the_result_does_not_depend_on_the_layout(spark, window):
     """Tiny pieces, several hops, and a line in a third of the texts that makes its anchors frequent."""
     rng = random.Random(window)
     lines = [prose(rng, rng.randrange(3, 14)) for _ in range(150)]
-    texts = {number: " ".join(rng.sample([*rng.sample(lines, 5), lines[0] * (number % 3 == 0)], 6)) for number in range(90)}
+    texts = {at: " ".join(rng.sample([*rng.sample(lines, 5), lines[0] * (at % 3 == 0)], 6)) for at in range(90)}
     layout = Layout(12_000 // window, transform_fragments=16, piece_bytes=200, fan_out=3, passes=1, sample_one_in=2)
     assert_removes_what_brute_force_does(remove_repeats(documents(spark, texts), window, layout), texts, window)

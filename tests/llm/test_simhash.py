@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm import brute_force
-from tests.llm.corpora import by_id, odd_corpus, prose, untidy
+from tests.llm.corpora import odd_corpus, prose, untidy
 from tests.support import frame, tuples
 from touchledger.llm.dedup.hamming_trie import close_links
 from touchledger.llm.dedup.simhash import near_groups
@@ -37,5 +37,4 @@ def test_components_follow_chains_of_small_edits(spark):
     assert any((fingerprints[doc_id] ^ fingerprints[first]).bit_count() > 2 for doc_id, first in components.items())
 
     groups = near_groups(untidy(spark, texts)).withColumn("fingerprint", F.hex("fingerprint"))
-    expected = {doc_id: {"fingerprint": f"{fingerprints[doc_id]:X}", "component_id": components[doc_id]} for doc_id in texts}
-    assert by_id(groups) == expected
+    assert tuples(groups) == [(doc_id, f"{fingerprints[doc_id]:X}", components[doc_id]) for doc_id in sorted(texts)]

@@ -42,7 +42,7 @@ CASES = {
     ),
     "Ελένη Δοκιμίδου": rf"{any_given('Greek', 'female')} [Α-Ω][α-ω]{{6}}ου",
 }
-HARMLESS = ["Version 2.0, 1.2.3.4.5 and 300.1.1.1", "on 2024-01-25 at 10:00:00, pi is 3.1415926535897932", "Quill @home"]
+HARMLESS = ["Version 2.0, 1.2.3.4.5 and 300.1.1.1", "2024-01-25 10:00:00, pi is 3.1415926535897932", "Quill @home"]
 
 
 @pytest.fixture(scope="module")

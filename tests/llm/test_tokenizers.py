@@ -73,7 +73,8 @@ def test_pieces_spans_and_decoded_texts_are_those_of_the_library(spark, model):
     encoded = encode_pieces(documents(spark, texts), model, begin=False, end=False)
     for doc_id, row in by_id(encoded.withColumn("decoded", decode_pieces("ids", model))).items():
         expected = library.encode_as_offset_mapping((texts[doc_id] or "").encode())
-        assert (row["ids"], list(zip(row["starts"], row["ends"]))) == (expected["ids"], expected["offsets"]), texts[doc_id]
+        spans = list(zip(row["starts"], row["ends"]))
+        assert (row["ids"], spans) == (expected["ids"], expected["offsets"]), texts[doc_id]
         assert row["decoded"] == library.decode([1, *expected["ids"]])
 
 

@@ -48,7 +48,8 @@ def test_the_kernel_is_that_of_listing_all_subsequences():
 
 
 def test_gapped_and_padded_insults_are_caught(spark, model):
-    rude = ["NUMBSKULL", "n u m b s k u l l", "b.l.o.c.k.h.e.a.d", "block*head", "nincompoooop", "dunnderhead", "numbxskull"]
+    rude = ["NUMBSKULL", "n u m b s k u l l", "b.l.o.c.k.h.e.a.d", "block*head"]
+    rude += ["nincompoooop", "dunnderhead", "numbxskull"]
     polite = ["a number ahead", "the block", "a b c d e", "thunder"]
     texts = dict(enumerate(f"bade {words} you." for words in rude + polite))
     scores = by_id(score_toxicity(documents(spark, texts), model))

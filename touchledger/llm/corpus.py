@@ -90,7 +90,8 @@ def settled(rows: DataFrame) -> DataFrame:
     try:
         rows.write.parquet(path, compression="zstd")
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        if before != "true":
+            spark.conf.set(_SHUFFLE_CLEANUP, before)
     return spark.read.schema(rows.schema).parquet(path)
 
 

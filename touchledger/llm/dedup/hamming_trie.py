@@ -87,7 +87,8 @@ def _finish_walks(max_distance: int, spanning: bool, batches: Batches) -> Batche
         errors = np.bitwise_count(paths[nodes[a]] ^ paths[nodes[b]])
         frontier, depths = np.stack([nodes[a], nodes[a + 1], nodes[b], nodes[b + 1], errors]), rows["depth"][nodes[a]]
         starts = [(int(depth), frontier[:, depths == depth]) for depth in np.unique(depths)]
-        links = (_not_in_first_trie(keys, rows["trie"], ends, max_distance) for ends in _walk(keys, starts, max_distance))
+        close = _walk(keys, starts, max_distance)
+        links = (_not_in_first_trie(keys, rows["trie"], ends, max_distance) for ends in close)
         for a, b in [_spanning(rows["node"], links)] if spanning else (rows["node"][ends] for ends in links):
             yield pa.record_batch({"a": np.minimum(a, b), "b": np.maximum(a, b)})
 

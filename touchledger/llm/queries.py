@@ -71,9 +71,8 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def passage_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the passages of 50 words or more that nearly repeat an earlier document."""
-    return remove_similar_passages(table(spark, data_dir, "documents")).select(
-        "doc_id", "n_bytes", covered("spans").alias("n_removed"), _count("spans", "n_spans"), "source_ids", "spans", "text"
-    )
+    cleaned = remove_similar_passages(table(spark, data_dir, "documents"))
+    return cleaned.select("doc_id", "n_bytes", *_losses(), "source_ids", "spans", "text")
 
 
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,13 +113,8 @@ def personal_data_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses when every 50 bytes that an earlier document has too are removed."""
-    return remove_repeats(table(spark, data_dir, "documents")).select(
-        "doc_id",
-        "n_bytes",
-        covered("spans").alias("n_removed"),
-        _count("spans", "n_spans"),
-        F.sha2("kept", 256).alias("kept_sha256"),
-    )
+    cleaned = remove_repeats(table(spark, data_dir, "documents"))
+    return cleaned.select("doc_id", "n_bytes", *_losses(), F.sha2("kept", 256).alias("kept_sha256"))
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,5 +155,9 @@ def _held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
 
 
+def _losses() -> tuple[Column, Column]:
+    return covered("spans").alias("n_removed"), _count("spans", "n_spans")
+
+
 def _count(array: str, name: str) -> Column:
     return F.size(array).cast("long").alias(name)

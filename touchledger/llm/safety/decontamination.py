@@ -73,7 +73,8 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, window_words:
 def cut_contamination(documents: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
     """Each document's `doc_id`, its `text` without the occurrences of windows, and their byte `spans`."""
     spans = find_contamination(documents, benchmark, window_words).where("n_hit > 0").select("doc_id", "spans")
-    return cut_spans(corpus_texts(documents), spans).select("doc_id", F.col("kept").cast("string").alias("text"), "spans")
+    cut = cut_spans(corpus_texts(documents), spans)
+    return cut.select("doc_id", F.col("kept").cast("string").alias("text"), "spans")
 
 
 def _words(texts: Texts) -> Words:

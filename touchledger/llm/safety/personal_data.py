@@ -122,4 +122,5 @@ def written_like(value: Column, parts: Column) -> Column:
         cased = F.when(parts.body == F.upper(parts.body), F.upper(rest)).otherwise(rest)
         return F.concat(parts.head, state.text, cased, parts.tail)
 
-    return F.aggregate(F.split(parts.body, ""), F.struct(F.lit("").alias("text"), F.lit(0).alias("used")), write, finish)
+    blank = F.struct(F.lit("").alias("text"), F.lit(0).alias("used"))
+    return F.aggregate(F.split(parts.body, ""), blank, write, finish)

@@ -72,7 +72,8 @@ def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:
     spellings = computed_once(spellings, parts=personal_data.parts_of(F.col("mention"), F.col("kind")))
     spellings = settled(spellings.withColumn("value", personal_data.entity_value(F.col("parts"))))
     written = personal_data.written_like(F.col("surrogate"), F.col("parts")).alias("replacement")
-    replacements = spellings.join(assign_surrogates(spellings, key), ["kind", "value"]).select("mention", "kind", written)
+    surrogates = assign_surrogates(spellings, key)
+    replacements = spellings.join(surrogates, ["kind", "value"]).select("mention", "kind", written)
 
     in_order = F.sort_array(F.collect_list(F.struct("place", "replacement")))["replacement"].alias("replacements")
     by_document = skew_join(mentions, replacements, "mention").groupBy("doc_id")
@@ -98,7 +99,8 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
     assigned = [entities.where(is_given_name).withColumn("surrogate", _given_name_cycle(key)[F.col("value")])]
     waiting, taken = entities.where(~is_given_name), entities.toDF("kind", "surrogate")
     for number in range(MAX_PASSES):
-        drawn = _draws(waiting, key, number).groupBy("kind", "surrogate").agg(F.min(F.struct("seed", "value")).alias("won"))
+        winner = F.min(F.struct("seed", "value")).alias("won")
+        drawn = _draws(waiting, key, number).groupBy("kind", "surrogate").agg(winner)
         free = drawn.join(taken, ["kind", "surrogate"], "left_anti").groupBy("kind", "won.value")
         assigned.append(settled(free.agg(F.min_by("surrogate", "won.seed").alias("surrogate"))))
         taken = taken.union(assigned[-1].select("kind", "surrogate"))
