@@ -62,7 +62,8 @@ def plan_steps(executed: DataFrame) -> list[tuple[str, dict]]:
 
 def rows_shuffled(executed: DataFrame, column: str) -> int:
     """How many rows with `column` a collected plan has shuffled."""
-    return sum(counters.get("shuffleRecordsWritten", 0) for name, counters in plan_steps(executed) if f" {column}#" in name)
+    carrying = (counters for name, counters in plan_steps(executed) if f" {column}#" in name)
+    return sum(counters.get("shuffleRecordsWritten", 0) for counters in carrying)
 
 
 def run_sql(data_dir: str | Path, sql: str) -> pa.Table:

@@ -85,7 +85,7 @@ def test_damaged_files_give_the_same_records_at_every_block_size(spark, any_bloc
     for file_id, content in enumerate(exports):
         (tmp_path / f"{file_id}.csv").write_bytes(content.encode())
     scanned = tuples(with_file_ids(scan_records(spark, str(tmp_path))), "file_id", "record_no", "cells")
-    expected = [(file_id, *record) for file_id, text in enumerate(exports) for record in enumerate(split_by_signs(text))]
+    expected = [(file_id, *row) for file_id, text in enumerate(exports) for row in enumerate(split_by_signs(text))]
     assert [(file_id, number, ",".join(cells)) for file_id, number, cells in scanned] == expected
 
 

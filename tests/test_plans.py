@@ -118,7 +118,7 @@ def test_one_destination_is_spread_over_the_tasks(spark, settings, monkeypatch):
     assert max(map(max, shuffles)) < 0.2 * max(map(sum, shuffles))
 
 
-def test_only_the_credited_requests_are_shuffled_with_their_wide_columns(spark, sample_dir, settings, plan_of, monkeypatch):
+def test_only_credited_requests_are_shuffled_in_full(spark, sample_dir, settings, plan_of, monkeypatch):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     plans = []
     monkeypatch.setattr(attribution, "checkpointed", lambda rows: plans.append(plan_of(rows)) or checkpointed(rows))

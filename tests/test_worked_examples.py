@@ -12,7 +12,8 @@ from hashlib import sha256
 import pytest
 
 from tests.awkward import write_tables
-from tests.support import assert_same_rows, at, records
+from tests.support import assert_same_rows, at, frame, records, tuples
+from touchledger.operators.campaigns import extract_campaign_params
 from touchledger.plans.catalogue import all_jobs
 
 ADS = {"A": ("social", "spring"), "B": ("social", "winter"), "C": ("search", "winter")}
@@ -167,3 +168,9 @@ def results(spark, tmp_path_factory):
 @pytest.mark.parametrize("name", EXPECTED)
 def test_job_gives_the_rows_worked_out_by_hand(results, name):
     assert_same_rows([list(row.values()) for row in results[name].result()], list(map(list, EXPECTED[name])))
+
+
+def test_json_that_imitates_an_end_mark_is_not_one_object(spark):
+    texts = ['{"ad_id":"x"}', '{"ad_id":"x"},"end of the JSON text"', '{"ad_id":"x"},"end of the JSON text"]']
+    parsed = extract_campaign_params(frame(spark, "id int, query_parameters string", enumerate(texts)))
+    assert tuples(parsed, "id", "parsed") == [(0, True), (1, False), (2, False)]

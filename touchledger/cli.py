@@ -58,7 +58,7 @@ def _define_backfill(parser: argparse.ArgumentParser) -> None:
     option("--upload-tag", default=Destination.upload_tag)
     option("--test", action=switch, default=True, help="mark web events as test events")
     option("--strict", action=switch, default=True, help="require a click signal on web events")
-    option("--free-form-times", action=switch, default=Source.free_form_times, help="also read English and relative times")
+    option("--free-form-times", action=switch, default=Source.free_form_times, help="read English and relative times")
     option("--zone", default="UTC", help="the zone of times that have no offset")
     option("--as-of", type=datetime.fromisoformat, help="count ages from this time instead of now")
     option("--batch-size", type=int, default=Delivery.batch_size)

@@ -194,7 +194,7 @@ def _number_in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
                 begins_inside = np.append(inside, ends_inside[:-1])
                 begins = is_filled & ~begins_inside
                 records, opened = records + np.cumsum(begins), np.maximum.accumulate(np.where(begins, filled, opened))
-                fields = {"begins_inside": begins_inside, "ends_inside": ends_inside, "records": records, "opened": opened}
+                fields = dict(begins_inside=begins_inside, ends_inside=ends_inside, records=records, opened=opened)
                 columns.append(pa.record_batch(fields).to_struct_array())
                 states[case] = ends_inside[-1], records[-1], opened[-1]
             line_no += len(lines)
