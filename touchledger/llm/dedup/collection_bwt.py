@@ -65,7 +65,7 @@ def build_transform(strings: np.ndarray, lengths: np.ndarray, folder: str, block
 def suffix_ranks(entries: np.ndarray, lengths: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """For each suffix length from 1 on, the strings that are long enough and the ranks of those suffixes."""
     one_longer = np.empty(len(entries), dtype=np.int64)
-    one_longer[np.argsort(entries["symbol"], kind="stable")] = np.arange(len(entries))
+    one_longer[_by_symbol(entries["symbol"])] = np.arange(len(entries))
     strings = ranks = np.arange(len(lengths))
     for length in range(1, int(lengths.max(initial=0)) + 1):
         long_enough = lengths[strings] >= length
@@ -109,11 +109,11 @@ class _Scan:
         # Entries that were there before have the owner -1, which is the spare last slot of the results.
         owner = np.concatenate([self._last_owners, np.full(len(block), -1, dtype=np.int32)])
         owner[len(self._last) + places] = inserted
-        order = np.argsort(symbol, kind="stable")
-        firsts = bounds_of(np.bincount(symbol, minlength=_SYMBOLS))
+        order = _by_symbol(symbol)
+        firsts = np.searchsorted(symbol, np.arange(_SYMBOLS + 1, dtype=symbol.dtype), sorter=order)
         self._counts[self._last["symbol"]] -= 1
 
-        owned = (owner >= 0)[order]
+        owned = (owner >= 0).take(order)
         sorted_places = np.flatnonzero(owned)
         own = order[sorted_places]
         self._ranks[owner[own]] = self._counts[symbol[own]] + sorted_places - firsts[symbol[own]]
@@ -131,11 +131,16 @@ class _Scan:
 
     def next_insertions(self, strings: np.ndarray, empty_suffixes: int) -> _Insertions:
         smaller = bounds_of(np.append(empty_suffixes, self._counts[1:]))
-        going_on = np.argsort(self._symbols, kind="stable")[np.count_nonzero(self._symbols == START) :]
+        going_on = _by_symbol(self._symbols)[np.count_nonzero(self._symbols == START) :]
         places = smaller[self._symbols[going_on]] + self._ranks[going_on]
         return _Insertions(places, strings[going_on], self._with_previous[going_on], self._with_next[going_on])
 
 
+def _by_symbol(symbols: np.ndarray) -> np.ndarray:
+    """A stable order. UTF-8 has no byte 255, so its symbols fit the faster sort of single bytes."""
+    return np.argsort(symbols.astype(np.min_scalar_type(symbols.max(initial=0))), kind="stable")
+
+
 def _minima(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """The least value of each range. Taken from right to left, `reduceat` does no work between the ranges."""
     order = np.argsort(-starts)

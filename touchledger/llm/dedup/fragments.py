@@ -86,7 +86,8 @@ class Fragments:
         return len(self.ends)
 
     def __getitem__(self, rows: np.ndarray | slice) -> "Fragments":
-        return Fragments(self.shape, self.cells[rows], self.doc_ids[rows], self.ends[rows])
+        rows = np.arange(len(self))[rows]
+        return Fragments(self.shape, self.cells.take(rows, axis=0), self.doc_ids[rows], self.ends[rows])
 
     @property
     def lengths(self) -> np.ndarray:
@@ -95,6 +96,18 @@ class Fragments:
     def anchor_hashes(self) -> np.ndarray:
         return self._hashes(self.cells[:, 1], self.shape.anchor)
 
+    def context_hashes(self) -> tuple[np.ndarray, np.ndarray]:
+        """Rows, and hashes of their anchor with some more bytes to its left, or to its right.
+
+        A window reaches that far beyond its anchor on at least one side, so fragments with a common window have a
+        common hash.
+        """
+        more, columns = self.shape.choices // 2, self.cells[:, 1].astype(np.int64)
+        left = np.flatnonzero(columns - more >= self.cells.shape[1] - self.lengths)
+        right = np.flatnonzero(columns + self.shape.anchor + more <= self.cells.shape[1])
+        rows, starts = np.concatenate([left, right]), np.concatenate([columns[left] - more, columns[right]])
+        return rows, self[rows]._hashes(starts, self.shape.anchor + more)
+
     def last_window_hashes(self) -> np.ndarray:
         return self._hashes(self.cells.shape[1] - self.shape.window, self.shape.window)
 
@@ -119,8 +132,8 @@ class Fragments:
         starts = np.arange(len(self)) * self.cells.shape[1] + columns
         hashes = np.zeros(len(self), dtype=np.uint64)
         for done in range(0, length, 8):
-            hashes = mix(hashes + (words[starts + done] << 8 * max(done + 8 - length, 0)))
-        return hashes
+            hashes = (hashes ^ hashes >> 29 ^ words[starts + done] << 8 * max(done + 8 - length, 0)) * ODD_MULTIPLIER
+        return mix(hashes)
 
 
 def _cells(shape: Shape, data: np.ndarray, ends: np.ndarray, lengths: np.ndarray, columns: np.ndarray) -> np.ndarray:

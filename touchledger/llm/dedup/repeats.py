@@ -9,7 +9,7 @@ of a window's length holds all occurrences of that window.
 Three things keep this small and even:
 
 - Identical fragments travel and are sorted once, under their smallest document. The later ones are repeats.
-- A fragment that shares its anchor with no other kind of fragment has nothing to be sorted against.
+- A fragment that shares its anchor and the bytes beside it with no other kind has nothing to be sorted against.
 - Fragments with a very frequent anchor are dealt window by window, which spreads them over all buckets.
 """
 
@@ -88,7 +88,8 @@ def _repeats(texts: DataFrame, shape: Shape, layout: Layout) -> DataFrame:
             salt = F.pmod(F.xxhash64("content"), F.lit(math.ceil(buckets / coarse)))
             gathered = parcels.repartition(buckets, "bucket", salt).sortWithinPartitions("bucket", "content")
             parcels = gathered.mapInArrow(partial(dealer.deal_again, fine), _PARCELS)
-        gathered = parcels.repartition(buckets, "bucket").sortWithinPartitions("bucket")
+        gathered = parcels.repartitionById(buckets, F.pmod("bucket", F.lit(buckets)).cast("int"))
+        gathered = gathered.sortWithinPartitions("bucket")
         found.append(settled(gathered.mapInArrow(partial(_search_buckets, shape, layout, folder), _SPANS)))
     return reduce(DataFrame.union, found)
 
@@ -180,15 +181,17 @@ def _search_bucket(arriving: Iterator[Fragments], layout: Layout, folder: str) -
             held, count = [fragments], 0
             yield spans
     fragments = Fragments.concatenate(held)
-    fragments, spans = _collapse(fragments[_sharing_an_anchor(fragments)[0]])
+    fragments, spans = _collapse(fragments[_repeated(fragments.anchor_hashes())[0]])
     yield spans
 
     kinds, _ = fragments.kinds()
     distinct = fragments[np.unique(kinds, return_index=True)[1]]
-    related, groups = _sharing_an_anchor(distinct)
+    with_context, contexts = distinct.context_hashes()
+    suspects = np.unique(with_context[_repeated(contexts)[0]])
+    related, groups = _repeated(distinct[suspects].anchor_hashes())
     repeated = np.zeros((len(distinct), fragments.shape.choices), dtype=bool)
     for some in slices(groups, layout.transform_fragments):
-        rows = related[groups[some.start] : groups[some.stop]]
+        rows = suspects[related[groups[some.start] : groups[some.stop]]]
         repeated[rows] = _repeated_windows(distinct[rows], folder)
     # The windows of one fragment all overlap, so those that are repeats cover one span.
     hit = repeated.any(axis=1)[kinds]
@@ -212,9 +215,8 @@ def _repeated_windows(fragments: Fragments, folder: str) -> np.ndarray:
     return repeated
 
 
-def _sharing_an_anchor(fragments: Fragments) -> tuple[np.ndarray, np.ndarray]:
-    """The rows whose anchor occurs more than once, grouped by anchor, and the bounds of those groups."""
-    hashes = fragments.anchor_hashes()
+def _repeated(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places of the hashes that occur more than once, grouped by hash, and the bounds of those groups."""
     order = np.argsort(hashes)
     sizes = np.diff(run_bounds(hashes[order]))
     return order[np.repeat(sizes > 1, sizes)], bounds_of(sizes[sizes > 1])
@@ -250,10 +252,10 @@ def _parcels(buckets: np.ndarray, numbers: np.ndarray, cells: np.ndarray) -> pa.
     order, codec = np.argsort(buckets, kind="stable"), pa.Codec("zstd")
     bounds, contents = run_bounds(buckets[order]), []
     for start, end in pairwise(bounds.tolist()):
-        own = numbers.take(order[start:end], axis=1)
+        own, own_cells = numbers.take(order[start:end], axis=1), cells.take(order[start:end], axis=0)
         own[0] = np.diff(own[0], prepend=0)
         planes = own.view(np.uint8).reshape(-1, 8).T
-        contents.append(codec.compress(planes.tobytes() + cells[order[start:end]].tobytes(), asbytes=True))
+        contents.append(codec.compress(planes.tobytes() + own_cells.tobytes(), asbytes=True))
     columns = [buckets[order[bounds[:-1]]], np.diff(bounds).astype(np.int32), pa.array(contents, pa.binary())]
     return pa.record_batch(columns, ["bucket", "rows", "content"])
 
