@@ -80,3 +80,10 @@ def test_no_word_for_word_repeat_is_missed_among_shuffled_boilerplate(spark):
         repeating |= {number} if runs & seen else set()
         seen |= runs
     assert {pair["doc_id"] for pair in records(similar_passages(documents(spark, texts)))} >= repeating > set()
+
+
+def test_the_intact_stretches_of_a_very_long_edited_copy_are_found(spark):
+    words = prose(random.Random(13), 200_000).split()
+    copy = ["edited" if at % 200 >= 80 and at % 8 == 0 else word for at, word in enumerate(words)]
+    found = records(similar_passages(documents(spark, {1: " ".join(words), 2: " ".join(copy)})))
+    assert len(found) == 1000 and all(pair["n_words"] >= 80 for pair in found)

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchledger.llm.arrays import Texts, Words, bounds_of, gram_hashes, mix, ranges, run_bounds
+from touchledger.llm.arrays import CHUNK_BYTES, Texts, Words, bounds_of, gram_hashes, mix, ranges, run_bounds, slices
 from touchledger.llm.corpus import Batches, corpus_texts, settled, text_chunks, whole_groups
 from touchledger.llm.dedup.compact_windows import compact_windows
 from touchledger.llm.spans import cut_spans, merged_spans
@@ -237,15 +237,19 @@ def _cut_excerpts(batches: Batches) -> Batches:
         text = np.repeat(np.arange(len(rows)), rows["ranges"].value_lengths().to_numpy())
         first, end = (field.to_numpy() for field in rows["ranges"].flatten().flatten())
         starts, ends = words.starts[words.bounds[text] + first], words.ends[words.bounds[text] + end - 1]
-        excerpts = pa.array(map(content.__getitem__, map(slice, starts.tolist(), ends.tolist())), pa.binary())
-        columns = [rows["doc_id"].take(text), first, end, starts - texts.bounds[text], excerpts]
-        yield pa.record_batch(columns, ["doc_id", "first", "end", "offset", "text"])
+        columns = [rows["doc_id"].take(text), first, end, starts - texts.bounds[text]]
+        wanted = pa.record_batch(columns, ["doc_id", "first", "end", "offset"])
+        for some in slices(bounds_of(ends - starts), CHUNK_BYTES):
+            excerpts = [content[low:high] for low, high in zip(starts[some], ends[some])]
+            yield wanted[some].append_column("text", pa.array(excerpts, pa.binary()))
 
 
 def _verify(likeness: Likeness, batches: Batches) -> Batches:
     tail = likeness.shingle_words - 1
-    for rows, texts in text_chunks(batches):
-        sides = [_shingled(side, likeness) for side in (texts, Texts.of(rows["source_text"]))]
+    both = ("text", "source_text")
+    sized = ((batch, sum(Texts.of(batch[name]).bounds for name in both)) for batch in batches)
+    for rows in (batch[some] for batch, bounds in sized for some in slices(bounds, CHUNK_BYTES)):
+        sides = [_shingled(Texts.of(rows[name]), likeness) for name in both]
         pairs = []
         for number, row in enumerate(rows.select(["doc_id", "offset", "source_id", "source_offset"]).to_pylist()):
             own, source = (hashes[words.bounds[number] : words.bounds[number + 1] - tail] for words, hashes in sides)
@@ -268,17 +272,20 @@ def _alike_parts(own: np.ndarray, source: np.ndarray, likeness: Likeness) -> Ite
     if np.array_equal(own, source):
         yield slice(0, len(own)), slice(0, len(own)), 1.0
         return
-    own_list, source_list = own.tolist(), source.tolist()
-    stack = [np.flatnonzero(_members(own_list, set(source_list)))]
+    distinct, numbers = np.unique(np.concatenate([own, source]), return_inverse=True)
+    own, source = numbers[: len(own)], numbers[len(own) :]
+    counts = np.bincount(source, minlength=len(distinct))
+    by_shingle, bounds = np.argsort(source), bounds_of(counts)
+    stack = [np.flatnonzero(counts[own])]
     while stack:
         shared = stack.pop()
         if not len(shared) or shared[-1] - shared[0] + 1 < likeness.min_shingles:
             continue
         part = slice(shared[0], shared[-1] + 1)
-        ours = set(own_list[part])
-        source_part = _densest(_members(source_list, ours))
-        theirs = set(source_list[source_part])
-        common = len(ours & theirs)
+        ours = _distinct(own[part])
+        matches = _densest(np.sort(by_shingle[ranges(bounds[ours], counts[ours])]))
+        source_part = slice(matches[0], matches[-1] + 1)
+        common, theirs = len(_distinct(source[matches])), _distinct(source[source_part])
         if (similarity := common / (len(ours) + len(theirs) - common)) >= likeness.similarity:
             yield part, source_part, similarity
         elif len(shared) > 1:
@@ -287,12 +294,13 @@ def _alike_parts(own: np.ndarray, source: np.ndarray, likeness: Likeness) -> Ite
             stack += np.split(shared, [widest[len(widest) // 2] + 1])
 
 
-def _members(values: list[int], wanted: set[int]) -> np.ndarray:
-    return np.fromiter(map(wanted.__contains__, values), bool, len(values))
+def _distinct(values: np.ndarray) -> np.ndarray:
+    values = np.sort(values)
+    return values[np.append(True, values[1:] != values[:-1])]
 
 
-def _densest(marked: np.ndarray) -> slice:
-    """The stretch in which the marked places outnumber the others the most."""
-    balance = bounds_of(2 * marked - 1)
-    end = int(np.argmax(balance - np.minimum.accumulate(balance)))
-    return slice(int(np.argmin(balance[:end])), end)
+def _densest(places: np.ndarray) -> np.ndarray:
+    """Of ascending places, the run that outnumbers the other places between them the most."""
+    balance = 2 * np.arange(len(places)) - places
+    last = np.argmax(balance - np.minimum.accumulate(balance))
+    return places[np.argmin(balance[: last + 1]) : last + 1]
