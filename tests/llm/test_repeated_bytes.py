@@ -69,3 +69,19 @@ def test_the_result_does_not_depend_on_the_layout(spark, window):
     texts = {at: " ".join(rng.sample([*rng.sample(lines, 5), lines[0] * (at % 3 == 0)], 6)) for at in range(90)}
     layout = Layout(12_000 // window, transform_fragments=16, piece_bytes=200, fan_out=3, passes=1, sample_one_in=2)
     assert_removes_what_brute_force_does(remove_repeats(documents(spark, texts), window, layout), texts, window)
+
+
+def test_periodic_texts_of_which_an_earlier_document_has_only_a_little(spark):
+    rng = random.Random(14)
+    periods = ["".join(rng.choices("abcdefgh", k=size)) for size in (1, 2, 7, 23, 49, 50, 51, 60, 130)]
+    texts = {number: (period * 200)[:50] for number, period in enumerate(periods)}
+    for number, period in enumerate(periods):
+        texts[100 + number] = f"<{period * (300_000 // len(period))}|{period * 70}>"
+        texts[200 + number] = period * 90
+    assert_removes_what_brute_force_does(remove_repeats(documents(spark, texts)), texts, 50)
+
+
+def test_a_long_run_of_one_byte_collapses_to_one_fragment():
+    run = Fragments.cut(Shape(50), Texts.of(pa.array([b"a" * 10_000])), np.array([1]), np.array([0]))
+    kept, spans = run.collapse()
+    assert (kept.ends.tolist(), (kept.lengths + kept.leads).tolist(), spans.size) == ([10_000], [10_000], 0)

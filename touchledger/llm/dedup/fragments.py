@@ -7,7 +7,7 @@ fragments with equal anchors.
 """
 
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -54,13 +54,15 @@ class Shape:
 class Fragments:
     """One row of `cells` per fragment: its length, its anchor's column, then zeros and at the right its bytes.
 
-    `ends` is where each fragment ends in the document `doc_ids`.
+    `ends` is where each fragment ends in the document `doc_ids`. In periodic text, one fragment also stands for a
+    chain of its own copies, at most a window apart, that reaches `leads` bytes further back.
     """
 
     shape: Shape
     cells: np.ndarray
     doc_ids: np.ndarray
     ends: np.ndarray
+    leads: np.ndarray
 
     @classmethod
     def cut(cls, shape: Shape, texts: Texts, doc_ids: np.ndarray, offsets: np.ndarray) -> "Fragments":
@@ -75,11 +77,11 @@ class Fragments:
         firsts, ends, text = firsts[whole], ends[whole], text[whole]
         columns = anchors[np.searchsorted(starts, firsts, side="right") - 1] - ends + shape.width + 2
         cells = _cells(shape, texts.data, ends, ends - firsts, columns)
-        return cls(shape, cells, doc_ids[text], ends - texts.bounds[text] + offsets[text])
+        return cls(shape, cells, doc_ids[text], ends - texts.bounds[text] + offsets[text], np.zeros_like(ends))
 
     @classmethod
     def concatenate(cls, parts: Iterable["Fragments"]) -> "Fragments":
-        shapes, *columns = zip(*((part.shape, part.cells, part.doc_ids, part.ends) for part in parts))
+        shapes, *columns = zip(*((part.shape, part.cells, part.doc_ids, part.ends, part.leads) for part in parts))
         return cls(shapes[0], *map(np.concatenate, columns))
 
     def __len__(self) -> int:
@@ -87,7 +89,8 @@ class Fragments:
 
     def __getitem__(self, rows: np.ndarray | slice) -> "Fragments":
         rows = np.arange(len(self))[rows]
-        return Fragments(self.shape, self.cells.take(rows, axis=0), self.doc_ids[rows], self.ends[rows])
+        cells = self.cells.take(rows, axis=0)
+        return Fragments(self.shape, cells, self.doc_ids[rows], self.ends[rows], self.leads[rows])
 
     @property
     def lengths(self) -> np.ndarray:
@@ -117,7 +120,7 @@ class Fragments:
         rows, back = np.repeat(np.arange(len(self)), counts), ranges(np.zeros_like(counts), counts)
         ends, lengths = (rows + 1) * self.cells.shape[1] - back, np.full(len(rows), self.shape.window)
         cells = _cells(self.shape, self.cells.ravel(), ends, lengths, self.cells[rows, 1] + back)
-        return Fragments(self.shape, cells, self.doc_ids[rows], self.ends[rows] - back)
+        return Fragments(self.shape, cells, self.doc_ids[rows], self.ends[rows] - back, self.leads[rows])
 
     def kinds(self) -> tuple[np.ndarray, np.ndarray]:
         """A number for each fragment that only identical ones share, and the smallest document of each number."""
@@ -127,6 +130,25 @@ class Fragments:
         np.minimum.at(earliest, kinds, self.doc_ids)
         return kinds, earliest
 
+    def collapse(self) -> tuple["Fragments", np.ndarray]:
+        """Of identical fragments, keep those of the smallest document, with close copies joined into chains.
+
+        The others come back as spans, in the three rows document, start and end.
+        """
+        kinds, earliest = self.kinds()
+        later, first_ends = earliest[kinds] < self.doc_ids, self.ends - self.leads
+        spans = np.stack([self.doc_ids, first_ends - self.lengths, self.ends])[:, later]
+
+        kept, leads = ~later, self.leads.copy()
+        copies = np.flatnonzero(kept & (np.bincount(kinds, kept)[kinds] > 1))
+        copies = copies[np.lexsort([self.ends[copies], kinds[copies]])]
+        apart = first_ends[copies] - np.roll(self.ends[copies], 1) > self.shape.window
+        chains = run_bounds(kinds[copies], np.cumsum(apart))
+        lasts = copies[chains[1:] - 1]
+        kept[copies], kept[lasts] = False, True
+        leads[lasts] = self.ends[lasts] - np.minimum.reduceat(first_ends[copies], chains[:-1])
+        return replace(self, leads=leads)[kept], spans
+
     def _hashes(self, columns: np.ndarray | int, length: int) -> np.ndarray:
         words = eight_bytes_at(self.cells.ravel())
         starts = np.arange(len(self)) * self.cells.shape[1] + columns

@@ -49,7 +49,7 @@ class Layout:
 
     bucket_fragments: int = 1 << 18
     transform_fragments: int = 1 << 15
-    piece_bytes: int = 1 << 22
+    piece_bytes: int = 1 << 19
     fan_out: int = 512
     passes: int = 2
     sample_one_in: int = 256
@@ -77,6 +77,7 @@ def _repeats(texts: DataFrame, shape: Shape, layout: Layout) -> DataFrame:
     hops = [buckets]
     while hops[0] > layout.fan_out:
         hops.insert(0, math.ceil(hops[0] / layout.fan_out))
+    tasks = min(buckets, max(layout.fan_out, int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
     frequent, folder = _frequent_anchors(pieces, shape, layout), shared_root(texts.sparkSession)
 
     found = []
@@ -86,9 +87,9 @@ def _repeats(texts: DataFrame, shape: Shape, layout: Layout) -> DataFrame:
         parcels = pieces.sortWithinPartitions("doc_id", "offset").mapInArrow(partial(dealer.cut, hops[0]), _PARCELS)
         for coarse, fine in pairwise(hops):
             salt = F.pmod(F.xxhash64("content"), F.lit(math.ceil(buckets / coarse)))
-            gathered = parcels.repartition(buckets, "bucket", salt).sortWithinPartitions("bucket", "content")
+            gathered = parcels.repartition(tasks, "bucket", salt).sortWithinPartitions("bucket", "content")
             parcels = gathered.mapInArrow(partial(dealer.deal_again, fine), _PARCELS)
-        gathered = parcels.repartitionById(buckets, F.pmod("bucket", F.lit(buckets)).cast("int"))
+        gathered = parcels.repartitionById(tasks, F.pmod("bucket", F.lit(tasks)).cast("int"))
         gathered = gathered.sortWithinPartitions("bucket")
         found.append(settled(gathered.mapInArrow(partial(_search_buckets, shape, layout, folder), _SPANS)))
     return reduce(DataFrame.union, found)
@@ -124,64 +125,63 @@ class _Dealer:
     share: int
 
     def cut(self, buckets: int, batches: Batches) -> Batches:
-        for fragments in _cut(self.shape, self.layout, batches):
-            anchors = fragments.anchor_hashes()
-            ours, frequent = anchors % self.layout.passes == self.share, self.frequent.may_hold(anchors)
-            yield from self._deal(fragments[ours & ~frequent], buckets)
-            crowded, spans = _collapse(fragments[ours & frequent])
+        everything = _cut(self.shape, self.layout, batches)
+        shares = (own[own.anchor_hashes() % self.layout.passes == self.share] for own in everything)
+        for fragments in _gathered(shares, self.layout.bucket_fragments // 2):
+            frequent = self.frequent.may_hold(fragments.anchor_hashes())
+            yield from self._deal(fragments[~frequent], buckets)
+            crowded, spans = fragments[frequent].collapse()
             yield _span_parcels(spans, buckets)
             for rows in slices(bounds_of(crowded.lengths - self.shape.window + 1), self.layout.bucket_fragments):
                 yield from self._deal(crowded[rows].single_windows(), buckets)
 
     def deal_again(self, buckets: int, batches: Batches) -> Batches:
-        held, count = [], 0
-        for batch in batches:
-            is_spans = batch["bucket"].to_numpy() < 0
-            yield batch.filter(is_spans)
-            for parcel in batch.filter(~is_spans).to_pylist():
-                held.append(_unpack_fragments(self.shape, parcel))
-                if (count := count + parcel["rows"]) >= self.layout.bucket_fragments:
-                    yield from self._deal(Fragments.concatenate(held), buckets)
-                    held, count = [], 0
-        if held:
-            yield from self._deal(Fragments.concatenate(held), buckets)
+        for are_spans, parcels in groupby(_rows(batches), key=lambda parcel: parcel["bucket"] < 0):
+            if are_spans:
+                yield from (_span_parcels(_unpack(parcel, 0)[0], buckets) for parcel in parcels)
+                continue
+            arriving = (_unpack_fragments(self.shape, parcel) for parcel in parcels)
+            for fragments in _gathered(arriving, self.layout.bucket_fragments // 2):
+                yield from self._deal(fragments, buckets)
 
     def _deal(self, fragments: Fragments, buckets: int) -> Batches:
-        fragments, spans = _collapse(fragments)
+        fragments, spans = fragments.collapse()
         yield _span_parcels(spans, buckets)
         hashes = fragments.anchor_hashes()
         frequent = self.frequent.may_hold(hashes)
         hashes[frequent] = fragments[frequent].last_window_hashes()
-        yield _parcels(_bucket_of(hashes, buckets), np.stack([fragments.doc_ids, fragments.ends]), fragments.cells)
+        places = np.stack([fragments.doc_ids, fragments.ends, fragments.leads])
+        yield _parcels(_bucket_of(hashes, buckets), places, fragments.cells)
+
+
+def _gathered(parts: Iterator[Fragments], count: int) -> Iterator[Fragments]:
+    held, size = [], 0
+    for part in parts:
+        held.append(part)
+        if (size := size + len(part)) >= count:
+            yield Fragments.concatenate(held)
+            held, size = [], 0
+    if held:
+        yield Fragments.concatenate(held)
 
 
 def _search_buckets(shape: Shape, layout: Layout, folder: str, batches: Batches) -> Batches:
-    parcels = (parcel for batch in batches for parcel in batch.to_pylist())
-    for bucket, own in groupby(parcels, key=lambda parcel: parcel["bucket"]):
+    for bucket, parcels in groupby(_rows(batches), key=lambda parcel: parcel["bucket"]):
         if bucket < 0:
-            found = (_unpack(parcel, 3, 0)[0] for parcel in own)
+            found = (_unpack(parcel, 0)[0] for parcel in parcels)
         else:
-            found = _search_bucket(map(partial(_unpack_fragments, shape), own), layout, folder)
-        held, count = [], 0
-        for spans in found:
-            held.append(spans)
-            if (count := count + spans.shape[1]) >= layout.bucket_fragments:
-                yield _span_batch(held)
-                held, count = [], 0
-        if held:
-            yield _span_batch(held)
+            found = _search_bucket((_unpack_fragments(shape, parcel) for parcel in parcels), layout, folder)
+        yield from (pa.record_batch(list(spans), ["doc_id", "start", "end"]) for spans in found)
 
 
 def _search_bucket(arriving: Iterator[Fragments], layout: Layout, folder: str) -> Iterator[np.ndarray]:
-    held, count = [], 0
-    for fragments in arriving:
-        held.append(fragments)
-        if (count := count + len(fragments)) >= 2 * layout.bucket_fragments:
-            fragments, spans = _collapse(Fragments.concatenate(held))
-            held, count = [fragments], 0
-            yield spans
-    fragments = Fragments.concatenate(held)
-    fragments, spans = _collapse(fragments[_repeated(fragments.anchor_hashes())[0]])
+    """Copies of one fragment may arrive from every task, so an overfull bucket is collapsed as it comes."""
+    portions = _gathered(arriving, 2 * layout.bucket_fragments)
+    fragments = next(portions)
+    for portion in portions:
+        fragments, spans = Fragments.concatenate([fragments, portion]).collapse()
+        yield spans
+    fragments, spans = fragments[_repeated(fragments.anchor_hashes())[0]].collapse()
     yield spans
 
     kinds, _ = fragments.kinds()
@@ -196,7 +196,7 @@ def _search_bucket(arriving: Iterator[Fragments], layout: Layout, folder: str) -
     # The windows of one fragment all overlap, so those that are repeats cover one span.
     hit = repeated.any(axis=1)[kinds]
     fragments, repeated = fragments[hit], repeated[kinds[hit]]
-    starts = fragments.ends - fragments.shape.width + repeated[:, ::-1].argmax(axis=1)
+    starts = fragments.ends - fragments.leads - fragments.shape.width + repeated[:, ::-1].argmax(axis=1)
     yield np.stack([fragments.doc_ids, starts, fragments.ends - repeated.argmax(axis=1)])
 
 
@@ -222,30 +222,23 @@ def _repeated(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order[np.repeat(sizes > 1, sizes)], bounds_of(sizes[sizes > 1])
 
 
-def _collapse(fragments: Fragments) -> tuple[Fragments, np.ndarray]:
-    """Of identical fragments, keep those of the smallest document. The others come back as spans."""
-    kinds, earliest = fragments.kinds()
-    later = earliest[kinds] < fragments.doc_ids
-    spans = np.stack([fragments.doc_ids, fragments.ends - fragments.lengths, fragments.ends])
-    return fragments[~later], spans[:, later]
-
-
 def _bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
     """Buckets are ranges of hashes, so a coarse bucket's content goes to few of the finer ones."""
     return ((hashes >> 32) * buckets >> 32).view(np.int64)
 
 
-def _span_batch(spans: list[np.ndarray]) -> pa.RecordBatch:
-    return pa.record_batch(list(np.concatenate(spans, axis=1)), ["doc_id", "start", "end"])
+def _rows(batches: Batches) -> Iterator[dict]:
+    return (row for batch in batches for row in batch.to_pylist())
 
 
 def _span_parcels(spans: np.ndarray, buckets: int) -> pa.RecordBatch:
+    """All `spans` as one parcel, for a bucket that the first of them picks."""
     anywhere = -1 - _bucket_of(mix(spans[:, :1].sum(axis=0).view(np.uint64)), buckets)
     return _parcels(np.resize(anywhere, spans.shape[1]), spans, np.empty((spans.shape[1], 0), dtype=np.uint8))
 
 
 def _parcels(buckets: np.ndarray, numbers: np.ndarray, cells: np.ndarray) -> pa.RecordBatch:
-    """Pack columns of `numbers`, the first being document ids, and rows of `cells` by bucket.
+    """Pack three `numbers` per item, the first being its document id, and its row of `cells` by bucket.
 
     Ids are stored as steps and all numbers byte plane by byte plane, which leaves little of them to compress.
     """
@@ -260,14 +253,15 @@ def _parcels(buckets: np.ndarray, numbers: np.ndarray, cells: np.ndarray) -> pa.
     return pa.record_batch(columns, ["bucket", "rows", "content"])
 
 
-def _unpack(parcel: dict, columns: int, cell_bytes: int) -> tuple[np.ndarray, np.ndarray]:
+def _unpack(parcel: dict, cell_bytes: int) -> tuple[np.ndarray, np.ndarray]:
     rows = parcel["rows"]
-    content = np.frombuffer(pa.decompress(parcel["content"], rows * (8 * columns + cell_bytes), "zstd"), np.uint8)
-    numbers = content[: 8 * columns * rows].reshape(8, -1).T.copy().view(np.int64).reshape(columns, rows)
+    content = np.frombuffer(pa.decompress(parcel["content"], rows * (3 * 8 + cell_bytes), "zstd"), np.uint8)
+    planes, cells = np.split(content, [3 * 8 * rows])
+    numbers = planes.reshape(8, -1).T.copy().view(np.int64).reshape(3, rows)
     numbers[0] = np.cumsum(numbers[0])
-    return numbers, content[8 * columns * rows :].reshape(rows, cell_bytes)
+    return numbers, cells.reshape(rows, cell_bytes)
 
 
 def _unpack_fragments(shape: Shape, parcel: dict) -> Fragments:
-    (doc_ids, ends), cells = _unpack(parcel, 2, shape.width + 2)
-    return Fragments(shape, cells, doc_ids, ends)
+    places, cells = _unpack(parcel, shape.width + 2)
+    return Fragments(shape, cells, *places)

@@ -108,7 +108,8 @@ def read_token_files(spark: SparkSession, folder: str, packed: bool = False) ->
     shards = read_manifest(spark, folder).select("shard", "start")
     read = partial(_read_shards, qualified(spark, folder), packed)
     schema = f"doc_id long, start long, ids {'binary' if packed else 'array<int>'}"
-    return shards.repartition(max(shards.count(), 1), "shard").mapInArrow(read, schema)
+    # A stated number of tasks, or adaptive execution would give the whole small manifest to one.
+    return shards.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "shard").mapInArrow(read, schema)
 
 
 def _write_shards(load: Loader, uri: str, end_id: int | None, shard_tokens: int, batches: Batches) -> Batches:
