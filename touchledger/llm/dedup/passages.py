@@ -127,25 +127,31 @@ def _links(texts: DataFrame, likeness: Likeness) -> DataFrame:
     coarse = _with_first_of_group(by_hash.unionByName(by_trace, allowMissingColumns=True))
     coarse = settled(coarse.where(is_later | is_traced))
 
-    def side_key(side: int) -> Column:
-        ours, theirs = (F.col(name).bitwiseAND(side) for name in ("surroundings", "source.surroundings"))
-        return F.when(ours != theirs, F.xxhash64("min_hash", F.lit(side), ours))
+    def on(side: int, name: str = "surroundings") -> Column:
+        return F.col(name).bitwiseAND(side)
+
+    side_keys = {side: F.xxhash64("min_hash", F.lit(side), on(side)) for side in (0xFFFF, ~0xFFFF)}
+    unlike_source = (F.when(on(side) != on(side, "source.surroundings"), key) for side, key in side_keys.items())
+    by_side = coarse.where(~is_traced).withColumn("key", F.explode(F.array_compact(F.array(*unlike_source))))
 
     def passage_key(start: Column) -> Column:
         return F.xxhash64("min_hash", F.substring("trace", 4 * start + 1, 4))
 
-    side_keys = F.array_compact(F.array(side_key(0xFFFF), side_key(~0xFFFF)))
-    passage_keys = F.transform(F.sequence(F.lit(0), F.col("more")), passage_key)
-    keys = F.explode(F.when(~is_traced, side_keys).when(~is_later, passage_keys))
-    fine = _with_first_of_group(coarse.withColumn("key", keys).drop("source"))
+    # Two different traces can have a passage in common only if they have a side in common.
+    sides = coarse.where(is_traced & ~is_later).withColumn("key", F.explode(F.array(*side_keys.values())))
+    common_sides = sides.groupBy("key").count().where("count > 1").select("key")
+    rivals = skew_join(sides.drop("source"), common_sides, "key", "left_semi").drop("key").distinct()
+    by_passage = rivals.withColumn("key", F.explode(F.transform(F.sequence(F.lit(0), F.col("more")), passage_key)))
+    fine = _with_first_of_group(by_side.drop("source").unionByName(by_passage), min_size=2)
     source = ["source.doc_id as source_id", "source.first as source_first", "source.more as source_more"]
     return coarse.unionByName(fine).where(is_later).selectExpr("doc_id", "first", "more", "function", *source)
 
 
-def _with_first_of_group(windows: DataFrame) -> DataFrame:
-    """Replace each window's `key` with its `source`, the first window that has the same."""
+def _with_first_of_group(windows: DataFrame, min_size: int = 1) -> DataFrame:
+    """Replace each window's `key` with its `source`, the first of `min_size` or more windows that have the same."""
     source = F.min(F.struct("doc_id", "first", "more", "surroundings")).alias("source")
-    return skew_join(windows, windows.groupBy("key").agg(source), "key").drop("key")
+    groups = windows.groupBy("key").agg(source, F.count("*").alias("size")).where(F.col("size") >= min_size)
+    return skew_join(windows, groups.drop("size"), "key").drop("key")
 
 
 def _excerpts(texts: DataFrame, wanted: DataFrame) -> DataFrame:
