@@ -5,7 +5,7 @@ import pytest
 
 from tests.llm import brute_force
 from tests.llm.corpora import by_id, documents, odd_corpus, pairs, prose, untidy
-from tests.support import records
+from tests.support import records, tuples
 from touchledger.llm.dedup.compact_windows import compact_windows
 from touchledger.llm.dedup.passages import remove_similar_passages, similar_passages
 
@@ -69,7 +69,7 @@ def test_earlier_documents_with_scraps_of_a_passage_do_not_hide_its_source(spark
     assert [(pair["doc_id"], pair["source_id"], pair["n_words"]) for pair in found] == [(101, 100, 60)]
 
 
-def test_no_word_for_word_repeat_is_missed_among_shuffled_boilerplate(spark):
+def test_no_word_for_word_repeat_is_missed_among_shuffled_boilerplate(spark, monkeypatch):
     """Every line is too short to count and occurs very often. Only some pairs of lines recur."""
     rng = random.Random(12)
     lines = [prose(rng, rng.randrange(26, 30)) for _ in range(25)]
@@ -79,7 +79,21 @@ def test_no_word_for_word_repeat_is_missed_among_shuffled_boilerplate(spark):
         runs = set(brute_force.shingles(text.split(), 50))
         repeating |= {number} if runs & seen else set()
         seen |= runs
-    assert {pair["doc_id"] for pair in records(similar_passages(documents(spark, texts)))} >= repeating > set()
+    found = tuples(similar_passages(documents(spark, texts)))
+    assert {doc_id for doc_id, *_ in found} >= repeating > set()
+
+    monkeypatch.setattr("touchledger.llm.dedup.passages.GROUP_WINDOWS", 2)
+    assert tuples(similar_passages(documents(spark, texts))) == found
+
+
+def test_repeats_are_found_when_their_least_shingle_occurs_twice(spark):
+    """Earlier documents hold each line once, so only the doubled lines are passages."""
+    rng = random.Random(14)
+    lines = [prose(rng, 25) for _ in range(100)]
+    passages = [*lines, *(f"{line} {line}" for line in lines * 2)]
+    texts = {number: f"{prose(rng, 40)} {passage} {prose(rng, 40)}" for number, passage in enumerate(passages)}
+    linked = set(tuples(similar_passages(documents(spark, texts)), "doc_id", "source_id"))
+    assert linked >= {(number + 100, number) for number in range(100, 200)}
 
 
 def test_the_intact_stretches_of_a_very_long_edited_copy_are_found(spark):

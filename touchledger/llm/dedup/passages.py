@@ -22,7 +22,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchledger.llm.arrays import CHUNK_BYTES, Texts, Words, bounds_of, gram_hashes, mix, ranges, run_bounds, slices
+from touchledger.llm.arrays import (
+    CHUNK_BYTES,
+    Texts,
+    Words,
+    bounds_of,
+    gram_hashes,
+    mix,
+    owners,
+    ranges,
+    run_bounds,
+    slices,
+)
 from touchledger.llm.corpus import Batches, corpus_texts, settled, text_chunks, whole_groups
 from touchledger.llm.dedup.compact_windows import compact_windows
 from touchledger.llm.spans import cut_spans, merged_spans
@@ -30,9 +41,14 @@ from touchledger.operators.components import lowest_reachable
 from touchledger.operators.joins import likely_having_key, skew_join
 
 # A window stands for the passages of the least length that start at the words `first` to `first + more`.
-# `surroundings` holds a 16-bit hash of either side of its least shingle. Under the first hash function, `trace`
-# has a four-byte hash of each of its passages.
-_WINDOWS = "min_hash long, doc_id long, first int, more short, surroundings int, trace binary"
+# `surroundings` holds a 16-bit hash of either side of its least shingle. The first `early` passages cover the left
+# side and the others the right. Under the first hash function, `trace` has a four-byte hash of each passage,
+# and `tied` tells whether any of them has the least shingle twice.
+_WINDOWS = (
+    "min_hash long, doc_id long, first int, more short, early short, surroundings int, trace binary, tied boolean"
+)
+_LEFT, _RIGHT = ~0xFFFF, 0xFFFF
+_LINKS = "doc_id long, first int, more short, source_id long, source_first int, source_more short"
 _CANDIDATES = "doc_id long, first int, end int, source_id long, source_first int, source_end int"
 _PAIRS = pa.schema(
     [(name, pa.int64()) for name in ("doc_id", "start", "end", "source_id", "source_start", "source_end", "n_words")]
@@ -41,6 +57,8 @@ _PAIRS = pa.schema(
 _MAX_HASHES = 64
 # The `function` of a link between identical passages, which agree under all hash functions.
 _ALL_FUNCTIONS = -1
+# One task compares up to this many windows with a side in common. A larger group is spread by a join.
+GROUP_WINDOWS = 1 << 14
 
 
 @dataclass(frozen=True)
@@ -130,21 +148,54 @@ def _links(texts: DataFrame, likeness: Likeness) -> DataFrame:
     def on(side: int, name: str = "surroundings") -> Column:
         return F.col(name).bitwiseAND(side)
 
-    side_keys = {side: F.xxhash64("min_hash", F.lit(side), on(side)) for side in (0xFFFF, ~0xFFFF)}
-    unlike_source = (F.when(on(side) != on(side, "source.surroundings"), key) for side, key in side_keys.items())
-    by_side = coarse.where(~is_traced).withColumn("key", F.explode(F.array_compact(F.array(*unlike_source))))
+    unlike_source = (F.when(on(side) != on(side, "source.surroundings"), _side_key(side)) for side in (_LEFT, _RIGHT))
+    by_side = coarse.where(~is_traced).withColumn("key", F.explode(F.array(*unlike_source))).where("key is not null")
+
+    originals = coarse.where(is_traced & ~is_later)
+    sides = settled(_common_sides(originals))
+    is_crowded = F.col("count") > GROUP_WINDOWS
+    grouped = sides.where(~is_crowded).repartition("key").sortWithinPartitions("key", "doc_id", "first")
+    identical = grouped.mapInArrow(_identical_passages, _LINKS).withColumn("function", F.lit(_ALL_FUNCTIONS))
+    # Copies of a passage with a tie may be centred on different shingles, so their sides tell nothing.
+    tied = originals.where("tied").withColumn("key", F.col("min_hash"))
+    others = sides.where(is_crowded).unionByName(tied, allowMissingColumns=True)
+    others = others.withColumn("at", F.explode(F.sequence(F.lit(1), F.length("trace"), F.lit(4))))
+    by_passage = keyed(others, F.xxhash64("key", F.substring("trace", F.col("at"), 4)), F.lit(_ALL_FUNCTIONS))
+
+    columns = ["key", "doc_id", "first", "more", "surroundings", "function"]
+    fine = _with_first_of_group(by_side.select(*columns).union(by_passage.select(*columns)), min_size=2)
+    source = ["source.doc_id as source_id", "source.first as source_first", "source.more as source_more"]
+    joined = coarse.select(*fine.columns).union(fine).where(is_later)
+    return joined.selectExpr("doc_id", "first", "more", "function", *source).unionByName(identical)
 
-    def passage_key(start: Column) -> Column:
-        return F.xxhash64("min_hash", F.substring("trace", 4 * start + 1, 4))
 
-    # Two different traces can have a passage in common only if they have a side in common.
-    sides = coarse.where(is_traced & ~is_later).withColumn("key", F.explode(F.array(*side_keys.values())))
-    common_sides = sides.groupBy("key").count().where("count > 1").select("key")
-    rivals = skew_join(sides.drop("source"), common_sides, "key", "left_semi").drop("key").distinct()
-    by_passage = rivals.withColumn("key", F.explode(F.transform(F.sequence(F.lit(0), F.col("more")), passage_key)))
-    fine = _with_first_of_group(by_side.drop("source").unionByName(by_passage), min_size=2)
-    source = ["source.doc_id as source_id", "source.first as source_first", "source.more as source_more"]
-    return coarse.unionByName(fine).where(is_later).selectExpr("doc_id", "first", "more", "function", *source)
+def _side_key(side: int) -> Column:
+    return F.xxhash64("min_hash", F.lit(side), F.col("surroundings").bitwiseAND(side))
+
+
+def _common_sides(windows: DataFrame) -> DataFrame:
+    """Each side that several windows have: its `key`, their `count`, and the `trace` of the passages that cover it.
+
+    Without a tie, two windows can have a passage in common only if they share the side that it covers.
+    """
+    cut = 4 * F.col("early")
+    traces = {_LEFT: F.substring("trace", 1, cut), _RIGHT: F.substr("trace", cut + 1)}
+    halves = F.array(*(F.struct(_side_key(side).alias("key"), trace.alias("trace")) for side, trace in traces.items()))
+    sides = windows.select("doc_id", "first", "more", "surroundings", F.inline(halves)).where(F.length("trace") > 0)
+    return skew_join(sides, sides.groupBy("key").count().where("count > 1"), "key")
+
+
+def _identical_passages(batches: Batches) -> Batches:
+    """Link each of the sorted `_common_sides` to the first of its group that holds any one of its passages."""
+    for sides in whole_groups(batches, "key"):
+        traces = Texts.of(pa.array(sides["trace"], pa.binary()))
+        window = owners(traces.bounds // 4)
+        passages = owners(run_bounds(sides["key"]))[window] << 32 | traces.data.view("<u4")
+        _, firsts, numbers = np.unique(passages, return_index=True, return_inverse=True)
+        pairs = _distinct(window << 32 | window[firsts][numbers])
+        own, source = ([sides[name][rows] for name in ("doc_id", "first", "more")] for rows in divmod(pairs, 1 << 32))
+        names = [column.split()[0] for column in _LINKS.split(", ")]
+        yield pa.record_batch([*own, *source], names).filter(source[0] < own[0])
 
 
 def _with_first_of_group(windows: DataFrame, min_size: int = 1) -> DataFrame:
@@ -179,11 +230,14 @@ def _windows(likeness: Likeness, batches: Batches) -> Batches:
             text = np.searchsorted(words.bounds, centres, side="right") - 1
             firsts = np.maximum(starts, centres - length + 1)
             more = np.minimum(centres, ends - length) - firsts
-            traces = pa.nulls(len(firsts), pa.binary())
+            traces, tied = pa.nulls(len(firsts), pa.binary()), np.zeros(len(firsts), dtype=bool)
             if function == 0:
                 passages = ranges(firsts, more + 1)
                 digests = ((totals[passages + length] - totals[passages]) >> 32).astype("<u4")
                 traces = Texts(digests.view(np.uint8), 4 * bounds_of(more + 1)).to_arrow()
+                ranks, widths = (hashes >> 32).astype(np.uint32), more + length
+                least = np.flatnonzero(ranks[ranges(firsts, widths)] == np.repeat(ranks[centres], widths))
+                tied = np.diff(np.searchsorted(least, bounds_of(widths))) > 1
             # A passage reaches at least half its least length to one side of any of its shingles.
             left = totals[centres] - totals[np.maximum(centres - length // 2, text_starts[text])]
             right = totals[np.minimum(centres + 1 + length // 2, text_ends[text])] - totals[centres]
@@ -192,8 +246,10 @@ def _windows(likeness: Likeness, batches: Batches) -> Batches:
                 "doc_id": rows["doc_id"].to_numpy()[text],
                 "first": (firsts - text_starts[text]).astype(np.int32),
                 "more": more.astype(np.int16),
+                "early": np.clip(centres - length // 2 - firsts + 1, 0, more + 1).astype(np.int16),
                 "surroundings": (left >> 48 << 16 | right >> 48).astype(np.uint32).view(np.int32),
                 "trace": traces,
+                "tied": tied,
             }
             yield pa.record_batch(windows)
 
