@@ -103,7 +103,7 @@ def text_chunks(batches: Iterable[pa.RecordBatch], size: int = CHUNK_BYTES) -> I
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], *keys: str) -> Iterator[dict[str, np.ndarray]]:
-    """Inside a task: numeric rows sorted by `keys`, as columns, in portions that never cut a group in two."""
+    """Inside a task: rows sorted by `keys`, as columns, in portions that never cut a group in two."""
     held: list[pa.RecordBatch] = []
     for batch in filter(len, batches):
         if last_group := int(run_bounds(*(batch[key].to_numpy() for key in keys))[-2]):

@@ -36,6 +36,7 @@ from touchledger.llm.arrays import (
 )
 from touchledger.llm.corpus import Batches, corpus_texts, settled, text_chunks, whole_groups
 from touchledger.llm.dedup.compact_windows import compact_windows
+from touchledger.llm.hash_sets import repeated_hashes
 from touchledger.llm.spans import cut_spans, merged_spans
 from touchledger.operators.components import lowest_reachable
 from touchledger.operators.joins import likely_having_key, skew_join
@@ -133,7 +134,7 @@ def _pairs(texts: DataFrame, likeness: Likeness) -> DataFrame:
 def _links(texts: DataFrame, likeness: Likeness) -> DataFrame:
     """Most min-hashes occur once. Counting them first keeps those out of the wider aggregations."""
     windows = texts.mapInArrow(partial(_windows, likeness), _WINDOWS)
-    repeated = windows.groupBy("min_hash").count().where("count > 1").select("min_hash")
+    repeated = repeated_hashes(texts, partial(_min_hashes, likeness)).toDF("min_hash")
     shared = settled(skew_join(windows, repeated, "min_hash", "left_semi"))
 
     def keyed(rows: DataFrame, key: Column, function: Column) -> DataFrame:
@@ -218,15 +219,27 @@ def _shingled(texts: Texts, likeness: Likeness) -> tuple[Words, np.ndarray]:
     return words, gram_hashes(words.hashes(), likeness.shingle_words)
 
 
+def _trees(words: Words, shingles: np.ndarray, likeness: Likeness) -> Iterator[tuple[np.ndarray, ...]]:
+    """Under each hash function: the shingles' hashes, the compact windows, and a min-hash that names the function."""
+    text_starts, text_ends = words.bounds[:-1], words.bounds[1:] - likeness.shingle_words + 1
+    for function in range(likeness.hashes):
+        hashes = mix(shingles + np.uint64(function))
+        nodes = compact_windows(hashes, text_starts, text_ends, likeness.min_shingles)
+        yield hashes, nodes, (hashes[nodes[1]] // _MAX_HASHES * _MAX_HASHES + function).view(np.int64)
+
+
+def _min_hashes(likeness: Likeness, batches: Batches) -> Iterator[np.ndarray]:
+    for _, texts in text_chunks(batches):
+        yield from (min_hashes for *_, min_hashes in _trees(*_shingled(texts, likeness), likeness))
+
+
 def _windows(likeness: Likeness, batches: Batches) -> Batches:
     length = likeness.min_shingles
     for rows, texts in text_chunks(batches):
         words, shingles = _shingled(texts, likeness)
         text_starts, text_ends = words.bounds[:-1], words.bounds[1:] - likeness.shingle_words + 1
         totals = np.append(np.uint64(0), np.cumsum(mix(~shingles)))
-        for function in range(likeness.hashes):
-            hashes = mix(shingles + np.uint64(function))
-            starts, centres, ends = compact_windows(hashes, text_starts, text_ends, length)
+        for function, (hashes, (starts, centres, ends), min_hashes) in enumerate(_trees(words, shingles, likeness)):
             text = np.searchsorted(words.bounds, centres, side="right") - 1
             firsts = np.maximum(starts, centres - length + 1)
             more = np.minimum(centres, ends - length) - firsts
@@ -242,7 +255,7 @@ def _windows(likeness: Likeness, batches: Batches) -> Batches:
             left = totals[centres] - totals[np.maximum(centres - length // 2, text_starts[text])]
             right = totals[np.minimum(centres + 1 + length // 2, text_ends[text])] - totals[centres]
             windows = {
-                "min_hash": (hashes // _MAX_HASHES * _MAX_HASHES + function)[centres].view(np.int64),
+                "min_hash": min_hashes,
                 "doc_id": rows["doc_id"].to_numpy()[text],
                 "first": (firsts - text_starts[text]).astype(np.int32),
                 "more": more.astype(np.int16),

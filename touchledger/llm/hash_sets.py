@@ -1,12 +1,24 @@
-"""A set of 64-bit hashes that every task can probe, of bounded size however many hashes go in."""
+"""Sets of 64-bit hashes: a bounded one that every task can probe, and those that a corpus has more than once."""
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from touchledger.llm.arrays import Texts, run_bounds
+from touchledger.llm.corpus import Batches, whole_groups
+
+Hasher = Callable[[Batches], Iterator[np.ndarray]]
+
+# A task sorts about this many hashes before it hands them to the shuffle.
+RUN_HASHES = 1 << 20
+BUCKETS_PER_PARTITION = 4
+
 # The set has 2 ** 12 bits per member, up to 2 ** 28 bits (32 MiB) in all.
 SPARE_BITS = 12
 MAX_BITS = 28
@@ -36,3 +48,39 @@ class HashSet:
     def may_hold(self, hashes: np.ndarray) -> np.ndarray:
         places = (hashes >> (64 - self.bits)).view(np.int64)
         return (self.words.value.view(np.uint8)[places >> 3] >> (places & 7).astype(np.uint8)) & 1 == 1
+
+
+def repeated_hashes(rows: DataFrame, hashes_of: Hasher) -> DataFrame:
+    """Each signed `hash` that `hashes_of` yields more than once over all `rows`.
+
+    Hashes are shuffled as one packed row per bucket and sorted run, which holds no hash more than twice. The
+    buckets grow in number with the input, so each holds a fraction of what one input partition yields.
+    """
+    partitions = max(rows.rdd.getNumPartitions(), int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    packed = rows.mapInArrow(partial(_pack, hashes_of, BUCKETS_PER_PARTITION * partitions), "bucket long, run binary")
+    return packed.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_repeats, "hash long")
+
+
+def _pack(hashes_of: Hasher, buckets: int, batches: Batches) -> Batches:
+    for run in _sorted_runs(hashes_of(batches)):
+        run = np.append(run[:2], run[2:][run[2:] != run[:-2]])
+        bucket = ((run >> 32) * buckets >> 32).view(np.int64)
+        bounds = run_bounds(bucket)
+        yield pa.record_batch({"bucket": bucket[bounds[:-1]], "run": Texts(run.view(np.uint8), 8 * bounds).to_arrow()})
+
+
+def _sorted_runs(parts: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
+    held, size = [], 0
+    for part in parts:
+        held.append(part.view(np.uint64))
+        if (size := size + len(part)) >= RUN_HASHES:
+            yield np.sort(np.concatenate(held))
+            held, size = [], 0
+    if size:
+        yield np.sort(np.concatenate(held))
+
+
+def _repeats(batches: Batches) -> Batches:
+    for buckets in whole_groups(batches, "bucket"):
+        hashes, counts = np.unique(np.frombuffer(b"".join(buckets["run"]), np.int64), return_counts=True)
+        yield pa.record_batch({"hash": hashes[counts > 1]})
