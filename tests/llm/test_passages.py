@@ -7,7 +7,7 @@ from tests.llm import brute_force
 from tests.llm.corpora import by_id, documents, odd_corpus, pairs, prose, untidy
 from tests.support import records, tuples
 from touchledger.llm.dedup.compact_windows import compact_windows
-from touchledger.llm.dedup.passages import remove_similar_passages, similar_passages
+from touchledger.llm.dedup.passages import Likeness, _alike_parts, remove_similar_passages, similar_passages
 
 
 @pytest.mark.parametrize("distinct_hashes", [3, 2**32])
@@ -101,3 +101,25 @@ def test_the_intact_stretches_of_a_very_long_edited_copy_are_found(spark):
     copy = ["edited" if at % 200 >= 80 and at % 8 == 0 else word for at, word in enumerate(words)]
     found = records(similar_passages(documents(spark, {1: " ".join(words), 2: " ".join(copy)})))
     assert len(found) == 1000 and all(pair["n_words"] >= 80 for pair in found)
+
+
+def test_a_copy_is_found_when_its_source_has_the_passage_twice(spark):
+    rng, texts = random.Random(15), {}
+    for number in range(0, 80, 2):
+        passage = prose(rng, 60)
+        texts[number] = f"{passage} {prose(rng, 12)} {passage}"
+        texts[number + 1] = f"{prose(rng, 30)} {passage} {prose(rng, 30)}"
+    found = tuples(similar_passages(documents(spark, texts)), "doc_id", "source_id", "n_words", "similarity")
+    assert set(found) == {(number + 1, number, 60, 1.0) for number in range(0, 80, 2)}
+
+
+def test_an_edited_copy_is_found_when_its_edit_is_the_widest_gap():
+    own = np.r_[0:23, 100:105, 23:46, 105:109, 50:53]
+    source = np.r_[50:53, 200:240, 0:23, 300:305, 23:46]
+    assert list(_alike_parts(own, source, Likeness())) == [(slice(0, 51), slice(43, 94), 46 / 56)]
+
+
+def test_a_copy_is_found_amid_shingles_that_are_scattered_over_its_source():
+    source = np.r_[100:400, 15:65]
+    source[:300:10] = np.r_[0:15, 65:80]
+    assert list(_alike_parts(np.arange(80), source, Likeness())) == [(slice(15, 65), slice(300, 350), 1.0)]

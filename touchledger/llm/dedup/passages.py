@@ -15,7 +15,7 @@ enough min-hashes 97% of the time under the defaults, and longer or closer ones
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -86,6 +86,11 @@ class Likeness:
     def min_shingles(self) -> int:
         return self.min_words - self.shingle_words + 1
 
+    @property
+    def reach(self) -> int:
+        """A context has so many shingles to either side: room for an edit between two runs too short to count."""
+        return 2 * self.min_shingles
+
 
 def similar_passages(documents: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """Pairs of a passage and its source in a document with a smaller id.
@@ -342,31 +347,113 @@ def _verify(likeness: Likeness, batches: Batches) -> Batches:
 def _alike_parts(own: np.ndarray, source: np.ndarray, likeness: Likeness) -> Iterator[tuple[slice, slice, float]]:
     """Stretches of two shingle sequences that are alike, with their similarity.
 
-    A stretch begins and ends with a shared shingle. One that fails is split at its widest gap and tried again.
+    A stretch begins and ends with a shared shingle. One that is like no range of the source is split at its
+    widest gap and tried again; if it has no gap, its word-for-word repeats are taken first. A split may still go
+    through an edited passage, so in the end the pieces that are left are tried together with their neighbours.
     """
     if np.array_equal(own, source):
         yield slice(0, len(own)), slice(0, len(own)), 1.0
         return
-    distinct, numbers = np.unique(np.concatenate([own, source]), return_inverse=True)
-    own, source = numbers[: len(own)], numbers[len(own) :]
-    counts = np.bincount(source, minlength=len(distinct))
-    by_shingle, bounds = np.argsort(source), bounds_of(counts)
-    stack = [np.flatnonzero(counts[own])]
+    comparison = _Comparison(own, source, likeness)
+    taken, stack = np.zeros(len(own), dtype=bool), [comparison.shared]
     while stack:
         shared = stack.pop()
-        if not len(shared) or shared[-1] - shared[0] + 1 < likeness.min_shingles:
+        if taken[shared].all() or shared[-1] - shared[0] + 1 < likeness.min_shingles:
             continue
         part = slice(shared[0], shared[-1] + 1)
-        ours = _distinct(own[part])
-        matches = _densest(np.sort(by_shingle[ranges(bounds[ours], counts[ours])]))
-        source_part = slice(matches[0], matches[-1] + 1)
-        common, theirs = len(_distinct(source[matches])), _distinct(source[source_part])
-        if (similarity := common / (len(ours) + len(theirs) - common)) >= likeness.similarity:
-            yield part, source_part, similarity
+        if match := comparison.source_range(part):
+            taken[part] = True
+            yield part, *match
         elif len(shared) > 1:
             gaps = np.diff(shared)
+            if gaps.max() == 1:
+                for run, source_run in comparison.equal_runs(part):
+                    if not taken[run].all():
+                        taken[run] = True
+                        yield run, source_run, 1.0
             widest = np.flatnonzero(gaps == gaps.max())
             stack += np.split(shared, [widest[len(widest) // 2] + 1])
+    for part in comparison.stretches_outside(taken):
+        if not taken[part].any() and (match := comparison.source_range(part)):
+            taken[part] = True
+            yield part, *match
+
+
+class _Comparison:
+    """Two shingle sequences, indexed to find the ranges of `source` that stretches of `own` repeat."""
+
+    def __init__(self, own: np.ndarray, source: np.ndarray, likeness: Likeness):
+        distinct, numbers = np.unique(np.concatenate([own, source]), return_inverse=True)
+        self.own, self.source, self.likeness = numbers[: len(own)], numbers[len(own) :], likeness
+        self.counts = np.bincount(self.source, minlength=len(distinct))
+        self.by_shingle, self.bounds = np.argsort(self.source, kind="stable"), bounds_of(self.counts)
+        self.shared = np.flatnonzero(self.counts[self.own])
+
+    def source_range(self, part: slice) -> tuple[slice, float] | None:
+        """A range of the source that is like `part`, if there is any, with its similarity."""
+        ours, least = _distinct(self.own[part]), self.likeness.similarity
+        available = np.count_nonzero(self.counts[ours])
+        if available / len(ours) < least:
+            return None
+        places = np.sort(self.by_shingle[ranges(self.bounds[ours], self.counts[ours])])
+        matches = _densest(places)
+        densest = slice(matches[0], matches[-1] + 1)
+        common, theirs = len(_distinct(self.source[matches])), _distinct(self.source[densest])
+        if (similarity := common / (len(ours) + len(theirs) - common)) >= least:
+            return densest, similarity
+
+        # The best range starts where a run of matches does, and ends before it has too many other shingles.
+        previous, distinct_so_far = self._occurrences
+        others = distinct_so_far[places] - np.cumsum(previous[places] < 0)
+        firsts = run_bounds(places - np.arange(len(places)))[:-1]
+        ends = np.searchsorted(others, others[firsts] + available / least - len(ours) + 1)
+        has_enough = (ends - firsts) / len(ours) >= least
+        for first, end in zip(firsts[has_enough], ends[has_enough]):
+            start, matches = places[first], places[first:end]
+            is_new = previous[start : matches[-1] + 1] < start
+            common = np.cumsum(is_new[matches - start])
+            similarities = common / (len(ours) + np.cumsum(is_new)[matches - start] - common)
+            if similarities[best := np.argmax(similarities)] >= least:
+                return slice(start, matches[best] + 1), similarities[best]
+        return None
+
+    def equal_runs(self, part: slice) -> Iterator[tuple[slice, slice]]:
+        """Equal ranges of both sides that cover every passage of `part` that the source has word for word."""
+        length, end = self.likeness.min_shingles, 0
+        for start in part.start + np.flatnonzero(self._copied_from[part.start : part.stop - length + 1] >= 0):
+            if start + length > end:
+                place = self._copied_from[start]
+                size = min(part.stop - start, len(self.source) - place)
+                size = np.argmin(np.append(self.own[start : start + size] == self.source[place : place + size], False))
+                if size >= length:
+                    end = start + size
+                    yield slice(start, end), slice(place, place + size)
+
+    def stretches_outside(self, taken: np.ndarray) -> Iterator[slice]:
+        """Stretches from one run of shared shingles that are not `taken` to another, at most a context long."""
+        left = self.shared[~taken[self.shared]]
+        runs = run_bounds(left - np.arange(len(left)))
+        starts, ends = left[runs[:-1]], left[runs[1:] - 1] + 1
+        lows = np.searchsorted(ends, starts + self.likeness.min_shingles)
+        highs = np.searchsorted(ends, starts + 2 * self.likeness.reach + 1, side="right")
+        return (slice(start, end) for start, low, high in zip(starts, lows, highs) for end in ends[low:high][::-1])
+
+    @cached_property
+    def _occurrences(self) -> tuple[np.ndarray, np.ndarray]:
+        """For each place of the source: the last before it with the same shingle or -1, and the distinct up to it."""
+        previous = np.full(len(self.source), -1)
+        again = np.flatnonzero(np.diff(self.source[self.by_shingle]) == 0)
+        previous[self.by_shingle[again + 1]] = self.by_shingle[again]
+        return previous, np.cumsum(previous < 0)
+
+    @cached_property
+    def _copied_from(self) -> np.ndarray:
+        """For each own passage of the least length, the first place of the source with the same hash, or -1."""
+        length = self.likeness.min_shingles
+        ours, theirs = (gram_hashes(mix(side.astype(np.uint64) + 1), length) for side in (self.own, self.source))
+        distinct, firsts = np.unique(theirs, return_index=True)
+        nearest = np.minimum(np.searchsorted(distinct, ours), len(distinct) - 1)
+        return np.where(distinct[nearest] == ours, firsts[nearest], -1)
 
 
 def _distinct(values: np.ndarray) -> np.ndarray:
