@@ -123,3 +123,23 @@ def test_a_copy_is_found_amid_shingles_that_are_scattered_over_its_source():
     source = np.r_[100:400, 15:65]
     source[:300:10] = np.r_[0:15, 65:80]
     assert list(_alike_parts(np.arange(80), source, Likeness())) == [(slice(15, 65), slice(300, 350), 1.0)]
+
+
+def test_edited_passages_of_frequent_lines_are_found_as_by_brute_force(spark, monkeypatch):
+    """Each line stands alone in several early documents, which come first in all its min-hash groups."""
+    rng = random.Random(16)
+    lines = [prose(rng, 27) for _ in range(8)]
+    passages = lines * 5 + [f" edit{number} ".join(rng.sample(lines, 2)) for number in range(100)]
+    texts = {at: f"{prose(rng, 40)} in{at} {passage} out{at} {prose(rng, 40)}" for at, passage in enumerate(passages)}
+    expected = {}
+    for number in range(40, len(passages)):
+        if alike := [at for at in range(number) if brute_force.jaccard(passages[number], passages[at]) >= 0.8]:
+            expected[number] = alike[0], passages[number], brute_force.jaccard(passages[number], passages[alike[0]])
+
+    def found() -> set[tuple]:
+        rows = tuples(similar_passages(documents(spark, texts)), "doc_id", "source_id", "start", "end", "similarity")
+        return {(at, (source, texts[at].encode()[low:high].decode(), score)) for at, source, low, high, score in rows}
+
+    assert len(expected) > 40 and found() == set(expected.items())
+    monkeypatch.setattr("touchledger.llm.dedup.passages.GROUP_WINDOWS", 8)
+    assert found() == set(expected.items())

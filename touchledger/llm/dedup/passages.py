@@ -1,18 +1,21 @@
 """Passages that nearly repeat a passage of an earlier document, found through compact windows.
 
 1. Under each of several hash functions, a document's word shingles give its compact windows.
-2. Windows with the same min-hash are linked. No group is expanded into all its pairs: a window is linked to
-   the group's first, to the first with the same text to its left or right, and to the first that holds any one
-   of its passages. So an early document that merely shares a phrase does not hide the real source.
+2. Windows with the same min-hash are linked to their likeliest sources: the group's first, the first with the
+   same text to the left or right, and the first that holds any one of their passages.
 3. The links between two documents are joined on their intervals. Where links of enough hash functions overlap
    in both documents, they are merged into a candidate pair of passages.
 4. Candidates are verified on their text, by the Jaccard similarity of their shingles.
+5. A window that still has words outside all verified passages is compared, in its context, with every earlier
+   member of its group in turn, until no such word is left or the group is used up. So early documents that
+   merely share its lines do not hide the real source, however many they are.
 
 Every reported pair is verified, and a passage that an earlier document has word for word is always a candidate.
 As with any min-hash search, an edited one may be missed: two passages of the least length and similarity share
 enough min-hashes 97% of the time under the defaults, and longer or closer ones more often.
 """
 
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property, partial
@@ -21,6 +24,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from touchledger.llm.arrays import (
     CHUNK_BYTES,
@@ -37,16 +41,22 @@ from touchledger.llm.arrays import (
 from touchledger.llm.corpus import Batches, corpus_texts, settled, text_chunks, whole_groups
 from touchledger.llm.dedup.compact_windows import compact_windows
 from touchledger.llm.hash_sets import repeated_hashes
-from touchledger.llm.spans import cut_spans, merged_spans
+from touchledger.llm.spans import SPANS, cut_spans, merged_spans, or_no_spans
 from touchledger.operators.components import lowest_reachable
 from touchledger.operators.joins import likely_having_key, skew_join
 
 # A window stands for the passages of the least length that start at the words `first` to `first + more`.
 # `surroundings` holds a 16-bit hash of either side of its least shingle. The first `early` passages cover the left
 # side and the others the right. Under the first hash function, `trace` has a four-byte hash of each passage,
-# and `tied` tells whether any of them has the least shingle twice.
+# and `tied` tells whether any of them has the least shingle twice. The passages lie in the bytes `start` to `end`.
+# `context` is a hash of the text within reach of the least shingle, which has `before` and `after` more bytes.
 _WINDOWS = (
-    "min_hash long, doc_id long, first int, more short, early short, surroundings int, trace binary, tied boolean"
+    "min_hash long, doc_id long, first int, more short, early short, surroundings int, trace binary, tied boolean, "
+    "start int, end int, before int, after int, context long"
+)
+_EXTENT = ("start", "end", "before", "after")
+_CONTEXTS = (
+    f"min_hash long, size long, start int, end int, before int, after int, spans {SPANS}, doc_id long, text binary"
 )
 _LEFT, _RIGHT = ~0xFFFF, 0xFFFF
 _LINKS = "doc_id long, first int, more short, source_id long, source_first int, source_more short"
@@ -55,18 +65,21 @@ _PAIRS = pa.schema(
     [(name, pa.int64()) for name in ("doc_id", "start", "end", "source_id", "source_start", "source_end", "n_words")]
     + [("similarity", pa.float64())]
 )
+# A pair, with the start of the source's window and the byte offsets of the open `shingles` that it accounts for.
+_CLAIMS = pa.schema([*_PAIRS, ("source_window", pa.int64()), ("shingles", pa.list_(pa.int64()))])
 _MAX_HASHES = 64
 # The `function` of a link between identical passages, which agree under all hash functions.
 _ALL_FUNCTIONS = -1
-# One task compares up to this many windows with a side in common. A larger group is spread by a join.
+# One task compares about this many windows of a group at most. A larger group is spread over several.
 GROUP_WINDOWS = 1 << 14
+_PARTNERS_AT_ONCE = 128
 
 
 @dataclass(frozen=True)
 class Likeness:
     """Passages of `min_words` or more are alike if their sets of shingles have this Jaccard `similarity`.
 
-    They are compared if they share at least `min_shared` of `hashes` min-hashes. Words are split at ASCII
+    They are always compared if they share at least `min_shared` of `hashes` min-hashes. Words are split at ASCII
     white space, with A to Z in lower case.
     """
 
@@ -125,22 +138,70 @@ def remove_similar_passages(documents: DataFrame, likeness: Likeness = Likeness(
 
 
 def _pairs(texts: DataFrame, likeness: Likeness) -> DataFrame:
-    links = _links(texts, likeness)
+    """Most min-hashes occur once. Counting them first keeps those out of the wider aggregations."""
+    windows = texts.mapInArrow(partial(_windows, likeness), _WINDOWS)
+    repeated = settled(repeated_hashes(texts, partial(_min_hashes, likeness)).toDF("min_hash"))
+    shared = settled(skew_join(likely_having_key(windows, repeated, "min_hash"), repeated, "min_hash", "left_semi"))
+    likely = settled(_linked_pairs(texts, _links(shared.drop(*_EXTENT, "context")), likeness))
+    return likely.unionByName(_remaining_pairs(texts, _open_groups(shared, likely), likeness))
+
+
+def _linked_pairs(texts: DataFrame, links: DataFrame, likeness: Likeness) -> DataFrame:
     in_order = links.repartition("doc_id").distinct().sortWithinPartitions("doc_id", "source_id", "first")
     candidates = settled(in_order.mapInArrow(partial(_join_intervals, likeness), _CANDIDATES))
 
     own, source = ["doc_id", "first", "end"], ["source_id", "source_first", "source_end"]
     excerpts = settled(_excerpts(texts, candidates.select(*own).union(candidates.select(*source))))
     with_source = skew_join(candidates, excerpts.toDF(*source, "source_offset", "source_text"), source)
-    schema = ", ".join(f"{field.name} {'long' if field.type == pa.int64() else 'double'}" for field in _PAIRS)
-    return skew_join(with_source, excerpts, own).mapInArrow(partial(_verify, likeness), schema)
+    return skew_join(with_source, excerpts, own).mapInArrow(partial(_verify, likeness), from_arrow_schema(_PAIRS))
 
 
-def _links(texts: DataFrame, likeness: Likeness) -> DataFrame:
-    """Most min-hashes occur once. Counting them first keeps those out of the wider aggregations."""
-    windows = texts.mapInArrow(partial(_windows, likeness), _WINDOWS)
-    repeated = repeated_hashes(texts, partial(_min_hashes, likeness)).toDF("min_hash")
-    shared = settled(skew_join(windows, repeated, "min_hash", "left_semi"))
+def _open_groups(windows: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The min-hash groups in which a window that `pairs` do not cover may have untried sources, with their `size`.
+
+    Each window gets the `spans` of the pairs that touch it. Covered windows serve only as sources, so those that
+    repeat an earlier context are left out. Two windows alone have been linked already.
+    """
+    start, end = F.col("start"), F.col("end")
+    touching = F.filter(or_no_spans("spans"), lambda span: (span.start < end) & (start < span.end))
+    marked = skew_join(windows, merged_spans(pairs), "doc_id", "left").withColumn("spans", touching)
+    marked = marked.withColumn("open", ~F.exists("spans", lambda span: (span.start <= start) & (end <= span.end)))
+    columns = ["doc_id", *_EXTENT, "spans", "open"]
+    firsts = marked.groupBy("min_hash", "context").agg(F.min(F.struct(*columns)).alias("window"))
+    members = marked.where("open").select("min_hash", *columns)
+    members = settled(members.union(firsts.select("min_hash", "window.*").where("not open")))
+
+    last_open = F.max(F.when(F.col("open"), F.col("doc_id"))).alias("last_open")
+    groups = members.groupBy("min_hash").agg(F.count("*").alias("size"), F.min("doc_id").alias("first_id"), last_open)
+    members = skew_join(members, groups.where("size > 2 and first_id < last_open"), "min_hash")
+    return members.where("doc_id <= last_open").drop("first_id", "last_open", "open")
+
+
+def _remaining_pairs(texts: DataFrame, members: DataFrame, likeness: Likeness) -> DataFrame:
+    """For each open shingle of the `_open_groups`, the pair with the first source that has it in a like passage.
+
+    A large group is dealt into blocks, and each two blocks meet in a `cell` of their own.
+    """
+    window = F.struct("min_hash", "size", *_EXTENT, "spans")
+    by_document = members.groupBy("doc_id").agg(F.collect_list(window).alias("windows"))
+    asked = likely_having_key(texts, members, "doc_id").join(by_document, "doc_id")
+    contexts = asked.mapInArrow(_cut_contexts, _CONTEXTS)
+
+    blocks = F.when(F.col("size") > GROUP_WINDOWS, F.ceil(2 * F.col("size") / GROUP_WINDOWS)).otherwise(1)
+    block, other = F.pmod(F.xxhash64("doc_id", "start"), blocks), F.col("other")
+    dealt = contexts.withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    cell = F.xxhash64("min_hash", F.least(block, other), F.greatest(block, other)).alias("cell")
+    cells = dealt.where((other != block) | (blocks == 1)).select(cell, "doc_id", *_EXTENT, "spans", "text")
+    in_order = cells.repartition("cell").sortWithinPartitions("cell", "doc_id", "start")
+    claims = in_order.mapInArrow(partial(_search_cells, likeness), from_arrow_schema(_CLAIMS))
+
+    first = F.min(F.struct("source_id", "source_window", F.struct(*_PAIRS.names).alias("pair"))).alias("first")
+    by_shingle = claims.withColumn("shingle", F.explode("shingles")).groupBy("doc_id", "shingle")
+    return by_shingle.agg(first).select("first.pair.*").distinct()
+
+
+def _links(shared: DataFrame) -> DataFrame:
+    """Link windows whose min-hash is `shared` to their likeliest sources."""
 
     def keyed(rows: DataFrame, key: Column, function: Column) -> DataFrame:
         return rows.withColumns({"key": key, "function": function.cast("byte")})
@@ -259,6 +320,9 @@ def _windows(likeness: Likeness, batches: Batches) -> Batches:
             # A passage reaches at least half its least length to one side of any of its shingles.
             left = totals[centres] - totals[np.maximum(centres - length // 2, text_starts[text])]
             right = totals[np.minimum(centres + 1 + length // 2, text_ends[text])] - totals[centres]
+            low = np.maximum(centres - likeness.reach, text_starts[text])
+            high = np.minimum(centres + 1 + likeness.reach, text_ends[text])
+            start, end = words.starts[firsts], words.ends[firsts + more + likeness.min_words - 1]
             windows = {
                 "min_hash": min_hashes,
                 "doc_id": rows["doc_id"].to_numpy()[text],
@@ -268,6 +332,11 @@ def _windows(likeness: Likeness, batches: Batches) -> Batches:
                 "surroundings": (left >> 48 << 16 | right >> 48).astype(np.uint32).view(np.int32),
                 "trace": traces,
                 "tied": tied,
+                "start": (start - texts.bounds[text]).astype(np.int32),
+                "end": (end - texts.bounds[text]).astype(np.int32),
+                "before": (start - words.starts[low]).astype(np.int32),
+                "after": (words.ends[high + likeness.shingle_words - 2] - end).astype(np.int32),
+                "context": (totals[high] - totals[low]).view(np.int64),
             }
             yield pa.record_batch(windows)
 
@@ -324,6 +393,167 @@ def _cut_excerpts(batches: Batches) -> Batches:
             yield wanted[some].append_column("text", pa.array(excerpts, pa.binary()))
 
 
+def _cut_contexts(batches: Batches) -> Batches:
+    for rows, texts in text_chunks(batches):
+        content = texts.data.tobytes()
+        text = np.repeat(np.arange(len(rows)), rows["windows"].value_lengths().to_numpy())
+        windows = pa.RecordBatch.from_struct_array(rows["windows"].flatten())
+        windows = windows.append_column("doc_id", rows["doc_id"].take(text))
+        start, end, before, after = (windows[name].to_numpy() for name in _EXTENT)
+        starts, ends = texts.bounds[text] + start - before, texts.bounds[text] + end + after
+        for some in slices(bounds_of(ends - starts), CHUNK_BYTES):
+            contexts = [content[low:high] for low, high in zip(starts[some], ends[some])]
+            yield windows[some].append_column("text", pa.array(contexts, pa.binary()))
+
+
+def _search_cells(likeness: Likeness, batches: Batches) -> Batches:
+    for windows in whole_groups((rows for rows, _ in text_chunks(batches)), "cell"):
+        cells = _Cells(windows, likeness)
+        yield pa.RecordBatch.from_pylist([claim for row in cells.hopeful() for claim in cells.claims(row)], _CLAIMS)
+
+
+class _Cells:
+    """The contexts of sorted windows, with an index from each shingle to the earlier documents of its cell.
+
+    The matrices have a row per window and a column per shingle of its context.
+    """
+
+    def __init__(self, windows: dict[str, np.ndarray], likeness: Likeness):
+        self.windows, self.likeness = windows, likeness
+        shape = len(windows["cell"]), 2 * likeness.reach + 1
+        self.shingles, self.sizes = np.zeros(shape, np.uint64), np.zeros(shape[0], np.int64)
+        self.starts, self.ends, self.lows, self.earlier = (np.zeros(shape, np.int32) for _ in range(4))
+        offsets, tail = windows["start"] - windows["before"], likeness.shingle_words - 1
+        for rows, texts in Texts.of(pa.array(windows["text"], pa.large_binary())).chunks():
+            words, shingles = _shingled(texts, likeness)
+            at, shift = words.bounds[:-1, None] + np.arange(shape[1]), (offsets[rows] - texts.bounds[:-1])[:, None]
+            self.shingles[rows], self.sizes[rows] = shingles.take(at, mode="clip"), np.diff(words.bounds) - tail
+            self.starts[rows] = words.starts.take(at, mode="clip") + shift
+            self.ends[rows] = words.ends.take(at + tail, mode="clip") + shift
+
+        places = np.flatnonzero(np.arange(shape[1]) < self.sizes[:, None]).astype(np.int32)
+        keys = (self.shingles + windows["cell"].view(np.uint64)[:, None]).ravel()
+        places = places[np.argsort(keys[places], kind="stable")]
+        in_row = run_bounds(keys[places], places // shape[1])
+        firsts, repeats = places[in_row[:-1]], np.diff(in_row)
+        keys, self.holders = keys[firsts], firsts // shape[1]
+        runs = run_bounds(keys), run_bounds(keys, windows["doc_id"][self.holders])
+        low, own_low = (bounds[:-1].astype(np.int32).repeat(np.diff(bounds)).repeat(repeats) for bounds in runs)
+        self.lows.ravel()[places], self.earlier.ravel()[places] = low, own_low - low
+        self.single, self.previous = np.zeros(shape, dtype=bool), np.full(shape, -1, np.int32)
+        self.single.ravel()[firsts[repeats == 1]] = True
+        self.previous.ravel()[places[1:]] = places[:-1] % shape[1]
+        self.previous.ravel()[firsts] = -1
+
+    def hopeful(self) -> np.ndarray:
+        """The windows that could have a like passage if one source had the shingles of all."""
+        return np.flatnonzero(_may_be_alike(self.earlier > 0, self.single, self.likeness).any(axis=1))
+
+    def claims(self, row: int) -> Iterator[dict]:
+        """Verify a window against earlier ones in their order, while any may account for one of its open shingles."""
+        starts, ends, doc_ids = self.starts[row], self.ends[row], self.windows["doc_id"]
+        is_open = (starts >= self.windows["start"][row]) & (ends <= self.windows["end"][row])
+        for span in self.windows["spans"][row]:
+            is_open &= (starts < span["start"]) | (ends > span["end"])
+        is_open &= self.earlier[row] > 0
+        for partner, shared in self._partners(row, is_open):
+            own, source = (self.shingles[side, : self.sizes[side]] for side in (row, partner))
+            wanted = np.flatnonzero(is_open & shared)
+            for part, source_part, similarity in _alike_parts(own, source, self.likeness):
+                if len(found := wanted[(part.start <= wanted) & (wanted < part.stop)]):
+                    is_open[found] = False
+                    yield {
+                        "doc_id": doc_ids[row],
+                        "start": starts[part.start],
+                        "end": ends[part.stop - 1],
+                        "source_id": doc_ids[partner],
+                        "source_start": self.starts[partner, source_part.start],
+                        "source_end": self.ends[partner, source_part.stop - 1],
+                        "n_words": part.stop - part.start + self.likeness.shingle_words - 1,
+                        "similarity": similarity,
+                        "source_window": self.windows["start"][partner],
+                        "shingles": starts[found].tolist(),
+                    }
+
+    def _partners(self, row: int, is_open: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """Each earlier window that may have, in a like passage, a shingle that `is_open` when its turn comes.
+
+        Each comes with the shingles that it may account for.
+        """
+        if not is_open.any():
+            return
+        earlier, usable = self.earlier[row], {}
+        ours, firsts, numbers = np.unique(self.shingles[row], return_index=True, return_inverse=True)
+        probes = self._probes(row, is_open, firsts[numbers])
+        partners = np.unique(self.holders[ranges(self.lows[row, probes], earlier[probes])])
+        for first in range(0, len(partners), _PARTNERS_AT_ONCE):
+            if not is_open.any():
+                return
+            some = partners[first : first + _PARTNERS_AT_ONCE]
+            theirs = self.shingles[some]
+            nearest = np.minimum(np.searchsorted(ours, theirs), len(ours) - 1)
+            hits = (ours[nearest] == theirs) & (np.arange(len(earlier)) < self.sizes[some, None])
+            held = np.zeros((len(some), len(ours)), dtype=bool)
+            held[np.nonzero(hits)[0], nearest[hits]] = True
+            shared = held[:, numbers] & (earlier > 0)
+            for at in np.flatnonzero((_may_be_alike(shared, self.single[row], self.likeness) & is_open).any(axis=1)):
+                if (shared[at] & is_open).any():
+                    if (pattern := shared[at].tobytes()) not in usable:
+                        usable[pattern] = _mostly_shared(shared[at], self.previous[row], self.likeness)
+                    if (usable[pattern] & is_open).any():
+                        yield some[at], usable[pattern]
+
+    def _probes(self, row: int, is_open: np.ndarray, first_place: np.ndarray) -> np.ndarray:
+        """Places of rare shingles, one of which every partner must have. So a frequent line alone brings none.
+
+        Any of these will do: the open shingles, those outside a stretch that is too short for a passage, or all
+        but the most frequent ones, if these cannot make a passage by themselves.
+        """
+        earlier, short = self.earlier[row], self.likeness.min_shingles - 1
+        totals = bounds_of(earlier)
+        busiest = np.argmax(totals[short:] - totals[: len(totals) - short])
+        choices = [np.unique(first_place[is_open]), np.unique(np.delete(first_place, slice(busiest, busiest + short)))]
+
+        def needs_rarer(count: int) -> bool:
+            return not (_mostly_shared(earlier > count, self.previous[row], self.likeness) & is_open).any()
+
+        if earlier.max() > _PARTNERS_AT_ONCE:
+            counts = np.unique(earlier)
+            choices.append(np.unique(first_place[earlier <= counts[bisect_left(counts, True, key=needs_rarer)]]))
+        return min(choices, key=lambda places: earlier[places].sum())
+
+
+def _mostly_shared(shared: np.ndarray, previous: np.ndarray, likeness: Likeness) -> np.ndarray:
+    """The `shared` shingles of a context that lie in a passage with enough of its distinct shingles shared.
+
+    `previous` has for each place the last before it with the same shingle, or -1.
+    """
+    starts, places = np.flatnonzero(shared)[:, None], np.arange(len(shared))
+    is_new = (previous < starts) & (starts <= places)
+    balance = np.cumsum(is_new * (shared - likeness.similarity), axis=1)
+    may_end = shared & (balance > -1e-9) & (places >= starts + likeness.min_shingles - 1)
+    last = np.where(may_end.any(axis=1), len(shared) - 1 - may_end[:, ::-1].argmax(axis=1), -1)
+    inside = shared.copy()
+    inside[shared] = np.maximum.accumulate(last) >= starts[:, 0]
+    return inside
+
+
+def _may_be_alike(shared: np.ndarray, single: np.ndarray, likeness: Likeness) -> np.ndarray:
+    """A quick superset of `_mostly_shared`, for many rows at once.
+
+    Only shingles that are `single` in their row count against a passage, so no like passage is ruled out.
+    """
+    gains = np.where(shared, 1 - likeness.similarity + 1e-9, -likeness.similarity * single)
+    totals, width, span = np.cumsum(gains, axis=1), shared.shape[1], likeness.min_shingles - 1
+    at_start, at_end = np.where(shared, totals - gains, np.inf), np.where(shared, totals, -np.inf)
+    best_end = np.maximum.accumulate(at_end[:, ::-1], axis=1)[:, ::-1]
+    opens, closes = np.zeros_like(shared), np.zeros_like(shared)
+    opens[:, : width - span] = at_start[:, : width - span] <= best_end[:, span:]
+    closes[:, span:] = np.minimum.accumulate(at_start, axis=1)[:, : width - span] <= at_end[:, span:]
+    before_last_end = np.logical_or.accumulate(closes[:, ::-1], axis=1)[:, ::-1]
+    return shared & np.logical_or.accumulate(opens, axis=1) & before_last_end
+
+
 def _verify(likeness: Likeness, batches: Batches) -> Batches:
     tail = likeness.shingle_words - 1
     both = ("text", "source_text")
@@ -396,6 +626,11 @@ class _Comparison:
         if available / len(ours) < least:
             return None
         places = np.sort(self.by_shingle[ranges(self.bounds[ours], self.counts[ours])])
+        previous, distinct_so_far = self._occurrences
+        others = distinct_so_far[places] - np.cumsum(previous[places] < 0)
+        balance = np.arange(len(places)) - least * others
+        if (balance - np.minimum.accumulate(balance)).max() + 1 < least * len(ours) - 1e-6:
+            return None
         matches = _densest(places)
         densest = slice(matches[0], matches[-1] + 1)
         common, theirs = len(_distinct(self.source[matches])), _distinct(self.source[densest])
@@ -403,8 +638,6 @@ class _Comparison:
             return densest, similarity
 
         # The best range starts where a run of matches does, and ends before it has too many other shingles.
-        previous, distinct_so_far = self._occurrences
-        others = distinct_so_far[places] - np.cumsum(previous[places] < 0)
         firsts = run_bounds(places - np.arange(len(places)))[:-1]
         ends = np.searchsorted(others, others[firsts] + available / least - len(ours) + 1)
         has_enough = (ends - firsts) / len(ours) >= least
@@ -458,7 +691,7 @@ class _Comparison:
 
 def _distinct(values: np.ndarray) -> np.ndarray:
     values = np.sort(values)
-    return values[np.append(True, values[1:] != values[:-1])]
+    return np.concatenate([values[:1], values[1:][values[1:] != values[:-1]]])
 
 
 def _densest(places: np.ndarray) -> np.ndarray:
