@@ -15,10 +15,10 @@ As with any min-hash search, an edited one may be missed: two passages of the le
 enough min-hashes 97% of the time under the defaults, and longer or closer ones more often.
 """
 
-from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property, partial
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +40,7 @@ from touchledger.llm.arrays import (
 )
 from touchledger.llm.corpus import Batches, corpus_texts, settled, text_chunks, whole_groups
 from touchledger.llm.dedup.compact_windows import compact_windows
+from touchledger.llm.dedup.shared_runs import ABSENT, SharedRuns
 from touchledger.llm.hash_sets import repeated_hashes
 from touchledger.llm.spans import SPANS, cut_spans, merged_spans, or_no_spans
 from touchledger.operators.components import lowest_reachable
@@ -72,7 +73,9 @@ _MAX_HASHES = 64
 _ALL_FUNCTIONS = -1
 # One task compares about this many windows of a group at most. A larger group is spread over several.
 GROUP_WINDOWS = 1 << 14
-_PARTNERS_AT_ONCE = 128
+_WINDOWS_AT_ONCE, _PAIRS_AT_ONCE = 1 << 8, 1 << 13
+# Up to so many earlier windows, comparing with all is quicker than choosing among them.
+_FEW_PARTNERS = 64
 
 
 @dataclass(frozen=True)
@@ -160,21 +163,28 @@ def _open_groups(windows: DataFrame, pairs: DataFrame) -> DataFrame:
     """The min-hash groups in which a window that `pairs` do not cover may have untried sources, with their `size`.
 
     Each window gets the `spans` of the pairs that touch it. Covered windows serve only as sources, so those that
-    repeat an earlier context are left out. Two windows alone have been linked already.
+    repeat an earlier context are left out. Two windows alone have been linked already. Most groups are finished,
+    which a count over narrow rows shows before any contexts are compared.
     """
-    start, end = F.col("start"), F.col("end")
+    start, end, spans = F.col("start"), F.col("end"), settled(merged_spans(pairs))
     touching = F.filter(or_no_spans("spans"), lambda span: (span.start < end) & (start < span.end))
-    marked = skew_join(windows, merged_spans(pairs), "doc_id", "left").withColumn("spans", touching)
-    marked = marked.withColumn("open", ~F.exists("spans", lambda span: (span.start <= start) & (end <= span.end)))
+    is_open = ~F.exists(or_no_spans("spans"), lambda span: (span.start <= start) & (end <= span.end))
+    last_open = F.max(F.when(F.col("open"), F.col("doc_id"))).alias("last_open")
+
+    def with_spans(rows: DataFrame) -> DataFrame:
+        return skew_join(rows, spans, "doc_id", "left").withColumns({"spans": touching, "open": is_open})
+
+    def unfinished(rows: DataFrame) -> DataFrame:
+        groups = rows.groupBy("min_hash").agg(F.count("*").alias("size"), F.min("doc_id").alias("first_id"), last_open)
+        return groups.where("size > 2 and first_id < last_open")
+
+    marked = with_spans(likely_having_key(windows, settled(unfinished(with_spans(windows))), "min_hash"))
     columns = ["doc_id", *_EXTENT, "spans", "open"]
     firsts = marked.groupBy("min_hash", "context").agg(F.min(F.struct(*columns)).alias("window"))
     members = marked.where("open").select("min_hash", *columns)
     members = settled(members.union(firsts.select("min_hash", "window.*").where("not open")))
-
-    last_open = F.max(F.when(F.col("open"), F.col("doc_id"))).alias("last_open")
-    groups = members.groupBy("min_hash").agg(F.count("*").alias("size"), F.min("doc_id").alias("first_id"), last_open)
-    members = skew_join(members, groups.where("size > 2 and first_id < last_open"), "min_hash")
-    return members.where("doc_id <= last_open").drop("first_id", "last_open", "open")
+    members = skew_join(members, unfinished(members), "min_hash")
+    return settled(members.where("doc_id <= last_open").drop("first_id", "last_open", "open"))
 
 
 def _remaining_pairs(texts: DataFrame, members: DataFrame, likeness: Likeness) -> DataFrame:
@@ -184,7 +194,7 @@ def _remaining_pairs(texts: DataFrame, members: DataFrame, likeness: Likeness) -
     """
     window = F.struct("min_hash", "size", *_EXTENT, "spans")
     by_document = members.groupBy("doc_id").agg(F.collect_list(window).alias("windows"))
-    asked = likely_having_key(texts, members, "doc_id").join(by_document, "doc_id")
+    asked = settled(likely_having_key(texts, members, "doc_id").join(by_document, "doc_id"))
     contexts = asked.mapInArrow(_cut_contexts, _CONTEXTS)
 
     blocks = F.when(F.col("size") > GROUP_WINDOWS, F.ceil(2 * F.col("size") / GROUP_WINDOWS)).otherwise(1)
@@ -210,7 +220,7 @@ def _links(shared: DataFrame) -> DataFrame:
     by_trace = keyed(shared.where("trace is not null"), F.xxhash64("min_hash", "trace"), F.lit(_ALL_FUNCTIONS))
     is_later, is_traced = F.col("source.doc_id") < F.col("doc_id"), F.col("function") == _ALL_FUNCTIONS
     coarse = _with_first_of_group(by_hash.unionByName(by_trace, allowMissingColumns=True))
-    coarse = settled(coarse.where(is_later | is_traced))
+    coarse = settled(coarse.where(is_later | is_traced).withColumn("trace", F.when(~is_later, F.col("trace"))))
 
     def on(side: int, name: str = "surroundings") -> Column:
         return F.col(name).bitwiseAND(side)
@@ -408,8 +418,7 @@ def _cut_contexts(batches: Batches) -> Batches:
 
 def _search_cells(likeness: Likeness, batches: Batches) -> Batches:
     for windows in whole_groups((rows for rows, _ in text_chunks(batches)), "cell"):
-        cells = _Cells(windows, likeness)
-        yield pa.RecordBatch.from_pylist([claim for row in cells.hopeful() for claim in cells.claims(row)], _CLAIMS)
+        yield pa.RecordBatch.from_pylist(list(_Cells(windows, likeness).claims()), _CLAIMS)
 
 
 class _Cells:
@@ -422,130 +431,222 @@ class _Cells:
         self.windows, self.likeness = windows, likeness
         shape = len(windows["cell"]), 2 * likeness.reach + 1
         self.shingles, self.sizes = np.zeros(shape, np.uint64), np.zeros(shape[0], np.int64)
-        self.starts, self.ends, self.lows, self.earlier = (np.zeros(shape, np.int32) for _ in range(4))
+        self.starts, self.ends, self.earlier = (np.zeros(shape, np.int32) for _ in range(3))
         offsets, tail = windows["start"] - windows["before"], likeness.shingle_words - 1
+        word_pairs = np.zeros((shape[0], shape[1] + tail), np.uint16)
         for rows, texts in Texts.of(pa.array(windows["text"], pa.large_binary())).chunks():
-            words, shingles = _shingled(texts, likeness)
-            at, shift = words.bounds[:-1, None] + np.arange(shape[1]), (offsets[rows] - texts.bounds[:-1])[:, None]
-            self.shingles[rows], self.sizes[rows] = shingles.take(at, mode="clip"), np.diff(words.bounds) - tail
-            self.starts[rows] = words.starts.take(at, mode="clip") + shift
-            self.ends[rows] = words.ends.take(at + tail, mode="clip") + shift
+            words = texts.ascii_lower().words()
+            hashes, at, shift = words.hashes(), words.bounds[:-1], (offsets[rows] - texts.bounds[:-1])[:, None]
+            self.shingles[rows] = _rows_from(gram_hashes(hashes, likeness.shingle_words), at, shape[1])
+            self.sizes[rows] = np.diff(words.bounds) - tail
+            self.starts[rows] = _rows_from(words.starts, at, shape[1]) + shift
+            self.ends[rows] = _rows_from(words.ends, at + tail, shape[1]) + shift
+            word_pairs[rows] = _rows_from(gram_hashes(hashes, 2).astype(np.uint16), at, word_pairs.shape[1])
 
         places = np.flatnonzero(np.arange(shape[1]) < self.sizes[:, None]).astype(np.int32)
         keys = (self.shingles + windows["cell"].view(np.uint64)[:, None]).ravel()
-        places = places[np.argsort(keys[places], kind="stable")]
+        places = places[_stable_order(keys[places])]
         in_row = run_bounds(keys[places], places // shape[1])
         firsts, repeats = places[in_row[:-1]], np.diff(in_row)
         keys, self.holders = keys[firsts], firsts // shape[1]
         runs = run_bounds(keys), run_bounds(keys, windows["doc_id"][self.holders])
-        low, own_low = (bounds[:-1].astype(np.int32).repeat(np.diff(bounds)).repeat(repeats) for bounds in runs)
+        low, own_low = (bounds[:-1].astype(np.int32).repeat(np.diff(in_row[bounds])) for bounds in runs)
+        self.lows, self.previous = np.full(shape, -1, np.int32), np.full(shape, -1, np.int32)
         self.lows.ravel()[places], self.earlier.ravel()[places] = low, own_low - low
-        self.single, self.previous = np.zeros(shape, dtype=bool), np.full(shape, -1, np.int32)
-        self.single.ravel()[firsts[repeats == 1]] = True
-        self.previous.ravel()[places[1:]] = places[:-1] % shape[1]
-        self.previous.ravel()[firsts] = -1
-
-    def hopeful(self) -> np.ndarray:
-        """The windows that could have a like passage if one source had the shingles of all."""
-        return np.flatnonzero(_may_be_alike(self.earlier > 0, self.single, self.likeness).any(axis=1))
-
-    def claims(self, row: int) -> Iterator[dict]:
-        """Verify a window against earlier ones in their order, while any may account for one of its open shingles."""
-        starts, ends, doc_ids = self.starts[row], self.ends[row], self.windows["doc_id"]
-        is_open = (starts >= self.windows["start"][row]) & (ends <= self.windows["end"][row])
-        for span in self.windows["spans"][row]:
-            is_open &= (starts < span["start"]) | (ends > span["end"])
-        is_open &= self.earlier[row] > 0
-        for partner, shared in self._partners(row, is_open):
+        again = ranges(in_row[:-1][repeats > 1] + 1, repeats[repeats > 1] - 1)
+        self.previous.ravel()[places[again]] = places[again - 1] % shape[1]
+        self.single = self.previous < 0
+        self.single.ravel()[firsts[repeats > 1]] = False
+        self.has_repeats = ~self.single.all(axis=1)
+
+        runs = run_bounds(windows["cell"]), run_bounds(windows["cell"], windows["doc_id"])
+        self.cell_start, self.document_start = (bounds[:-1].repeat(np.diff(bounds)) for bounds in runs)
+        self._places = np.full(len(self.holders) + 1, ABSENT, np.min_scalar_type(-shape[1] - 1))
+        self.is_open, self.fresh = self._outside_spans(), np.zeros(shape, dtype=bool)
+        for rows in self._open_windows():
+            self.fresh[rows] = _only_once(word_pairs[rows])[:, : shape[1]]
+            self.is_open[rows] &= self._may_be_alike(rows, self.earlier[rows] > 0)
+
+    def claims(self) -> Iterator[dict]:
+        """Verify each window against earlier ones in their order, while it has open shingles."""
+        for rows in self._open_windows():
+            waiting = {row: self._partners(row) for row in rows.tolist()}
+            while waiting := {row: some for row, some in waiting.items() if len(some) and self.is_open[row].any()}:
+                step = _PAIRS_AT_ONCE // len(waiting)
+                yield from self._compare({row: some[:step] for row, some in waiting.items()})
+                waiting = {row: some[step:] for row, some in waiting.items()}
+
+    def _outside_spans(self) -> np.ndarray:
+        """The shingles of each window that an earlier document has too, and that none of its `spans` covers."""
+        start, end = self.windows["start"][:, None], self.windows["end"][:, None]
+        is_open = (self.starts >= start) & (self.ends <= end) & (self.earlier > 0)
+        spans = [(row, span["start"], span["end"]) for row, some in enumerate(self.windows["spans"]) for span in some]
+        rows, start, end = np.array(spans, np.int32).reshape(-1, 3).T
+        covered = (self.starts[rows] >= start[:, None]) & (self.ends[rows] <= end[:, None])
+        at, places = np.nonzero(is_open[rows] & covered)
+        is_open[rows[at], places] = False
+        return is_open
+
+    def _open_windows(self) -> Iterator[np.ndarray]:
+        rows = np.flatnonzero(self.is_open.any(axis=1))
+        return (rows[first : first + _WINDOWS_AT_ONCE] for first in range(0, len(rows), _WINDOWS_AT_ONCE))
+
+    def _compare(self, partners_of: dict[int, np.ndarray]) -> Iterator[dict]:
+        """Find the like stretches of all pairs at once. Only tangled or repetitive pairs are searched one by one."""
+        listed = np.array(list(partners_of))
+        numbers = owners(bounds_of([len(some) for some in partners_of.values()]))
+        rows, partners = listed[numbers], np.concatenate(list(partners_of.values()))
+        places = np.concatenate([self._places_in(row, some) for row, some in partners_of.items()])
+        runs = SharedRuns.of(places)
+        is_plain = ~(self.has_repeats[rows] | self.has_repeats[partners])
+        is_plain[runs.tangled_pairs()] = False
+
+        open_before, at = bounds_of(self.is_open[listed].ravel()), (numbers * places.shape[1])[runs.pair] + runs.own
+        is_wanted = (open_before[at + runs.size] > open_before[at]) & is_plain[runs.pair]
+        stretches = runs.alike_stretches(is_wanted, self.likeness.min_shingles, self.likeness.similarity)
+        tangled = np.flatnonzero(~is_plain)
+        searched = ((pair, None) for pair in tangled[self._may_close(rows[tangled], places[tangled])].tolist())
+        usable = {}
+        for pair, part in sorted([*stretches, *searched], key=itemgetter(0)):
+            row, partner = rows[pair], partners[pair]
+            if not self.is_open[row, part or slice(None)].any():
+                continue
             own, source = (self.shingles[side, : self.sizes[side]] for side in (row, partner))
-            wanted = np.flatnonzero(is_open & shared)
-            for part, source_part, similarity in _alike_parts(own, source, self.likeness):
-                if len(found := wanted[(part.start <= wanted) & (wanted < part.stop)]):
-                    is_open[found] = False
-                    yield {
-                        "doc_id": doc_ids[row],
-                        "start": starts[part.start],
-                        "end": ends[part.stop - 1],
-                        "source_id": doc_ids[partner],
-                        "source_start": self.starts[partner, source_part.start],
-                        "source_end": self.ends[partner, source_part.stop - 1],
-                        "n_words": part.stop - part.start + self.likeness.shingle_words - 1,
-                        "similarity": similarity,
-                        "source_window": self.windows["start"][partner],
-                        "shingles": starts[found].tolist(),
-                    }
-
-    def _partners(self, row: int, is_open: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        """Each earlier window that may have, in a like passage, a shingle that `is_open` when its turn comes.
-
-        Each comes with the shingles that it may account for.
-        """
-        if not is_open.any():
-            return
-        earlier, usable = self.earlier[row], {}
-        ours, firsts, numbers = np.unique(self.shingles[row], return_index=True, return_inverse=True)
-        probes = self._probes(row, is_open, firsts[numbers])
-        partners = np.unique(self.holders[ranges(self.lows[row, probes], earlier[probes])])
-        for first in range(0, len(partners), _PARTNERS_AT_ONCE):
-            if not is_open.any():
-                return
-            some = partners[first : first + _PARTNERS_AT_ONCE]
-            theirs = self.shingles[some]
-            nearest = np.minimum(np.searchsorted(ours, theirs), len(ours) - 1)
-            hits = (ours[nearest] == theirs) & (np.arange(len(earlier)) < self.sizes[some, None])
-            held = np.zeros((len(some), len(ours)), dtype=bool)
-            held[np.nonzero(hits)[0], nearest[hits]] = True
-            shared = held[:, numbers] & (earlier > 0)
-            for at in np.flatnonzero((_may_be_alike(shared, self.single[row], self.likeness) & is_open).any(axis=1)):
-                if (shared[at] & is_open).any():
-                    if (pattern := shared[at].tobytes()) not in usable:
-                        usable[pattern] = _mostly_shared(shared[at], self.previous[row], self.likeness)
-                    if (usable[pattern] & is_open).any():
-                        yield some[at], usable[pattern]
-
-    def _probes(self, row: int, is_open: np.ndarray, first_place: np.ndarray) -> np.ndarray:
+            shared = self._places_in(partner, row) != ABSENT
+            wanted = self.is_open[row] & shared
+            if part is None:
+                if (pattern := (row, shared.tobytes())) not in usable:
+                    usable[pattern] = _mostly_shared(shared, self.previous[row], self.likeness)
+                if (usable[pattern] & wanted).any():
+                    yield from self._close(row, partner, wanted, _alike_parts(own, source, self.likeness))
+            elif wanted[part].any() and (match := _Comparison(own, source, self.likeness).source_range(part)):
+                yield from self._close(row, partner, wanted, [(part, *match)])
+
+    def _close(self, row: int, partner: int, wanted: np.ndarray, parts: Iterable[tuple]) -> Iterator[dict]:
+        """Claim for a partner the `wanted` shingles that lie in verified `parts`."""
+        starts, ends, doc_ids = self.starts[row], self.ends[row], self.windows["doc_id"]
+        for part, source_part, similarity in parts:
+            if len(found := part.start + np.flatnonzero(wanted[part])):
+                self.is_open[row, found] = False
+                yield {
+                    "doc_id": doc_ids[row],
+                    "start": starts[part.start],
+                    "end": ends[part.stop - 1],
+                    "source_id": doc_ids[partner],
+                    "source_start": self.starts[partner, source_part.start],
+                    "source_end": self.ends[partner, source_part.stop - 1],
+                    "n_words": part.stop - part.start + self.likeness.shingle_words - 1,
+                    "similarity": similarity,
+                    "source_window": self.windows["start"][partner],
+                    "shingles": starts[found].tolist(),
+                }
+
+    def _places_in(self, row: int, others: np.ndarray | int) -> np.ndarray:
+        """For each shingle of the `others`, one place where window `row` has it too."""
+        own = self.lows[row, : self.sizes[row]].astype(np.intp)
+        self._places[own] = np.arange(len(own))
+        places = self._places.take(self.lows[others])
+        self._places[own] = ABSENT
+        return places
+
+    def _may_close(self, rows: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """Whether the shingles at these `places` of each window may make a like passage with an open one."""
+        if not len(rows):
+            return np.zeros(0, dtype=bool)
+        held = np.zeros((len(rows), places.shape[1] - ABSENT), dtype=bool)
+        np.put_along_axis(held, places, True, axis=1)
+        held[:, ABSENT] = False
+        distinct, numbers = np.unique(rows, return_inverse=True)
+        shared = np.take_along_axis(held, np.stack([self._places_in(row, row) for row in distinct])[numbers], axis=1)
+        return (self._may_be_alike(rows, shared) & self.is_open[rows]).any(axis=1)
+
+    def _may_be_alike(self, rows: np.ndarray | int, shared: np.ndarray) -> np.ndarray:
+        return _may_be_alike(shared, self.single[rows], self.fresh[rows], self.likeness)
+
+    def _partners(self, row: int) -> np.ndarray:
+        """In their order, all earlier windows that may have one of a window's open shingles in a like passage."""
+        everyone = np.arange(self.cell_start[row], self.document_start[row], dtype=np.int32)
+        if len(everyone) <= _FEW_PARTNERS:
+            return everyone
+        probes = self._probes(row)
+        counts = self.earlier[row, probes]
+        if 2 * counts.max(initial=0) > len(everyone):
+            return everyone
+        return _distinct(self.holders[ranges(self.lows[row, probes], counts)])
+
+    def _probes(self, row: int) -> np.ndarray:
         """Places of rare shingles, one of which every partner must have. So a frequent line alone brings none.
 
         Any of these will do: the open shingles, those outside a stretch that is too short for a passage, or all
         but the most frequent ones, if these cannot make a passage by themselves.
         """
-        earlier, short = self.earlier[row], self.likeness.min_shingles - 1
-        totals = bounds_of(earlier)
+        earlier, is_open, short = self.earlier[row], self.is_open[row], self.likeness.min_shingles - 1
+        totals, outside = bounds_of(earlier), np.ones(len(earlier), dtype=bool)
         busiest = np.argmax(totals[short:] - totals[: len(totals) - short])
-        choices = [np.unique(first_place[is_open]), np.unique(np.delete(first_place, slice(busiest, busiest + short)))]
+        outside[busiest : busiest + short] = False
+
+        levels = earlier > 1 << np.arange(int(earlier.max()).bit_length() + 1)[:, None]
+        for frequent, reached in zip(levels, self._may_be_alike(row, levels) & is_open):
+            if self.has_repeats[row] and reached.any():
+                reached &= _mostly_shared(frequent, self.previous[row], self.likeness)
+            if not reached.any():
+                break
+        places = self._places_in(row, row)
+        choices = (_distinct(places[chosen & (earlier > 0)]) for chosen in (is_open, outside, ~frequent))
+        return min(choices, key=lambda probes: earlier[probes].sum())
+
+
+def _rows_from(values: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
+    """A row of `width` values from each of the `starts` on, with zeros past the end."""
+    return np.lib.stride_tricks.sliding_window_view(np.append(values, np.zeros(width, values.dtype)), width)[starts]
+
+
+def _stable_order(hashes: np.ndarray) -> np.ndarray:
+    """A stable `argsort`. A plain sort of the upper bits, with the positions below them, does most of it faster."""
+    bits = len(hashes).bit_length()
+    order = np.sort(hashes >> bits << bits | np.arange(len(hashes), dtype=np.uint64)).view(np.int64) & (1 << bits) - 1
+    return order[np.argsort(hashes[order], kind="stable")]
 
-        def needs_rarer(count: int) -> bool:
-            return not (_mostly_shared(earlier > count, self.previous[row], self.likeness) & is_open).any()
 
-        if earlier.max() > _PARTNERS_AT_ONCE:
-            counts = np.unique(earlier)
-            choices.append(np.unique(first_place[earlier <= counts[bisect_left(counts, True, key=needs_rarer)]]))
-        return min(choices, key=lambda places: earlier[places].sum())
+def _only_once(values: np.ndarray) -> np.ndarray:
+    """Whether each of these 16-bit values occurs only once in its row."""
+    in_order = np.sort(values.astype(np.int64) << 32 | np.arange(values.shape[1]), axis=1)
+    rows, at = np.nonzero(np.diff(in_order >> 32, axis=1) == 0)
+    once = np.ones(values.shape, dtype=bool)
+    once[rows, in_order[rows, [at, at + 1]] & 0xFFFFFFFF] = False
+    return once
 
 
 def _mostly_shared(shared: np.ndarray, previous: np.ndarray, likeness: Likeness) -> np.ndarray:
     """The `shared` shingles of a context that lie in a passage with enough of its distinct shingles shared.
 
-    `previous` has for each place the last before it with the same shingle, or -1.
+    `previous` has for each place the last before it with the same shingle, or -1. More shared shingles never
+    harm a passage, so only those are tried that begin where a run of them does.
     """
-    starts, places = np.flatnonzero(shared)[:, None], np.arange(len(shared))
+    starts, places = np.flatnonzero(shared & ~np.append(False, shared[:-1]))[:, None], np.arange(len(shared))
     is_new = (previous < starts) & (starts <= places)
     balance = np.cumsum(is_new * (shared - likeness.similarity), axis=1)
     may_end = shared & (balance > -1e-9) & (places >= starts + likeness.min_shingles - 1)
-    last = np.where(may_end.any(axis=1), len(shared) - 1 - may_end[:, ::-1].argmax(axis=1), -1)
-    inside = shared.copy()
-    inside[shared] = np.maximum.accumulate(last) >= starts[:, 0]
-    return inside
+    lasts = np.where(may_end, places, -1).max(axis=1, keepdims=True)
+    return shared & ((starts <= places) & (places <= lasts)).any(axis=0)
 
 
-def _may_be_alike(shared: np.ndarray, single: np.ndarray, likeness: Likeness) -> np.ndarray:
-    """A quick superset of `_mostly_shared`, for many rows at once.
+def _may_be_alike(shared: np.ndarray, single: np.ndarray, fresh: np.ndarray, likeness: Likeness) -> np.ndarray:
+    """For many rows at once, the shingles that may lie in a like passage if a source has at most the `shared` ones.
 
-    Only shingles that are `single` in their row count against a passage, so no like passage is ruled out.
+    No like passage is ruled out, since only two things count against one. The first is a shingle that is `single`
+    in its row and not shared. The second is a shingle that the source must have in addition: each pair of words in
+    a range ends a shingle, except for the first `lead` pairs. If a shared shingle begins with a pair that is
+    `fresh`, or nowhere else in its row, then the only own shingle to end with that pair lies `lead` places back.
     """
-    gains = np.where(shared, 1 - likeness.similarity + 1e-9, -likeness.similarity * single)
-    totals, width, span = np.cumsum(gains, axis=1), shared.shape[1], likeness.min_shingles - 1
-    at_start, at_end = np.where(shared, totals - gains, np.inf), np.where(shared, totals, -np.inf)
+    width, span, lead = shared.shape[1], likeness.min_shingles - 1, max(likeness.shingle_words - 2, 0)
+    worth, cost, never = np.int32(1000), np.int32(1000 * likeness.similarity), np.iinfo(np.int32).max
+    margin = np.zeros((len(shared), lead), dtype=bool)
+    leading, follows = shared & fresh, np.hstack([margin, shared])[:, :width]
+    gains = (worth - cost) * shared - cost * (single & ~shared | leading & ~follows)
+    totals, uncounted = np.cumsum(gains, axis=1, dtype=np.int32), cost * np.hstack([leading & follows, margin])
+    before = sum((uncounted[:, at : at + width] for at in range(min(lead, span + 1))), totals - gains - cost * lead)
+    at_start, at_end = np.where(shared, before, never), np.where(shared, totals, -never)
     best_end = np.maximum.accumulate(at_end[:, ::-1], axis=1)[:, ::-1]
     opens, closes = np.zeros_like(shared), np.zeros_like(shared)
     opens[:, : width - span] = at_start[:, : width - span] <= best_end[:, span:]
