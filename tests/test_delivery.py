@@ -1,6 +1,7 @@
 import io
 import json
 import os
+import tracemalloc
 import urllib.error
 from dataclasses import replace
 from datetime import timedelta
@@ -9,6 +10,7 @@ from pathlib import Path
 from types import SimpleNamespace
 from urllib.response import addinfourl
 
+import pyarrow as pa
 import pytest
 from pyspark import TaskContext
 
@@ -251,3 +253,30 @@ class TestHttpTransport:
 
         monkeypatch.setattr("urllib.request.urlopen", refuse)
         assert self.transport(self.request) == (400, "[token] ran out")
+
+
+def test_a_sender_holds_only_a_small_part_of_a_large_run(spark, folder):
+    def report_memory(request: Request) -> Reply:
+        if not tracemalloc.is_tracing():
+            # Arrow's first array loads further libraries, which are no part of the run.
+            pa.array([0])
+            tracemalloc.start()
+        held = tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes()
+        if request.batch_no == 300:
+            tracemalloc.stop()
+        return Reply(200, str(held))
+
+    # Made up for the test: browser ids of 30 kB, so that few purchases make 90 MB of requests.
+    purchases = spark.range(3000).selectExpr(
+        "id as row_seq",
+        "concat('A-', id) as order_id",
+        "5 as value",
+        "1706176800 as event_time",
+        "repeat('p', 30000) as fbp",
+    )
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(setting)
+    run = replay(purchases, PIXEL, unpaced(report_memory, batch_size=10, senders=1), folder, ["row_seq"], AS_OF)
+    held = [int(body) for (body,) in tuples(run.ledger(), "body")]
+    assert len(held) == 300 and max(held) < 12 << 20
+    assert spark.conf.get(setting) == before

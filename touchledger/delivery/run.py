@@ -15,7 +15,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchledger.delivery.sender import Delivery, deliver_batches
+from touchledger.delivery.sender import Delivery, deliver_batches, small_portions
 from touchledger.delivery.transport import DryRunTransport
 from touchledger.operators import batching, numbering, replies
 from touchledger.operators.events import Destination, Refusal, routed_events
@@ -97,7 +97,8 @@ class Run:
             "start_no": F.lit(len(earlier) + 1),
         }
         classified = replies.with_warnings(replies.classify_responses(answered.withColumns(labels)))
-        self._ledger.append(classified, self.name, complete=stop_after is None)
+        with small_portions(self.spark):
+            self._ledger.append(classified, self.name, complete=stop_after is None)
 
     def ledger(self) -> DataFrame:
         """One row per posted batch: the columns of a reply log, and its outcome, error and warnings."""

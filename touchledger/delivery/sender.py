@@ -4,11 +4,12 @@ import json
 import time
 import warnings
 from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -20,6 +21,9 @@ from touchledger.storage.task_files import TaskFolder
 
 # A sender that has not been heard of for so long is taken for lost.
 _LONGEST_SILENCE_S = 120
+# Inside `small_portions`, a sender is handed about so many bytes of requests at a time, or one request if that is more.
+PORTION_BYTES = 2 << 20
+_PORTION_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _REQUEST_COLUMNS = ["receipt", "path", "body"]
 _REPLY_SCHEMA = "sent_at timestamp_ntz, status int, body string, transport_error string"
 _REPLY_TYPES = {
@@ -48,12 +52,28 @@ class Delivery:
             raise Refusal("delivery", "batch_size and senders must be at least 1, and pause_s must not be negative")
 
 
+@contextmanager
+def small_portions(spark: SparkSession) -> Iterator[None]:
+    """Keep the senders' memory independent of the size of a run that is posted in this context.
+
+    A sender needs one request at a time, but holds all that Spark hands it in one portion.
+    """
+    before = spark.conf.get(_PORTION_SETTING)
+    spark.conf.set(_PORTION_SETTING, str(PORTION_BYTES))
+    try:
+        yield
+    finally:
+        if before != str(PORTION_BYTES):
+            spark.conf.set(_PORTION_SETTING, before)
+
+
 def deliver_batches(requests: DataFrame, delivery: Delivery, receipts: str, within: Sequence[str] = ()) -> DataFrame:
     """Post each request once, and replace its `path` and `body` with the time and the raw reply.
 
     Each reply is saved in the `receipts` folder as soon as it comes. A task that runs again, after a lost
     executor or a restart, takes replies from there, so only a request in flight can be posted twice.
     The batches of a `shard` go out in order through one sender; all others are dealt out in turn.
+    Compute the result inside `small_portions`.
     """
     if requests.sparkSession.conf.get("spark.speculation", "false").lower() == "true":
         warnings.warn("with spark.speculation on, two copies of a task may post the same batch", stacklevel=2)
