@@ -13,6 +13,7 @@ from urllib.response import addinfourl
 import pyarrow as pa
 import pytest
 from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from tests.awkward import SCHEMAS, write_tables
 from tests.support import at, defined_rows, frame, records, tuples
@@ -25,6 +26,8 @@ from touchledger.operators.events import Destination, Refusal
 from touchledger.plans.catalogue import all_jobs
 from touchledger.plans.defaults import AS_OF, DATASET, PIXEL
 from touchledger.reports.delivery import run_summaries
+from touchledger.sources.csv_exports import scan_csv
+from touchledger.storage import folders
 from touchledger.storage.task_files import TaskFolder
 
 # Made up for the tests; it opens nothing.
@@ -150,6 +153,57 @@ def test_a_backfill_resumes_without_its_source(spark, purchases, folder):
     assert backfill(spark, Source(csv=f"{folder}/gone.csv"), DATASET, delivery, folder).finish()["sent"] == 850
 
 
+def test_skipped_purchases_are_counted_but_not_stored(spark, purchases, folder, monkeypatch):
+    tables, store = [], folders.stored
+    monkeypatch.setattr(folders, "stored", lambda rows: tables.append(store(rows)) or tables[-1])
+    run = stage_purchases(Run(spark, folder, DATASET, unpaced(DryRunTransport())), purchases, ["row_seq"], AS_OF)
+    assert (run.notes["processed"], [table.count() for table in tables]) == (1000, [850])
+
+
+def test_a_task_that_fails_midway_counts_its_purchases_once(spark, purchases, folder):
+    @F.udf("long")
+    def failing_once(row_seq):
+        if row_seq == 999 and TaskContext.get().attemptNumber() == 0:
+            raise OSError("the source went away")
+        return row_seq
+
+    unsteady = purchases.coalesce(1).withColumn("row_seq", failing_once("row_seq"))
+    run = stage_purchases(Run(spark, folder, DATASET, unpaced(DryRunTransport())), unsteady, ["row_seq"], AS_OF)
+    assert run.notes["processed"] == 1000
+
+
+@pytest.mark.parametrize("condition", ["false", "row_seq < 0"])
+def test_a_source_without_rows_counts_none(spark, purchases, folder, condition):
+    nothing = purchases.where(condition).distinct()
+    run = stage_purchases(Run(spark, folder, DATASET, unpaced(DryRunTransport())), nothing, ["row_seq"], AS_OF)
+    assert run.notes["processed"] == 0
+
+
+def test_configured_runs_parse_their_exports_once(spark, tmp_path, monkeypatch):
+    scans = []
+    monkeypatch.setattr("touchledger.delivery.backfill.scan_csv", lambda *args: scans.append(args) or scan_csv(*args))
+    # Made up for the test: a repeated order, one without a click, one without an id, a short and a two-line record.
+    lines = [*["A,5,1706176800,p"] * 2, "B,5,1706176800,", ",5,1706176800,p", "", "C", '"D\nE",5,1702000000,p']
+    contents = ["\n".join(["order_id,value,event_time,fbp", *lines]), "id,amount,created_at\nF,5,1706176800", ""]
+    files = [{"file_id": number, "content": content} for number, content in enumerate(contents)]
+    both_sources = {"csv_given": True, "sql_given": True}
+    configs = [
+        {"config_id": 1, "mode": "web7d", "pixel_id": "1", "csv_given": True},
+        {"config_id": 2, "mode": "web7d", "pixel_id": "2", "sql_given": True},
+        {"config_id": 3, "mode": "web7d", "csv_given": True},
+        {"config_id": 4, "mode": "offline62d", "dataset_id": "4", "batch_size": 2} | both_sources,
+    ]
+    data_dir = write_tables(tmp_path, purchase_files=files, replay_configs=configs)
+    reports = all_jobs()["replay_configured_runs"](spark, data_dir)
+    assert tuples(reports, "config_id", "refusal", "processed", "kept", "failed") == [
+        (1, None, 7, 2, 0),
+        (2, None, 0, 0, 0),
+        (3, "id", None, None, None),
+        (4, None, 7, 5, 2),
+    ]
+    assert len(scans) == 1
+
+
 def test_each_sender_waits_out_the_turns_of_all(purchases, folder):
     delivery = Delivery(DryRunTransport(), batch_size=100, pause_s=0.1, senders=3)
     ledger = replay(purchases, DATASET, delivery, folder, ["row_seq"], AS_OF).ledger()

@@ -52,6 +52,24 @@ class Source:
         return purchases, ["row_seq"]
 
 
+@dataclass(frozen=True)
+class SharedSource(Source):
+    """A source that stores the records of its CSV path at the first read, for all sources with the same `parsed`.
+
+    A query is left to each run, since its rows need no parsing.
+    """
+
+    parsed: dict[str, tuple[DataFrame, list[str]]] = field(default_factory=dict, repr=False, compare=False)
+
+    def read(self, spark: SparkSession) -> tuple[DataFrame, list[str]]:
+        if not self.csv:
+            return super().read(spark)
+        if self.csv not in self.parsed:
+            records, order_by = super().read(spark)
+            self.parsed[self.csv] = stored(records), order_by
+        return self.parsed[self.csv]
+
+
 def backfill(
     spark: SparkSession,
     source: Source,

@@ -3,10 +3,11 @@
 from collections.abc import Callable
 from dataclasses import replace
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, Row
 
-from touchledger.delivery.backfill import Source, backfill
+from touchledger.delivery.backfill import SharedSource, Source, backfill
 from touchledger.delivery.sender import Delivery
 from touchledger.operators.events import Destination, Refusal
 from touchledger.operators.routing import WEB
@@ -23,16 +24,19 @@ def run_configs(
     """Run each row of options and report its counts, or the `refusal` for which nothing was read or sent.
 
     The rows say only which sources they name. `csv` is asked for its path when a run first needs it.
-    Runs go one after another, so that together they keep to the delivery's pace.
+    Runs go one after another, so that together they keep to the delivery's pace. The exports are parsed once.
     """
     spark = configs.sparkSession
+    options = configs.collect()
+    shares_csv = sum(bool(config.csv_given) for config in options) > 1
+    source_for = partial(SharedSource, parsed={}) if shares_csv else Source
     reports = []
-    for config in configs.toLocalIterator():
+    for config in options:
         report = {"config_id": config.config_id, "mode": config.mode}
         try:
             destination = _destination(config)
             named = csv() if config.csv_given else None, sql if config.sql_given else None
-            source = Source(*named, free_form_times=False)
+            source = source_for(*named, free_form_times=False)
         except Refusal as refusal:
             reports.append(report | {"refusal": refusal.reason})
             continue

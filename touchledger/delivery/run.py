@@ -12,7 +12,7 @@ from datetime import UTC, datetime
 from functools import cached_property
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from touchledger.delivery.sender import Delivery, deliver_batches, small_portions
@@ -143,12 +143,14 @@ def stage_purchases(
     """
     if not run.is_staged:
         as_of = as_of or datetime.now(UTC)
-        routed = folders.stored(routed_events(purchases, run.destination, as_of, order_by, zone))
-        events = routed.where("kept").drop("kept")
+        routed, seen = routed_events(purchases, run.destination, as_of, order_by, zone), Observation()
+        # No shuffle lies between the count and the write, so a task that runs again is still counted once.
+        counted = routed.observe(seen, F.count("*").alias("purchases"))
+        events = folders.stored(counted.where("kept").drop("kept"))
         if shard_digits:
             events = batching.shard_events(events, shard_digits)
         within = ["shard"] if shard_digits else []
-        run.stage(events, order_by, within, as_of=as_of.isoformat(), processed=routed.count())
+        run.stage(events, order_by, within, as_of=as_of.isoformat(), processed=seen.get["purchases"])
     return run
 
 
