@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import by_id, documents, odd_corpus, untidy
-from tests.support import frame, tuples
+from tests.support import frame, rows_shuffled, tuples
 from touchledger.llm.safety.personal_data import GIVEN_NAMES
 from touchledger.llm.safety.surrogates import assign_surrogates, keyed_hash, replace_personal_data
 
@@ -71,6 +71,29 @@ def test_an_entity_has_one_surrogate_throughout(replaced):
     assert (crowded["text"], crowded["kinds"]) == (crowded["text"][:7] * 20_000, ["email"])
 
 
+def test_texts_without_personal_data_are_not_shuffled(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    texts = {number: "nothing to hide" if number % 20 else f"ask u{number}@mail.example" for number in range(1000)}
+    result = replace_personal_data(documents(spark, texts), KEY)
+    assert sorted(row.n_mentions for row in result.collect()) == [0] * 950 + [1] * 50
+    assert 50 <= rows_shuffled(result, "text") < 60
+
+
+def test_a_crowded_filter_changes_no_text(spark, monkeypatch):
+    """A filter of one word takes many of the clean documents for candidates."""
+    monkeypatch.setattr("touchledger.operators.joins.FILTER_WORDS", 1)
+    clean = {number: [None, "", "nothing to hide"][number % 3] for number in range(200)}
+    private = {-number: f"ask u{number}@mail.example" for number in range(1, 41)}
+    rows = by_id(replace_personal_data(untidy(spark, clean | private), KEY))
+    assert all(rows.pop(doc_id)["text"] != text for doc_id, text in private.items())
+    assert rows == {doc_id: {"text": text or "", "n_mentions": 0, "kinds": []} for doc_id, text in clean.items()}
+
+
+def test_a_corpus_without_personal_data_comes_back_whole(spark):
+    result = replace_personal_data(documents(spark, {1: "nothing to hide", 2: None}), KEY)
+    assert tuples(result) == [(1, "nothing to hide", 0, []), (2, "", 0, [])]
+
+
 def test_check_digits_stay_valid(replaced):
     card = replaced["4111 1111 1111 1111 = 4111111111111111"]["text"][-16:]
     assert sum(sum(divmod(int(digit) * (2 - at % 2), 10)) for at, digit in enumerate(card)) % 10 == 0

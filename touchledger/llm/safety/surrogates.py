Keep clean texts out of the shuffle in personal_data_surrogates

Symptom: Replacing personal data shuffled the whole corpus, though few documents change.
Evidence: On 0.51 GB, the join of texts to their edits wrote 563 of 577 shuffle MB, while 17,838 of 256,410 documents had a mention.
Fix: The size-bounded Bloom filter splits the texts by id; only candidates go to the exact join, and the rest go straight from the scan to the result.
Effect: at 0.6 GB of input CPU 342 -> 322 s, shuffle 0.70 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 1.82 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 137 -> 103 MB; at 6 GB of input CPU 1979 -> 1897 s, shuffle 6.99 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 12.17 -> 18.22 GB, longest task 83 -> 33 s, peak JVM execution memory of a task 168 -> 168 MB; with hot keys, at 0.6 GB of input CPU 226 -> 231 s, shuffle 0.21 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.55 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 103 -> 103 MB.

@@ -19,7 +19,7 @@ from touchledger.llm.corpus import corpus_texts, settled
 from touchledger.llm.safety import personal_data
 from touchledger.llm.safety.personal_data import FAMILY_NAME, GIVEN_NAME, GIVEN_NAMES
 from touchledger.operators.columns import computed_once
-from touchledger.operators.joins import skew_join
+from touchledger.operators.joins import skew_join, split_by_likely_key
 
 # After a collision an entity draws several values at once. When even that fails twice, its format is nearly
 # used up, and each further pass makes the surrogate one sign longer.
@@ -79,7 +79,10 @@ def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:
     by_document = skew_join(mentions, replacements, "mention").groupBy("doc_id")
     edits = by_document.agg(in_order, F.sort_array(F.collect_set("kind")).alias("kinds")).join(found, "doc_id")
     pieces = F.zip_with(F.split("text", pattern), "replacements", lambda kept, new: F.concat_ws("", kept, new))
-    return texts.join(edits, "doc_id", "left").select(
+    # Only texts that may have mentions are shuffled to meet their edits. The rest go straight from scan to result.
+    candidates, clean = split_by_likely_key(texts, found, "doc_id")
+    with_edits = candidates.join(edits, "doc_id", "left").unionByName(clean, allowMissingColumns=True)
+    return with_edits.select(
         "doc_id",
         F.when(F.col("kinds").isNull(), F.col("text")).otherwise(F.array_join(pieces, "")).alias("text"),
         F.coalesce(F.array_size("replacements"), F.lit(0)).cast("long").alias("n_mentions"),

@@ -37,13 +37,18 @@ def likely_having_key(rows: DataFrame, others: DataFrame, key: str) -> DataFrame
     `others` holds: of the other rows it passes about 0.1% at a million keys and 7% at ten million. Keys
     of different types hash differently, so then all rows pass.
     """
+    return split_by_likely_key(rows, others, key)[0]
+
+
+def split_by_likely_key(rows: DataFrame, others: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows of `likely_having_key`, and all the rest, whose `key` is certain not to occur in `others`."""
     if rows.schema[key].dataType != others.schema[key].dataType:
-        return rows
+        return rows, rows.limit(0)
     digest = F.xxhash64(key)
     word = F.pmod(F.shiftright(digest, 12), F.lit(FILTER_WORDS))
     one = F.lit(1).cast("long")
     first, second = (F.shiftright(digest, by).bitwiseAND(63).cast("int") for by in (0, 6))
     bits = F.call_function("shiftleft", one, first).bitwiseOR(F.call_function("shiftleft", one, second))
-    words = others.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    words = F.broadcast(others.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
     passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
-    return rows.join(F.broadcast(words), passes, "left_semi")
+    return rows.join(words, passes, "left_semi"), rows.join(words, passes, "left_anti")
