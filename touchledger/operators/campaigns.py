@@ -32,6 +32,12 @@ def derive_attribution_id(tagged: DataFrame) -> DataFrame:
     return tagged.withColumn("derived_attribution_id", F.coalesce(*AD_TAGS))
 
 
+def may_have_tag(tag: str) -> Column:
+    """Holds for every request with `tag`, without parsing: a JSON key is either spelt out or has an escape."""
+    parameters = F.col("query_parameters")
+    return parameters.contains(tag) | parameters.contains("\\")
+
+
 def with_landing_tags(
     rows: DataFrame, logs: DataFrame, tags: Sequence[str], columns: Sequence[str] = (), how: str = "left"
 ) -> DataFrame:

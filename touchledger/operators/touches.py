@@ -96,7 +96,12 @@ def join_touch_asof(
     # At equal times sessions come first, since their payment_date is null.
     ties = dict.fromkeys(["payment_date", "root_session_id", *payments.drop(owner).columns])
     touch = run_start(F.col("ad_attribution_id"), F.struct(*carried))
-    carry = partial(running, keep=F.col("touch_start").isNull(), _touch=touch)
+
+    def carry(part: DataFrame, timeline: Timeline) -> DataFrame:
+        # The touch repeats most of a session's columns. Left to itself, Spark would build it ahead of the shuffle.
+        gathered = part if timeline.is_sliced else part.repartition(owner)
+        return running(gathered, timeline, keep=F.col("touch_start").isNull(), _touch=touch)
+
     paid = along(rows, Timeline([owner], "_at", list(ties)), hot, carry)
 
     in_effect = F.col("payment_date") < F.greatest("_touch_overall.value.touch_start", time_literal(END_OF_TIME))

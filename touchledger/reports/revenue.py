@@ -9,6 +9,7 @@ from touchledger.functions.money import MONEY_TOTAL, total_money
 from touchledger.functions.times import SECONDS_PER_DAY, week_start
 from touchledger.operators import payments
 from touchledger.operators.attribution import all_ad_sessions, credit
+from touchledger.operators.campaigns import may_have_tag, with_landing_tags
 from touchledger.operators.joins import skew_join
 from touchledger.operators.touches import ad_change_points, join_touch_asof
 from touchledger.sources.warehouse import Warehouse
@@ -135,21 +136,28 @@ def ad_conversion_rates(warehouse: Warehouse, platform: str = payments.PLATFORM)
 def product_mix(warehouse: Warehouse, platform: str = payments.PLATFORM) -> DataFrame:
     """What each campaign sold of each product. An order belongs to the campaign of its first payment."""
     paid = payments.real_payments(warehouse["payments"], platform).where("order_id is not null")
-    won = _credit_first_payments(warehouse, paid, "order_id", "utm_campaign").where(HAS_TOUCH)
+    credited = _credit_first_payments(warehouse, paid, "order_id").where(HAS_TOUCH)
+    landings = warehouse["interaction_logs"].where(may_have_tag("utm_campaign"))
+    won = with_landing_tags(credited, landings, ["utm_campaign"])
+    # A request that was logged twice repeats its orders, which must still count once.
+    is_first = F.row_number().over(Window.partitionBy("order_id", "utm_campaign").orderBy("order_id")) == 1
     products = (
         payments.filter_platform(warehouse["order_line"], platform)
         .groupBy("order_id", "order_item_sku")
         .agg(F.sum("order_line_quantity").alias("units"), F.sum("order_line_amount").alias("amount"))
     )
-    levels = ["utm_campaign", "order_item_sku"]
+    # An order has one row per product, so only the campaigns' totals need order ids in the shuffle.
+    is_total = F.col("is_total")
+    orders = F.count_if(~is_total & F.col("is_first")) + F.count_distinct(F.when(is_total, F.col("order_id")))
     totals = (
-        skew_join(products, won.select("order_id", "utm_campaign"), "order_id")
-        .groupingSets([levels, levels[:1]], *levels)
+        skew_join(products, won.select("order_id", "utm_campaign", is_first.alias("is_first")), "order_id")
+        .withColumn("is_total", F.explode(F.lit([False, True])))
+        .withColumns({name: F.when(~is_total, F.col(name)) for name in ("order_item_sku", "units", "amount")})
+        .groupBy("utm_campaign", "order_item_sku", "is_total")
         .agg(
-            F.count_distinct("order_id").alias("orders"),
+            orders.alias("orders"),
             F.coalesce(F.sum("units"), F.lit(0)).alias("units"),
             total_money("amount").alias("line_revenue"),
-            (F.grouping("order_item_sku") == 1).alias("is_total"),
         )
     )
     share = F.col("orders") / F.max("orders").over(Window.partitionBy("utm_campaign"))
@@ -180,9 +188,9 @@ def cohort_value(warehouse: Warehouse, platform: str = payments.PLATFORM) -> Dat
     )
 
 
-def _credit_first_payments(warehouse: Warehouse, paid: DataFrame, key: str, tag: str) -> DataFrame:
-    """The earliest payment of each `key`, with its touch and one of that touch's tags."""
+def _credit_first_payments(warehouse: Warehouse, paid: DataFrame, key: str, *tags: str) -> DataFrame:
+    """The earliest payment of each `key`, with its touch and that touch's `tags`."""
     first = F.min(F.struct("payment_date", "payment_id", "user_id")).alias("first")
     columns = {"user_id": F.col("first.user_id"), "payment_date": F.col("first.payment_date")}
     firsts = paid.groupBy(key).agg(first).withColumns(columns).drop("first")
-    return credit(warehouse, firsts, [tag])
+    return credit(warehouse, firsts, tags)
